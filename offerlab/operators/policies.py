@@ -269,12 +269,30 @@ def _best(items: list[tuple[Column, Column, Arm]]) -> Column:
                         for g, v, a in items])
 
 
-def choose(scorer: Scorer, catalog: Catalog, p: Param, gates: list[Column], x: list[Column], key: Column) -> dict[str, Column]:
+def score_columns(df: DataFrame, scorer: Scorer, catalog: Catalog, p: Param, x: list[Column], key: Column,
+                  prefix: str) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    """Add each offer's score and estimate as columns ``{prefix}s{k}``, ``{prefix}e{k}``.
+
+    Giving every offer its own output column keeps each generated method small
+    when many offers or policies are scored in one stage.
+    """
+    cols = []
+    for a in catalog.arms:
+        sc, est = scorer.score(a, p, x, key)
+        cols += [sc.alias(f"{prefix}s{a.index}"), est.alias(f"{prefix}e{a.index}")]
+    out = df.select("*", *cols)
+    return out, [(F.col(f"{prefix}s{a.index}"), F.col(f"{prefix}e{a.index}")) for a in catalog.arms]
+
+
+def choose(scorer: Scorer, catalog: Catalog, p: Param, gates: list[Column], x: list[Column], key: Column,
+           scored: list[tuple[Column, Column]] | None = None) -> dict[str, Column]:
     """Columns of one decision per row: arm index, offer, score, estimate, explored, reason codes.
 
     ``estimates`` holds every offer's estimate (null where not eligible), in catalog order.
+    ``scored`` takes per-offer (score, estimate) columns made by :func:`score_columns`.
     """
-    scored = [scorer.score(a, p, x, key) for a in catalog.arms]
+    if scored is None:
+        scored = [scorer.score(a, p, x, key) for a in catalog.arms]
     best = _best([(g, s, a) for g, (s, _), a in zip(gates, scored, catalog.arms)])
     exploit = _best([(g, e * F.lit(a.margin), a) for g, (_, e), a in zip(gates, scored, catalog.arms)])
     k = best["k"]
