@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TWO_52 = float(2 ** 52)
@@ -67,3 +67,42 @@ def beta_draw(alpha: Column, beta: Column, seed: int, tag: str, keys: list[Colum
     g1 = gamma_draw(alpha, seed, f"{tag}:a", keys)
     g2 = gamma_draw(beta, seed, f"{tag}:b", keys)
     return g1 / (g1 + g2)
+
+
+def with_gamma_draws(df: DataFrame, shapes: dict[str, Column], seed: int, tag: str, keys: list[Column],
+                     attempts: int = 5) -> DataFrame:
+    """Add one Gamma(shape, 1) column per entry of ``shapes``, computed in two stages.
+
+    Same method as :func:`gamma_draw`, but the normals and acceptance uniforms
+    are first written to their own columns, so each is computed once per row
+    however often the acceptance test reads it.
+    """
+    stage1 = []
+    for name, a in shapes.items():
+        a1 = F.when(a < 1, a + 1).otherwise(a)
+        stage1.append(a1.cast("double").alias(f"{name}__a1"))
+        stage1.append(a.cast("double").alias(f"{name}__a"))
+        for i in range(attempts):
+            u1 = fast_uniform(seed, f"{tag}:{name}:n1:{i}", *keys)
+            u2 = fast_uniform(seed, f"{tag}:{name}:n2:{i}", *keys)
+            stage1.append((F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)).alias(f"{name}__z{i}"))
+            stage1.append(F.log(fast_uniform(seed, f"{tag}:{name}:acc:{i}", *keys)).alias(f"{name}__l{i}"))
+        stage1.append(fast_uniform(seed, f"{tag}:{name}:boost", *keys).alias(f"{name}__ub"))
+    out = df.select("*", *stage1)
+    stage2 = []
+    helpers = []
+    for name in shapes:
+        a, a1 = F.col(f"{name}__a"), F.col(f"{name}__a1")
+        d = a1 - F.lit(1.0 / 3.0)
+        c = F.lit(1.0) / F.sqrt(F.lit(9.0) * d)
+        cands = []
+        for i in range(attempts):
+            z, lu = F.col(f"{name}__z{i}"), F.col(f"{name}__l{i}")
+            v = F.pow(F.lit(1.0) + c * z, 3)
+            ok = (v > 0) & (lu < F.lit(0.5) * z * z + d - d * v + d * F.log(F.when(v > 0, v)))
+            cands.append(F.when(ok, d * v))
+            helpers += [f"{name}__z{i}", f"{name}__l{i}"]
+        boost = F.when(a < 1, F.pow(F.col(f"{name}__ub"), F.lit(1.0) / a)).otherwise(F.lit(1.0))
+        stage2.append((F.coalesce(*cands, d) * boost).alias(name))
+        helpers += [f"{name}__a", f"{name}__a1", f"{name}__ub"]
+    return out.select("*", *stage2).drop(*helpers)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offerlab.functions.keyed import beta_draw
+from offerlab.functions.keyed import with_gamma_draws
 from offerlab.operators.features import DIM
 from offerlab.operators.offers import Arm, Catalog
 
@@ -200,6 +200,10 @@ class Scorer:
     def score(self, arm: Arm, p: Param, x: list[Column], key: Column) -> tuple[Column, Column]:
         raise NotImplementedError
 
+    def prepare(self, df: DataFrame, catalog: Catalog, p: Param, key: Column) -> DataFrame:
+        """Add any per-row helper columns the scores read (random draws); none by default."""
+        return df
+
     def cold(self, arm: Arm, p: Param) -> Column:
         return F.lit(False)
 
@@ -218,9 +222,20 @@ class Thompson(Scorer):
     def __init__(self, seed: int = THOMPSON_SEED, tag: str = "thompson"):
         self.seed, self.tag = seed, tag
 
+    def _cols(self, arm: Arm) -> tuple[str, str]:
+        return f"_{self.tag}_g{arm.index}a", f"_{self.tag}_g{arm.index}b"
+
+    def prepare(self, df, catalog, p, key):
+        shapes = {}
+        for a in catalog.arms:
+            ga, gb = self._cols(a)
+            shapes[ga], shapes[gb] = p(a.index, "alpha"), p(a.index, "beta")
+        return with_gamma_draws(df, shapes, self.seed, self.tag, [key])
+
     def score(self, arm, p, x, key):
         a, b = p(arm.index, "alpha"), p(arm.index, "beta")
-        draw = beta_draw(a, b, self.seed, self.tag, [key, F.lit(arm.offer_id)])
+        ga, gb = self._cols(arm)
+        draw = F.col(ga) / (F.col(ga) + F.col(gb))
         return draw * F.lit(arm.margin), a / (a + b)
 
 
@@ -276,6 +291,7 @@ def score_columns(df: DataFrame, scorer: Scorer, catalog: Catalog, p: Param, x:
     Giving every offer its own output column keeps each generated method small
     when many offers or policies are scored in one stage.
     """
+    df = scorer.prepare(df, catalog, p, key)
     cols = []
     for a in catalog.arms:
         sc, est = scorer.score(a, p, x, key)

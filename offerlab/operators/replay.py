@@ -84,50 +84,42 @@ def cumulative_state(increments: DataFrame, catalog: Catalog, first_day, last_da
                     *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(w).alias(c) for c in stats])
 
 
-_SOLVED = T.StructType([T.StructField("day", T.DateType()), T.StructField("arm_index", T.IntegerType()),
-                        T.StructField("theta", T.ArrayType(T.DoubleType())),
-                        T.StructField("ainv", T.ArrayType(T.DoubleType()))])
+def daily_params(cum: DataFrame, catalog: Catalog, prior: float = pol.GREEDY_PRIOR) -> DataFrame:
+    """One row per day with every policy's per-offer parameters as columns ``s{k}_{name}``.
 
-
-def _solve(batches):
+    The running totals form a days-by-offers grid bounded by ``MAX_DAYS`` times
+    the catalog size (a model table, not data), so it is solved with NumPy on
+    the driver and handed back as a small table to broadcast by day.
+    """
     import numpy as np
-    for pdf in batches:
-        th, inv = [], []
-        for _, r in pdf.iterrows():
-            a = np.eye(DIM)
+    rows = cum.collect()
+    by_day: dict = {}
+    for r in rows:
+        by_day.setdefault(r["day"], {})[r["arm_index"]] = r
+    names = ["n", "estimate", "mean", "variance", "alpha", "beta"] + [f"theta{i}" for i in range(DIM)] \
+        + [f"ainv{i * DIM + j}" for i, j in _PAIRS]
+    out = []
+    for day, arms in sorted(by_day.items()):
+        vals = [day, 1.0 + sum(float(arms[a.index]["n"]) for a in catalog.arms)]
+        for a in catalog.arms:
+            r = arms[a.index]
+            n, s_ = float(r["n"]), float(r["s"])
+            mean = s_ / n if n > 0 else 0.0
+            var = max(s_ / n - mean * mean, 0.0) if n > 1 else 0.0
+            m = np.eye(DIM)
             for i, j in _PAIRS:
-                a[i, j] += r[f"a{i}{j}"]
+                m[i, j] += r[f"a{i}{j}"]
                 if i != j:
-                    a[j, i] += r[f"a{i}{j}"]
+                    m[j, i] += r[f"a{i}{j}"]
             b = np.array([r[f"b{i}"] for i in range(DIM)], dtype=float)
-            th.append(np.linalg.solve(a, b).tolist())
-            inv.append(np.linalg.inv(a).reshape(-1).tolist())
-        yield pd.DataFrame({"day": pdf["day"], "arm_index": pdf["arm_index"].astype("int32"), "theta": th, "ainv": inv})
-
-
-def daily_params(cum: DataFrame, prior: float = pol.GREEDY_PRIOR) -> DataFrame:
-    """One row per day with ``st``: per-offer parameters of every policy, indexed by arm."""
-    solved = cum.mapInPandas(_solve, _SOLVED)
-    n, s = F.col("n"), F.col("s")
-    mean, var = pol.moments_from_sums(n, s, s)
-    rows = cum.join(solved, ["day", "arm_index"]).select(
-        "day", F.struct(F.col("arm_index").alias("k"), n.alias("n"),
-                        ((F.lit(prior) + s) / (F.lit(1.0) + n)).alias("estimate"),
-                        mean.alias("mean"), var.alias("variance"),
-                        (F.lit(1.0) + s).alias("alpha"), (F.lit(1.0) + n - s).alias("beta"),
-                        "theta", "ainv").alias("p"), n.alias("_n"))
-    return rows.groupBy("day").agg(F.sort_array(F.collect_list("p")).alias("st"), (F.sum("_n") + 1).alias("t"))
-
-
-def array_params(col: str = "st") -> pol.Param:
-    """Policy parameters read from a per-row array of per-offer structs."""
-    def p(k: int, name: str) -> Column:
-        item = F.col(col)[k]
-        for vec in ("theta", "ainv"):
-            if name.startswith(vec) and name[len(vec):].isdigit():
-                return item[vec][int(name[len(vec):])]
-        return item[name]
-    return p
+            inv = np.linalg.inv(m)
+            theta = np.linalg.solve(m, b)
+            vals += [n, (prior + s_) / (1.0 + n), mean, var, 1.0 + s_, 1.0 + n - s_]
+            vals += [float(t) for t in theta] + [float(inv[i, j]) for i, j in _PAIRS]
+        out.append(tuple(vals))
+    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("t", T.DoubleType())] + [
+        T.StructField(f"s{a.index}_{nm}", T.DoubleType()) for a in catalog.arms for nm in names])
+    return cum.sparkSession.createDataFrame(out, schema)
 
 
 def scorer_for(name: str, seed: int = 42) -> pol.Scorer:
@@ -157,7 +149,7 @@ def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame,
     ctx = contexts.select("client_event_id", "age", "default", "loan", *[f"x{i}" for i in range(DIM)])
     x = x_cols()
     gates = eligibility(catalog, F.col("age"), F.col("default"), F.col("loan"))
-    p = array_params()
+    p = pol.column_params("s")
 
     def decided(df: DataFrame, names: list[str], key: Column) -> DataFrame:
         cols = []

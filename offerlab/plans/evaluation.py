@@ -34,7 +34,7 @@ def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFram
         raise ValueError("no replay candidates")
     contexts = inp.contexts()
     inc = rp.daily_increments(rows.select("client_event_id", "offer_id", "impression_ts", "first_conversion_ts"), contexts)
-    params = rp.daily_params(rp.cumulative_state(inc, cat, span[0], span[1]))
+    params = rp.daily_params(rp.cumulative_state(inc, cat, span[0], span[1]), cat)
     return rp.replay(candidates, contexts, params, cat, policies, seeds, float(span[2]))
 
 

@@ -19,7 +19,9 @@ DECISION_COLUMNS = ["client_event_id", "offer_id", "score", "estimate", "explore
 
 
 def _decide(inp: Inputs, ctx: DataFrame, scorer: pol.Scorer, p: pol.Param) -> DataFrame:
-    d = pol.choose(scorer, inp.catalog, p, inp.gates(), feat.x_cols(), F.col("client_event_id"))
+    key = F.col("client_event_id")
+    ctx, scored = pol.score_columns(ctx, scorer, inp.catalog, p, feat.x_cols(), key, "_")
+    d = pol.choose(scorer, inp.catalog, p, inp.gates(), feat.x_cols(), key, scored)
     return ctx.select(*[d[c].alias(c) if c in d else F.col(c) for c in DECISION_COLUMNS])
 
 
