@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlab.functions.reasons import describe, is_known, with_descriptions
 from offerlab.operators.features import context_columns
 from offerlab.operators.offers import Catalog, eligibility, value
 from offerlab.operators.policies import Param, Scorer, choose
+from offerlab.sources.tables import ESTIMATE, REASON
 
+RECORD_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("decision_id", T.StringType()), ("ts", T.TimestampType()), ("client_event_id", T.StringType()),
+    ("arm_id", T.StringType()), ("arm_name", T.StringType()), ("score", T.DoubleType()),
+    ("expected_reward", T.DoubleType()), ("explored", T.BooleanType()), ("policy_name", T.StringType()),
+    ("policy_version", T.StringType()), ("eligible_arms", T.ArrayType(T.StringType())),
+    ("reason_codes", T.ArrayType(T.StringType())), ("reasons", T.ArrayType(REASON)),
+    ("estimates", T.ArrayType(ESTIMATE))]])
 RECORD_COLUMNS = ["decision_id", "ts", "client_event_id", "arm_id", "arm_name", "score", "expected_reward", "explored",
                   "policy_name", "policy_version", "eligible_arms", "reason_codes", "reasons", "estimates"]
 

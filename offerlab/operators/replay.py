@@ -13,7 +13,6 @@ rows an unbiased sample of the policy's own traffic.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
