@@ -100,3 +100,29 @@ def offer_mix(spark: SparkSession, root: str) -> DataFrame:
     chosen = linucb_choices(inp, fair.with_segments(inp.contexts()))
     return fair.offer_mix(chosen.withColumnRenamed("chosen_offer", "offer_id").select(*fair.DIMENSIONS, "offer_id")).select(
         "dimension", "segment", "offer_id", "decisions", "share")
+
+
+def offline_evaluation_report(spark: SparkSession, root: str) -> DataFrame:
+    """The evaluation run as one long report: golden pass rates, policy leaderboard and exposure fairness.
+
+    Rows are (section, item, metric, value); the report is also written as JSON
+    lines to a run folder under the shared root.
+    """
+    from offerlab.plans.golden import golden_evaluation
+    from offerlab.session import new_run_dir
+
+    def long(df: DataFrame, section: str, item: str, metrics: list[str]) -> DataFrame:
+        return df.select(F.lit(section).alias("section"), F.col(item).cast("string").alias("item"),
+                         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                                             for m in metrics])).alias("m")).select("section", "item", "m.*")
+    gold = long(golden_evaluation(spark, root), "golden", "category", ["cases", "passed", "pass_rate"])
+    board = long(policy_comparison(spark, root), "policy_comparison", "policy", ["total_reward", "lift_pct"])
+    expo = exposure_disparity(spark, root).select(
+        F.lit("exposure").alias("section"), F.concat_ws("=", "dimension", F.coalesce("segment", F.lit("null"))).alias("item"),
+        F.explode(F.array(F.struct(F.lit("exposure").alias("metric"), F.col("exposure").alias("value")),
+                          F.struct(F.lit("disparity").alias("metric"), F.col("disparity").alias("value")))).alias("m")
+    ).select("section", "item", "m.*")
+    report = gold.unionByName(board).unionByName(expo)
+    out = f"{new_run_dir(spark, 'offline_evaluation')}/report"
+    report.coalesce(1).write.mode("overwrite").json(out)
+    return spark.read.schema(report.schema).json(out)

@@ -176,3 +176,19 @@ def holdout_policy_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF)
         F.struct(F.lit("linucb").alias("policy"), F.col("linucb").alias("chosen")),
         F.struct(F.lit("greedy").alias("policy"), F.col("greedy").alias("chosen")))).alias("d"))
     return off_policy_value(long.select("d.policy", "offer_id", "d.chosen", "n", "wr", "w"))
+
+
+def neural_fit(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Train the neural policy on all matured contextual feedback; one row per layer."""
+    from offerlab.operators import neural
+    inp = Inputs(spark, root)
+    layers = neural.fit_frame(inp.feedback(cutoff), inp.contexts(), inp.catalog)
+    return neural.layers_frame(spark, layers)
+
+
+def neural_decide(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Neural choice for every customer, with dropout-on scores and dropout-off estimates."""
+    from offerlab.operators import neural
+    inp = Inputs(spark, root)
+    layers = neural.fit_frame(inp.feedback(cutoff), inp.contexts(), inp.catalog)
+    return neural.decide(inp.contexts(), inp.gates(), inp.catalog, layers)
