@@ -12,7 +12,11 @@ from offerlab.functions.ordering import ordered_index
 PSI_EPS = 1e-6
 QUANTILES = [i / 10 for i in range(11)]
 EDGE_DECIMALS = 9
-SIDES = F.array(F.lit("reference"), F.lit("current"))
+SIDE_NAMES = ("reference", "current")
+
+
+def sides():
+    return F.array(*[F.lit(s) for s in SIDE_NAMES])
 
 
 def psi_band(psi: Column) -> Column:
@@ -58,7 +62,7 @@ def psi(samples: DataFrame) -> DataFrame:
     binned = samples.join(F.broadcast(edges), "feature").withColumn("bin", bin_index(F.col("value"), F.col("edges")))
     counts = binned.where(F.col("bin").isNotNull()).groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("c"))
     grid = (edges.select("feature", F.explode(F.sequence(F.lit(0), F.size("edges") - 2)).alias("bin"))
-            .withColumn("side", F.explode(SIDES)))
+            .withColumn("side", F.explode(sides())))
     shares = (grid.join(counts, ["feature", "side", "bin"], "left").join(sizes, ["feature", "side"], "left")
               .withColumn("share", F.coalesce(F.col("c"), F.lit(0)) / F.col("n") + F.lit(PSI_EPS)))
     wide = shares.groupBy("feature", "bin").agg(
@@ -122,7 +126,7 @@ def histograms(samples: DataFrame, psi_rows: DataFrame, top: int = 3, bins: int
     counts = b.groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("count"))
     sizes = s.groupBy("feature", "side").agg(F.count(F.lit(1)).alias("size"))
     grid = (rng.select("feature", "lo", "w", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bin"))
-            .withColumn("side", F.explode(SIDES)))
+            .withColumn("side", F.explode(sides())))
     out = (grid.join(counts, ["feature", "side", "bin"], "left").join(sizes, ["feature", "side"], "left")
            .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long")))
     return out.select("feature", "side", F.col("bin").cast("int").alias("bin"),
@@ -137,15 +141,16 @@ def reward_health(rewards: DataFrame, reference: DataFrame, window: int = 500, m
 
     ``rewards`` has (key, event_id, impression_ts, reward); ``reference`` has
     (key, ref_mean, ref_std). Rows are numbered per key in (impression_ts,
-    event_id) order and cut into blocks of ``block`` rows; the last window - 1
-    rows of each block are copied into the next, so every count window is whole
-    inside one block and no key sits in a single task.
+    event_id) order and cut into blocks of ``block`` rows; each row is also
+    copied, as context only, into the later blocks its window reaches, so every
+    count window is whole inside one block and no key sits in a single task.
     """
     idx = ordered_index(rewards, ["key"], [F.col("impression_ts"), F.col("event_id")],
                         F.date_trunc("day", F.col("impression_ts")), "idx")
     idx = idx.withColumn("blk", F.floor(F.col("idx") / block).cast("long"))
-    carry = (idx.where((F.col("idx") % block) >= block - (window - 1))
-             .withColumn("blk", F.col("blk") + 1).withColumn("_ctx", F.lit(True)))
+    reach = F.floor((F.col("idx") + (window - 1)) / block).cast("long")
+    carry = (idx.where(reach > F.col("blk"))
+             .withColumn("blk", F.explode(F.sequence(F.col("blk") + 1, reach))).withColumn("_ctx", F.lit(True)))
     both = idx.withColumn("_ctx", F.lit(False)).unionByName(carry)
     w = Window.partitionBy("key", "blk").orderBy("idx").rowsBetween(-(window - 1), 0)
     rolled = (both.withColumn("_sum", F.sum("reward").over(w)).withColumn("_n", F.count(F.lit(1)).over(w))
