@@ -95,10 +95,10 @@ def ks_test(samples: DataFrame) -> DataFrame:
     w_cum = w_all.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     cdf = counts.select(
         "feature",
-        (F.sum("r").over(w_cum) / F.sum("r").over(w_all)).alias("fr"),
-        (F.sum("c").over(w_cum) / F.sum("c").over(w_all)).alias("fc"),
+        F.try_divide(F.sum("r").over(w_cum), F.sum("r").over(w_all)).alias("fr"),
+        F.try_divide(F.sum("c").over(w_cum), F.sum("c").over(w_all)).alias("fc"),
         F.sum("r").over(w_all).alias("n"), F.sum("c").over(w_all).alias("m"))
-    stat = cdf.groupBy("feature").agg(F.max(F.abs(F.col("fr") - F.col("fc"))).alias("d"),
+    stat = cdf.where((F.col("n") > 0) & (F.col("m") > 0)).groupBy("feature").agg(F.max(F.abs(F.col("fr") - F.col("fc"))).alias("d"),
                                       F.first("n").alias("n"), F.first("m").alias("m"))
     p = ks_pvalue(F.col("d"), F.col("n").cast("double"), F.col("m").cast("double"))
     return stat.select("feature", F.round("d", 4).alias("ks_stat"), F.round(p, 4).alias("p_value"), (p < 0.05).alias("drift"))

@@ -12,6 +12,7 @@ from offerlab.operators.feedback import distinct_impressions, first_conversions
 from offerlab.operators.offers import assignment
 from offerlab.plans.base import Inputs
 from offerlab.plans.policies import linucb_choices
+from offerlab.session import shared_root
 
 DETERMINISTIC = ["greedy", "ucbv", "ucb1", "linucb"]
 STOCHASTIC = ["thompson"]
@@ -35,7 +36,11 @@ def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFram
     contexts = inp.contexts()
     inc = rp.daily_increments(rows.select("client_event_id", "offer_id", "impression_ts", "first_conversion_ts"), contexts)
     params = rp.daily_params(rp.cumulative_state(inc, cat, span[0], span[1]), cat)
-    return rp.replay(candidates, contexts, params, cat, policies, seeds, float(span[2]))
+    trace = rp.replay(candidates, contexts, params, cat, policies, seeds, float(span[2]))
+    # Summaries read the trace more than once; a reliable checkpoint in the shared
+    # folder computes it once and survives the loss of the executors that made it.
+    shared_root(inp.spark)
+    return trace.checkpoint(eager=True)
 
 
 def replay_backtest(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
