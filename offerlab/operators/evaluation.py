@@ -19,9 +19,8 @@ def holdout_rows(events: DataFrame, conversions: DataFrame, catalog: Catalog, co
     in ``contacts``; converted if any conversion falls within the horizon.
     """
     c = ts_lit(cutoff)
-    imps = (distinct_impressions(events)
-            .where((F.col("impression_ts") > c) & catalog.contains(F.col("offer_id"))
-                   & F.col("propensity").isNotNull() & (F.col("propensity") > 0)))
+    imps = distinct_impressions(events.where((F.col("impression_ts") > c) & catalog.contains(F.col("offer_id"))
+                                             & F.col("propensity").isNotNull() & (F.col("propensity") > 0)))
     known = contacts.select("client_event_id").distinct()
     imps = imps.join(known, "client_event_id", "left_semi")
     firsts = first_conversions(imps, conversions, horizon_days)

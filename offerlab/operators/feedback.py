@@ -76,8 +76,9 @@ def matured_at(events: DataFrame, conversions: DataFrame, catalog: Catalog, cuto
     once ``negative_wait_days`` have passed by the cutoff.
     """
     c = ts_lit(cutoff)
-    imps = (distinct_impressions(events)
-            .where((F.col("impression_ts") <= c) & catalog.contains(F.col("offer_id"))))
+    # Copies of an impression are identical, so filtering before de-duplication is
+    # equivalent and lets the filters reach the Parquet scan.
+    imps = distinct_impressions(events.where((F.col("impression_ts") <= c) & catalog.contains(F.col("offer_id"))))
     firsts = first_conversions(imps, conversions, horizon_days, c)
     out = with_outcome(imps, firsts, catalog)
     if negative_wait_days:
@@ -107,7 +108,7 @@ def matured_by_cutoffs(events: DataFrame, conversions: DataFrame, catalog: Catal
     """
     if len(cutoffs) > max_cutoffs:
         raise ValueError(f"more than {max_cutoffs} cutoffs")
-    imps = distinct_impressions(events).where(catalog.contains(F.col("offer_id")))
+    imps = distinct_impressions(events.where(catalog.contains(F.col("offer_id"))))
     firsts = first_conversions(imps, conversions, horizon_days)
     arr = F.array(*[ts_lit(t) for t in sorted(cutoffs)])
     conv_ts = F.col("first_conversion_ts")

@@ -22,7 +22,7 @@ SEEDS = [1, 7, 21, 42, 123]
 def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFrame:
     """The replay trace of ``policies`` under each seed."""
     cat = inp.catalog
-    imps = distinct_impressions(inp.t.offer_events).where(cat.contains(F.col("offer_id")))
+    imps = distinct_impressions(inp.t.offer_events.where(cat.contains(F.col("offer_id"))))
     firsts = first_conversions(imps, inp.t.conversion_feed)
     rows = imps.join(firsts, "event_id", "left")
     known = inp.t.contacts.select("client_event_id").distinct()
