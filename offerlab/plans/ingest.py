@@ -13,6 +13,30 @@ from offerlab.sources import layers
 from offerlab.sources.tables import stored_schema
 
 
+# Processed contacts: tidied text, leak dropped, pdays and y replaced, numbered in seq order (DuckDB dialect).
+PROCESSED_CONTACTS_SQL = r"""
+SELECT seq, lower(regexp_replace(client_event_id, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS client_event_id,
+  format('ce_{:07d}', row_number() OVER (ORDER BY seq) - 1) AS surrogate_id, contact_date, age,
+  lower(regexp_replace(job, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS job,
+  lower(regexp_replace(marital, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS marital,
+  lower(regexp_replace(education, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS education,
+  lower(regexp_replace("default", '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS "default",
+  lower(regexp_replace(housing, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS housing,
+  lower(regexp_replace(loan, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS loan,
+  lower(regexp_replace(contact, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS contact,
+  lower(regexp_replace(month, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS month,
+  lower(regexp_replace(day_of_week, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS day_of_week,
+  campaign, previous,
+  lower(regexp_replace(poutcome, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS poutcome,
+  emp_var_rate, cons_price_idx, cons_conf_idx, euribor3m, nr_employed,
+  CASE WHEN pdays IS NULL THEN NULL WHEN pdays <> 999 THEN 1 ELSE 0 END AS previously_contacted,
+  CASE WHEN pdays = 999 THEN 0 ELSE pdays END AS pdays_since,
+  CASE WHEN y IS NULL THEN NULL
+       WHEN lower(regexp_replace(y, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) = 'yes' THEN 1 ELSE 0 END AS subscribed
+FROM contacts
+"""
+
+
 def contacts_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clean and number the raw contacts, overwrite the processed layer and write its manifest."""
     inp = Inputs(spark, root)

@@ -13,8 +13,37 @@ from offerlab.operators import policies as pol
 from offerlab.operators.evaluation import holdout_rows, logged_weights, off_policy_value
 from offerlab.operators.feedback import DEFAULT_CUTOFF
 from offerlab.plans.base import Inputs
+from offerlab.plans.features import _CONTEXT_CTES
+from offerlab.plans.feedback import FEEDBACK_AT_DEFAULT_CUTOFF_SQL
 from offerlab.session import exists, new_run_dir, shared_root, write_text
 
+# Per-offer statistics of the feedback at the default cutoff (DuckDB dialect).
+_FEEDBACK_STATS_CTES = "fb AS (" + FEEDBACK_AT_DEFAULT_CUTOFF_SQL + """),
+st AS (SELECT c.offer_id, c.arm_order, c.margin, count(fb.event_id) AS n,
+         coalesce(sum(least(greatest(fb.converted, 0), 1)), 0) AS s, coalesce(sum(fb.converted), 0) AS s1,
+         coalesce(sum(fb.converted * fb.converted), 0) AS s2
+       FROM offer_catalog c LEFT JOIN fb USING (offer_id) GROUP BY c.offer_id, c.arm_order, c.margin)"""
+
+BETA_POSTERIOR_SQL = "WITH " + _FEEDBACK_STATS_CTES + """
+SELECT offer_id, n, 1.0 + s AS alpha, 1.0 + n - s AS beta, (1.0 + s) / (2.0 + n) AS estimate FROM st
+"""
+
+ARM_MOMENTS_SQL = "WITH " + _FEEDBACK_STATS_CTES + """
+SELECT offer_id, n, CASE WHEN n > 0 THEN s1 / n ELSE 0.0 END AS mean,
+  CASE WHEN n > 1 THEN greatest(s2 / n - (s1 / n) * (s1 / n), 0.0) ELSE 0.0 END AS variance FROM st
+"""
+
+GREEDY_DECIDE_SQL = "WITH " + _FEEDBACK_STATS_CTES + ", " + _CONTEXT_CTES + """,
+sc AS (SELECT p.client_event_id, p.offer_id, p.arm_order, (0.15 + st.s) / (1.0 + st.n) AS estimate,
+         (0.15 + st.s) / (1.0 + st.n) * p.margin AS score
+       FROM pairs p JOIN st USING (offer_id))
+SELECT client_event_id, arg_max(offer_id, (score, -arm_order)) AS offer_id, max(score) AS score,
+  arg_max(estimate, (score, -arm_order)) AS estimate, false AS explored,
+  ['BASELINE_GREEDY', 'NO_EXPLORATION'] AS reason_codes
+FROM sc GROUP BY client_event_id
+"""
+
+
 DECISION_COLUMNS = ["client_event_id", "offer_id", "score", "estimate", "explored", "reason_codes"]
 
 

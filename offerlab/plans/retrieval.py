@@ -10,6 +10,12 @@ from offerlab.operators import retrieval as rt
 from offerlab.plans.base import Inputs
 
 
+# Markdown files of the corpus with their file names (DuckDB dialect).
+CORPUS_SCAN_SQL = """
+SELECT path, regexp_extract(path, '([^/]*)$', 1) AS source, text FROM policy_docs WHERE suffix(path, '.md')
+"""
+
+
 def corpus_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every markdown file of the policy corpus, whole, with its file name."""
     return rt.markdown_files(Inputs(spark, root).t.policy_docs)
