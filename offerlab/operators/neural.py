@@ -41,42 +41,66 @@ def _inputs(x: np.ndarray, arm: np.ndarray, k: int) -> np.ndarray:
     return np.hstack([x, onehot])
 
 
+class Trainer:
+    """Weighted full-batch training with Adam; can be continued on new data (warm start)."""
+
+    def __init__(self, n_in: int, hidden: int = HIDDEN, dropout: float = DROPOUT, lr: float = LEARNING_RATE,
+                 seed: int = 42):
+        self.rng = np.random.default_rng(seed)
+        self.dropout, self.lr, self.t = dropout, lr, 0
+        sizes = [n_in, hidden, hidden, 1]
+        self.params = []
+        for i in range(3):
+            bound = np.sqrt(6.0 / (sizes[i] + sizes[i + 1]))
+            self.params += [self.rng.uniform(-bound, bound, (sizes[i], sizes[i + 1])), np.zeros(sizes[i + 1])]
+        self.m = [np.zeros_like(q) for q in self.params]
+        self.v = [np.zeros_like(q) for q in self.params]
+
+    def steps(self, x: np.ndarray, y: np.ndarray, w: np.ndarray, epochs: int) -> None:
+        if len(y) == 0 or w.sum() <= 0:
+            return
+        w = w / w.sum()
+        b1, b2, eps, keep = 0.9, 0.999, 1e-8, 1 - self.dropout
+        for _ in range(epochs):
+            self.t += 1
+            w1, c1, w2, c2, w3, c3 = self.params
+            h1 = np.maximum(x @ w1 + c1, 0)
+            m1 = (self.rng.random(h1.shape) >= self.dropout) / keep
+            d1 = h1 * m1
+            h2 = np.maximum(d1 @ w2 + c2, 0)
+            m2 = (self.rng.random(h2.shape) >= self.dropout) / keep
+            d2 = h2 * m2
+            p = 1 / (1 + np.exp(-(d2 @ w3 + c3)[:, 0]))
+            g = ((p - y) * w)[:, None]
+            grads = [None] * 6
+            grads[4], grads[5] = d2.T @ g, g.sum(0)
+            gd2 = (g @ w3.T) * m2 * (h2 > 0)
+            grads[2], grads[3] = d1.T @ gd2, gd2.sum(0)
+            gd1 = (gd2 @ w2.T) * m1 * (h1 > 0)
+            grads[0], grads[1] = x.T @ gd1, gd1.sum(0)
+            for i in range(6):
+                self.m[i] = b1 * self.m[i] + (1 - b1) * grads[i]
+                self.v[i] = b2 * self.v[i] + (1 - b2) * grads[i] ** 2
+                step = (self.m[i] / (1 - b1 ** self.t)) / (np.sqrt(self.v[i] / (1 - b2 ** self.t)) + eps)
+                self.params[i] = self.params[i] - self.lr * step
+
+    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        q = self.params
+        return [(q[0].copy(), q[1].copy()), (q[2].copy(), q[3].copy()), (q[4].copy(), q[5].copy())]
+
+
 def fit(rows: pd.DataFrame, n_arms: int, hidden: int = HIDDEN, dropout: float = DROPOUT, lr: float = LEARNING_RATE,
         epochs: int = 400, seed: int = 42) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Full-batch weighted training with Adam; returns [(W, b)] per layer."""
-    rng = np.random.default_rng(seed)
+    """Train on weighted (x, arm, y, w) rows; returns [(W, b)] per layer.
+
+    Rows are put in a canonical order first, so the result does not depend on
+    the order in which Spark returned them.
+    """
+    rows = rows.sort_values([*[f"x{i}" for i in range(DIM)], "arm", "y"], kind="mergesort").reset_index(drop=True)
     x = _inputs(rows[[f"x{i}" for i in range(DIM)]].to_numpy(float), rows["arm"].to_numpy(int), n_arms)
-    y, w = rows["y"].to_numpy(float), rows["w"].to_numpy(float)
-    w = w / w.sum()
-    sizes = [x.shape[1], hidden, hidden, 1]
-    params = []
-    for i in range(3):
-        bound = np.sqrt(6.0 / (sizes[i] + sizes[i + 1]))
-        params += [rng.uniform(-bound, bound, (sizes[i], sizes[i + 1])), np.zeros(sizes[i + 1])]
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    for t in range(1, epochs + 1):
-        w1, c1, w2, c2, w3, c3 = params
-        h1 = np.maximum(x @ w1 + c1, 0)
-        m1 = (rng.random(h1.shape) >= dropout) / (1 - dropout)
-        d1 = h1 * m1
-        h2 = np.maximum(d1 @ w2 + c2, 0)
-        m2 = (rng.random(h2.shape) >= dropout) / (1 - dropout)
-        d2 = h2 * m2
-        p = 1 / (1 + np.exp(-(d2 @ w3 + c3)[:, 0]))
-        g = ((p - y) * w)[:, None]
-        grads = [None] * 6
-        grads[4], grads[5] = d2.T @ g, g.sum(0)
-        gd2 = (g @ w3.T) * m2 * (h2 > 0)
-        grads[2], grads[3] = d1.T @ gd2, gd2.sum(0)
-        gd1 = (gd2 @ w2.T) * m1 * (h1 > 0)
-        grads[0], grads[1] = x.T @ gd1, gd1.sum(0)
-        for i in range(6):
-            m[i] = b1 * m[i] + (1 - b1) * grads[i]
-            v[i] = b2 * v[i] + (1 - b2) * grads[i] ** 2
-            params[i] = params[i] - lr * (m[i] / (1 - b1 ** t)) / (np.sqrt(v[i] / (1 - b2 ** t)) + eps)
-    return [(params[0], params[1]), (params[2], params[3]), (params[4], params[5])]
+    tr = Trainer(x.shape[1], hidden, dropout, lr, seed)
+    tr.steps(x, rows["y"].to_numpy(float), rows["w"].to_numpy(float), epochs)
+    return tr.layers()
 
 
 def fit_frame(feedback: DataFrame, contexts: DataFrame, catalog: Catalog, **kw) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -149,3 +173,114 @@ def decide(contexts: DataFrame, gates: list, catalog: Catalog, layers, dropout:
                 "reason_codes": [["NEURAL", "CONTEXTUAL", "MC_DROPOUT", "EXPLORATION" if e else "EXPLOITATION"]
                                  for e in explored]})
     return df.mapInPandas(run, DECISION)
+
+
+def daily_increments(feedback_rows: DataFrame, contexts: DataFrame, catalog: Catalog, day_of) -> DataFrame:
+    """Per (day, context, offer): impressions counted and conversions matured from that day on.
+
+    ``day_of`` maps a timestamp column to the first day it counts for. The result
+    is bounded by days times the context encoding times offers.
+    """
+    idx = F.create_map(*[x for a in catalog.arms for x in (F.lit(a.offer_id), F.lit(a.index))])
+    counted = feedback_rows.select("client_event_id", "offer_id", day_of(F.col("impression_ts")).alias("day"),
+                                   F.lit(1).alias("c"), F.lit(0).alias("r"))
+    conv = (feedback_rows.where(F.col("first_conversion_ts").isNotNull())
+            .select("client_event_id", "offer_id", day_of(F.col("first_conversion_ts")).alias("day"),
+                    F.lit(0).alias("c"), F.lit(1).alias("r")))
+    per = counted.unionByName(conv).groupBy("client_event_id", "offer_id", "day").agg(F.sum("c").alias("c"),
+                                                                                      F.sum("r").alias("r"))
+    xs = [f"x{i}" for i in range(DIM)]
+    return (per.join(contexts.select("client_event_id", *xs), "client_event_id")
+            .groupBy("day", *xs, F.element_at(idx, F.col("offer_id")).alias("arm"))
+            .agg(F.sum("c").cast("double").alias("n"), F.sum("r").cast("double").alias("s")))
+
+
+def train_by_day(increments: pd.DataFrame, days: list, n_arms: int, epochs_per_day: int = 25,
+                 seed: int = 42) -> dict:
+    """Network weights at each day's start, warm-started from the previous day.
+
+    Each day continues training on all feedback matured by that day (converted
+    and unconverted rows weighted by their counts).
+    """
+    xs = [f"x{i}" for i in range(DIM)]
+    tr = Trainer(DIM + n_arms, seed=seed)
+    totals: dict = {}
+    inc = increments.sort_values(["day", *xs, "arm"], kind="mergesort")
+    by_day = {d: g for d, g in inc.groupby("day")}
+    out = {}
+    first = min(days)
+    for d in sorted(k for k in by_day if k < first):
+        _accumulate(totals, by_day[d], xs)
+    for d in days:
+        if d in by_day and d >= first:
+            _accumulate(totals, by_day[d], xs)
+        if totals:
+            keys = sorted(totals)
+            x = np.array([k[:-1] for k in keys], dtype=float)
+            arm = np.array([k[-1] for k in keys], dtype=int)
+            n = np.array([totals[k][0] for k in keys])
+            s_ = np.array([totals[k][1] for k in keys])
+            inp = _inputs(x, arm, n_arms)
+            both = np.vstack([inp, inp])
+            y = np.concatenate([np.ones(len(keys)), np.zeros(len(keys))])
+            w = np.concatenate([s_, np.maximum(n - s_, 0)])
+            tr.steps(both, y, w, epochs_per_day)
+        out[d] = tr.layers()
+    return out
+
+
+def _accumulate(totals: dict, rows: pd.DataFrame, xs: list[str]) -> None:
+    for vals in rows[[*xs, "arm", "n", "s"]].itertuples(index=False):
+        key = tuple(vals[:-2])
+        n, s_ = totals.get(key, (0.0, 0.0))
+        totals[key] = (n + vals[-2], s_ + vals[-1])
+
+
+def _forward(x: np.ndarray, layers, masks=None) -> np.ndarray:
+    (w1, c1), (w2, c2), (w3, c3) = layers
+    h1 = np.maximum(x @ w1 + c1, 0)
+    if masks is not None:
+        h1 = h1 * masks[0]
+    h2 = np.maximum(h1 @ w2 + c2, 0)
+    if masks is not None:
+        h2 = h2 * masks[1]
+    return 1 / (1 + np.exp(-(h2 @ w3 + c3)[:, 0]))
+
+
+CHOICE = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("k", T.IntegerType()),
+                       T.StructField("explored", T.BooleanType())])
+
+
+def choose_by_day(rows: DataFrame, catalog: Catalog, layers_by_day: dict, key_col: str = "event_id",
+                  dropout: float = DROPOUT, seed: int = 42) -> DataFrame:
+    """(key, chosen arm index, explored) for rows with ``day``, x0..x7 and gates ``_g{k}``.
+
+    Each row uses the weights of its own day; dropout masks are keyed by (row key, offer).
+    """
+    k = len(catalog)
+    margins = np.array([a.margin for a in catalog.arms])
+    keep = 1 - dropout
+
+    def run(batches):
+        for pdf in batches:
+            out_k = np.zeros(len(pdf), dtype=np.int32)
+            out_e = np.zeros(len(pdf), dtype=bool)
+            for day, idx in pdf.groupby("day").indices.items():
+                part = pdf.iloc[idx]
+                layers = layers_by_day[day]
+                x = part[[f"x{i}" for i in range(DIM)]].to_numpy(float)
+                elig = part[[f"_g{i}" for i in range(k)]].to_numpy(bool)
+                scores = np.full((len(part), k), -np.inf)
+                exploit = np.full((len(part), k), -np.inf)
+                for a in range(k):
+                    inp = _inputs(x, np.full(len(part), a), k)
+                    hidden = layers[0][0].shape[1]
+                    m1 = (_mask_uniforms(part[key_col], a, hidden, 1, seed) >= dropout) / keep
+                    m2 = (_mask_uniforms(part[key_col], a, hidden, 2, seed) >= dropout) / keep
+                    scores[:, a] = np.where(elig[:, a], _forward(inp, layers, (m1, m2)) * margins[a], -np.inf)
+                    exploit[:, a] = np.where(elig[:, a], _forward(inp, layers) * margins[a], -np.inf)
+                best = scores.argmax(1)
+                out_k[idx] = best
+                out_e[idx] = best != exploit.argmax(1)
+            yield pd.DataFrame({key_col: pdf[key_col].values, "k": out_k, "explored": out_e})
+    return rows.mapInPandas(run, CHOICE)

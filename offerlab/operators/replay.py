@@ -134,7 +134,8 @@ def scorer_for(name: str, seed: int = 42) -> pol.Scorer:
 
 
 def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame, catalog: Catalog,
-           policies: list[str], seeds: list[int], p_min: float, broadcast_state: bool = True) -> DataFrame:
+           policies: list[str], seeds: list[int], p_min: float, broadcast_state: bool = True,
+           neural_layers: dict | None = None) -> DataFrame:
     """Replay trace rows (policy, seed, round, event_id, arm_id, rewards, explored, converted).
 
     ``candidates`` has event_id, client_event_id, offer_id, impression_ts,
@@ -142,7 +143,7 @@ def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame,
     day), which collapses customers with many impressions on a day; stochastic
     policies draw per impression instead.
     """
-    deterministic = [p for p in policies if p != "thompson"]
+    deterministic = [p for p in policies if p not in ("thompson", "neural")]
     stochastic = [p for p in policies if p == "thompson"]
     state = F.broadcast(params_by_day) if broadcast_state else params_by_day
     ctx = contexts.select("client_event_id", "age", "default", "loan", *[f"x{i}" for i in range(DIM)])
@@ -174,7 +175,21 @@ def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame,
         rows = candidates.join(ctx, "client_event_id").join(state, "day")
         dec = decided(rows, stochastic, F.col("event_id"))
         parts.append(dec.select(*candidates.columns, "_d", "expected_oracle", "_vals"))
-    scored = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if "neural" in policies:
+        from offerlab.operators import neural
+        rows = candidates.join(ctx, "client_event_id").select(
+            *candidates.columns, *[f"x{i}" for i in range(DIM)], *[g.alias(f"_g{i}") for i, g in enumerate(gates)])
+        ch = neural.choose_by_day(rows.select("event_id", "day", *[f"x{i}" for i in range(DIM)],
+                                              *[f"_g{i}" for i in range(len(catalog))]), catalog, neural_layers)
+        vals = F.array(*[value(a, x) for a in catalog.arms])
+        dec = rows.join(ch, "event_id").select(
+            *candidates.columns, F.struct(F.lit("neural").alias("policy"), F.col("k"), F.col("explored")).alias("_d"),
+            best_value(catalog, [F.col(f"_g{i}") for i in range(len(catalog))], x).alias("expected_oracle"),
+            vals.alias("_vals"))
+        parts.append(dec)
+    scored = parts[0]
+    for extra in parts[1:]:
+        scored = scored.unionByName(extra)
     scored = scored.select("*", F.col("_d.policy").alias("policy"), catalog.at(F.col("_d.k"), "offer_id").alias("chosen"),
                            F.element_at("_vals", F.col("_d.k") + 1).alias("expected_chosen"),
                            F.col("_d.explored").alias("explored")).where(F.col("chosen") == F.col("offer_id"))

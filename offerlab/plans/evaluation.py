@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,10 @@ from offerlab.operators.feedback import distinct_impressions, first_conversions
 from offerlab.operators.offers import assignment
 from offerlab.plans.base import Inputs
 from offerlab.plans.policies import linucb_choices
-from offerlab.session import shared_root
+from offerlab.session import new_run_dir, shared_root
 
 DETERMINISTIC = ["greedy", "ucbv", "ucb1", "linucb"]
-STOCHASTIC = ["thompson"]
+STOCHASTIC = ["thompson", "neural"]
 SEEDS = [1, 7, 21, 42, 123]
 
 
@@ -24,7 +26,13 @@ def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFram
     cat = inp.catalog
     imps = distinct_impressions(inp.t.offer_events.where(cat.contains(F.col("offer_id"))))
     firsts = first_conversions(imps, inp.t.conversion_feed)
-    rows = imps.join(firsts, "event_id", "left")
+    # Every branch below re-reads the de-duplicated log with its outcomes, so it is
+    # written once as a Parquet table in the shared folder and read back.
+    stage = f"{new_run_dir(inp.spark, 'replay')}/impressions"
+    (imps.join(firsts, "event_id", "left")
+     .select("event_id", "client_event_id", "offer_id", "impression_ts", "propensity", "first_conversion_ts")
+     .write.mode("overwrite").parquet(stage))
+    rows = inp.spark.read.parquet(stage)
     known = inp.t.contacts.select("client_event_id").distinct()
     candidates = (rows.where(F.col("propensity") > 0).join(known, "client_event_id", "left_semi")
                   .select("event_id", "client_event_id", "offer_id", "impression_ts", "propensity",
@@ -36,7 +44,16 @@ def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFram
     contexts = inp.contexts()
     inc = rp.daily_increments(rows.select("client_event_id", "offer_id", "impression_ts", "first_conversion_ts"), contexts)
     params = rp.daily_params(rp.cumulative_state(inc, cat, span[0], span[1]), cat)
-    trace = rp.replay(candidates, contexts, params, cat, policies, seeds, float(span[2]))
+    layers = None
+    if "neural" in policies:
+        from offerlab.operators import neural
+        nin = neural.daily_increments(rows, contexts, cat, rp.next_midnight)
+        pdf = nin.limit(neural.MAX_TRAINING_ROWS + 1).toPandas()
+        if len(pdf) > neural.MAX_TRAINING_ROWS:
+            raise ValueError("neural replay input exceeds its bound")
+        days = [span[0] + dt.timedelta(days=i) for i in range((span[1] - span[0]).days + 1)]
+        layers = neural.train_by_day(pdf, days, len(cat))
+    trace = rp.replay(candidates, contexts, params, cat, policies, seeds, float(span[2]), neural_layers=layers)
     # Summaries read the trace more than once; a reliable checkpoint in the shared
     # folder computes it once and survives the loss of the executors that made it.
     shared_root(inp.spark)
@@ -49,7 +66,12 @@ def replay_backtest(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
 
 
 def stochastic_policy_backtest(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Walk-forward replay trace of Thompson sampling (keyed draws per impression)."""
+    """Walk-forward replay trace of Thompson sampling and the neural policy.
+
+    Both draw per impression (Beta samples, dropout masks) from keyed random
+    numbers; the network is warm-started day by day on the feedback matured by
+    each day.
+    """
     return replay_trace(Inputs(spark, root), STOCHASTIC, [seed])
 
 

@@ -125,3 +125,17 @@ def test_assignment_propensities(spark, three):
                                   for i in range(6)])).first()[0]
     assert probs[0] == 0.29167 and probs[1] == 0.14167
     assert rows.select(n).first()[0] == 6
+
+
+def test_neural_separates_converting_offer(spark, three, ctx):
+    from offerlab.operators import neural
+    contexts = ctx.select("client_event_id", *[f"x{i}" for i in range(8)])
+    fb = feedback(spark, [("c1", "B", 1)] * 80 + [("c1", "A", 0)] * 80)
+    layers = neural.fit_frame(fb, contexts, three, epochs=300)
+    gates = eligibility(three, F.col("age"), F.col("default"), F.col("loan"))
+    out = neural.decide(ctx, gates, three, layers).first()
+    assert out.offer_id == "B" and out.reason_codes[:3] == ["NEURAL", "CONTEXTUAL", "MC_DROPOUT"]
+    import numpy as np
+    x = np.array([CONTEXT])
+    est = {a.offer_id: neural._forward(neural._inputs(x, np.array([a.index]), 3), layers)[0] for a in three.arms}
+    assert est["B"] > est["A"]
