@@ -76,12 +76,15 @@ def normalise_header(name: str) -> str:
     return name.strip().replace('"', "").strip().replace(".", "_")
 
 
-def read_contacts_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
+def read_contacts_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";",
+                      multiline: bool = True) -> DataFrame:
     """Read ';'-separated contact text under a declared schema.
 
     Header names are normalised and matched to the schema by name; every field is
     read as text (quotes removed, white space kept, empty fields null) and then
-    cast to its declared type. Types are never inferred.
+    cast to its declared type. Types are never inferred. Quoted values may hold
+    line breaks, so by default each file is parsed whole (``multiline``); a
+    large export should therefore be split into many files.
     """
     header = spark.read.text(path).limit(1).first()[0]
     names = [normalise_header(h) for h in header.split(sep)]
@@ -92,5 +95,5 @@ def read_contacts_csv(spark: SparkSession, path: str, schema: T.StructType, sep:
     as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
     raw = (spark.read.schema(as_text).option("header", True).option("sep", sep).option("quote", '"')
            .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "FAILFAST").csv(path))
+           .option("multiLine", multiline).option("mode", "FAILFAST").csv(path))
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
