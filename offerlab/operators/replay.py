@@ -133,15 +133,15 @@ def scorer_for(name: str, seed: int = 42) -> pol.Scorer:
     raise ValueError(f"unknown policy {name!r}")
 
 
-def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame, catalog: Catalog,
-           policies: list[str], seeds: list[int], p_min: float, broadcast_state: bool = True,
-           neural_layers: dict | None = None) -> DataFrame:
-    """Replay trace rows (policy, seed, round, event_id, arm_id, rewards, explored, converted).
+def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame, catalog: Catalog,
+                     policies: list[str], broadcast_state: bool = True, neural_layers: dict | None = None) -> DataFrame:
+    """Every policy's decision for every candidate under its day's state.
 
     ``candidates`` has event_id, client_event_id, offer_id, impression_ts,
     propensity, converted and ``day``. Decisions are made once per (customer,
     day), which collapses customers with many impressions on a day; stochastic
-    policies draw per impression instead.
+    policies draw per impression instead. Adds policy, chosen, expected_chosen,
+    expected_oracle and explored.
     """
     deterministic = [p for p in policies if p not in ("thompson", "neural")]
     stochastic = [p for p in policies if p == "thompson"]
@@ -190,9 +190,24 @@ def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame,
     scored = parts[0]
     for extra in parts[1:]:
         scored = scored.unionByName(extra)
-    scored = scored.select("*", F.col("_d.policy").alias("policy"), catalog.at(F.col("_d.k"), "offer_id").alias("chosen"),
-                           F.element_at("_vals", F.col("_d.k") + 1).alias("expected_chosen"),
-                           F.col("_d.explored").alias("explored")).where(F.col("chosen") == F.col("offer_id"))
+    return scored.select(*candidates.columns, F.col("_d.policy").alias("policy"),
+                         catalog.at(F.col("_d.k"), "offer_id").alias("chosen"),
+                         F.element_at("_vals", F.col("_d.k") + 1).alias("expected_chosen"), "expected_oracle",
+                         F.col("_d.explored").alias("explored"))
+
+
+def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame, catalog: Catalog,
+           policies: list[str], seeds: list[int], p_min: float, broadcast_state: bool = True,
+           neural_layers: dict | None = None) -> DataFrame:
+    """Replay trace rows (policy, seed, round, event_id, arm_id, rewards, explored, converted).
+
+    A decision is kept when it equals the logged offer and the keyed uniform of
+    the impression is below p_min / propensity; kept rows are numbered per
+    policy and seed in (impression_ts, event_id) order and cut to the smallest
+    count across policies.
+    """
+    scored = replay_decisions(candidates, contexts, params_by_day, catalog, policies, broadcast_state, neural_layers)
+    scored = scored.where(F.col("chosen") == F.col("offer_id"))
     seeded = scored.select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
     u = F.coalesce(*[F.when(F.col("seed") == s, keyed_uniform(s, "replay", F.col("event_id"))) for s in seeds])
     kept = seeded.where(u < F.lit(p_min) / F.col("propensity"))

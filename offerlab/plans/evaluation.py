@@ -21,8 +21,8 @@ STOCHASTIC = ["thompson", "neural"]
 SEEDS = [1, 7, 21, 42, 123]
 
 
-def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFrame:
-    """The replay trace of ``policies`` under each seed."""
+def replay_inputs(inp: Inputs, policies: list[str]):
+    """(candidates, contexts, per-day parameters, neural weights by day, p_min) of a replay."""
     cat = inp.catalog
     imps = distinct_impressions(inp.t.offer_events.where(cat.contains(F.col("offer_id"))))
     firsts = first_conversions(imps, inp.t.conversion_feed)
@@ -53,7 +53,13 @@ def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFram
             raise ValueError("neural replay input exceeds its bound")
         days = [span[0] + dt.timedelta(days=i) for i in range((span[1] - span[0]).days + 1)]
         layers = neural.train_by_day(pdf, days, len(cat))
-    trace = rp.replay(candidates, contexts, params, cat, policies, seeds, float(span[2]), neural_layers=layers)
+    return candidates, contexts, params, layers, float(span[2])
+
+
+def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFrame:
+    """The replay trace of ``policies`` under each seed."""
+    candidates, contexts, params, layers, p_min = replay_inputs(inp, policies)
+    trace = rp.replay(candidates, contexts, params, inp.catalog, policies, seeds, p_min, neural_layers=layers)
     # Summaries read the trace more than once; a reliable checkpoint in the shared
     # folder computes it once and survives the loss of the executors that made it.
     shared_root(inp.spark)
