@@ -145,6 +145,62 @@ def linucb_fit(feedback: DataFrame, contexts: DataFrame, catalog: Catalog) -> Da
     return sums.mapInPandas(_solve_batches, LINUCB_STATE)
 
 
+def arm_statistics(feedback: DataFrame, contexts: DataFrame, catalog: Catalog) -> dict[str, dict]:
+    """Every policy's per-offer state from one pass over the feedback.
+
+    Feedback is reduced per (customer, offer), left-joined to contexts, and
+    summed per offer: counts and conversions over all rows (greedy, Beta, moments)
+    and x x', r x over rows with a context (LinUCB). The K summed rows are
+    collected and the 8x8 systems solved with NumPy. Returns offer -> fields
+    (n, s, estimate, alpha, beta, mean, variance, a_matrix, b_vector, theta,
+    a_inverse, ln).
+    """
+    per = feedback.groupBy("client_event_id", "offer_id").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum(F.col("converted").cast("double")).alias("_r"))
+    ctx = contexts.select("client_event_id", F.lit(1.0).alias("_h"), *[f"x{i}" for i in range(DIM)])
+    j = per.join(ctx, "client_event_id", "left")
+    h = F.coalesce(F.col("_h"), F.lit(0.0))
+    x = [F.coalesce(F.col(f"x{i}"), F.lit(0.0)) for i in range(DIM)]
+    sums = j.groupBy("offer_id").agg(
+        F.sum("_c").alias("n"), F.sum("_r").alias("s"), F.sum(F.col("_c") * h).alias("ln"),
+        *[F.sum(F.col("_c") * h * x[i] * x[k]).alias(f"a{i}{k}") for i, k in _PAIRS],
+        *[F.sum(F.col("_r") * h * x[i]).alias(f"b{i}") for i in range(DIM)])
+    rows = {r["offer_id"]: r.asDict() for r in sums.where(catalog.contains(F.col("offer_id")))
+            .limit(len(catalog) + 1).collect()}
+    out = {}
+    for a in catalog.arms:
+        r = rows.get(a.offer_id, {})
+        n, s_ = float(r.get("n") or 0), float(r.get("s") or 0)
+        amat = np.eye(DIM)
+        for i, k in _PAIRS:
+            v = float(r.get(f"a{i}{k}") or 0)
+            amat[i, k] += v
+            if i != k:
+                amat[k, i] += v
+        b = np.array([float(r.get(f"b{i}") or 0) for i in range(DIM)])
+        mean = s_ / n if n > 0 else 0.0
+        out[a.offer_id] = {
+            "offer_id": a.offer_id, "arm_order": a.arm_order, "n": n, "s": s_, "ln": float(r.get("ln") or 0),
+            "estimate": (GREEDY_PRIOR + s_) / (1.0 + n), "alpha": 1.0 + s_, "beta": 1.0 + n - s_,
+            "mean": mean, "variance": max(s_ / n - mean * mean, 0.0) if n > 1 else 0.0,
+            "a_matrix": amat.reshape(-1).tolist(), "b_vector": b.tolist(),
+            "theta": np.linalg.solve(amat, b).tolist(), "a_inverse": np.linalg.inv(amat).reshape(-1).tolist()}
+    return out
+
+
+def policy_state(stats: dict[str, dict], policy: str) -> dict[str, dict]:
+    """The fields one policy reads from :func:`arm_statistics` (LinUCB counts only rows with a context)."""
+    keys = {"greedy": ["n", "s", "estimate"], "thompson": ["n", "alpha", "beta"],
+            "ucb": ["n", "mean", "variance"], "linucb": ["ln", "a_matrix", "b_vector", "theta", "a_inverse"]}[policy]
+    out = {}
+    for offer, r in stats.items():
+        d = {"offer_id": offer, "arm_order": r["arm_order"], **{k: r[k] for k in keys}}
+        if policy == "linucb":
+            d["n"] = d.pop("ln")
+        out[offer] = d
+    return out
+
+
 def state_hash(rows: list[dict], policy_name: str) -> str:
     """16 hex digits of SHA-256 over the canonical JSON of a state; equal states hash equally."""
     canon = json.dumps({"policy": policy_name, "arms": sorted(rows, key=lambda r: r["offer_id"])},

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerlab.operators import features as feat
 from offerlab.operators.feedback import DEFAULT_CUTOFF, matured_at
 from offerlab.operators.offers import Catalog, eligibility
-from offerlab.operators.policies import linucb_fit
+from offerlab.operators.policies import arm_statistics, linucb_fit
 from offerlab.session import prepare
 from offerlab.sources.tables import Tables
 
@@ -47,5 +47,13 @@ class Inputs:
         return matured_at(self.t.offer_events, self.t.conversion_feed, self.catalog, cutoff,
                           negative_wait_days=negative_wait_days)
 
+    def arm_statistics(self, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> dict:
+        """All policies' per-offer state at ``cutoff``, fitted once and kept for this job."""
+        key = str(cutoff)
+        cache = self.__dict__.setdefault("_stats", {})
+        if key not in cache:
+            cache[key] = arm_statistics(self.feedback(cutoff), self.contexts(), self.catalog)
+        return cache[key]
+
     def linucb_state(self, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
         return linucb_fit(self.feedback(cutoff), self.contexts(), self.catalog)

@@ -55,13 +55,11 @@ def _decide(inp: Inputs, ctx: DataFrame, scorer: pol.Scorer, p: pol.Param) -> Da
 
 
 def greedy_params(inp: Inputs, cutoff=DEFAULT_CUTOFF) -> pol.Param:
-    st = pol.collect_state(pol.greedy_state(inp.feedback(cutoff), inp.catalog), inp.catalog)
-    return pol.literal_params(st, inp.catalog)
+    return pol.literal_params(pol.policy_state(inp.arm_statistics(cutoff), "greedy"), inp.catalog)
 
 
 def linucb_params(inp: Inputs, cutoff=DEFAULT_CUTOFF) -> pol.Param:
-    st = pol.collect_state(inp.linucb_state(cutoff), inp.catalog)
-    return pol.literal_params(st, inp.catalog)
+    return pol.literal_params(pol.policy_state(inp.arm_statistics(cutoff), "linucb"), inp.catalog)
 
 
 def linucb_choices(inp: Inputs, ctx: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -86,7 +84,7 @@ def beta_posterior(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> Dat
 def thompson_decide(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, seed: int = 42) -> DataFrame:
     """Thompson-sampling choice for every customer."""
     inp = Inputs(spark, root)
-    st = pol.collect_state(pol.beta_posterior(inp.feedback(cutoff), inp.catalog), inp.catalog)
+    st = pol.policy_state(inp.arm_statistics(cutoff), "thompson")
     return _decide(inp, inp.contexts(), pol.Thompson(seed), pol.literal_params(st, inp.catalog))
 
 
@@ -98,7 +96,7 @@ def arm_moments(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFr
 
 def _ucb(spark: SparkSession, root: str, variant: str, cutoff) -> DataFrame:
     inp = Inputs(spark, root)
-    st = pol.collect_state(pol.arm_moments(inp.feedback(cutoff), inp.catalog), inp.catalog)
+    st = pol.policy_state(inp.arm_statistics(cutoff), "ucb")
     t = sum(int(r["n"]) for r in st.values()) + 1
     return _decide(inp, inp.contexts(), pol.UCB(F.lit(t), variant), pol.literal_params(st, inp.catalog))
 
@@ -134,8 +132,9 @@ def register_linucb(inp: Inputs, registry: str, version: str, cutoff, alpha: flo
     part = f"{registry}/state/policy_version={version}"
     if exists(inp.spark, part):
         raise FileExistsError(f"policy version {version!r} is already registered")
-    state = inp.linucb_state(cutoff)
-    rows = pol.collect_state(state, inp.catalog)
+    rows = pol.policy_state(inp.arm_statistics(cutoff), "linucb")
+    for r in rows.values():
+        r["n"] = int(r["n"])
     canon = [{"offer_id": r["offer_id"], "n": int(r["n"]), "a_matrix": r["a_matrix"], "b_vector": r["b_vector"]}
              for r in rows.values()]
     h = pol.state_hash(canon, "linucb")
