@@ -145,20 +145,27 @@ def linucb_fit(feedback: DataFrame, contexts: DataFrame, catalog: Catalog) -> Da
     return sums.mapInPandas(_solve_batches, LINUCB_STATE)
 
 
-def arm_statistics(feedback: DataFrame, contexts: DataFrame, catalog: Catalog) -> dict[str, dict]:
+def arm_statistics(feedback: DataFrame, contexts: DataFrame | None, catalog: Catalog) -> dict[str, dict]:
     """Every policy's per-offer state from one pass over the feedback.
 
     Feedback is reduced per (customer, offer), left-joined to contexts, and
     summed per offer: counts and conversions over all rows (greedy, Beta, moments)
-    and x x', r x over rows with a context (LinUCB). The K summed rows are
+    and x x', r x over rows with a context (LinUCB; skipped when ``contexts`` is
+    None). The K summed rows are
     collected and the 8x8 systems solved with NumPy. Returns offer -> fields
     (n, s, estimate, alpha, beta, mean, variance, a_matrix, b_vector, theta,
     a_inverse, ln).
     """
-    per = feedback.groupBy("client_event_id", "offer_id").agg(
-        F.count(F.lit(1)).alias("_c"), F.sum(F.col("converted").cast("double")).alias("_r"))
-    ctx = contexts.select("client_event_id", F.lit(1.0).alias("_h"), *[f"x{i}" for i in range(DIM)])
-    j = per.join(ctx, "client_event_id", "left")
+    if contexts is None:
+        # Without contexts only the per-offer counts are needed: no join at all.
+        j = feedback.select("offer_id", F.lit(1).alias("_c"), F.col("converted").cast("double").alias("_r"),
+                            F.lit(None).cast("double").alias("_h"),
+                            *[F.lit(None).cast("double").alias(f"x{i}") for i in range(DIM)])
+    else:
+        per = feedback.groupBy("client_event_id", "offer_id").agg(
+            F.count(F.lit(1)).alias("_c"), F.sum(F.col("converted").cast("double")).alias("_r"))
+        ctx = contexts.select("client_event_id", F.lit(1.0).alias("_h"), *[f"x{i}" for i in range(DIM)])
+        j = per.join(ctx, "client_event_id", "left")
     h = F.coalesce(F.col("_h"), F.lit(0.0))
     x = [F.coalesce(F.col(f"x{i}"), F.lit(0.0)) for i in range(DIM)]
     sums = j.groupBy("offer_id").agg(

@@ -165,9 +165,12 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
     parts = []
     if deterministic:
         pairs = candidates.select("client_event_id", "day").distinct()
-        # The join back to candidates needs this partitioning anyway; placing the
-        # shuffle before scoring also keeps the scoring stage's generated code small.
-        keyed = pairs.join(ctx, "client_event_id").join(state, "day").repartition("client_event_id", "day")
+        # The join back to candidates needs this partitioning anyway; shuffling
+        # before the per-day state is attached (a broadcast join, which needs no
+        # co-partitioning) keeps the wide state out of the shuffle, and ending the
+        # stage here keeps the scoring stage's generated code small.
+        keyed = (pairs.join(ctx, "client_event_id").repartition("client_event_id", "day")
+                 .join(state, "day"))
         dec = decided(keyed, deterministic, F.col("client_event_id"))
         dec = dec.select("client_event_id", "day", "_d", "expected_oracle", "_vals")
         parts.append(candidates.join(dec, ["client_event_id", "day"]))

@@ -47,12 +47,19 @@ class Inputs:
         return matured_at(self.t.offer_events, self.t.conversion_feed, self.catalog, cutoff,
                           negative_wait_days=negative_wait_days)
 
-    def arm_statistics(self, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> dict:
-        """All policies' per-offer state at ``cutoff``, fitted once and kept for this job."""
-        key = str(cutoff)
+    def arm_statistics(self, cutoff: dt.datetime | str = DEFAULT_CUTOFF, contextual: bool = True) -> dict:
+        """Policies' per-offer state at ``cutoff``, fitted once and kept for this job.
+
+        ``contextual`` adds LinUCB's context sums, which need a join to the
+        customer contexts; the other policies only need per-offer counts.
+        """
         cache = self.__dict__.setdefault("_stats", {})
+        full = (str(cutoff), True)
+        if full in cache:
+            return cache[full]
+        key = (str(cutoff), contextual)
         if key not in cache:
-            cache[key] = arm_statistics(self.feedback(cutoff), self.contexts(), self.catalog)
+            cache[key] = arm_statistics(self.feedback(cutoff), self.contexts() if contextual else None, self.catalog)
         return cache[key]
 
     def linucb_state(self, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:

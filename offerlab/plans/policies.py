@@ -55,7 +55,7 @@ def _decide(inp: Inputs, ctx: DataFrame, scorer: pol.Scorer, p: pol.Param) -> Da
 
 
 def greedy_params(inp: Inputs, cutoff=DEFAULT_CUTOFF) -> pol.Param:
-    return pol.literal_params(pol.policy_state(inp.arm_statistics(cutoff), "greedy"), inp.catalog)
+    return pol.literal_params(pol.policy_state(inp.arm_statistics(cutoff, contextual=False), "greedy"), inp.catalog)
 
 
 def linucb_params(inp: Inputs, cutoff=DEFAULT_CUTOFF) -> pol.Param:
@@ -84,7 +84,7 @@ def beta_posterior(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> Dat
 def thompson_decide(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, seed: int = 42) -> DataFrame:
     """Thompson-sampling choice for every customer."""
     inp = Inputs(spark, root)
-    st = pol.policy_state(inp.arm_statistics(cutoff), "thompson")
+    st = pol.policy_state(inp.arm_statistics(cutoff, contextual=False), "thompson")
     return _decide(inp, inp.contexts(), pol.Thompson(seed), pol.literal_params(st, inp.catalog))
 
 
@@ -96,7 +96,7 @@ def arm_moments(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFr
 
 def _ucb(spark: SparkSession, root: str, variant: str, cutoff) -> DataFrame:
     inp = Inputs(spark, root)
-    st = pol.policy_state(inp.arm_statistics(cutoff), "ucb")
+    st = pol.policy_state(inp.arm_statistics(cutoff, contextual=False), "ucb")
     t = sum(int(r["n"]) for r in st.values()) + 1
     return _decide(inp, inp.contexts(), pol.UCB(F.lit(t), variant), pol.literal_params(st, inp.catalog))
 
