@@ -159,3 +159,17 @@ def offline_evaluation_report(spark: SparkSession, root: str) -> DataFrame:
     out = f"{new_run_dir(spark, 'offline_evaluation')}/report"
     report.coalesce(1).write.mode("overwrite").json(out)
     return spark.read.schema(report.schema).json(out)
+
+
+def conversion_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How long conversions take per offer: counts, shares and cumulative shares by delay in days."""
+    from offerlab.operators.audits import conversion_delays
+    inp = Inputs(spark, root)
+    return conversion_delays(inp.t.offer_events, inp.t.conversion_feed, inp.catalog)
+
+
+def logging_propensity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per logging policy, impressions whose logged propensity or eligible count breaks the logging rule."""
+    from offerlab.operators.audits import propensity_audit
+    inp = Inputs(spark, root)
+    return propensity_audit(inp.t.offer_events, inp.snapshot, inp.catalog)
