@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlab.functions.ordering import ordered_index
+from offerlab.functions.ordering import ordered_index, running_sums
 
 PSI_EPS = 1e-6
 QUANTILES = [i / 10 for i in range(11)]
@@ -82,24 +82,25 @@ def ks_pvalue(stat: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(s < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def ks_test(samples: DataFrame) -> DataFrame:
+def ks_test(samples: DataFrame, buckets: int = 4096) -> DataFrame:
     """Two-sample KS statistic, p-value and drift flag per feature.
 
-    Counts are taken per distinct value, so the ordered running sums run over
-    distinct values of one feature, not over rows.
+    Counts are taken per distinct value; the empirical CDFs are running sums over
+    those values, computed per equal-width value bucket of each feature with the
+    totals of earlier buckets added back, so no feature's values sit in one task.
     """
     counts = samples.groupBy("feature", "value").agg(
         F.count(F.when(F.col("side") == "reference", 1)).alias("r"),
         F.count(F.when(F.col("side") == "current", 1)).alias("c"))
-    w_all = Window.partitionBy("feature")
-    w_cum = w_all.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cdf = counts.select(
-        "feature",
-        F.try_divide(F.sum("r").over(w_cum), F.sum("r").over(w_all)).alias("fr"),
-        F.try_divide(F.sum("c").over(w_cum), F.sum("c").over(w_all)).alias("fc"),
-        F.sum("r").over(w_all).alias("n"), F.sum("c").over(w_all).alias("m"))
-    stat = cdf.where((F.col("n") > 0) & (F.col("m") > 0)).groupBy("feature").agg(F.max(F.abs(F.col("fr") - F.col("fc"))).alias("d"),
-                                      F.first("n").alias("n"), F.first("m").alias("m"))
+    stats = counts.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
+                                          F.sum("r").alias("n"), F.sum("c").alias("m"))
+    j = counts.join(F.broadcast(stats), "feature")
+    width = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / buckets).otherwise(F.lit(1.0))
+    bucket = F.least(F.floor((F.col("value") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("long")
+    cum = running_sums(j, ["feature"], "value", bucket, {"cr": F.col("r"), "cc": F.col("c")})
+    gap = F.abs(F.try_divide(F.col("cr"), F.col("n")) - F.try_divide(F.col("cc"), F.col("m")))
+    stat = (cum.where((F.col("n") > 0) & (F.col("m") > 0)).groupBy("feature")
+            .agg(F.max(gap).alias("d"), F.first("n").alias("n"), F.first("m").alias("m")))
     p = ks_pvalue(F.col("d"), F.col("n").cast("double"), F.col("m").cast("double"))
     return stat.select("feature", F.round("d", 4).alias("ks_stat"), F.round(p, 4).alias("p_value"), (p < 0.05).alias("drift"))
 

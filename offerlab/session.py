@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -24,19 +25,25 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors (as ``--py-files`` would), once per context."""
+    """Make this package importable on executors (as ``--py-files`` would), once per context.
+
+    The archive is built in memory and written to the shared folder, so every
+    executor can fetch it.
+    """
     sc = spark.sparkContext
     if getattr(sc, "_offerlab_shipped", False):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="offerlab-pyfiles-"), "offerlab.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg):
             for f in files:
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(out)
+    target = f"{new_run_dir(spark, 'pyfiles')}/offerlab.zip"
+    write_bytes(spark, target, buf.getvalue())
+    sc.addPyFile(target)
     sc._offerlab_shipped = True
 
 
@@ -76,20 +83,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small text file (a manifest or metadata) through Hadoop."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small file through Hadoop, so any shared file system works."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     out = p.getFileSystem(conf).create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file (a manifest or metadata)."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
 
 
-__all__ = ["prepare", "shared_root", "new_run_dir", "local_path", "exists", "write_text", "read_text"]
+__all__ = ["prepare", "shared_root", "new_run_dir", "local_path", "exists", "write_bytes", "write_text", "read_text"]
