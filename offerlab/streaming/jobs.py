@@ -22,15 +22,29 @@ from offerlab.operators import policies as pol
 from offerlab.operators import requests as req
 from offerlab.operators.features import DIM
 from offerlab.operators.offers import Catalog
-from offerlab.session import exists, write_text
+from offerlab.session import exists, new_run_dir, write_text
 from offerlab.sources import audit
 from offerlab.sources.tables import as_utc
 
 _PAIRS = [(i, j) for i in range(DIM) for j in range(i, DIM)]
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, spark: SparkSession | None = None) -> None:
+    """Start a stream over the files present and wait for it.
+
+    A stream's state is split into as many partitions as shuffles use when it
+    first starts, and that count is kept in its checkpoint. It is set here to
+    the cluster's default parallelism while the query starts (the running query
+    keeps its own copy of the settings), then the session setting is restored.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(spark.sparkContext.defaultParallelism, 1)))
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     q.awaitTermination()
 
 
@@ -48,6 +62,11 @@ def decide_stream(spark: SparkSession, source: str, schema: T.StructType, snapsh
     """
     stream = (as_utc(spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source))
               .withWatermark("requested_at", retry_window).dropDuplicates(["request_id", "requested_at"]))
+    # The customer features are fixed when the stream starts: written once to the
+    # shared folder and read by every micro-batch instead of being recomputed.
+    fixed = f"{new_run_dir(spark, 'stream_features')}/features"
+    snapshot.write.mode("overwrite").parquet(fixed)
+    snapshot = spark.read.parquet(fixed)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         valid = req.violations(df).where("valid").drop("valid", "violations")
@@ -55,7 +74,7 @@ def decide_stream(spark: SparkSession, source: str, schema: T.StructType, snapsh
         records = dec.decision_records(resolved, catalog, pol.LinUCB(), params, "linucb", version)
         audit.append(spark, records, log_dir, str(batch_id))
 
-    _run(stream.writeStream.foreachBatch(batch), checkpoint)
+    _run(stream.writeStream.foreachBatch(batch), checkpoint, spark)
 
 
 # ---------------------------------------------------------------- attribution
@@ -85,7 +104,7 @@ def attribution_stream(spark: SparkSession, impressions_src: str, conversions_sr
     rows = joined.select("conversion_id", "event_id", "client_event_id", "offer_id", "impression_ts", "conversion_ts",
                          F.datediff(F.to_date("conversion_ts"), F.to_date("impression_ts")).cast("int").alias("delay_days"),
                          "propensity")
-    _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, spark)
 
 
 # ---------------------------------------------------------------- policy state
@@ -120,7 +139,7 @@ def policy_state_stream(spark: SparkSession, source: str, schema: T.StructType,
         df.write.mode("overwrite").parquet(f"{out}/snapshots/batch={batch_id}")
         write_text(spark, marker, str(batch_id))
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(batch), checkpoint)
+    _run(agg.writeStream.outputMode("complete").foreachBatch(batch), checkpoint, spark)
 
 
 def _zero(c: str):
@@ -191,4 +210,4 @@ def reward_health_stream(spark: SparkSession, source: str, schema: T.StructType,
     rows = stream.select("offer_id", "event_id", "impression_ts", "reward")
     health = rows.groupBy("offer_id").applyInPandasWithState(
         health_updater(reference), HEALTH_OUT, HEALTH_STATE, "append", "NoTimeout")
-    _run(health.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    _run(health.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, spark)
