@@ -98,7 +98,7 @@ def test_linucb_empty_and_one_conversion(spark, three, ctx):
 
 
 def test_thompson_choice_is_eligible_and_bounded(spark, three):
-    many = spark.range(2000).select(F.col("id").cast("string").alias("client_event_id"), F.lit(40).alias("age"),
+    many = spark.range(20000).select(F.col("id").cast("string").alias("client_event_id"), F.lit(40).alias("age"),
                                     F.lit("yes").alias("default"), F.lit(None).cast("string").alias("loan"),
                                     *[F.lit(v).alias(f"x{i}") for i, v in enumerate(CONTEXT)])
     st = pol.collect_state(pol.beta_posterior(feedback(spark, [("c1", "A", 1)] * 5), three), three)
@@ -113,7 +113,8 @@ def test_thompson_choice_is_eligible_and_bounded(spark, three):
     shares = {r.o: r["count"] for r in out.groupBy("o").count().collect()}
     # A has a Beta(6, 1) posterior (mean 0.86, times margin 100), B a uniform one (times 200):
     # B wins when 200 * U > 100 * V, which happens with probability 1 - 6/14 = 0.5714...
-    assert shares.get("B", 0) / 2000 == pytest.approx(1 - 6 / 14, abs=0.04)
+    assert shares.get("B", 0) / 20000 == pytest.approx(1 - 6 / 14, abs=0.02)
+    assert shares.get("A", 0) / 20000 == pytest.approx(6 / 14, abs=0.02)
 
 
 def test_assignment_propensities(spark, three):
