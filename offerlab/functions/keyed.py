@@ -36,46 +36,18 @@ def fast_uniform(seed: int, tag: str, *keys: Column) -> Column:
     return (bits.cast("double") + F.lit(0.5)) / F.lit(TWO_52)
 
 
-def gamma_draw(shape: Column, seed: int, tag: str, keys: list[Column], attempts: int = 8) -> Column:
-    """One Gamma(shape, 1) draw per row by Marsaglia and Tsang (2000).
-
-    Normals come from Box-Muller on keyed uniforms; each attempt is a candidate
-    and the first accepted one wins. For shape >= 1 an attempt is accepted with
-    probability above 0.95, so eight attempts all fail with probability below
-    4e-11; then the draw falls back to d, the mode of the proposal. Shapes below
-    1 use the usual boost Gamma(a) = Gamma(a + 1) * U^(1/a).
-    """
-    a1 = F.when(shape < 1, shape + 1).otherwise(shape)
-    d = a1 - F.lit(1.0 / 3.0)
-    c = F.lit(1.0) / F.sqrt(F.lit(9.0) * d)
-    candidates = []
-    for i in range(attempts):
-        u1 = fast_uniform(seed, f"{tag}:n1:{i}", *keys)
-        u2 = fast_uniform(seed, f"{tag}:n2:{i}", *keys)
-        u3 = fast_uniform(seed, f"{tag}:acc:{i}", *keys)
-        z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
-        v = F.pow(F.lit(1.0) + c * z, 3)
-        ok = (v > 0) & (F.log(u3) < F.lit(0.5) * z * z + d - d * v + d * F.log(F.when(v > 0, v)))
-        candidates.append(F.when(ok, d * v))
-    g = F.coalesce(*candidates, d)
-    boost = F.when(shape < 1, F.pow(fast_uniform(seed, f"{tag}:boost", *keys), F.lit(1.0) / shape)).otherwise(F.lit(1.0))
-    return g * boost
-
-
-def beta_draw(alpha: Column, beta: Column, seed: int, tag: str, keys: list[Column]) -> Column:
-    """Beta(alpha, beta) as G1 / (G1 + G2) with independent keyed gamma draws."""
-    g1 = gamma_draw(alpha, seed, f"{tag}:a", keys)
-    g2 = gamma_draw(beta, seed, f"{tag}:b", keys)
-    return g1 / (g1 + g2)
-
-
 def with_gamma_draws(df: DataFrame, shapes: dict[str, Column], seed: int, tag: str, keys: list[Column],
                      attempts: int = 5) -> DataFrame:
-    """Add one Gamma(shape, 1) column per entry of ``shapes``, computed in two stages.
-
-    Same method as :func:`gamma_draw`, but the normals and acceptance uniforms
-    are first written to their own columns, so each is computed once per row
-    however often the acceptance test reads it.
+    """Add one Gamma(shape, 1) column per entry of ``shapes`` by Marsaglia and Tsang (2000).
+
+    Normals come from Box-Muller on keyed uniforms and each attempt is a
+    candidate; the first accepted one wins. For shape >= 1 an attempt is
+    accepted with probability above 0.95, so ``attempts`` (five) all fail with
+    probability below 1e-6, and the draw then falls back to d, the mode of the
+    proposal. Shapes below 1 use the boost Gamma(a) = Gamma(a + 1) * U^(1/a).
+    The normals and acceptance uniforms are written to their own columns first,
+    so each is computed once per row however often the acceptance test reads it.
+    Beta(a, b) is then G1 / (G1 + G2).
     """
     stage1 = []
     for name, a in shapes.items():

@@ -12,7 +12,7 @@ from offerlab.operators import features as feat
 from offerlab.operators.feedback import DEFAULT_CUTOFF, matured_at
 from offerlab.operators.offers import Catalog, eligibility
 from offerlab.operators.policies import arm_statistics, linucb_fit
-from offerlab.session import prepare
+from offerlab.session import new_run_dir, prepare
 from offerlab.sources.tables import Tables
 
 
@@ -32,15 +32,23 @@ class Inputs:
     def median(self) -> float:
         return feat.rate_median(self.t.contacts)
 
-    @property
+    @cached_property
     def snapshot(self) -> DataFrame:
-        return feat.feature_snapshot(self.t.contacts)
+        """Newest features per customer, written once to the shared folder for this job.
+
+        Several branches of a job read the snapshot (fitting, scoring, gating); the
+        written table spares them the aggregation over all contacts and cuts the
+        lineage.
+        """
+        path = f"{new_run_dir(self.spark, 'features')}/snapshot"
+        feat.feature_snapshot(self.t.contacts).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def contexts(self) -> DataFrame:
         """Feature snapshot rows with x0..x7."""
         return feat.with_context(self.snapshot, self.median)
 
-    def gates(self, df_cols=None):
+    def gates(self):
         return eligibility(self.catalog, F.col("age"), F.col("default"), F.col("loan"))
 
     def feedback(self, cutoff: dt.datetime | str = DEFAULT_CUTOFF, negative_wait_days: int = 0) -> DataFrame:
