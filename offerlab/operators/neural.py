@@ -4,7 +4,9 @@ Two ReLU layers of ``hidden`` units with dropout, one logit, cross-entropy loss
 and Adam. Spark reduces the feedback to weighted distinct (context, offer,
 outcome) rows first; the context encoding has few distinct values (an age
 level, four flags), so that table is bounded by the encoding, not by the
-number of impressions, and the network is fitted on it in one place. Scoring is
+number of impressions. The network is trained on it by federated averaging
+over its partitions (``fit_distributed``); the walk-forward replay instead
+warm-starts one network day by day on the small per-day increments. Scoring is
 a vectorised forward pass per Arrow batch, with dropout masks keyed by
 (customer, offer) so a re-run gives the same choices.
 """
@@ -104,12 +106,76 @@ def fit(rows: pd.DataFrame, n_arms: int, hidden: int = HIDDEN, dropout: float =
 
 
 def fit_frame(feedback: DataFrame, contexts: DataFrame, catalog: Catalog, **kw) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Train on one machine from the reduced table (bounded by the context encoding)."""
     rows = training_rows(feedback, contexts, catalog).limit(MAX_TRAINING_ROWS + 1).toPandas()
     if len(rows) > MAX_TRAINING_ROWS:
         raise ValueError("context encoding has more distinct values than the neural trainer accepts")
     return fit(rows, len(catalog), **kw)
 
 
+def _flatten(layers) -> np.ndarray:
+    return np.concatenate([np.concatenate([w.reshape(-1), b]) for w, b in layers])
+
+
+def _unflatten(vec: np.ndarray, n_in: int, hidden: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    out, i = [], 0
+    for a, b in [(n_in, hidden), (hidden, hidden), (hidden, 1)]:
+        w = vec[i:i + a * b].reshape(a, b)
+        i += a * b
+        out.append((w, vec[i:i + b].copy()))
+        i += b
+    return out
+
+
+_ROUND_OUT = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("total", T.DoubleType()),
+                           T.StructField("params", T.ArrayType(T.DoubleType()))])
+
+
+def fit_distributed(rows: DataFrame, n_arms: int, rounds: int = 20, local_epochs: int = 20, hidden: int = HIDDEN,
+                    dropout: float = DROPOUT, lr: float = LEARNING_RATE, seed: int = 42,
+                    partitions: int | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Federated averaging over the partitions of the weighted training table.
+
+    Each round, every partition continues training from the current weights for
+    ``local_epochs`` full-batch Adam steps on its own rows (``mapInPandas``);
+    the new weights are averaged by each partition's total sample weight
+    (McMahan et al., 2017). The table is hash-partitioned by its columns and
+    written once to the shared folder, so every round sees the same shards.
+    """
+    from pyspark import TaskContext
+
+    from offerlab.session import new_run_dir
+    spark = rows.sparkSession
+    n_in = DIM + n_arms
+    p = partitions or max(1, min(spark.sparkContext.defaultParallelism, 64))
+    shard = f"{new_run_dir(spark, 'neural_shards')}/rows"
+    rows.repartition(p, *[f"x{i}" for i in range(DIM)], "arm").write.mode("overwrite").parquet(shard)
+    table = spark.read.parquet(shard)
+    current = _flatten(Trainer(n_in, hidden, dropout, lr, seed).layers())
+    for r in range(rounds):
+        start = current
+
+        def local(batches, start=start, r=r):
+            pdf = pd.concat(list(batches), ignore_index=True)
+            part = TaskContext.get().partitionId()
+            if len(pdf) == 0:
+                return
+            pdf = pdf.sort_values([*[f"x{i}" for i in range(DIM)], "arm", "y"], kind="mergesort")
+            tr = Trainer(n_in, hidden, dropout, lr, seed + 7919 * (r + 1) + part)
+            layers = _unflatten(np.asarray(start), n_in, hidden)
+            tr.params = [a.copy() for wb in layers for a in wb]
+            x = _inputs(pdf[[f"x{i}" for i in range(DIM)]].to_numpy(float), pdf["arm"].to_numpy(int), n_arms)
+            tr.steps(x, pdf["y"].to_numpy(float), pdf["w"].to_numpy(float), local_epochs)
+            yield pd.DataFrame({"part": [part], "total": [float(pdf["w"].sum())],
+                                "params": [_flatten(tr.layers()).tolist()]})
+        got = sorted(table.mapInPandas(local, _ROUND_OUT).collect(), key=lambda q: q["part"])
+        total = sum(g["total"] for g in got)
+        if total <= 0:
+            break
+        current = sum(np.asarray(g["params"]) * (g["total"] / total) for g in got)
+    return _unflatten(np.asarray(current), n_in, hidden)
+
+
 def layers_frame(spark, layers, name: str = "neural") -> DataFrame:
     """The network as one row per layer: shape, row-major weights and bias."""
     rows = [(name, i + 1, int(wt.shape[0]), int(wt.shape[1]), wt.reshape(-1).tolist(), bt.tolist())

@@ -207,16 +207,21 @@ def holdout_policy_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF)
 
 
 def neural_fit(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Train the neural policy on all matured contextual feedback; one row per layer."""
+    """Train the neural policy on all matured contextual feedback; one row per layer.
+
+    Spark reduces the feedback to weighted distinct (context, offer, outcome)
+    rows and trains by federated averaging over their partitions.
+    """
     from offerlab.operators import neural
     inp = Inputs(spark, root)
-    layers = neural.fit_frame(inp.feedback(cutoff), inp.contexts(), inp.catalog)
-    return neural.layers_frame(spark, layers)
+    rows = neural.training_rows(inp.feedback(cutoff), inp.contexts(), inp.catalog)
+    return neural.layers_frame(spark, neural.fit_distributed(rows, len(inp.catalog)))
 
 
 def neural_decide(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Neural choice for every customer, with dropout-on scores and dropout-off estimates."""
     from offerlab.operators import neural
     inp = Inputs(spark, root)
-    layers = neural.fit_frame(inp.feedback(cutoff), inp.contexts(), inp.catalog)
+    rows = neural.training_rows(inp.feedback(cutoff), inp.contexts(), inp.catalog)
+    layers = neural.fit_distributed(rows, len(inp.catalog))
     return neural.decide(inp.contexts(), inp.gates(), inp.catalog, layers)

@@ -140,3 +140,15 @@ def test_neural_separates_converting_offer(spark, three, ctx):
     x = np.array([CONTEXT])
     est = {a.offer_id: neural._forward(neural._inputs(x, np.array([a.index]), 3), layers)[0] for a in three.arms}
     assert est["B"] > est["A"]
+
+
+def test_neural_federated_training_separates_offers(spark, three, ctx):
+    from offerlab.operators import neural
+    contexts = ctx.select("client_event_id", *[f"x{i}" for i in range(8)])
+    fb = feedback(spark, [("c1", "B", 1)] * 80 + [("c1", "A", 0)] * 80 + [("c1", "OFF_NONE", 0)] * 20)
+    rows = neural.training_rows(fb, contexts, three)
+    layers = neural.fit_distributed(rows, 3, rounds=15, local_epochs=20, partitions=3)
+    import numpy as np
+    x = np.array([CONTEXT])
+    est = {a.offer_id: neural._forward(neural._inputs(x, np.array([a.index]), 3), layers)[0] for a in three.arms}
+    assert est["B"] > 0.8 and est["A"] < 0.2
