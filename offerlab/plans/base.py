@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerlab.operators import features as feat
 from offerlab.operators.feedback import DEFAULT_CUTOFF, matured_at
 from offerlab.operators.offers import Catalog, eligibility
-from offerlab.operators.policies import arm_statistics, linucb_fit
+from offerlab.operators.policies import arm_statistics
 from offerlab.session import new_run_dir, prepare
 from offerlab.sources.tables import Tables
 
@@ -69,6 +69,3 @@ class Inputs:
         if key not in cache:
             cache[key] = arm_statistics(self.feedback(cutoff), self.contexts() if contextual else None, self.catalog)
         return cache[key]
-
-    def linucb_state(self, cutoff: dt.datetime | str = DEFAULT_CUTOFF) -> DataFrame:
-        return linucb_fit(self.feedback(cutoff), self.contexts(), self.catalog)

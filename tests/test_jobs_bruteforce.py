@@ -148,3 +148,22 @@ def test_golden_build(spark, tables_dir):
         if c.assertion_type == "choose_one_of":
             assert r.arm_ids == [v[2] for v in vals[:len(c.arm_ids)]]
     assert json.dumps(sorted(got)) == json.dumps(sorted(c.case_id for c in cases))
+
+
+def test_fused_statistics_equal_separate_fits(spark, tables_dir):
+    from offerlab.operators import policies as pol
+    inp = Inputs(spark, tables_dir)
+    fb, cat = inp.feedback(), inp.catalog
+    fused = pol.arm_statistics(fb, inp.contexts(), cat)
+    plain = pol.arm_statistics(fb, None, cat)
+    beta = {r.offer_id: r for r in pol.beta_posterior(fb, cat).collect()}
+    mom = {r.offer_id: r for r in pol.arm_moments(fb, cat).collect()}
+    gre = {r.offer_id: r for r in pol.greedy_state(fb, cat).collect()}
+    lin = {r.offer_id: r for r in pol.linucb_fit(fb, inp.contexts(), cat).collect()}
+    for k in beta:
+        for st in (fused[k], plain[k]):
+            assert (st["n"], st["alpha"], st["beta"]) == (beta[k].n, beta[k].alpha, beta[k].beta)
+            assert st["mean"] == pytest.approx(mom[k].mean) and st["variance"] == pytest.approx(mom[k].variance)
+            assert st["estimate"] == pytest.approx(gre[k].estimate)
+        assert fused[k]["ln"] == lin[k].n
+        assert np.allclose(fused[k]["a_matrix"], lin[k].a_matrix) and np.allclose(fused[k]["theta"], lin[k].theta)
