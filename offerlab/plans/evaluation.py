@@ -13,9 +13,31 @@ from offerlab.operators import summaries as summ
 from offerlab.operators.feedback import distinct_impressions, first_conversions
 from offerlab.operators.offers import assignment
 from offerlab.plans.base import Inputs
+from offerlab.plans.features import ASSIGN_OFFERS_SQL, FEATURE_SNAPSHOT_SQL
 from offerlab.plans.policies import linucb_choices
 from offerlab.session import new_run_dir, shared_root
 
+# Exposure of each segment under the logging assignment, disparity per dimension and flag (DuckDB dialect).
+EXPOSURE_DISPARITY_SQL = "WITH a AS (" + ASSIGN_OFFERS_SQL + "), snap AS (" + FEATURE_SNAPSHOT_SQL + """),
+d AS (
+  SELECT CASE WHEN s.age > 17 AND s.age <= 30 THEN '<=30' WHEN s.age > 30 AND s.age <= 45 THEN '31-45'
+              WHEN s.age > 45 AND s.age <= 60 THEN '46-60' WHEN s.age > 60 AND s.age <= 100 THEN '60+'
+              ELSE 'unknown' END AS age_band,
+    CASE WHEN s.poutcome = 'success' THEN 'yes' ELSE 'no' END AS prior_success, s.contact AS channel,
+    c.category <> 'control' AS offered
+  FROM a JOIN snap s USING (client_event_id) JOIN offer_catalog c USING (offer_id)),
+long AS (SELECT 'age_band' AS dimension, age_band AS segment, offered FROM d
+         UNION ALL SELECT 'prior_success', prior_success, offered FROM d
+         UNION ALL SELECT 'channel', channel, offered FROM d),
+seg AS (SELECT dimension, segment, count(*) AS customers, round(avg(CAST(offered AS DOUBLE)), 4) AS exposure
+        FROM long GROUP BY ALL),
+dis AS (SELECT *, round(max(exposure) OVER (PARTITION BY dimension) - min(exposure) OVER (PARTITION BY dimension), 4)
+          AS disparity FROM seg)
+SELECT dimension, segment, customers, exposure, disparity,
+  CASE WHEN max(disparity) OVER () > 0.25 THEN 'review' ELSE 'ok' END AS flag
+FROM dis
+"""
+
 DETERMINISTIC = ["greedy", "ucbv", "ucb1", "linucb"]
 STOCHASTIC = ["thompson", "neural"]
 SEEDS = [1, 7, 21, 42, 123]

@@ -44,6 +44,35 @@ FROM sc GROUP BY client_event_id
 """
 
 
+_UCB_SQL = "WITH " + _FEEDBACK_STATS_CTES + ", " + _CONTEXT_CTES + """,
+mom AS (SELECT offer_id, arm_order, margin, n, CASE WHEN n > 0 THEN s1 / n ELSE 0.0 END AS mean,
+          CASE WHEN n > 1 THEN greatest(s2 / n - (s1 / n) * (s1 / n), 0.0) ELSE 0.0 END AS var FROM st),
+tt AS (SELECT ln(greatest(sum(n) + 1, 2)) AS big_l FROM st),
+sc AS (SELECT p.client_event_id, p.offer_id, p.arm_order, m.margin, m.n, m.mean,
+         CASE WHEN m.n > 0 THEN ({index}) * m.margin END AS score
+       FROM pairs p JOIN mom m USING (offer_id), tt),
+cold AS (SELECT client_event_id, arg_max(offer_id, (margin, -arm_order)) AS cold_offer, max(margin) AS cold_score
+         FROM sc WHERE n = 0 GROUP BY client_event_id),
+warm AS (SELECT client_event_id, arg_max(offer_id, (score, -arm_order)) AS offer_id, max(score) AS score,
+           arg_max(mean, (score, -arm_order)) AS estimate, arg_max(offer_id, (mean * margin, -arm_order)) AS exploit
+         FROM sc WHERE n > 0 GROUP BY client_event_id),
+who AS (SELECT DISTINCT client_event_id FROM pairs)
+SELECT who.client_event_id, coalesce(c.cold_offer, w.offer_id) AS offer_id, coalesce(c.cold_score, w.score) AS score,
+  CASE WHEN c.cold_offer IS NOT NULL THEN 0.0 ELSE w.estimate END AS estimate,
+  CASE WHEN c.cold_offer IS NOT NULL THEN true ELSE w.offer_id <> w.exploit END AS explored,
+  CASE WHEN c.cold_offer IS NOT NULL THEN ['NILOS_UCB', 'COLD_START_PULL']
+       WHEN w.offer_id <> w.exploit THEN ['NILOS_UCB', 'EXPLORATION'] ELSE ['NILOS_UCB', 'EXPLOITATION'] END
+    AS reason_codes
+FROM who LEFT JOIN warm w USING (client_event_id) LEFT JOIN cold c USING (client_event_id)
+"""
+
+# Variance-aware UCB choice per customer with cold-start pulls (DuckDB dialect).
+UCBV_DECIDE_SQL = _UCB_SQL.replace("{index}", "m.mean + sqrt(2.0 * m.var * big_l / m.n) + 3.0 * big_l / m.n")
+
+# UCB1 choice per customer with cold-start pulls (DuckDB dialect).
+UCB1_DECIDE_SQL = _UCB_SQL.replace("{index}", "m.mean + 1.0 * sqrt(2.0 * big_l / m.n)")
+
+
 DECISION_COLUMNS = ["client_event_id", "offer_id", "score", "estimate", "explored", "reason_codes"]
 
 
