@@ -41,14 +41,22 @@ def logged_weights(rows: DataFrame, key_cols: list[str]) -> DataFrame:
         F.sum(F.lit(1.0) / F.col("propensity")).alias("w"))
 
 
-def off_policy_value(weights: DataFrame) -> DataFrame:
-    """IPS, SNIPS and match rate per policy from (policy, offer_id, chosen, n, wr, w) rows."""
+def off_policy_value(weights: DataFrame, policies: list[str] | None = None) -> DataFrame:
+    """IPS, SNIPS and match rate per policy from (policy, offer_id, chosen, n, wr, w) rows.
+
+    With ``policies`` given, every one of them gets a row, zeros when it has no test rows.
+    """
     match = F.col("chosen") == F.col("offer_id")
     agg = weights.groupBy("policy").agg(
         F.sum("n").cast("long").alias("test_rows"),
         F.coalesce(F.sum(F.when(match, F.col("n"))), F.lit(0)).cast("long").alias("matches"),
         F.coalesce(F.sum(F.when(match, F.col("wr"))), F.lit(0.0)).alias("_wr"),
         F.coalesce(F.sum(F.when(match, F.col("w"))), F.lit(0.0)).alias("_w"))
+    if policies:
+        names = weights.sparkSession.range(1).select(F.explode(F.array(*[F.lit(p) for p in policies])).alias("policy"))
+        agg = names.join(agg, "policy", "left").select(
+            "policy", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("test_rows", "matches")],
+            *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("_wr", "_w")])
     has = F.col("matches") > 0
     return agg.select(
         "policy", "test_rows", "matches",

@@ -43,6 +43,10 @@ STOCHASTIC = ["thompson", "neural"]
 SEEDS = [1, 7, 21, 42, 123]
 
 
+class NoCandidates(ValueError):
+    """The impression log holds no impression the replay can use."""
+
+
 def replay_inputs(inp: Inputs, policies: list[str]):
     """(candidates, contexts, per-day parameters, neural weights by day, p_min) of a replay."""
     cat = inp.catalog
@@ -62,7 +66,7 @@ def replay_inputs(inp: Inputs, policies: list[str]):
                           F.to_date("impression_ts").alias("day")))
     span = candidates.agg(F.min("day"), F.max("day"), F.min("propensity")).first()
     if span[0] is None:
-        raise ValueError("no replay candidates")
+        raise NoCandidates("no replay candidates")
     contexts = inp.contexts()
     inc = rp.daily_increments(rows.select("client_event_id", "offer_id", "impression_ts", "first_conversion_ts"), contexts)
     params = rp.daily_params(rp.cumulative_state(inc, cat, span[0], span[1]), cat)
@@ -78,9 +82,16 @@ def replay_inputs(inp: Inputs, policies: list[str]):
     return candidates, contexts, params, layers, float(span[2])
 
 
+TRACE_SCHEMA = ("policy string, seed int, round bigint, event_id string, arm_id string, realized_reward double, "
+                "expected_chosen double, expected_oracle double, explored boolean, converted int")
+
+
 def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFrame:
-    """The replay trace of ``policies`` under each seed."""
-    candidates, contexts, params, layers, p_min = replay_inputs(inp, policies)
+    """The replay trace of ``policies`` under each seed (empty when the log has no candidates)."""
+    try:
+        candidates, contexts, params, layers, p_min = replay_inputs(inp, policies)
+    except NoCandidates:
+        return inp.spark.createDataFrame([], TRACE_SCHEMA)
     trace = rp.replay(candidates, contexts, params, inp.catalog, policies, seeds, p_min, neural_layers=layers)
     # Summaries read the trace more than once; a reliable checkpoint in the shared
     # folder computes it once and survives the loss of the executors that made it.

@@ -232,7 +232,7 @@ def holdout_policy_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF)
     long = joined.select("offer_id", "n", "wr", "w", F.explode(F.array(
         F.struct(F.lit("linucb").alias("policy"), F.col("linucb").alias("chosen")),
         F.struct(F.lit("greedy").alias("policy"), F.col("greedy").alias("chosen")))).alias("d"))
-    return off_policy_value(long.select("d.policy", "offer_id", "d.chosen", "n", "wr", "w"))
+    return off_policy_value(long.select("d.policy", "offer_id", "d.chosen", "n", "wr", "w"), ["linucb", "greedy"])
 
 
 def neural_fit(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
