@@ -10,7 +10,6 @@ the pairs an operator must list are produced with ``explode`` on the same row.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -105,10 +104,6 @@ class Catalog:
         """Attribute of the arm at 0-based ``index``."""
         return F.element_at(F.array(*[F.lit(getattr(a, attr)) for a in self.arms]), index + 1)
 
-    def dimension(self, spark) -> DataFrame:
-        """The catalog as a small DataFrame with parsed weights as a map."""
-        rows = [(a.offer_id, a.arm_order, a.name, a.category, a.margin) for a in self.arms]
-        return spark.createDataFrame(rows, "offer_id string, arm_order int, name string, category string, margin double")
 
 
 def eligible(arm: Arm, age: Column, default: Column, loan: Column) -> Column:
@@ -226,6 +221,3 @@ def assignment(catalog: Catalog, gates: list[Column], key: Column, seed: int = 4
     prop = F.round(F.element_at(F.array(*probs), first + 1), 5)
     return first, prop, n
 
-
-def sigmoid_py(z: float) -> float:
-    return 1.0 / (1.0 + math.exp(-z))

@@ -70,11 +70,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/offerlab/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local-mode path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -104,4 +99,4 @@ def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
 
 
-__all__ = ["prepare", "shared_root", "new_run_dir", "local_path", "exists", "write_bytes", "write_text", "read_text"]
+__all__ = ["prepare", "shared_root", "new_run_dir", "exists", "write_bytes", "write_text", "read_text"]
