@@ -86,8 +86,37 @@ TRACE_SCHEMA = ("policy string, seed int, round bigint, event_id string, arm_id
                 "expected_chosen double, expected_oracle double, explored boolean, converted int")
 
 
+REPLAY_TABLES = ["offer_events", "conversion_feed", "contacts", "offer_catalog"]
+
+
+def input_signature(spark: SparkSession, root: str, names: list[str]) -> tuple:
+    """(modification time, bytes) of each input table, read from the file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        out.append((name, fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()))
+    return tuple(out)
+
+
 def replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFrame:
-    """The replay trace of ``policies`` under each seed (empty when the log has no candidates)."""
+    """The replay trace of ``policies`` under each seed (empty when the log has no candidates).
+
+    The checkpointed trace is kept for the life of the Spark context, keyed by
+    the tables folder, policies, seeds and the input files' modification times
+    and sizes, so the summaries built on one replay do not recompute it and a
+    changed input is always replayed again.
+    """
+    key = (inp.root, tuple(policies), tuple(seeds), input_signature(inp.spark, inp.root, REPLAY_TABLES))
+    kept = inp.spark.sparkContext.__dict__.setdefault("_offerlab_replays", {})
+    if key not in kept:
+        kept[key] = _replay_trace(inp, policies, seeds)
+    return kept[key]
+
+
+def _replay_trace(inp: Inputs, policies: list[str], seeds: list[int]) -> DataFrame:
     try:
         candidates, contexts, params, layers, p_min = replay_inputs(inp, policies)
     except NoCandidates:
