@@ -53,12 +53,15 @@ def _run(writer, checkpoint: str, spark: SparkSession | None = None) -> None:
 
 def decide_stream(spark: SparkSession, source: str, schema: T.StructType, snapshot: DataFrame, median: float,
                   catalog: Catalog, params: pol.Param, version: str, log_dir: str, checkpoint: str,
-                  max_files: int = 1, retry_window: str = "1 day") -> None:
+                  max_files: int = 1, retry_window: str = "7 days") -> None:
     """Decide and audit requests as their files arrive.
 
     Retries (exact copies) are dropped by (request_id, requested_at) within a
-    watermark, so their state is evicted; each micro-batch is appended to the
-    audit log under its batch id, which makes a replayed batch a no-op.
+    watermark of ``retry_window``, after which their state is evicted; a request
+    arriving later than that behind the newest one would be dropped too, so the
+    window bounds both state size and accepted lateness. Each micro-batch is
+    appended to the audit log under its batch id, which makes a replayed batch a
+    no-op.
     """
     stream = (as_utc(spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source))
               .withWatermark("requested_at", retry_window).dropDuplicates(["request_id", "requested_at"]))
