@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlab.operators.feedback import distinct_impressions, first_conversions, ts_lit, HORIZON_DAYS
+from offerlab.operators.feedback import HORIZON_DAYS, attributed_impressions, ts_lit
 from offerlab.operators.offers import Catalog
 
 
@@ -19,12 +19,11 @@ def holdout_rows(events: DataFrame, conversions: DataFrame, catalog: Catalog, co
     in ``contacts``; converted if any conversion falls within the horizon.
     """
     c = ts_lit(cutoff)
-    imps = distinct_impressions(events.where((F.col("impression_ts") > c) & catalog.contains(F.col("offer_id"))
-                                             & F.col("propensity").isNotNull() & (F.col("propensity") > 0)))
+    kept = events.where((F.col("impression_ts") > c) & catalog.contains(F.col("offer_id"))
+                        & F.col("propensity").isNotNull() & (F.col("propensity") > 0))
     known = contacts.select("client_event_id").distinct()
-    imps = imps.join(known, "client_event_id", "left_semi")
-    firsts = first_conversions(imps, conversions, horizon_days)
-    return (imps.join(firsts, "event_id", "left")
+    imps = attributed_impressions(kept.join(known, "client_event_id", "left_semi"), conversions, horizon_days)
+    return (imps
             .withColumn("converted", F.col("first_conversion_ts").isNotNull().cast("int"))
             .withColumn("reward", catalog.margin_of(F.col("offer_id")) * F.col("converted")))
 

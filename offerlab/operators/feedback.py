@@ -32,29 +32,34 @@ def distinct_impressions(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def first_conversions(impressions: DataFrame, conversions: DataFrame, horizon_days: int = HORIZON_DAYS,
-                      cutoff: Column | None = None) -> DataFrame:
-    """Earliest conversion of each impression within the horizon (and by ``cutoff`` if given).
-
-    Repeated conversion rows do not change a minimum, so they need no
-    de-duplication here.
+def attributed_impressions(events: DataFrame, conversions: DataFrame, horizon_days: int = HORIZON_DAYS,
+                           cutoff: Column | None = None) -> DataFrame:
+    """Distinct impressions with ``first_conversion_ts``, in one join and one aggregation.
+
+    Repeated deliveries are exact copies, so de-duplicating by event_id and
+    finding the earliest conversion within the horizon (and by ``cutoff``) are
+    the same grouping: the conversion feed is joined to the raw log and one
+    aggregation per event_id keeps any copy's columns and the minimum. Partial
+    aggregation collapses copies before the shuffle.
     """
-    conv = conversions.select("event_id", "conversion_ts")
+    conv = conversions.select(F.col("event_id").alias("_conv_event"), F.col("conversion_ts").alias("_conv_ts"))
     if cutoff is not None:
-        conv = conv.where(F.col("conversion_ts") <= cutoff)
-    imp = impressions.select("event_id", "impression_ts")
-    return (imp.join(conv, "event_id")
-            .where((F.col("conversion_ts") >= F.col("impression_ts"))
-                   & (F.col("conversion_ts") <= F.col("impression_ts") + days(horizon_days)))
-            .groupBy("event_id").agg(F.min("conversion_ts").alias("first_conversion_ts")))
+        conv = conv.where(F.col("_conv_ts") <= cutoff)
+    j = events.join(conv, F.col("event_id") == F.col("_conv_event"), "left")
+    inside = ((F.col("_conv_ts") >= F.col("impression_ts"))
+              & (F.col("_conv_ts") <= F.col("impression_ts") + days(horizon_days)))
+    others = [c for c in events.columns if c != "event_id"]
+    return j.groupBy("event_id").agg(*[F.any_value(F.col(f"`{c}`")).alias(c) for c in others],
+                                     F.min(F.when(inside, F.col("_conv_ts"))).alias("first_conversion_ts"))
 
 
-def with_outcome(impressions: DataFrame, firsts: DataFrame, catalog: Catalog) -> DataFrame:
+def with_outcome(impressions: DataFrame, firsts: DataFrame | None, catalog: Catalog) -> DataFrame:
     """Attach converted, reward, the immediate/delayed flags and delay_days."""
     conv_ts = F.col("first_conversion_ts")
     converted = conv_ts.isNotNull().cast("int")
     delay = F.datediff(F.to_date(conv_ts), F.to_date(F.col("impression_ts")))
-    return (impressions.join(firsts, "event_id", "left")
+    base = impressions if firsts is None else impressions.join(firsts, "event_id", "left")
+    return (base
             .withColumn("converted", converted)
             .withColumn("delay_days", F.when(conv_ts.isNotNull(), delay).otherwise(0).cast("int"))
             .withColumn("reward", catalog.margin_of(F.col("offer_id")) * F.col("converted"))
@@ -78,9 +83,8 @@ def matured_at(events: DataFrame, conversions: DataFrame, catalog: Catalog, cuto
     c = ts_lit(cutoff)
     # Copies of an impression are identical, so filtering before de-duplication is
     # equivalent and lets the filters reach the Parquet scan.
-    imps = distinct_impressions(events.where((F.col("impression_ts") <= c) & catalog.contains(F.col("offer_id"))))
-    firsts = first_conversions(imps, conversions, horizon_days, c)
-    out = with_outcome(imps, firsts, catalog)
+    kept = events.where((F.col("impression_ts") <= c) & catalog.contains(F.col("offer_id")))
+    out = with_outcome(attributed_impressions(kept, conversions, horizon_days, c), None, catalog)
     if negative_wait_days:
         out = out.where((F.col("converted") == 1) | (F.col("impression_ts") + days(negative_wait_days) <= c))
     return out.select(*FEEDBACK_COLUMNS)
@@ -108,11 +112,11 @@ def matured_by_cutoffs(events: DataFrame, conversions: DataFrame, catalog: Catal
     """
     if len(cutoffs) > max_cutoffs:
         raise ValueError(f"more than {max_cutoffs} cutoffs")
-    imps = distinct_impressions(events.where(catalog.contains(F.col("offer_id"))))
-    firsts = first_conversions(imps, conversions, horizon_days)
+    imps = attributed_impressions(events.where(catalog.contains(F.col("offer_id")))
+                                  .select("event_id", "offer_id", "impression_ts"), conversions, horizon_days)
     arr = F.array(*[ts_lit(t) for t in sorted(cutoffs)])
     conv_ts = F.col("first_conversion_ts")
-    return (imps.select("event_id", "offer_id", "impression_ts").join(firsts, "event_id", "left")
+    return (imps
             .select("*", F.explode(F.filter(arr, lambda t: t >= F.col("impression_ts"))).alias("cutoff"))
             .select("cutoff", "event_id", "offer_id",
                     F.coalesce(conv_ts <= F.col("cutoff"), F.lit(False)).cast("int").alias("converted"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerlab.operators import fairness as fair
 from offerlab.operators import replay as rp
 from offerlab.operators import summaries as summ
-from offerlab.operators.feedback import distinct_impressions, first_conversions
+from offerlab.operators.feedback import attributed_impressions
 from offerlab.operators.offers import assignment
 from offerlab.plans.base import Inputs
 from offerlab.plans.features import ASSIGN_OFFERS_SQL, FEATURE_SNAPSHOT_SQL
@@ -50,12 +50,12 @@ class NoCandidates(ValueError):
 def replay_inputs(inp: Inputs, policies: list[str]):
     """(candidates, contexts, per-day parameters, neural weights by day, p_min) of a replay."""
     cat = inp.catalog
-    imps = distinct_impressions(inp.t.offer_events.where(cat.contains(F.col("offer_id"))))
-    firsts = first_conversions(imps, inp.t.conversion_feed)
+    log = inp.t.offer_events.where(cat.contains(F.col("offer_id"))).select(
+        "event_id", "client_event_id", "offer_id", "impression_ts", "propensity")
     # Every branch below re-reads the de-duplicated log with its outcomes, so it is
     # written once as a Parquet table in the shared folder and read back.
     stage = f"{new_run_dir(inp.spark, 'replay')}/impressions"
-    (imps.join(firsts, "event_id", "left")
+    (attributed_impressions(log, inp.t.conversion_feed)
      .select("event_id", "client_event_id", "offer_id", "impression_ts", "propensity", "first_conversion_ts")
      .write.mode("overwrite").parquet(stage))
     rows = inp.spark.read.parquet(stage)

@@ -167,3 +167,30 @@ def test_fused_statistics_equal_separate_fits(spark, tables_dir):
             assert st["estimate"] == pytest.approx(gre[k].estimate)
         assert fused[k]["ln"] == lin[k].n
         assert np.allclose(fused[k]["a_matrix"], lin[k].a_matrix) and np.allclose(fused[k]["theta"], lin[k].theta)
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_holdout_policy_value(spark, request, which):
+    from offerlab.sources.tables import read
+    root = request.getfixturevalue(which)
+    cut = pd.Timestamp("2025-03-06")
+    cat = read(spark, root, "offer_catalog").toPandas().set_index("offer_id")
+    ev = read(spark, root, "offer_events").toPandas().drop_duplicates("event_id")
+    known = set(read(spark, root, "contacts").toPandas().client_event_id)
+    t = ev[(ev.impression_ts > cut) & ev.offer_id.isin(cat.index) & (ev.propensity > 0)
+           & ev.client_event_id.isin(known)]
+    cv = read(spark, root, "conversion_feed").toPandas()
+    j = t[["event_id", "impression_ts"]].merge(cv[["event_id", "conversion_ts"]], on="event_id")
+    ok = (j.conversion_ts >= j.impression_ts) & (j.conversion_ts <= j.impression_ts + pd.Timedelta(days=30))
+    converted = set(j[ok].event_id)
+    t = t.assign(reward=[cat.margin[o] * (e in converted) for o, e in zip(t.offer_id, t.event_id)])
+    got = {r.policy: r for r in policies.holdout_policy_value(spark, root).collect()}
+    for name, job in [("linucb", policies.linucb_decide), ("greedy", policies.greedy_decide)]:
+        choice = {r.client_event_id: r.offer_id for r in job(spark, root).collect()}
+        m = t[[choice.get(c) == o for c, o in zip(t.client_event_id, t.offer_id)]]
+        r = got[name]
+        assert r.test_rows == len(t) and r.matches == len(m)
+        assert r.match_rate == pytest.approx(round(len(m) / len(t), 4))
+        wr = (m.reward / m.propensity).sum()
+        assert r.ips == pytest.approx(round(wr / len(t), 3), abs=1e-9)
+        assert r.snips == pytest.approx(round(wr / (1 / m.propensity).sum(), 3), abs=1e-9)
