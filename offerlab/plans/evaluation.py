@@ -235,3 +235,10 @@ def logging_propensity_audit(spark: SparkSession, root: str) -> DataFrame:
     from offerlab.operators.audits import propensity_audit
     inp = Inputs(spark, root)
     return propensity_audit(inp.t.offer_events, inp.snapshot, inp.catalog)
+
+
+def offer_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily impressions, conversions, reward and conversion rate per offer, for the operations trend view."""
+    from offerlab.operators.audits import daily_kpis
+    inp = Inputs(spark, root)
+    return daily_kpis(inp.t.offer_events, inp.t.conversion_feed, inp.catalog)

@@ -1,5 +1,7 @@
 """Log audits against pandas versions."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pandas as pd
 import pytest
 
@@ -48,3 +50,23 @@ def test_logging_propensity_audit(spark, root):
         assert r.propensity_mismatch == int(g.mis.sum())
         assert r.n_eligible_mismatch == int((g.n_eligible != g.n).sum())
     assert set(got) == set(ev.logging_policy.dropna()) | ({None} if ev.logging_policy.isna().any() else set())
+
+
+def test_offer_daily_kpis(spark, root):
+    cat = read(spark, root, "offer_catalog").toPandas().set_index("offer_id")
+    ev = read(spark, root, "offer_events").toPandas().drop_duplicates("event_id")
+    ev = ev[ev.offer_id.isin(cat.index)]
+    cv = read(spark, root, "conversion_feed").toPandas()
+    j = ev[["event_id", "impression_ts"]].merge(cv[["event_id", "conversion_ts"]], on="event_id")
+    ok = (j.conversion_ts >= j.impression_ts) & (j.conversion_ts <= j.impression_ts + pd.Timedelta(days=30))
+    conv = set(j[ok].event_id)
+    ev = ev.assign(day=ev.impression_ts.dt.date, c=ev.event_id.isin(conv).astype(int))
+    want = ev.groupby(["day", "offer_id"]).agg(impressions=("event_id", "size"), conversions=("c", "sum"))
+    got = {(r.day, r.offer_id): r for r in evaluation.offer_daily_kpis(spark, root).collect()}
+    assert len(got) == len(want)
+    for (d, o), w in want.iterrows():
+        r = got[(d, o)]
+        assert (r.impressions, r.conversions) == (w.impressions, w.conversions)
+        assert r.reward == pytest.approx(cat.margin[o] * w.conversions)
+        rate = Decimal(repr(float(w.conversions / w.impressions))).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        assert r.conversion_rate == pytest.approx(float(rate))
