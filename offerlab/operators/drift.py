@@ -20,8 +20,9 @@ def sides():
 
 
 def psi_band(psi: Column) -> Column:
-    return (F.when(psi < 0.10, F.lit("stable")).when(psi < 0.25, F.lit("moderate"))
-            .otherwise(F.lit("significant")))
+    """'stable' below 0.10, 'moderate' below 0.25, else 'significant'; null when PSI is undefined."""
+    return (F.when(psi.isNull(), F.lit(None).cast("string")).when(psi < 0.10, F.lit("stable"))
+            .when(psi < 0.25, F.lit("moderate")).otherwise(F.lit("significant")))
 
 
 def long_samples(reference: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:

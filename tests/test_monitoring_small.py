@@ -40,3 +40,10 @@ def test_reward_health_alert_and_not_ready(spark):
     assert (last.n, last.z, last.status, last.action) == (500, -25.16, "alert", "rollback/review")
     assert out[("k", "e0048")].status == "not_ready" and out[("k", "e0049")].n == 50
     assert out[("solo", "x")].status == "not_ready"
+
+
+def test_psi_undefined_when_a_window_is_empty(spark):
+    rows = [("f", "reference", float(v)) for v in range(10)] + [("g", "reference", 1.0), ("g", "current", 1.0)]
+    out = {r.feature: r for r in drift.psi(spark.createDataFrame(rows, "feature string, side string, value double")).collect()}
+    assert out["f"].psi is None and out["f"].band is None
+    assert out["g"].psi == 0.0 and out["g"].band == "stable"
