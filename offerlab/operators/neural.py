@@ -91,28 +91,6 @@ class Trainer:
         return [(q[0].copy(), q[1].copy()), (q[2].copy(), q[3].copy()), (q[4].copy(), q[5].copy())]
 
 
-def fit(rows: pd.DataFrame, n_arms: int, hidden: int = HIDDEN, dropout: float = DROPOUT, lr: float = LEARNING_RATE,
-        epochs: int = 400, seed: int = 42) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Train on weighted (x, arm, y, w) rows; returns [(W, b)] per layer.
-
-    Rows are put in a canonical order first, so the result does not depend on
-    the order in which Spark returned them.
-    """
-    rows = rows.sort_values([*[f"x{i}" for i in range(DIM)], "arm", "y"], kind="mergesort").reset_index(drop=True)
-    x = _inputs(rows[[f"x{i}" for i in range(DIM)]].to_numpy(float), rows["arm"].to_numpy(int), n_arms)
-    tr = Trainer(x.shape[1], hidden, dropout, lr, seed)
-    tr.steps(x, rows["y"].to_numpy(float), rows["w"].to_numpy(float), epochs)
-    return tr.layers()
-
-
-def fit_frame(feedback: DataFrame, contexts: DataFrame, catalog: Catalog, **kw) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Train on one machine from the reduced table (bounded by the context encoding)."""
-    rows = training_rows(feedback, contexts, catalog).limit(MAX_TRAINING_ROWS + 1).toPandas()
-    if len(rows) > MAX_TRAINING_ROWS:
-        raise ValueError("context encoding has more distinct values than the neural trainer accepts")
-    return fit(rows, len(catalog), **kw)
-
-
 def _flatten(layers) -> np.ndarray:
     return np.concatenate([np.concatenate([w.reshape(-1), b]) for w, b in layers])
 
@@ -156,7 +134,10 @@ def fit_distributed(rows: DataFrame, n_arms: int, rounds: int = 20, local_epochs
         start = current
 
         def local(batches, start=start, r=r):
-            pdf = pd.concat(list(batches), ignore_index=True)
+            frames = list(batches)
+            if not frames:
+                return
+            pdf = pd.concat(frames, ignore_index=True)
             part = TaskContext.get().partitionId()
             if len(pdf) == 0:
                 return

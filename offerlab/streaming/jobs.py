@@ -182,7 +182,10 @@ def health_updater(reference: dict[str, tuple[float, float]], window: int = 500,
     def update(key, batches, state):
         offer = key[0]
         recent = list(state.get[0]) if state.exists else []
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["impression_ts", "event_id"])
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(["impression_ts", "event_id"])
         ref = reference.get(offer)
         out = []
         for ev, rw in zip(pdf["event_id"], pdf["reward"]):

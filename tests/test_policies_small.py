@@ -132,7 +132,8 @@ def test_neural_separates_converting_offer(spark, three, ctx):
     from offerlab.operators import neural
     contexts = ctx.select("client_event_id", *[f"x{i}" for i in range(8)])
     fb = feedback(spark, [("c1", "B", 1)] * 80 + [("c1", "A", 0)] * 80)
-    layers = neural.fit_frame(fb, contexts, three, epochs=300)
+    layers = neural.fit_distributed(neural.training_rows(fb, contexts, three), 3, rounds=15, local_epochs=20,
+                                    partitions=2)
     gates = eligibility(three, F.col("age"), F.col("default"), F.col("loan"))
     out = neural.decide(ctx, gates, three, layers).first()
     assert out.offer_id == "B" and out.reason_codes[:3] == ["NEURAL", "CONTEXTUAL", "MC_DROPOUT"]
