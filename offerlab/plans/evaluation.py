@@ -38,6 +38,37 @@ SELECT dimension, segment, customers, exposure, disparity,
 FROM dis
 """
 
+_DISTINCT_CATALOG_IMPRESSIONS = """
+imps AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM offer_events)
+         WHERE rn = 1 AND offer_id IN (SELECT offer_id FROM offer_catalog))"""
+
+# Daily impressions, conversions within the horizon, reward and conversion rate per offer (DuckDB dialect).
+OFFER_DAILY_KPIS_SQL = "WITH " + _DISTINCT_CATALOG_IMPRESSIONS + """,
+firsts AS (SELECT i.event_id, min(c.conversion_ts) AS first_ts FROM imps i JOIN conversion_feed c
+             ON c.event_id = i.event_id AND c.conversion_ts >= i.impression_ts
+            AND c.conversion_ts <= i.impression_ts + INTERVAL 30 DAY GROUP BY i.event_id),
+agg AS (SELECT CAST(i.impression_ts AS DATE) AS day, i.offer_id, count(*) AS impressions,
+          count(f.first_ts) AS conversions
+        FROM imps i LEFT JOIN firsts f USING (event_id) GROUP BY ALL)
+SELECT day, offer_id, impressions, conversions, cat.margin * conversions AS reward,
+  round(conversions / impressions, 4) AS conversion_rate
+FROM agg JOIN offer_catalog cat USING (offer_id)
+"""
+
+# Conversion delays per offer with shares and cumulative shares (DuckDB dialect).
+CONVERSION_DELAY_PROFILE_SQL = "WITH " + _DISTINCT_CATALOG_IMPRESSIONS + """,
+f AS (SELECT i.event_id, i.offer_id, i.impression_ts, min(c.conversion_ts) AS conv_ts
+      FROM imps i JOIN conversion_feed c USING (event_id) GROUP BY ALL),
+d AS (SELECT offer_id, CAST(CASE WHEN conv_ts < impression_ts THEN -1
+        ELSE least(date_diff('day', CAST(impression_ts AS DATE), CAST(conv_ts AS DATE)), 60) END AS INTEGER) AS delay_days
+      FROM f),
+k AS (SELECT offer_id, delay_days, count(*) AS conversions FROM d GROUP BY ALL)
+SELECT offer_id, delay_days, conversions, conversions / sum(conversions) OVER (PARTITION BY offer_id) AS share,
+  sum(conversions) OVER (PARTITION BY offer_id ORDER BY delay_days ROWS UNBOUNDED PRECEDING)
+    / sum(conversions) OVER (PARTITION BY offer_id) AS cumulative_share
+FROM k
+"""
+
 DETERMINISTIC = ["greedy", "ucbv", "ucb1", "linucb"]
 STOCHASTIC = ["thompson", "neural"]
 SEEDS = [1, 7, 21, 42, 123]
