@@ -100,8 +100,8 @@ def cut_surroundings(length: int):
                 raw = text.encode("utf-8", "surrogatepass")
                 at = np.array([p["at"] for p in places], np.int64)
                 low, high = surroundings(at, len(raw), length)
-                rows += [(p["gram"], doc, print_, int(a), raw[a:b]) for p, a, b in zip(places, low, high)]
-            yield pd.DataFrame(rows, columns=["gram", "doc", "print", "start", "bytes"])
+                rows += [(p["gram"], doc, print_, a, p["at"] - a, raw[a:b]) for p, a, b in zip(places, low.tolist(), high.tolist())]
+            yield pd.DataFrame(rows, columns=["gram", "doc", "print", "start", "anchor", "bytes"])
 
     return run
 
@@ -124,7 +124,7 @@ class RunLengthIndex:
             rank = np.concatenate((np.unique(pair(depth), return_inverse=True)[1] + 1, np.zeros(length, np.int64)))
             depth *= 2
         whole = pair(length - depth)
-        self.rows = np.argsort(whole, kind="stable")  # text position of each row
+        self.rows = np.argsort(whole)  # text position of each row
         self.row_of = np.empty(n, np.int64)
         self.row_of[self.rows] = np.arange(n)
         self.full = self.groups(whole)
@@ -167,15 +167,15 @@ def repeated_strings(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     index = RunLengthIndex(text, length)
     piece = np.repeat(np.arange(len(sizes)), sizes + 1)
     doc, print_, start = (pieces[c].to_numpy() for c in ("doc", "print", "start"))
+    order = np.lexsort((print_, doc))
+    rank = np.empty(len(doc), np.int64)  # of each piece's document
+    rank[order] = np.cumsum(np.r_[0, (np.diff(doc[order]) != 0) | (np.diff(print_[order]) != 0)])
     place = start[piece] + np.arange(len(text)) - first[piece]
-    where = np.stack((doc[piece], print_[piece], place))
-    order = np.lexsort(where[::-1])
-    age = np.empty(len(text), np.int64)  # equal for one place of a document that lies in several pieces
-    age[order] = np.cumsum(np.r_[0, (where[:, order[1:]] != where[:, order[:-1]]).any(axis=0)])
+    age = (rank[piece] << 32) + place  # equal for one place of a document that lies in several pieces
     inside = np.arange(len(text)) + length <= end[piece]
-    group_starts = np.unique(index.full[0])
+    group_starts = np.flatnonzero(index.full[0] == np.arange(len(text)))
     earliest = np.zeros(len(text), np.int64)
-    earliest[group_starts] = np.minimum.reduceat(np.where(inside, age, len(text))[index.rows], group_starts)
+    earliest[group_starts] = np.minimum.reduceat(np.where(inside, age, np.iinfo(np.int64).max)[index.rows], group_starts)
     at = end - length  # the last string of each piece
     low = index.full[0][index.row_of[at]]
     found = []
@@ -191,12 +191,29 @@ def repeated_strings(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"doc": doc[p], "print": print_[p], "low": place[a], "high": place[b] + length})
 
 
+def can_match(pieces: pd.DataFrame, length: int) -> np.ndarray:
+    """Whether another piece of the same gram goes on alike for half the missing bytes, to its left or right.
+
+    Of a common string of ``length`` bytes, at least that much lies on one side of the gram.
+    """
+    half = -(-(length - GRAM) // 2)
+    sides = [[(b[a - half:a] if a >= half else None) for a, b in zip(pieces["anchor"], pieces["bytes"])],
+             [(b[a + GRAM:a + GRAM + half] if len(b) >= a + GRAM + half else None) for a, b in zip(pieces["anchor"], pieces["bytes"])]]
+    able = np.zeros(len(pieces), bool)
+    for side in sides:
+        keys = pd.DataFrame({"gram": pieces["gram"].to_numpy(), "side": [hash(x) for x in side]})
+        able |= keys.duplicated(keep=False).to_numpy() & np.array([x is not None for x in side])
+    return able
+
+
 def match_pieces(length: int):
     """mapInPandas function over pieces sorted by gram: the repeated ranges among them."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_runs(batches, ["gram"], INDEX_BYTES // (2 * length)):
-            yield repeated_strings(rows, length)
+            rows = rows[can_match(rows, length)]
+            if len(rows):
+                yield repeated_strings(rows, length)
 
     return run
 
@@ -239,7 +256,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                       .mapInPandas(compare_anchors, f"gram long, {place}, known boolean"), "repeated_anchors")
     key = ["doc", "print"]
     places = repeated.where("not known").groupBy(*key).agg(F.collect_list(F.struct("gram", "at")).alias("places"))
-    pieces = texts.join(places, key).mapInPandas(cut_surroundings(length), "gram long, doc long, print int, start int, bytes binary")
+    pieces = texts.join(places, key).mapInPandas(cut_surroundings(length), "gram long, doc long, print int, start int, anchor int, bytes binary")
     matched = (pieces.repartition("gram").sortWithinPartitions("gram")
                .mapInPandas(match_pieces(length), "doc long, print int, low int, high int"))
     whole = repeated.where("known").select(*key, F.greatest(F.col("at") - length + GRAM, F.lit(0)).alias("low"),
