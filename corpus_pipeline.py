@@ -1,7 +1,8 @@
 """From raw documents to a training mix, stage by stage.
 
 Each stage takes the documents that the one before it kept, with the same columns, and the
-folder of the other tables. Every result is written before the next stage reads it.
+folder of the other tables. Every result is written before the next stage reads it. Lists of
+documents grow with the corpus, so they are merged with it and never broadcast.
 """
 
 from __future__ import annotations
@@ -30,20 +31,20 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that of lowest id, of each SimHash group."""
-    firsts = simhash_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(stored(firsts, "kept_documents"), "doc_id", "left_semi").select(docs.columns)
+    copies = simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(stored(copies, "copies").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     leaks = find_leaks(docs, corpus_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaking_documents"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored(leaks, "leaking_documents").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the training mix, with copies: how often each is used."""
     taken = mix_sources(docs, [5, 2, 1], 1.5).where("copies > 0").select("doc_id", "size", "copies")
-    return docs.join(stored(taken, "mix"), "doc_id")
+    return docs.join(stored(taken, "mix").hint("merge"), "doc_id")
 
 
 STAGES = [("toxicity", drop_toxic), ("line_dedup", drop_boilerplate), ("simhash_near_dedup", drop_near_copies),

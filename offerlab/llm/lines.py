@@ -63,7 +63,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc
     kept = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), "drops")
     text = F.when(F.col("drops").isNull(), F.col(text_col)).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(line, i)), "\n"))
-    return (docs.join(drops, same, "left").withColumn("n_lines", F.when(F.col(text_col) != "", F.size(line)).otherwise(0))
+    # the list of dropped lines grows with the corpus, so it is never broadcast
+    return (docs.join(drops.hint("merge"), same, "left").withColumn("n_lines", F.when(F.col(text_col) != "", F.size(line)).otherwise(0))
             .withColumn("n_dropped", F.greatest(F.size("drops"), F.lit(0))).withColumn(text_col, text)
             .drop("id", "print", "drops"))
 
