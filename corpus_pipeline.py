@@ -20,8 +20,8 @@ from offerlab.llm.toxicity import toxicity_scores
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity grammar does not reject."""
-    scored = toxicity_scores(docs, corpus_table(spark, tables_dir, "labels"))
-    return scored.where("predicted = 0").select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return toxicity_scores(rows, corpus_table(spark, tables_dir, "labels")).where("predicted = 0").select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the training mix, with copies: how often each is used."""
     taken = mix_sources(docs, [5, 2, 1], 1.5).where("copies > 0").select("doc_id", "size", "copies")
-    return docs.join(stored(taken, "mix").hint("merge"), "doc_id")
+    return docs.drop("size", "copies").join(stored(taken, "mix").hint("merge"), "doc_id")
 
 
 STAGES = [("toxicity", drop_toxic), ("line_dedup", drop_boilerplate), ("simhash_near_dedup", drop_near_copies),

@@ -81,7 +81,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .withColumn("sentence_ids", F.when(F.size("by_paragraph") > F.size("by_line"), F.col("by_paragraph"))
                          .otherwise(F.col("by_line"))))
     deck = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(kind).alias("kind"),
-                              F.lit(" (.* )??".join(f"{i} " for i in needs)).alias("pattern")) for name, kind, needs in rules])
+                              F.lit(r"(?<!\S)" + "(.* )??".join(f"{i} " for i in needs)).alias("pattern")) for name, kind, needs in rules])
 
     def apply(state, rule):
         hit = F.regexp_like(state["rest"], rule["pattern"])

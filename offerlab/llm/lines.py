@@ -39,17 +39,20 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc
     Adds n_lines and n_dropped; the remaining lines stay as they are. Tokens with a digit
     are variable. A tree of fixed depth sorts lines by token count and leading tokens;
     only lines whose leaf recurs are compared further (see ``template_keys``). Copies of
-    a document do not make its lines recur: documents count as different if the lowest
-    hashes of their lines' leaves differ. Blank lines stay. Null and empty texts pass
+    a document do not make its lines recur: documents count as different if their
+    longest lines fall into different leaves. Blank lines stay. Null and empty texts pass
     unchanged, with no line dropped. Rows equal in id and text are treated alike.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    line = F.split(F.col(text_col), "\n")
+    names = docs.columns
+    docs = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    line = F.split("text", "\n")
     tokens = lambda x: F.split(F.btrim(F.regexp_replace(x, r"\S*\d\S*", "<*>")), r"\s+")
     leaf = lambda t: F.xxhash64(F.size(t), F.array_join(F.slice(t, 1, LEADING_TOKENS), " "))
-    parsed = docs.where(F.col(text_col) != "").select(
-        F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("print"), F.transform(line, tokens).alias("lines"))
-    leaves = (parsed.withColumn("leaves", F.transform("lines", leaf)).withColumn("make", F.array_min("leaves")))
+    parsed = docs.where("text <> ''").select(
+        F.col("doc").alias("id"), F.xxhash64("text").alias("print"), F.transform(line, tokens).alias("lines"))
+    longest = F.array_max(F.transform("lines", lambda t: F.struct(F.size(t), leaf(t).alias("leaf")))).getField("leaf")
+    leaves = parsed.withColumn("leaves", F.transform("lines", leaf)).withColumn("make", longest)
     common = stored(recurring(leaves.select("make", F.explode(F.array_distinct("leaves")).alias("leaf")), "leaf", min_docs), "leaves")
     lines = (leaves.select("id", "print", "make", F.posexplode(F.arrays_zip("leaves", "lines")).alias("at", "line"))
              .select("id", "print", "make", "at", F.col("line.leaves").alias("leaf"), F.col("line.lines").alias("tokens"))
@@ -59,14 +62,14 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc
     templates = stored(recurring(seen.distinct(), "key", min_docs), "templates")
     drops = stored(keyed.select("id", "print", "at", F.explode("keys").alias("key")).join(templates, "key", "left_semi")
                    .groupBy("id", "print").agg(F.collect_set("at").alias("drops")), "drops")
-    same = F.col(id_col).eqNullSafe(F.col("id")) & (F.xxhash64(F.col(text_col)) == F.col("print"))
+    same = F.col("doc").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("print"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), "drops")
-    text = F.when(F.col("drops").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(line, i)), "\n"))
+    text = F.when(F.col("drops").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(line, i)), "\n"))
     # the list of dropped lines grows with the corpus, so it is never broadcast
-    return (docs.join(drops.hint("merge"), same, "left").withColumn("n_lines", F.when(F.col(text_col) != "", F.size(line)).otherwise(0))
-            .withColumn("n_dropped", F.greatest(F.size("drops"), F.lit(0))).withColumn(text_col, text)
-            .drop("id", "print", "drops"))
+    return docs.join(drops.hint("merge"), same, "left").select(
+        *[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in names],
+        F.when(F.col("text") != "", F.size(line)).otherwise(0).alias("n_lines"),
+        F.coalesce(F.size("drops"), F.lit(0)).alias("n_dropped"))
 
 
 def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
