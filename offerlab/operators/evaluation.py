@@ -11,18 +11,17 @@ from offerlab.operators.feedback import HORIZON_DAYS, attributed_impressions, ts
 from offerlab.operators.offers import Catalog
 
 
-def holdout_rows(events: DataFrame, conversions: DataFrame, catalog: Catalog, contacts: DataFrame,
+def holdout_rows(events: DataFrame, conversions: DataFrame, catalog: Catalog,
                  cutoff: dt.datetime | str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Impressions after ``cutoff`` usable for evaluation, with their final outcome.
 
-    Distinct by event_id, catalog offer, positive propensity, a customer present
-    in ``contacts``; converted if any conversion falls within the horizon.
+    Distinct by event_id, catalog offer, positive propensity; converted if any
+    conversion falls within the horizon.
     """
     c = ts_lit(cutoff)
     kept = events.where((F.col("impression_ts") > c) & catalog.contains(F.col("offer_id"))
                         & F.col("propensity").isNotNull() & (F.col("propensity") > 0))
-    known = contacts.select("client_event_id").distinct()
-    imps = attributed_impressions(kept.join(known, "client_event_id", "left_semi"), conversions, horizon_days)
+    imps = attributed_impressions(kept, conversions, horizon_days)
     return (imps
             .withColumn("converted", F.col("first_conversion_ts").isNotNull().cast("int"))
             .withColumn("reward", catalog.margin_of(F.col("offer_id")) * F.col("converted")))

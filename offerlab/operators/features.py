@@ -10,6 +10,8 @@ from offerlab.functions.text import tidy
 # Context features in vector order; the bias comes first.
 FEATURES = ["bias", "prev_success", "cellular", "age_norm", "previously_contacted", "low_rates", "young", "senior"]
 DIM = len(FEATURES)
+# Each context value times its unit is a whole number, so sums of contexts are exact in any order.
+CONTEXT_UNITS = [1, 1, 1, 15, 1, 1, 1, 1]
 DEFAULT_AGE = 40
 DEFAULT_RATE = 2.5
 VIEW_COLUMNS = ["age", "contact", "poutcome", "previously_contacted", "euribor3m", "default", "loan",
@@ -97,6 +99,11 @@ def x_cols(prefix: str = "x") -> list[Column]:
     return [F.col(f"{prefix}{i}") for i in range(DIM)]
 
 
+def whole_context(prefix: str = "x") -> list[Column]:
+    """The context columns in their units, as whole numbers; 0 for nulls."""
+    return [F.coalesce(F.round(F.col(f"{prefix}{i}") * u), F.lit(0)).cast("long") for i, u in enumerate(CONTEXT_UNITS)]
+
+
 def context_vector(snapshot: DataFrame, median: float) -> DataFrame:
     """client_event_id and its context vector as array<double>."""
     return with_context(snapshot, median).select("client_event_id", F.array(*x_cols()).alias("x"))

@@ -4,9 +4,8 @@ Two ReLU layers of ``hidden`` units with dropout, one logit, cross-entropy loss
 and Adam. Spark reduces the feedback to weighted distinct (context, offer,
 outcome) rows first; the context encoding has few distinct values (an age
 level, four flags), so that table is bounded by the encoding, not by the
-number of impressions. The network is trained on it by federated averaging
-over its partitions (``fit_distributed``); the walk-forward replay instead
-warm-starts one network day by day on the small per-day increments. Scoring is
+number of impressions. One task trains the network on it, or for the
+walk-forward replay one network day by day on the per-day increments. Scoring is
 a vectorised forward pass per Arrow batch, with dropout masks keyed by
 (customer, offer) so a re-run gives the same choices.
 """
@@ -22,7 +21,6 @@ from pyspark.sql import types as T
 from offerlab.operators.features import DIM
 from offerlab.operators.offers import Catalog
 
-MAX_TRAINING_ROWS = 2_000_000
 HIDDEN = 32
 DROPOUT = 0.1
 LEARNING_RATE = 0.01
@@ -31,10 +29,11 @@ LEARNING_RATE = 0.01
 def training_rows(feedback: DataFrame, contexts: DataFrame, catalog: Catalog) -> DataFrame:
     """Weighted distinct (x, offer index, converted) rows of all feedback with a known context."""
     idx = F.create_map(*[x for a in catalog.arms for x in (F.lit(a.offer_id), F.lit(a.index))])
-    j = feedback.join(contexts.select("client_event_id", *[f"x{i}" for i in range(DIM)]), "client_event_id")
-    return (j.select(*[f"x{i}" for i in range(DIM)], F.element_at(idx, F.col("offer_id")).alias("arm"),
-                     F.col("converted").cast("double").alias("y"))
-            .groupBy(*[f"x{i}" for i in range(DIM)], "arm", "y").agg(F.count(F.lit(1)).cast("double").alias("w")))
+    per = feedback.groupBy("client_event_id", "offer_id", "converted").agg(F.count(F.lit(1)).alias("n"))
+    xs = [f"x{i}" for i in range(DIM)]
+    return (per.join(contexts.select("client_event_id", *xs), "client_event_id")
+            .groupBy(*xs, F.element_at(idx, F.col("offer_id")).alias("arm"), F.col("converted").cast("double").alias("y"))
+            .agg(F.sum("n").cast("double").alias("w")))
 
 
 def _inputs(x: np.ndarray, arm: np.ndarray, k: int) -> np.ndarray:
@@ -105,56 +104,24 @@ def _unflatten(vec: np.ndarray, n_in: int, hidden: int) -> list[tuple[np.ndarray
     return out
 
 
-_ROUND_OUT = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("total", T.DoubleType()),
-                           T.StructField("params", T.ArrayType(T.DoubleType()))])
+_WEIGHTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("params", T.ArrayType(T.DoubleType()))])
 
 
-def fit_distributed(rows: DataFrame, n_arms: int, rounds: int = 20, local_epochs: int = 20, hidden: int = HIDDEN,
-                    dropout: float = DROPOUT, lr: float = LEARNING_RATE, seed: int = 42,
-                    partitions: int | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Federated averaging over the partitions of the weighted training table.
+def fit(rows: DataFrame, n_arms: int, epochs: int = 400, seed: int = 42) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Train on the weighted distinct rows by full-batch gradients, in one task.
 
-    Each round, every partition continues training from the current weights for
-    ``local_epochs`` full-batch Adam steps on its own rows (``mapInPandas``);
-    the new weights are averaged by each partition's total sample weight
-    (McMahan et al., 2017). The table is hash-partitioned by its columns and
-    written once to the shared folder, so every round sees the same shards.
+    The rows are bounded by the context encoding and sorted before training, so the
+    network depends neither on the amount of feedback nor on its layout.
     """
-    from pyspark import TaskContext
-
-    from offerlab.session import new_run_dir
-    spark = rows.sparkSession
-    n_in = DIM + n_arms
-    p = partitions or max(1, min(spark.sparkContext.defaultParallelism, 64))
-    shard = f"{new_run_dir(spark, 'neural_shards')}/rows"
-    rows.repartition(p, *[f"x{i}" for i in range(DIM)], "arm").write.mode("overwrite").parquet(shard)
-    table = spark.read.parquet(shard)
-    current = _flatten(Trainer(n_in, hidden, dropout, lr, seed).layers())
-    for r in range(rounds):
-        start = current
-
-        def local(batches, start=start, r=r):
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
-            part = TaskContext.get().partitionId()
-            if len(pdf) == 0:
-                return
-            pdf = pdf.sort_values([*[f"x{i}" for i in range(DIM)], "arm", "y"], kind="mergesort")
-            tr = Trainer(n_in, hidden, dropout, lr, seed + 7919 * (r + 1) + part)
-            layers = _unflatten(np.asarray(start), n_in, hidden)
-            tr.params = [a.copy() for wb in layers for a in wb]
-            x = _inputs(pdf[[f"x{i}" for i in range(DIM)]].to_numpy(float), pdf["arm"].to_numpy(int), n_arms)
-            tr.steps(x, pdf["y"].to_numpy(float), pdf["w"].to_numpy(float), local_epochs)
-            yield pd.DataFrame({"part": [part], "total": [float(pdf["w"].sum())],
-                                "params": [_flatten(tr.layers()).tolist()]})
-        got = sorted(table.mapInPandas(local, _ROUND_OUT).collect(), key=lambda q: q["part"])
-        total = sum(g["total"] for g in got)
-        if total <= 0:
-            break
-        current = sum(np.asarray(g["params"]) * (g["total"] / total) for g in got)
-    return _unflatten(np.asarray(current), n_in, hidden)
+    def train(batches):
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values([*[f"x{i}" for i in range(DIM)], "arm", "y"])
+        net = Trainer(DIM + n_arms, seed=seed)
+        x = _inputs(pdf[[f"x{i}" for i in range(DIM)]].to_numpy(float), pdf["arm"].to_numpy(int), n_arms)
+        net.steps(x, pdf["y"].to_numpy(float), pdf["w"].to_numpy(float), epochs)
+        yield pd.DataFrame({"day": [None], "params": [_flatten(net.layers()).tolist()]})
+
+    got = rows.coalesce(1).mapInPandas(train, _WEIGHTS).collect() if not rows.isEmpty() else []
+    return _unflatten(np.asarray(got[0]["params"]), DIM + n_arms, HIDDEN) if got else Trainer(DIM + n_arms, seed=seed).layers()
 
 
 def layers_frame(spark, layers, name: str = "neural") -> DataFrame:
@@ -242,6 +209,17 @@ def daily_increments(feedback_rows: DataFrame, contexts: DataFrame, catalog: Cat
             .agg(F.sum("c").cast("double").alias("n"), F.sum("r").cast("double").alias("s")))
 
 
+def fit_by_day(increments: DataFrame, days: list, n_arms: int) -> dict:
+    """Network weights at each day's start, from one task that trains day after day (see :func:`train_by_day`)."""
+    def train(batches):
+        rows = pd.concat(list(batches), ignore_index=True)
+        for day, layers in train_by_day(rows, days, n_arms).items():
+            yield pd.DataFrame({"day": [day], "params": [_flatten(layers).tolist()]})
+
+    got = increments.coalesce(1).mapInPandas(train, _WEIGHTS).collect()
+    return {r["day"]: _unflatten(np.asarray(r["params"]), DIM + n_arms, HIDDEN) for r in got}
+
+
 def train_by_day(increments: pd.DataFrame, days: list, n_arms: int, epochs_per_day: int = 25,
                  seed: int = 42) -> dict:
     """Network weights at each day's start, warm-started from the previous day.

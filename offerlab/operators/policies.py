@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlab.functions.keyed import with_gamma_draws
-from offerlab.operators.features import DIM
+from offerlab.operators.features import CONTEXT_UNITS, DIM, whole_context
 from offerlab.operators.offers import Arm, Catalog
 
 GREEDY_PRIOR = 0.15
@@ -151,23 +151,24 @@ def arm_statistics(feedback: DataFrame, contexts: DataFrame | None, catalog: Cat
     Feedback is reduced per (customer, offer), left-joined to contexts, and
     summed per offer: counts and conversions over all rows (greedy, Beta, moments)
     and x x', r x over rows with a context (LinUCB; skipped when ``contexts`` is
-    None). The K summed rows are
+    None). Contexts are summed as whole numbers in their units, so the state does
+    not depend on how rows are spread over tasks. The K summed rows are
     collected and the 8x8 systems solved with NumPy. Returns offer -> fields
     (n, s, estimate, alpha, beta, mean, variance, a_matrix, b_vector, theta,
     a_inverse, ln).
     """
     if contexts is None:
         # Without contexts only the per-offer counts are needed: no join at all.
-        j = feedback.select("offer_id", F.lit(1).alias("_c"), F.col("converted").cast("double").alias("_r"),
-                            F.lit(None).cast("double").alias("_h"),
+        j = feedback.select("offer_id", F.lit(1).alias("_c"), F.col("converted").cast("long").alias("_r"),
+                            F.lit(None).cast("long").alias("_h"),
                             *[F.lit(None).cast("double").alias(f"x{i}") for i in range(DIM)])
     else:
         per = feedback.groupBy("client_event_id", "offer_id").agg(
-            F.count(F.lit(1)).alias("_c"), F.sum(F.col("converted").cast("double")).alias("_r"))
-        ctx = contexts.select("client_event_id", F.lit(1.0).alias("_h"), *[f"x{i}" for i in range(DIM)])
+            F.count(F.lit(1)).alias("_c"), F.sum(F.col("converted").cast("long")).alias("_r"))
+        ctx = contexts.select("client_event_id", F.lit(1).alias("_h"), *[f"x{i}" for i in range(DIM)])
         j = per.join(ctx, "client_event_id", "left")
-    h = F.coalesce(F.col("_h"), F.lit(0.0))
-    x = [F.coalesce(F.col(f"x{i}"), F.lit(0.0)) for i in range(DIM)]
+    h = F.coalesce(F.col("_h"), F.lit(0))
+    x = whole_context()
     sums = j.groupBy("offer_id").agg(
         F.sum("_c").alias("n"), F.sum("_r").alias("s"), F.sum(F.col("_c") * h).alias("ln"),
         *[F.sum(F.col("_c") * h * x[i] * x[k]).alias(f"a{i}{k}") for i, k in _PAIRS],
@@ -180,11 +181,11 @@ def arm_statistics(feedback: DataFrame, contexts: DataFrame | None, catalog: Cat
         n, s_ = float(r.get("n") or 0), float(r.get("s") or 0)
         amat = np.eye(DIM)
         for i, k in _PAIRS:
-            v = float(r.get(f"a{i}{k}") or 0)
+            v = float(r.get(f"a{i}{k}") or 0) / (CONTEXT_UNITS[i] * CONTEXT_UNITS[k])
             amat[i, k] += v
             if i != k:
                 amat[k, i] += v
-        b = np.array([float(r.get(f"b{i}") or 0) for i in range(DIM)])
+        b = np.array([float(r.get(f"b{i}") or 0) / CONTEXT_UNITS[i] for i in range(DIM)])
         mean = s_ / n if n > 0 else 0.0
         out[a.offer_id] = {
             "offer_id": a.offer_id, "arm_order": a.arm_order, "n": n, "s": s_, "ln": float(r.get("ln") or 0),

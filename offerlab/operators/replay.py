@@ -20,10 +20,10 @@ from pyspark.sql import types as T
 from offerlab.functions.keyed import keyed_uniform
 from offerlab.functions.ordering import ordered_index
 from offerlab.operators import policies as pol
-from offerlab.operators.features import DIM, x_cols
+from offerlab.operators.features import CONTEXT_UNITS, DIM, whole_context, x_cols
 from offerlab.operators.offers import Catalog, best_value, eligibility, value
+from offerlab.session import stored
 
-MAX_DAYS = 3660
 _PAIRS = [(i, j) for i in range(DIM) for j in range(i, DIM)]
 
 
@@ -50,11 +50,11 @@ def daily_increments(feedback_rows: DataFrame, contexts: DataFrame) -> DataFrame
         F.sum("_c").alias("c"), F.sum("_r").alias("r"))
     plain = per.groupBy("day", "offer_id").agg(F.sum("c").alias("n"), F.sum("r").alias("s"))
     ctx = contexts.select("client_event_id", *[f"x{i}" for i in range(DIM)])
-    x = [F.col(f"x{i}") for i in range(DIM)]
+    x, u = whole_context(), CONTEXT_UNITS
     lin = per.join(ctx, "client_event_id").groupBy("day", "offer_id").agg(
         F.sum("c").alias("ln"),
-        *[F.sum(F.col("c") * x[i] * x[j]).alias(f"a{i}{j}") for i, j in _PAIRS],
-        *[F.sum(F.col("r") * x[i]).alias(f"b{i}") for i in range(DIM)])
+        *[(F.sum(F.col("c") * x[i] * x[j]) / (u[i] * u[j])).alias(f"a{i}{j}") for i, j in _PAIRS],
+        *[(F.sum(F.col("r") * x[i]) / u[i]).alias(f"b{i}") for i in range(DIM)])
     return plain.join(lin, ["day", "offer_id"], "full")
 
 
@@ -62,11 +62,8 @@ def cumulative_state(increments: DataFrame, catalog: Catalog, first_day, last_da
     """Running totals per offer at every day from ``first_day`` to ``last_day``.
 
     Increments dated before ``first_day`` seed the totals of that day. The grid
-    has one row per (day, offer): its size is bounded by the span of the log
-    (``MAX_DAYS``), not by the number of impressions.
+    has one row per (day, offer), however many impressions there are.
     """
-    if (last_day - first_day).days + 1 > MAX_DAYS:
-        raise ValueError(f"replay spans more than {MAX_DAYS} days")
     spark = increments.sparkSession
     arms = F.array(*[F.struct(F.lit(a.offer_id).alias("offer_id"), F.lit(a.index).alias("arm_index"))
                      for a in catalog.arms])
@@ -86,22 +83,20 @@ def cumulative_state(increments: DataFrame, catalog: Catalog, first_day, last_da
 def daily_params(cum: DataFrame, catalog: Catalog, prior: float = pol.GREEDY_PRIOR) -> DataFrame:
     """One row per day with every policy's per-offer parameters as columns ``s{k}_{name}``.
 
-    The running totals form a days-by-offers grid bounded by ``MAX_DAYS`` times
-    the catalog size (a model table, not data), so it is solved with NumPy on
-    the driver and handed back as a small table to broadcast by day.
+    Each day's offers are solved together with NumPy in a task; the table is
+    written once, and joins broadcast it if it is small.
     """
     import numpy as np
-    rows = cum.collect()
-    by_day: dict = {}
-    for r in rows:
-        by_day.setdefault(r["day"], {})[r["arm_index"]] = r
+    import pandas as pd
     names = ["n", "estimate", "mean", "variance", "alpha", "beta"] + [f"theta{i}" for i in range(DIM)] \
         + [f"ainv{i * DIM + j}" for i, j in _PAIRS]
-    out = []
-    for day, arms in sorted(by_day.items()):
-        vals = [day, 1.0 + sum(float(arms[a.index]["n"]) for a in catalog.arms)]
-        for a in catalog.arms:
-            r = arms[a.index]
+    indices = [a.index for a in catalog.arms]
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        arms = rows.set_index("arm_index")
+        vals = [rows["day"].iloc[0], 1.0 + float(rows["n"].sum())]
+        for index in indices:
+            r = arms.loc[index]
             n, s_ = float(r["n"]), float(r["s"])
             mean = s_ / n if n > 0 else 0.0
             var = max(s_ / n - mean * mean, 0.0) if n > 1 else 0.0
@@ -115,10 +110,11 @@ def daily_params(cum: DataFrame, catalog: Catalog, prior: float = pol.GREEDY_PRI
             theta = np.linalg.solve(m, b)
             vals += [n, (prior + s_) / (1.0 + n), mean, var, 1.0 + s_, 1.0 + n - s_]
             vals += [float(t) for t in theta] + [float(inv[i, j]) for i, j in _PAIRS]
-        out.append(tuple(vals))
+        return pd.DataFrame([vals], columns=[f.name for f in schema.fields])
+
     schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("t", T.DoubleType())] + [
         T.StructField(f"s{a.index}_{nm}", T.DoubleType()) for a in catalog.arms for nm in names])
-    return cum.sparkSession.createDataFrame(out, schema)
+    return stored(cum.groupBy("day").applyInPandas(solve, schema), "daily_policy_state")
 
 
 def scorer_for(name: str, seed: int = 42) -> pol.Scorer:
@@ -134,7 +130,7 @@ def scorer_for(name: str, seed: int = 42) -> pol.Scorer:
 
 
 def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame, catalog: Catalog,
-                     policies: list[str], broadcast_state: bool = True, neural_layers: dict | None = None) -> DataFrame:
+                     policies: list[str], neural_layers: dict | None = None) -> DataFrame:
     """Every policy's decision for every candidate under its day's state.
 
     ``candidates`` has event_id, client_event_id, offer_id, impression_ts,
@@ -145,7 +141,7 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
     """
     deterministic = [p for p in policies if p not in ("thompson", "neural")]
     stochastic = [p for p in policies if p == "thompson"]
-    state = F.broadcast(params_by_day) if broadcast_state else params_by_day
+    state = params_by_day
     ctx = contexts.select("client_event_id", "age", "default", "loan", *[f"x{i}" for i in range(DIM)])
     x = x_cols()
     gates = eligibility(catalog, F.col("age"), F.col("default"), F.col("loan"))
@@ -200,8 +196,7 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
 
 
 def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame, catalog: Catalog,
-           policies: list[str], seeds: list[int], p_min: float, broadcast_state: bool = True,
-           neural_layers: dict | None = None) -> DataFrame:
+           policies: list[str], seeds: list[int], p_min: float, neural_layers: dict | None = None) -> DataFrame:
     """Replay trace rows (policy, seed, round, event_id, arm_id, rewards, explored, converted).
 
     A decision is kept when it equals the logged offer and the keyed uniform of
@@ -209,11 +204,11 @@ def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame,
     policy and seed in (impression_ts, event_id) order and cut to the smallest
     count across policies.
     """
-    scored = replay_decisions(candidates, contexts, params_by_day, catalog, policies, broadcast_state, neural_layers)
+    scored = replay_decisions(candidates, contexts, params_by_day, catalog, policies, neural_layers)
     scored = scored.where(F.col("chosen") == F.col("offer_id"))
     seeded = scored.select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
     u = F.coalesce(*[F.when(F.col("seed") == s, keyed_uniform(s, "replay", F.col("event_id"))) for s in seeds])
-    kept = seeded.where(u < F.lit(p_min) / F.col("propensity"))
+    kept = stored(seeded.where(u < F.lit(p_min) / F.col("propensity")), "kept_impressions")  # numbering reads them four times
     numbered = ordered_index(kept, ["policy", "seed"], [F.col("impression_ts"), F.col("event_id")],
                              F.date_trunc("hour", F.col("impression_ts")), "round")
     horizon = numbered.groupBy("policy", "seed").agg(F.count(F.lit(1)).alias("_n")).groupBy("seed").agg(F.min("_n").alias("_h"))

@@ -90,12 +90,16 @@ def replay_inputs(inp: Inputs, policies: list[str]):
      .select("event_id", "client_event_id", "offer_id", "impression_ts", "propensity", "first_conversion_ts")
      .write.mode("overwrite").parquet(stage))
     rows = inp.spark.read.parquet(stage)
-    known = inp.t.contacts.select("client_event_id").distinct()
-    candidates = (rows.where(F.col("propensity") > 0).join(known, "client_event_id", "left_semi")
+    candidates = (rows.where(F.col("propensity") > 0)
                   .select("event_id", "client_event_id", "offer_id", "impression_ts", "propensity",
                           F.col("first_conversion_ts").isNotNull().cast("int").alias("converted"),
                           F.to_date("impression_ts").alias("day")))
-    span = candidates.agg(F.min("day"), F.max("day"), F.min("propensity")).first()
+    # Decisions are joined by customer, which drops those without a contact record; the
+    # span leaves them out too, from one row per customer.
+    span = (candidates.groupBy("client_event_id")
+            .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.min("propensity").alias("p"))
+            .join(inp.snapshot.select("client_event_id"), "client_event_id")
+            .agg(F.min("first"), F.max("last"), F.min("p")).first())
     if span[0] is None:
         raise NoCandidates("no replay candidates")
     contexts = inp.contexts()
@@ -105,11 +109,8 @@ def replay_inputs(inp: Inputs, policies: list[str]):
     if "neural" in policies:
         from offerlab.operators import neural
         nin = neural.daily_increments(rows, contexts, cat, rp.next_midnight)
-        pdf = nin.limit(neural.MAX_TRAINING_ROWS + 1).toPandas()
-        if len(pdf) > neural.MAX_TRAINING_ROWS:
-            raise ValueError("neural replay input exceeds its bound")
         days = [span[0] + dt.timedelta(days=i) for i in range((span[1] - span[0]).days + 1)]
-        layers = neural.train_by_day(pdf, days, len(cat))
+        layers = neural.fit_by_day(nin, days, len(cat))
     return candidates, contexts, params, layers, float(span[2])
 
 

@@ -222,13 +222,13 @@ def holdout_policy_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF)
     before it meets those decisions.
     """
     inp = Inputs(spark, root)
-    test = holdout_rows(inp.t.offer_events, inp.t.conversion_feed, inp.catalog, inp.t.contacts, cutoff)
+    test = holdout_rows(inp.t.offer_events, inp.t.conversion_feed, inp.catalog, cutoff)
     weights = logged_weights(test, ["client_event_id"])
     gates, x, key = inp.gates(), feat.x_cols(), F.col("client_event_id")
     lin = pol.choose(pol.LinUCB(), inp.catalog, linucb_params(inp, cutoff), gates, x, key)
     gre = pol.choose(pol.Greedy(), inp.catalog, greedy_params(inp, cutoff), gates, x, key)
     decisions = inp.contexts().select("client_event_id", lin["offer_id"].alias("linucb"), gre["offer_id"].alias("greedy"))
-    joined = weights.join(decisions, "client_event_id")
+    joined = weights.join(decisions, "client_event_id")  # drops customers without a contact record
     long = joined.select("offer_id", "n", "wr", "w", F.explode(F.array(
         F.struct(F.lit("linucb").alias("policy"), F.col("linucb").alias("chosen")),
         F.struct(F.lit("greedy").alias("policy"), F.col("greedy").alias("chosen")))).alias("d"))
@@ -239,12 +239,12 @@ def neural_fit(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFra
     """Train the neural policy on all matured contextual feedback; one row per layer.
 
     Spark reduces the feedback to weighted distinct (context, offer, outcome)
-    rows and trains by federated averaging over their partitions.
+    rows, on which one task trains.
     """
     from offerlab.operators import neural
     inp = Inputs(spark, root)
     rows = neural.training_rows(inp.feedback(cutoff), inp.contexts(), inp.catalog)
-    return neural.layers_frame(spark, neural.fit_distributed(rows, len(inp.catalog)))
+    return neural.layers_frame(spark, neural.fit(rows, len(inp.catalog)))
 
 
 def neural_decide(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -252,5 +252,5 @@ def neural_decide(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> Data
     from offerlab.operators import neural
     inp = Inputs(spark, root)
     rows = neural.training_rows(inp.feedback(cutoff), inp.contexts(), inp.catalog)
-    layers = neural.fit_distributed(rows, len(inp.catalog))
+    layers = neural.fit(rows, len(inp.catalog))
     return neural.decide(inp.contexts(), inp.gates(), inp.catalog, layers)

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -70,6 +70,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/offerlab/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    Later reads then repeat no work, a lost executor costs one read, and Spark knows
+    the table's real size when it chooses a join.
+    """
+    path = f"{new_run_dir(df.sparkSession, 'tables')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -99,4 +110,4 @@ def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
 
 
-__all__ = ["prepare", "shared_root", "new_run_dir", "exists", "write_bytes", "write_text", "read_text"]
+__all__ = ["prepare", "shared_root", "new_run_dir", "stored", "exists", "write_bytes", "write_text", "read_text"]

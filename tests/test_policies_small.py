@@ -132,8 +132,7 @@ def test_neural_separates_converting_offer(spark, three, ctx):
     from offerlab.operators import neural
     contexts = ctx.select("client_event_id", *[f"x{i}" for i in range(8)])
     fb = feedback(spark, [("c1", "B", 1)] * 80 + [("c1", "A", 0)] * 80)
-    layers = neural.fit_distributed(neural.training_rows(fb, contexts, three), 3, rounds=15, local_epochs=20,
-                                    partitions=2)
+    layers = neural.fit(neural.training_rows(fb, contexts, three), 3)
     gates = eligibility(three, F.col("age"), F.col("default"), F.col("loan"))
     out = neural.decide(ctx, gates, three, layers).first()
     assert out.offer_id == "B" and out.reason_codes[:3] == ["NEURAL", "CONTEXTUAL", "MC_DROPOUT"]
@@ -143,13 +142,15 @@ def test_neural_separates_converting_offer(spark, three, ctx):
     assert est["B"] > est["A"]
 
 
-def test_neural_federated_training_separates_offers(spark, three, ctx):
+def test_neural_training_ignores_the_layout(spark, three, ctx):
     from offerlab.operators import neural
     contexts = ctx.select("client_event_id", *[f"x{i}" for i in range(8)])
     fb = feedback(spark, [("c1", "B", 1)] * 80 + [("c1", "A", 0)] * 80 + [("c1", "OFF_NONE", 0)] * 20)
     rows = neural.training_rows(fb, contexts, three)
-    layers = neural.fit_distributed(rows, 3, rounds=15, local_epochs=20, partitions=3)
     import numpy as np
+    layers = neural.fit(rows.repartition(1), 3)
+    for (w, b), (w2, b2) in zip(layers, neural.fit(rows.repartition(16), 3)):
+        assert np.array_equal(w, w2) and np.array_equal(b, b2)
     x = np.array([CONTEXT])
     est = {a.offer_id: neural._forward(neural._inputs(x, np.array([a.index]), 3), layers)[0] for a in three.arms}
     assert est["B"] > 0.8 and est["A"] < 0.2
