@@ -1,23 +1,14 @@
-"""Intermediate tables written to the shared folder, and reading of the corpus tables."""
+"""Reading of the corpus tables and writing of intermediate ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlab.session import new_run_dir, prepare
+from offerlab.session import prepare, stored
+
+__all__ = ["corpus_table", "stored"]
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``tables_dir``, in a session with this package on its executors."""
     return prepare(spark).read.parquet(f"{tables_dir}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and read it back.
-
-    A lost executor then repeats one read instead of the work behind the table, and
-    Spark knows the real size, so later joins broadcast it only if it is small.
-    """
-    path = f"{new_run_dir(df.sparkSession, 'corpus')}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
