@@ -25,20 +25,18 @@ def psi_band(psi: Column) -> Column:
             .when(psi < 0.25, F.lit("moderate")).otherwise(F.lit("significant")))
 
 
-def long_samples(reference: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """(feature, side, value) rows of both windows, nulls dropped."""
-    def melt(df, side):
-        return (df.select(F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("value"))
-                                             for f in features])).alias("p"))
-                .select("p.feature", F.lit(side).alias("side"), "p.value").where(F.col("value").isNotNull()))
-    return melt(reference, "reference").unionByName(melt(current, "current"))
+def value_counts(rows: DataFrame, side: Column, features: Sequence[str]) -> DataFrame:
+    """(feature, side, value, n): how often each non-null value occurs in each window, from one reading of ``rows``."""
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("value")) for f in features])
+    return (rows.select(side.alias("side"), F.explode(pairs).alias("p")).select("p.feature", "side", "p.value")
+            .where(F.col("value").isNotNull()).groupBy("feature", "side", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
 def psi_edges(samples: DataFrame) -> DataFrame:
     """Bin edges per feature: distinct reference deciles, else 11 equal-width edges over both sides."""
     ref = F.col("side") == "reference"
     stats = samples.groupBy("feature").agg(
-        F.percentile(F.when(ref, F.col("value")), F.array(*[F.lit(q) for q in QUANTILES])).alias("_q"),
+        F.percentile(F.when(ref, F.col("value")), F.array(*[F.lit(q) for q in QUANTILES]), F.col("n")).alias("_q"),
         F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     q = F.array_distinct(F.transform(F.coalesce(F.col("_q"), F.array()), lambda e: F.round(e, EDGE_DECIMALS)))
     equal = F.transform(F.sequence(F.lit(0), F.lit(10)),
@@ -57,11 +55,11 @@ def bin_index(value: Column, edges: Column) -> Column:
 
 
 def psi(samples: DataFrame) -> DataFrame:
-    """PSI per feature with its band; shares are count / size + 1e-6 over every bin."""
+    """PSI per feature with its band, from :func:`value_counts`; shares are count / size + 1e-6 over every bin."""
     edges = psi_edges(samples)
-    sizes = samples.groupBy("feature", "side").agg(F.count(F.lit(1)).alias("n"))
+    sizes = samples.groupBy("feature", "side").agg(F.sum("n").alias("n"))
     binned = samples.join(F.broadcast(edges), "feature").withColumn("bin", bin_index(F.col("value"), F.col("edges")))
-    counts = binned.where(F.col("bin").isNotNull()).groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("c"))
+    counts = binned.where(F.col("bin").isNotNull()).groupBy("feature", "side", "bin").agg(F.sum("n").alias("c"))
     grid = (edges.select("feature", F.explode(F.sequence(F.lit(0), F.size("edges") - 2)).alias("bin"))
             .withColumn("side", F.explode(sides())))
     shares = (grid.join(counts, ["feature", "side", "bin"], "left").join(sizes, ["feature", "side"], "left")
@@ -91,8 +89,8 @@ def ks_test(samples: DataFrame, buckets: int = 4096) -> DataFrame:
     totals of earlier buckets added back, so no feature's values sit in one task.
     """
     counts = samples.groupBy("feature", "value").agg(
-        F.count(F.when(F.col("side") == "reference", 1)).alias("r"),
-        F.count(F.when(F.col("side") == "current", 1)).alias("c"))
+        F.coalesce(F.sum(F.when(F.col("side") == "reference", F.col("n"))), F.lit(0)).alias("r"),
+        F.coalesce(F.sum(F.when(F.col("side") == "current", F.col("n"))), F.lit(0)).alias("c"))
     stats = counts.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
                                           F.sum("r").alias("n"), F.sum("c").alias("m"))
     j = counts.join(F.broadcast(stats), "feature")
@@ -125,8 +123,8 @@ def histograms(samples: DataFrame, psi_rows: DataFrame, top: int = 3, bins: int
                      F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1)).alias("nb"))
     b = s.join(F.broadcast(rng), "feature").withColumn(
         "bin", F.least(F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int"), F.col("nb") - 1))
-    counts = b.groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("count"))
-    sizes = s.groupBy("feature", "side").agg(F.count(F.lit(1)).alias("size"))
+    counts = b.groupBy("feature", "side", "bin").agg(F.sum("n").alias("count"))
+    sizes = s.groupBy("feature", "side").agg(F.sum("n").alias("size"))
     grid = (rng.select("feature", "lo", "w", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bin"))
             .withColumn("side", F.explode(sides())))
     out = (grid.join(counts, ["feature", "side", "bin"], "left").join(sizes, ["feature", "side"], "left")

@@ -102,16 +102,14 @@ def orphan_conversions(events: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def matured_by_cutoffs(events: DataFrame, conversions: DataFrame, catalog: Catalog, cutoffs: list[dt.datetime],
-                       horizon_days: int = HORIZON_DAYS, max_cutoffs: int = 10000) -> DataFrame:
+                       horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Feedback as of each cutoff: one row per (cutoff, counted impression).
 
-    The cutoff list is bounded by ``max_cutoffs``; each impression expands to the
+    Each impression expands to the
     cutoffs at or after it with a generator on its own row (a range join without
     a join), and is converted at a cutoff once its first conversion is at or
     before it.
     """
-    if len(cutoffs) > max_cutoffs:
-        raise ValueError(f"more than {max_cutoffs} cutoffs")
     imps = attributed_impressions(events.where(catalog.contains(F.col("offer_id")))
                                   .select("event_id", "offer_id", "impression_ts"), conversions, horizon_days)
     arr = F.array(*[ts_lit(t) for t in sorted(cutoffs)])

@@ -1,7 +1,7 @@
 """The offer catalog as per-arm column expressions: gates, response model, assignment.
 
 The catalog is a small dimension (a bank has tens of offers, not millions), so it
-is read once, its size checked against ``MAX_ARMS``, and every per-offer rule is
+is read once, and every per-offer rule is
 unrolled into a column expression over the customer row. Gating, valuing and
 choosing then stay inside one generated-code stage with no join and no shuffle;
 the pairs an operator must list are produced with ``explode`` on the same row.
@@ -19,7 +19,6 @@ from offerlab.functions.keyed import keyed_uniform
 from offerlab.functions.text import tidy
 from offerlab.operators.features import DEFAULT_AGE, FEATURES
 
-MAX_ARMS = 256
 CONTROL_CATEGORY = "control"
 
 
@@ -71,11 +70,8 @@ class Catalog:
         self.df = df
 
     @classmethod
-    def from_df(cls, df: DataFrame, max_arms: int = MAX_ARMS) -> "Catalog":
-        rows = df.limit(max_arms + 1).collect()
-        if len(rows) > max_arms:
-            raise ValueError(f"offer catalog has more than {max_arms} offers; per-offer expressions are bounded by it")
-        rows = sorted(rows, key=lambda r: (r["arm_order"], r["offer_id"]))
+    def from_df(cls, df: DataFrame) -> "Catalog":
+        rows = sorted(df.collect(), key=lambda r: (r["arm_order"], r["offer_id"]))
         arms = [Arm(i, r["offer_id"], int(r["arm_order"]), r["name"], r["category"], float(r["margin"]),
                     float(r["base_logit"]), parse_weights(r["context_weights"]), bool(r["requires_no_default"]),
                     bool(r["requires_no_loan"]), None if r["min_age"] is None else int(r["min_age"]),

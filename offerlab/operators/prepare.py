@@ -15,13 +15,14 @@ NEVER_CONTACTED = 999
 LEAKING_COLUMNS = ("duration",)
 
 
-def clean_contacts(raw: DataFrame, order_col: str = "seq", seq_bucket_bits: int = 16) -> DataFrame:
+def clean_contacts(raw: DataFrame, order_col: str = "seq", seq_bucket_bits: int = 16, numbered: bool = True) -> DataFrame:
     """Processed contacts from raw records.
 
     Drops the outcome-leaking ``duration``; replaces ``pdays`` by
     ``previously_contacted`` and ``pdays_since``; replaces ``y`` by ``subscribed``;
     trims and lower-cases every string; numbers rows in ``order_col`` order as
-    ``surrogate_id``. A step whose column is absent is skipped.
+    ``surrogate_id`` unless ``numbered`` is False, which saves a second reading. A step
+    whose column is absent is skipped.
     """
     names = raw.columns
     cols = []
@@ -38,7 +39,7 @@ def clean_contacts(raw: DataFrame, order_col: str = "seq", seq_bucket_bits: int
         y = tidy("y")
         cols.append(F.when(y.isNull(), None).otherwise((y == "yes").cast("int")).alias("subscribed"))
     out = raw.select(*cols)
-    if order_col in names:
+    if numbered and order_col in names:
         out = ordered_index(out, [], [F.col(order_col)], F.shiftright(F.col(order_col), seq_bucket_bits), "_rank")
         out = out.withColumn("surrogate_id", F.format_string("ce_%07d", F.col("_rank"))).drop("_rank")
         lead = [order_col, "client_event_id", "surrogate_id"] if "client_event_id" in names else [order_col, "surrogate_id"]

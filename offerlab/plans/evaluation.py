@@ -57,10 +57,11 @@ FROM agg JOIN offer_catalog cat USING (offer_id)
 
 # Conversion delays per offer with shares and cumulative shares (DuckDB dialect).
 CONVERSION_DELAY_PROFILE_SQL = "WITH " + _DISTINCT_CATALOG_IMPRESSIONS + """,
-f AS (SELECT i.event_id, i.offer_id, i.impression_ts, min(c.conversion_ts) AS conv_ts
+f AS (SELECT i.event_id, i.offer_id, i.impression_ts, 
+             coalesce(min(c.conversion_ts) FILTER (c.conversion_ts >= i.impression_ts), min(c.conversion_ts)) AS conv_ts
       FROM imps i JOIN conversion_feed c USING (event_id) GROUP BY ALL),
 d AS (SELECT offer_id, CAST(CASE WHEN conv_ts < impression_ts THEN -1
-        ELSE least(date_diff('day', CAST(impression_ts AS DATE), CAST(conv_ts AS DATE)), 60) END AS INTEGER) AS delay_days
+        ELSE date_diff('day', CAST(impression_ts AS DATE), CAST(conv_ts AS DATE)) END AS INTEGER) AS delay_days
       FROM f),
 k AS (SELECT offer_id, delay_days, count(*) AS conversions FROM d GROUP BY ALL)
 SELECT offer_id, delay_days, conversions, conversions / sum(conversions) OVER (PARTITION BY offer_id) AS share,
@@ -263,10 +264,17 @@ def conversion_delay_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def logging_propensity_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per logging policy, impressions whose logged propensity or eligible count breaks the logging rule."""
+    """Per logging policy, impressions whose logged propensity breaks the logging rule."""
     from offerlab.operators.audits import propensity_audit
     inp = Inputs(spark, root)
-    return propensity_audit(inp.t.offer_events, inp.snapshot, inp.catalog)
+    return propensity_audit(inp.t.offer_events, inp.catalog)
+
+
+def feature_skew(spark: SparkSession, root: str) -> DataFrame:
+    """How far the features served at each impression differ from those stored now."""
+    from offerlab.operators import audits
+    inp = Inputs(spark, root)
+    return audits.feature_skew(inp.t.offer_events, inp.t.impression_contexts, inp.snapshot, inp.catalog)
 
 
 def offer_daily_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from offerlab.operators import drift
 from offerlab.operators.feedback import DEFAULT_CUTOFF, ts_lit
-from offerlab.operators.prepare import clean_contacts
 from offerlab.plans.base import Inputs
+from offerlab.session import stored
 
 DRIFT_FEATURES = ["age", "campaign", "previous", "emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m",
                   "nr_employed"]
@@ -19,10 +19,12 @@ REWARD_REFERENCE_END = dt.datetime(2025, 2, 6)
 
 
 def drift_samples(spark: SparkSession, root: str, split_date: str = SPLIT_DATE) -> DataFrame:
-    """Feature values of the reference window (before ``split_date``) and the current one."""
-    p = clean_contacts(Inputs(spark, root).t.contacts).select("contact_date", *DRIFT_FEATURES)
-    before = F.col("contact_date") < F.lit(split_date).cast("date")
-    return drift.long_samples(p.where(before), p.where(~before), DRIFT_FEATURES)
+    """Counted feature values of the reference window (before ``split_date``) and the current one.
+
+    All drift measures are taken from this table, so the contacts are read once.
+    """
+    side = F.when(F.col("contact_date") < F.lit(split_date).cast("date"), "reference").otherwise("current")
+    return stored(drift.value_counts(Inputs(spark, root).t.contacts, side, DRIFT_FEATURES), "feature_values")
 
 
 def psi(spark: SparkSession, root: str) -> DataFrame:

@@ -8,10 +8,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlab.functions.text import tidy
 from offerlab.operators import features as feat
 from offerlab.operators import policies as pol
 from offerlab.operators.evaluation import holdout_rows, logged_weights, off_policy_value
 from offerlab.operators.feedback import DEFAULT_CUTOFF
+from offerlab.operators.prepare import age_band
 from offerlab.plans.base import Inputs
 from offerlab.plans.features import _CONTEXT_CTES
 from offerlab.plans.feedback import FEEDBACK_AT_DEFAULT_CUTOFF_SQL
@@ -185,14 +187,62 @@ def load_state(spark: SparkSession, registry: str, version: str) -> DataFrame:
     return spark.read.parquet(f"{registry}/state").where(F.col("policy_version") == version)
 
 
-def policy_training(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, version: str = "v1") -> DataFrame:
-    """Fit LinUCB at the cutoff, register it as ``version`` and return the stored state."""
+def policy_training(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, version: str = "v1",
+                    registry: str | None = None) -> DataFrame:
+    """Fit LinUCB at the cutoff, register it as ``version`` and return the stored state.
+
+    ``registry`` is the folder that later jobs score from; without one a fresh folder is used.
+    """
     inp = Inputs(spark, root)
-    registry = new_run_dir(spark, "policy_registry")
+    registry = registry or new_run_dir(spark, "policy_registry")
     register_linucb(inp, registry, version, cutoff)
     return load_state(spark, registry, version).select(*STATE_COLUMNS)
 
 
+POLICY_STATE = ("policy_name string, offer_id string, arm_order int, n long, estimate double, alpha double, beta double, "
+                "variance double, a_matrix array<double>, b_vector array<double>, theta array<double>")
+POLICY_FIELDS = {"greedy": {"estimate": "estimate"}, "thompson": {"alpha": "alpha", "beta": "beta"},
+                 "ucbv": {"estimate": "mean", "variance": "variance"}, "ucb1": {"estimate": "mean", "variance": "variance"},
+                 "linucb": {"a_matrix": "a_matrix", "b_vector": "b_vector", "theta": "theta"}}
+
+
+def policy_training_all(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, version: str = "v1",
+                        registry: str | None = None) -> DataFrame:
+    """Fit greedy, Thompson, UCB and LinUCB and register their states together under one version and hash.
+
+    An existing version is never overwritten. :func:`load_policy` reads one policy's
+    state back from the registry folder.
+    """
+    inp = Inputs(spark, root)
+    registry = registry or new_run_dir(spark, "policy_registry")
+    if exists(spark, f"{registry}/policies/policy_version={version}"):
+        raise FileExistsError(f"policy version {version!r} is already registered")
+    rows = []
+    for r in inp.arm_statistics(cutoff).values():
+        for policy, fields in POLICY_FIELDS.items():
+            row = {"policy_name": policy, "offer_id": r["offer_id"], "arm_order": r["arm_order"],
+                   "n": int(r["ln" if policy == "linucb" else "n"]), **{k: r[v] for k, v in fields.items()}}
+            if policy == "thompson":
+                row["estimate"] = row["alpha"] / (row["alpha"] + row["beta"])
+            rows.append(row)
+    h = pol.state_hash(sorted(rows, key=lambda r: (r["policy_name"], r["offer_id"])), "all")
+    names = [f.split()[0] for f in POLICY_STATE.split(", ")]
+    (spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], POLICY_STATE)
+     .withColumn("state_hash", F.lit(h)).withColumn("policy_version", F.lit(version))
+     .write.mode("append").partitionBy("policy_version").parquet(f"{registry}/policies"))
+    meta = {"policy_version": version, "state_hash": h, "config": {
+        "cutoff": str(cutoff), "greedy_prior": pol.GREEDY_PRIOR, "ucb_c": pol.UCB_C, "linucb_alpha": pol.LINUCB_ALPHA}}
+    write_text(spark, f"{registry}/policy_versions/{version}.json", json.dumps(meta, sort_keys=True))
+    stored = spark.read.parquet(f"{registry}/policies").where(F.col("policy_version") == version)
+    return stored.select("policy_name", "policy_version", *names[1:], "state_hash")
+
+
+def load_policy(spark: SparkSession, registry: str, version: str, policy: str) -> DataFrame:
+    """The stored state of one policy of a version that :func:`policy_training_all` registered."""
+    return (spark.read.parquet(f"{registry}/policies")
+            .where((F.col("policy_version") == version) & (F.col("policy_name") == policy)))
+
+
 def score_version(inp: Inputs, registry: str, version: str, ctx: DataFrame) -> DataFrame:
     """LinUCB decisions from a registered version's stored state; nothing is refitted."""
     stored = load_state(inp.spark, registry, version)
@@ -235,6 +285,53 @@ def holdout_policy_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF)
     return off_policy_value(long.select("d.policy", "offer_id", "d.chosen", "n", "wr", "w"), ["linucb", "greedy"])
 
 
+def ips_by_segment(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Hold-out value of each policy per customer segment, on the context logged with each impression.
+
+    Shows where a policy gains or loses against the logged offers. Impressions after
+    the cutoff are first summed per distinct context, logged offer and segment, so
+    every policy decides once for each of those.
+    """
+    inp = Inputs(spark, root)
+    logged = feat.with_context(inp.t.impression_contexts.dropDuplicates(["event_id"]), inp.median)
+    by_event = lambda df: df.withColumn("client_event_id", F.col("event_id"))  # contexts belong to impressions here
+    stats = pol.arm_statistics(by_event(inp.feedback(cutoff)), by_event(logged), inp.catalog)
+    state = lambda policy: pol.literal_params(pol.policy_state(stats, policy), inp.catalog)
+    t = F.lit(int(sum(r["n"] for r in stats.values())) + 1)
+    scorers = {"greedy": (pol.Greedy(), state("greedy")), "ucbv": (pol.UCB(t), state("ucb")),
+               "ucb1": (pol.UCB(t, "ucb1"), state("ucb")), "linucb": (pol.LinUCB(), state("linucb"))}
+
+    test = holdout_rows(inp.t.offer_events, inp.t.conversion_feed, inp.catalog, cutoff)
+    rows = test.select("event_id", "offer_id", "propensity", "reward").join(logged, "event_id")
+    gates = [f"g{a.index}" for a in inp.catalog.arms]
+    segments = {"age_band": age_band(F.col("age")), "channel": tidy("contact"),
+                "prior_success": F.when(tidy("poutcome") == "success", "yes").otherwise("no")}
+    keys = ["offer_id", *segments, *[f"x{i}" for i in range(feat.DIM)], *gates]
+    groups = (rows.select("offer_id", "propensity", "reward", *[c.alias(n) for n, c in segments.items()], *feat.x_cols(),
+                          *[g.alias(n) for n, g in zip(gates, inp.gates())])
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("reward").alias("r"),
+                                  F.sum(F.col("reward") / F.col("propensity")).alias("wr"),
+                                  F.sum(1 / F.col("propensity")).alias("w")))
+    chosen = []
+    for name, (scorer, p) in scorers.items():
+        offer = pol.choose(scorer, inp.catalog, p, [F.col(g) for g in gates], feat.x_cols(), F.lit(0))["offer_id"]
+        chosen.append(F.struct(F.lit(name).alias("policy"), F.coalesce(
+            offer, F.raise_error(F.lit("an impression has no eligible offer")).cast("string")).alias("offer")))
+    places = F.array(F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("segment")),
+                     *[F.struct(F.lit(n).alias("dimension"), F.col(n).alias("segment")) for n in segments])
+    long = (groups.select("offer_id", "n", "r", "wr", "w", F.explode(F.array(*chosen)).alias("c"), places.alias("places"))
+            .select("*", F.explode("places").alias("s")))
+    match = F.col("c.offer") == F.col("offer_id")
+    hit = lambda c: F.coalesce(F.sum(F.when(match, F.col(c))), F.lit(0))
+    sums = long.groupBy("s.dimension", "s.segment", "c.policy").agg(
+        F.sum("n").alias("test_rows"), hit("n").alias("matches"), hit("wr").alias("wr"), hit("w").alias("w"), F.sum("r").alias("r"))
+    snips, log_value = F.when(F.col("matches") > 0, F.col("wr") / F.col("w")), F.col("r") / F.col("test_rows")
+    return sums.select("dimension", "segment", "policy", "test_rows", "matches",
+                       F.round(F.col("wr") / F.col("test_rows"), 3).alias("ips"),
+                       F.round(F.coalesce(snips, F.lit(0.0)), 3).alias("snips"), F.round(log_value, 3).alias("log_value"),
+                       F.round(snips - log_value, 3).alias("gain"))
+
+
 def neural_fit(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Train the neural policy on all matured contextual feedback; one row per layer.
 

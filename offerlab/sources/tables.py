@@ -41,6 +41,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("propensity", _D), ("n_eligible", _I), ("clicked", _I), ("logging_policy", _S),
         ("logged_at", _NTZ),
     ),
+    "impression_contexts": _schema(
+        ("event_id", _S), ("age", _I), ("contact", _S), ("poutcome", _S), ("previously_contacted", _I),
+        ("euribor3m", _D), ("default", _S), ("loan", _S),
+    ),
     "conversion_feed": _schema(
         ("conversion_id", _L), ("event_id", _S), ("client_event_id", _S), ("offer_id", _S),
         ("conversion_ts", _NTZ), ("received_at", _NTZ), ("realized_reward", _D),

@@ -48,23 +48,26 @@ def _run(writer, checkpoint: str, spark: SparkSession | None = None) -> None:
     q.awaitTermination()
 
 
+def _files(spark: SparkSession, schema: T.StructType, folder: str, max_files: int | None) -> DataFrame:
+    """A stream of the Parquet files in ``folder``, ``max_files`` per micro-batch or all that are there."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+
+
 # ---------------------------------------------------------------- decisions
 
 
 def decide_stream(spark: SparkSession, source: str, schema: T.StructType, snapshot: DataFrame, median: float,
                   catalog: Catalog, params: pol.Param, version: str, log_dir: str, checkpoint: str,
-                  max_files: int = 1, retry_window: str = "7 days") -> None:
+                  max_files: int | None = None) -> None:
     """Decide and audit requests as their files arrive.
 
-    Retries (exact copies) are dropped by (request_id, requested_at) within a
-    watermark of ``retry_window``, after which their state is evicted; a request
-    arriving later than that behind the newest one would be dropped too, so the
-    window bounds both state size and accepted lateness. Each micro-batch is
-    appended to the audit log under its batch id, which makes a replayed batch a
-    no-op.
+    Retries (exact copies) are dropped within a micro-batch and, however late they
+    come, by comparing with the log's records of the same days; a late request that
+    is new gets its decision. Each micro-batch is appended to the audit log under
+    its batch id, which makes a replayed batch a no-op.
     """
-    stream = (as_utc(spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source))
-              .withWatermark("requested_at", retry_window).dropDuplicates(["request_id", "requested_at"]))
+    stream = as_utc(_files(spark, schema, source, max_files))
     # The customer features are fixed when the stream starts: written once to the
     # shared folder and read by every micro-batch instead of being recomputed.
     fixed = f"{new_run_dir(spark, 'stream_features')}/features"
@@ -72,9 +75,13 @@ def decide_stream(spark: SparkSession, source: str, schema: T.StructType, snapsh
     snapshot = spark.read.parquet(fixed)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        valid = req.violations(df).where("valid").drop("valid", "violations")
+        valid = req.violations(df.dropDuplicates(["request_id", "requested_at"])).where("valid").drop("valid", "violations")
         resolved = req.resolve(valid, snapshot, median).where(F.col("feature_source") != "not_found")
         records = dec.decision_records(resolved, catalog, pol.LinUCB(), params, "linucb", version)
+        if exists(spark, f"{log_dir}/_commits"):
+            days = [d for d, in df.select(F.to_date("requested_at")).distinct().collect()]
+            known = audit.read(spark, log_dir, dec.RECORD_SCHEMA).where(F.col("log_date").isin(days))
+            records = records.join(known.select("decision_id", "ts"), ["decision_id", "ts"], "left_anti").select(records.columns)
         audit.append(spark, records, log_dir, str(batch_id))
 
     _run(stream.writeStream.foreachBatch(batch), checkpoint, spark)
@@ -85,7 +92,7 @@ def decide_stream(spark: SparkSession, source: str, schema: T.StructType, snapsh
 
 def attribution_stream(spark: SparkSession, impressions_src: str, conversions_src: str, imp_schema: T.StructType,
                        conv_schema: T.StructType, out: str, checkpoint: str, horizon_days: int = 30,
-                       lateness: str = "14 days", max_files: int = 1) -> None:
+                       lateness: str = "14 days", max_files: int | None = None) -> None:
     """Join arriving conversions to their impressions within the horizon.
 
     Both sides carry an event-time watermark ``lateness`` behind, so join state
@@ -93,11 +100,11 @@ def attribution_stream(spark: SparkSession, impressions_src: str, conversions_sr
     are dropped on each side first (impressions by event_id, conversions by
     conversion_id), each within its own watermark.
     """
-    imps = (spark.readStream.schema(imp_schema).option("maxFilesPerTrigger", max_files).parquet(impressions_src)
+    imps = (_files(spark, imp_schema, impressions_src, max_files)
             .select("event_id", "client_event_id", "offer_id", "propensity",
                     F.col("impression_ts").cast("timestamp").alias("impression_ts"))
             .withWatermark("impression_ts", lateness).dropDuplicates(["event_id", "impression_ts"]))
-    convs = (spark.readStream.schema(conv_schema).option("maxFilesPerTrigger", max_files).parquet(conversions_src)
+    convs = (_files(spark, conv_schema, conversions_src, max_files)
              .select("conversion_id", F.col("event_id").alias("c_event_id"),
                      F.col("conversion_ts").cast("timestamp").alias("conversion_ts"))
              .withWatermark("conversion_ts", lateness).dropDuplicates(["conversion_id", "conversion_ts"]))
@@ -116,14 +123,14 @@ STATE_SUMS = ["n", "s", "s2", "ln"] + [f"a{i}{j}" for i, j in _PAIRS] + [f"b{i}"
 
 
 def policy_state_stream(spark: SparkSession, source: str, schema: T.StructType, contexts: DataFrame, out: str,
-                        checkpoint: str, max_files: int = 1) -> None:
+                        checkpoint: str, max_files: int | None = None) -> None:
     """Keep per-offer sums current: counts and reward moments, and LinUCB's x x' and r x.
 
     The aggregation state lives in the checkpoint; every micro-batch writes the
     complete table as a snapshot folder named by its batch id, committed by a
     marker, so a replayed batch rewrites nothing.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = _files(spark, schema, source, max_files)
     ctx = contexts.select("client_event_id", F.lit(True).alias("_has"), *[f"x{i}" for i in range(DIM)])
     j = stream.join(ctx, "client_event_id", "left")
     r = F.col("converted").cast("double")
@@ -210,9 +217,9 @@ def health_updater(reference: dict[str, tuple[float, float]], window: int = 500,
 
 
 def reward_health_stream(spark: SparkSession, source: str, schema: T.StructType, reference: dict, out: str,
-                         checkpoint: str, max_files: int = 1) -> None:
+                         checkpoint: str, max_files: int | None = None) -> None:
     """Count-window reward health per offer; the newest rewards per offer are the stream state."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    stream = _files(spark, schema, source, max_files)
     rows = stream.select("offer_id", "event_id", "impression_ts", "reward")
     health = rows.groupBy("offer_id").applyInPandasWithState(
         health_updater(reference), HEALTH_OUT, HEALTH_STATE, "append", "NoTimeout")

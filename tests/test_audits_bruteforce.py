@@ -5,7 +5,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 import pytest
 
-from offerlab.plans import evaluation, features
+from offerlab.operators.audits import CONTEXT_FEATURES, propensity_audit
+from offerlab.plans import evaluation
+from offerlab.plans.base import Inputs
 from offerlab.sources.tables import read
 
 
@@ -20,8 +22,9 @@ def test_conversion_delay_profile(spark, root):
     ev = ev[ev.offer_id.isin(cat.offer_id)]
     cv = read(spark, root, "conversion_feed").toPandas()
     j = cv[["event_id", "conversion_ts"]].merge(ev[["event_id", "offer_id", "impression_ts"]], on="event_id")
-    f = j.groupby(["event_id", "offer_id", "impression_ts"], as_index=False).conversion_ts.min()
-    d = (f.conversion_ts.dt.normalize() - f.impression_ts.dt.normalize()).dt.days.clip(upper=60)
+    j = j.assign(early=j.conversion_ts < j.impression_ts).sort_values(["early", "conversion_ts"])
+    f = j.groupby(["event_id", "offer_id", "impression_ts"], as_index=False).conversion_ts.first()
+    d = (f.conversion_ts.dt.normalize() - f.impression_ts.dt.normalize()).dt.days
     f["delay_days"] = d.where(f.conversion_ts >= f.impression_ts, -1)
     want = f.groupby(["offer_id", "delay_days"]).size()
     got = {(r.offer_id, r.delay_days): r for r in evaluation.conversion_delay_profile(spark, root).collect()}
@@ -33,23 +36,31 @@ def test_conversion_delay_profile(spark, root):
         assert r.cumulative_share == pytest.approx(want[o][want[o].index <= dd].sum() / tot)
 
 
-def test_logging_propensity_audit(spark, root):
-    el = features.eligible_offers(spark, root).toPandas()
-    first = el.sort_values("arm_order").groupby("client_event_id").agg(first=("offer_id", "first"),
-                                                                      n=("n_eligible", "first"))
-    cat = read(spark, root, "offer_catalog").toPandas()
-    ev = read(spark, root, "offer_events").toPandas().drop_duplicates("event_id")
-    ev = ev[ev.offer_id.isin(cat.offer_id)].merge(first, left_on="client_event_id", right_index=True)
-    expected = (0.85 / ev.n + (ev.offer_id == ev["first"]) * 0.15).round(5)
-    ev["mis"] = (ev.propensity - expected).abs() > 1e-5
-    got = {r.logging_policy: r for r in evaluation.logging_propensity_audit(spark, root).collect()}
-    for pol, g in ev.groupby("logging_policy"):
-        r = got[pol]
-        assert r.impressions == len(g)
-        assert r.missing_propensity == int(g.propensity.isna().sum())
-        assert r.propensity_mismatch == int(g.mis.sum())
-        assert r.n_eligible_mismatch == int((g.n_eligible != g.n).sum())
-    assert set(got) == set(ev.logging_policy.dropna()) | ({None} if ev.logging_policy.isna().any() else set())
+def test_log_follows_its_rule(spark, root):
+    for r in evaluation.logging_propensity_audit(spark, root).collect():
+        assert r.impressions > 0 and r.propensity_mismatch == r.impossible_n_eligible == 0
+
+
+def test_one_wrong_propensity_is_found(spark, tables_dir):
+    cat = Inputs(spark, tables_dir).catalog
+    rows = [("e1", 0.2125, 4), ("e2", 0.3625, 4), ("e3", None, 4), ("e4", 0.5, 4), ("e1", 0.2125, 4), ("e5", 0.85, 0)]
+    events = spark.createDataFrame([(e, cat.ids[0], "p", p, n) for e, p, n in rows],
+                                   "event_id string, offer_id string, logging_policy string, propensity double, n_eligible int")
+    assert tuple(propensity_audit(events, cat).first()) == ("p", 5, 1, 1, 1)
+
+
+def test_feature_skew(spark, root):
+    inp = Inputs(spark, root)
+    ev = read(spark, root, "offer_events").toPandas().drop_duplicates("event_id")[["event_id", "client_event_id"]]
+    ctx = read(spark, root, "impression_contexts").toPandas().drop_duplicates("event_id")
+    j = ev.merge(ctx, on="event_id").merge(inp.snapshot.toPandas(), on="client_event_id", suffixes=("_l", "_s"))
+    tidy = lambda s: s.map(lambda v: v.strip(" \t\r\n").lower() if isinstance(v, str) else v)
+    got = {r.feature: r for r in evaluation.feature_skew(spark, root).collect()}
+    for c in CONTEXT_FEATURES:
+        a, b = tidy(j[f"{c}_l"]), tidy(j[f"{c}_s"])
+        want = int((~((a == b) | (a.isna() & b.isna()))).sum())
+        assert (got[c].compared, got[c].differing) == (len(j), want) and got[c].differing_share == pytest.approx(want / len(j))
+    assert 0 <= got["eligible_offers"].differing < len(j)
 
 
 def test_offer_daily_kpis(spark, root):

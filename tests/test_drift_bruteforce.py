@@ -9,7 +9,7 @@ from offerlab.plans import monitoring
 
 
 def windows(spark, root):
-    rows = monitoring.drift_samples(spark, root).collect()
+    rows = [r for r in monitoring.drift_samples(spark, root).collect() for _ in range(r.n)]
     out = {}
     for r in rows:
         out.setdefault(r.feature, {"reference": [], "current": []})[r.side].append(r.value)

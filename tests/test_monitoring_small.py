@@ -8,7 +8,7 @@ from offerlab.operators import drift
 
 def samples(spark, ref, cur):
     rows = [("f", "reference", float(v)) for v in ref] + [("f", "current", float(v)) for v in cur]
-    return spark.createDataFrame(rows, "feature string, side string, value double")
+    return spark.createDataFrame(rows, "feature string, side string, value double").withColumn("n", F.lit(1))
 
 
 def test_psi_shifted_range(spark):
@@ -44,6 +44,15 @@ def test_reward_health_alert_and_not_ready(spark):
 
 def test_psi_undefined_when_a_window_is_empty(spark):
     rows = [("f", "reference", float(v)) for v in range(10)] + [("g", "reference", 1.0), ("g", "current", 1.0)]
-    out = {r.feature: r for r in drift.psi(spark.createDataFrame(rows, "feature string, side string, value double")).collect()}
+    out = {r.feature: r for r in drift.psi(spark.createDataFrame(rows, "feature string, side string, value double").withColumn("n", F.lit(1))).collect()}
     assert out["f"].psi is None and out["f"].band is None
     assert out["g"].psi == 0.0 and out["g"].band == "stable"
+
+
+def test_drift_report_alerts_and_recommends_retraining(spark):
+    calm, moved = samples(spark, range(100), range(100)), samples(spark, range(1, 101), range(51, 151))
+    both = calm.replace("f", "g", "feature").unionByName(moved)
+    out = {r.feature: r for r in drift.drift_report(drift.psi(both), drift.ks_test(both)).collect()}
+    assert (out["f"].alert, out["g"].alert) == (True, False) and out["f"].drift and not out["g"].drift
+    assert out["f"].retrain_recommended and out["g"].retrain_recommended
+    assert not drift.drift_report(drift.psi(calm), drift.ks_test(calm)).first().retrain_recommended
