@@ -30,7 +30,7 @@ def case_inputs(cases: DataFrame, catalog: Catalog, median: float):
 def build(cases: DataFrame, catalog: Catalog, median: float) -> DataFrame:
     """Required offers, reward floor and stored top three of each case."""
     df, _, gates, values = case_inputs(cases, catalog, median)
-    items = [F.when(g, F.struct((-v).alias("_neg"), F.lit(a.arm_order).alias("_o"), F.lit(a.offer_id).alias("arm"),
+    items = [F.when(g, F.struct(v.isNull().alias("_null"), (-v).alias("_neg"), F.lit(a.arm_order).alias("_o"), F.lit(a.offer_id).alias("arm"),
                                 v.alias("v")))
              for a, g, v in zip(catalog.arms, gates, values)]
     ranked = F.sort_array(F.array_compact(F.array(*items)))

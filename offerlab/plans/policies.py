@@ -285,14 +285,15 @@ def holdout_policy_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF)
     return off_policy_value(long.select("d.policy", "offer_id", "d.chosen", "n", "wr", "w"), ["linucb", "greedy"])
 
 
-def ips_by_segment(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Hold-out value of each policy per customer segment, on the context logged with each impression.
-
-    Shows where a policy gains or loses against the logged offers. Impressions after
-    the cutoff are first summed per distinct context, logged offer and segment, so
-    every policy decides once for each of those.
+def logged_context_choices(inp: Inputs, cutoff) -> DataFrame:
+    """Held-out impressions with the offer each policy chooses in the context logged with them.
+
+    Impressions that agree in context, segment, logged offer, propensity and reward are
+    one row with their number n, so every policy decides once for each of those. The
+    policies are fitted at ``cutoff``, LinUCB on the logged contexts. Adds q_logged and
+    q_chosen: margin times LinUCB's estimate, clipped to [0, 1]. Fails if an impression
+    has no eligible offer.
     """
-    inp = Inputs(spark, root)
     logged = feat.with_context(inp.t.impression_contexts.dropDuplicates(["event_id"]), inp.median)
     by_event = lambda df: df.withColumn("client_event_id", F.col("event_id"))  # contexts belong to impressions here
     stats = pol.arm_statistics(by_event(inp.feedback(cutoff)), by_event(logged), inp.catalog)
@@ -306,25 +307,31 @@ def ips_by_segment(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> Dat
     gates = [f"g{a.index}" for a in inp.catalog.arms]
     segments = {"age_band": age_band(F.col("age")), "channel": tidy("contact"),
                 "prior_success": F.when(tidy("poutcome") == "success", "yes").otherwise("no")}
-    keys = ["offer_id", *segments, *[f"x{i}" for i in range(feat.DIM)], *gates]
-    groups = (rows.select("offer_id", "propensity", "reward", *[c.alias(n) for n, c in segments.items()], *feat.x_cols(),
-                          *[g.alias(n) for n, g in zip(gates, inp.gates())])
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("reward").alias("r"),
-                                  F.sum(F.col("reward") / F.col("propensity")).alias("wr"),
-                                  F.sum(1 / F.col("propensity")).alias("w")))
+    keys = [c.alias(n) for n, c in segments.items()] + [g.alias(n) for n, g in zip(gates, inp.gates())]
+    groups = rows.groupBy("offer_id", "propensity", "reward", *feat.x_cols(), *keys).agg(F.count(F.lit(1)).alias("n"))
+    p, x = state("linucb"), feat.x_cols()
+    q = F.create_map(*[c for a in inp.catalog.arms for c in (F.lit(a.offer_id), F.lit(a.margin) * F.least(F.greatest(
+        sum((p(a.index, f"theta{i}") * x[i] for i in range(feat.DIM)), F.lit(0.0)), F.lit(0.0)), F.lit(1.0)))])
     chosen = []
-    for name, (scorer, p) in scorers.items():
-        offer = pol.choose(scorer, inp.catalog, p, [F.col(g) for g in gates], feat.x_cols(), F.lit(0))["offer_id"]
+    for name, (scorer, params) in scorers.items():
+        offer = pol.choose(scorer, inp.catalog, params, [F.col(g) for g in gates], x, F.lit(0))["offer_id"]
         chosen.append(F.struct(F.lit(name).alias("policy"), F.coalesce(
-            offer, F.raise_error(F.lit("an impression has no eligible offer")).cast("string")).alias("offer")))
+            offer, F.raise_error(F.lit("an impression has no eligible offer")).cast("string")).alias("chosen")))
+    return (groups.select("offer_id", "propensity", "reward", "n", *segments, q.alias("q"), F.explode(F.array(*chosen)).alias("c"))
+            .select("offer_id", "propensity", "reward", "n", *segments, "c.policy", "c.chosen",
+                    F.element_at("q", F.col("offer_id")).alias("q_logged"), F.element_at("q", F.col("c.chosen")).alias("q_chosen")))
+
+
+def ips_by_segment(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Hold-out value of each policy per customer segment, to see where it gains or loses against the log."""
+    rows = logged_context_choices(Inputs(spark, root), cutoff)
     places = F.array(F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("segment")),
-                     *[F.struct(F.lit(n).alias("dimension"), F.col(n).alias("segment")) for n in segments])
-    long = (groups.select("offer_id", "n", "r", "wr", "w", F.explode(F.array(*chosen)).alias("c"), places.alias("places"))
-            .select("*", F.explode("places").alias("s")))
-    match = F.col("c.offer") == F.col("offer_id")
-    hit = lambda c: F.coalesce(F.sum(F.when(match, F.col(c))), F.lit(0))
-    sums = long.groupBy("s.dimension", "s.segment", "c.policy").agg(
-        F.sum("n").alias("test_rows"), hit("n").alias("matches"), hit("wr").alias("wr"), hit("w").alias("w"), F.sum("r").alias("r"))
+                     *[F.struct(F.lit(n).alias("dimension"), F.col(n).alias("segment"))
+                       for n in ("age_band", "channel", "prior_success")])
+    n, hit = F.col("n"), F.when(F.col("chosen") == F.col("offer_id"), F.col("n")).otherwise(0)
+    sums = (rows.withColumn("s", F.explode(places)).groupBy("s.dimension", "s.segment", "policy")
+            .agg(F.sum(n).alias("test_rows"), F.sum(hit).alias("matches"), F.sum(n * F.col("reward")).alias("r"),
+                 F.sum(hit * F.col("reward") / F.col("propensity")).alias("wr"), F.sum(hit / F.col("propensity")).alias("w")))
     snips, log_value = F.when(F.col("matches") > 0, F.col("wr") / F.col("w")), F.col("r") / F.col("test_rows")
     return sums.select("dimension", "segment", "policy", "test_rows", "matches",
                        F.round(F.col("wr") / F.col("test_rows"), 3).alias("ips"),
@@ -332,6 +339,29 @@ def ips_by_segment(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> Dat
                        F.round(snips - log_value, 3).alias("gain"))
 
 
+def doubly_robust_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Doubly robust hold-out value of each policy, its standard error and whether it beats the log beyond chance.
+
+    The value is the model's for the chosen offer, corrected by the weighted error of the
+    model where the log shows the same offer (Dudik, Langford and Li, 2011).
+    """
+    rows = logged_context_choices(Inputs(spark, root), cutoff)
+    fix = F.when(F.col("chosen") == F.col("offer_id"), (F.col("reward") - F.col("q_logged")) / F.col("propensity")).otherwise(0.0)
+    rows = rows.withColumn("term", F.col("q_chosen") + fix).withColumn("over", F.col("term") - F.col("reward"))
+    mean = lambda c: F.sum(F.col("n") * F.col(c)) / F.sum("n")
+    means = rows.groupBy("policy").agg(F.sum("n").alias("test_rows"), mean("q_chosen").alias("direct_value"),
+                                       mean("term").alias("dr_value"), mean("reward").alias("log_value"), mean("over").alias("gain"))
+    spread = lambda c, m: F.sum(F.col("n") * F.pow(F.col(c) - F.col(m), 2))
+    squares = rows.join(means, "policy").groupBy("policy").agg(spread("term", "dr_value").alias("t2"), spread("over", "gain").alias("g2"))
+    size = F.col("test_rows")
+    error = lambda c: F.when(size > 1, F.sqrt(F.col(c) / (size - 1) / size))
+    verdict = (F.when(F.col("gain") - 1.96 * F.col("gain_error") > 0, "better")
+               .when(F.col("gain") + 1.96 * F.col("gain_error") < 0, "worse").otherwise("unclear"))
+    return (means.join(squares, "policy").withColumn("std_error", error("t2")).withColumn("gain_error", error("g2"))
+            .select("policy", "test_rows", "direct_value", "dr_value", "std_error", "log_value", "gain", "gain_error",
+                    verdict.alias("verdict")))
+
+
 def neural_fit(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Train the neural policy on all matured contextual feedback; one row per layer.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerlab.functions.reasons import describe
 from offerlab.operators import retrieval as rt
 from offerlab.plans.base import Inputs
+from offerlab.session import stored
 
 
 # Markdown files of the corpus with their file names (DuckDB dialect).
@@ -66,6 +67,7 @@ def explained(inp: Inputs, k: int = 3) -> DataFrame:
     cites = (top.join(snip, ["path", "chunk_no"])
              .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct(
                  "rank", "source", "score", F.col("first_two").alias("text"), "first_sentence"))).alias("_c")))
+    cites = stored(cites, "citations")  # few rows, so Spark broadcasts them instead of moving the log by query
     j = audit.join(cites, audit["query"] == cites["query_id"], "left")
     reasons = F.slice(F.transform(F.coalesce("reason_codes", F.array().cast("array<string>")), describe), 1, 4)
     mode = F.when(F.coalesce(F.col("explored"), F.lit(False)), F.lit("exploration")).otherwise(F.lit("exploitation"))

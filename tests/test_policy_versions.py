@@ -61,6 +61,8 @@ def test_value_by_segment_adds_up_and_matches_pandas(spark, tables_dir):
     margin = {a.offer_id: a.margin for a in inp.catalog.arms}
     reward = ev.hit * ev.offer.map(margin)
     assert (total.test_rows == len(ev)).all() and total.log_value.iloc[0] == pytest.approx(reward.mean(), abs=6e-4)
+    robust = policies.doubly_robust_value(spark, tables_dir).toPandas().set_index("policy")
+    assert (robust.test_rows == len(ev)).all() and robust.log_value.to_numpy() == pytest.approx(reward.mean())
     # greedy needs no context beyond the gates
     est = {o: r["estimate"] for o, r in inp.arm_statistics(contextual=False).items()}
     order = sorted(inp.catalog.arms, key=lambda a: (-est[a.offer_id] * a.margin, a.arm_order))
