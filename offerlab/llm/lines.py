@@ -47,7 +47,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc
     names = docs.columns
     docs = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     line = F.split("text", "\n")
-    tokens = lambda x: F.split(F.btrim(F.regexp_replace(x, r"\S*\d\S*", "<*>")), r"\s+")
+    masked = lambda x: F.when(x.rlike(r"\d"), F.regexp_replace(x, r"\S*\d\S*", "<*>")).otherwise(x)  # most lines have none
+    tokens = lambda x: F.split(F.btrim(masked(x)), r"\s+")
     leaf = lambda t: F.xxhash64(F.size(t), F.array_join(F.slice(t, 1, LEADING_TOKENS), " "))
     parsed = docs.where("text <> ''").select(
         F.col("doc").alias("id"), F.xxhash64("text").alias("print"), F.transform(line, tokens).alias("lines"))
