@@ -38,6 +38,12 @@ def exposure_disparity(decided: DataFrame, review_above: float = 0.25) -> DataFr
     return seg.withColumn("flag", F.when(worst > review_above, F.lit("review")).otherwise(F.lit("ok")))
 
 
+def worst_disparity(decided: DataFrame) -> DataFrame:
+    """One row with the largest gap in exposure between two segments of a dimension, unrounded."""
+    exposure = by_dimension(decided).groupBy("dimension", "segment").agg(F.avg(F.col("offered").cast("double")).alias("e"))
+    return exposure.groupBy("dimension").agg((F.max("e") - F.min("e")).alias("d")).agg(F.max("d").alias("disparity"))
+
+
 def offer_mix(decided: DataFrame) -> DataFrame:
     """Share of each chosen offer within each segment (offers never chosen give no row)."""
     d = by_dimension(decided)

@@ -243,6 +243,11 @@ def load_policy(spark: SparkSession, registry: str, version: str, policy: str) -
             .where((F.col("policy_version") == version) & (F.col("policy_name") == policy)))
 
 
+def version_params(inp: Inputs, registry: str, version: str) -> pol.Param:
+    """Per-offer parameters of a registered LinUCB version, as stored."""
+    return pol.literal_params(pol.collect_state(load_state(inp.spark, registry, version), inp.catalog), inp.catalog)
+
+
 def score_version(inp: Inputs, registry: str, version: str, ctx: DataFrame) -> DataFrame:
     """LinUCB decisions from a registered version's stored state; nothing is refitted."""
     stored = load_state(inp.spark, registry, version)
@@ -255,13 +260,18 @@ def score_version(inp: Inputs, registry: str, version: str, ctx: DataFrame) -> D
                       F.lit(h).alias("state_hash"))
 
 
+def two_versions(inp: Inputs) -> str:
+    """A fresh registry folder with LinUCB as of 2025-02-06 (v1) and 2025-03-06 (v2)."""
+    registry = new_run_dir(inp.spark, "policy_registry")
+    register_linucb(inp, registry, "v1", dt.datetime(2025, 2, 6))
+    register_linucb(inp, registry, "v2", dt.datetime(2025, 3, 6))
+    return registry
+
+
 def versioned_scoring(spark: SparkSession, root: str, version: str = "v1") -> DataFrame:
     """Register versions v1 and v2, then score every customer under ``version``."""
     inp = Inputs(spark, root)
-    registry = new_run_dir(spark, "policy_registry")
-    register_linucb(inp, registry, "v1", dt.datetime(2025, 2, 6))
-    register_linucb(inp, registry, "v2", dt.datetime(2025, 3, 6))
-    return score_version(inp, registry, version, inp.contexts())
+    return score_version(inp, two_versions(inp), version, inp.contexts())
 
 
 def holdout_policy_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -285,6 +295,11 @@ def holdout_policy_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF)
     return off_policy_value(long.select("d.policy", "offer_id", "d.chosen", "n", "wr", "w"), ["linucb", "greedy"])
 
 
+def logged_contexts(inp: Inputs) -> DataFrame:
+    """The encoded context logged with each impression."""
+    return feat.with_context(inp.t.impression_contexts.dropDuplicates(["event_id"]), inp.median)
+
+
 def logged_context_choices(inp: Inputs, cutoff) -> DataFrame:
     """Held-out impressions with the offer each policy chooses in the context logged with them.
 
@@ -294,7 +309,7 @@ def logged_context_choices(inp: Inputs, cutoff) -> DataFrame:
     q_chosen: margin times LinUCB's estimate, clipped to [0, 1]. Fails if an impression
     has no eligible offer.
     """
-    logged = feat.with_context(inp.t.impression_contexts.dropDuplicates(["event_id"]), inp.median)
+    logged = logged_contexts(inp)
     by_event = lambda df: df.withColumn("client_event_id", F.col("event_id"))  # contexts belong to impressions here
     stats = pol.arm_statistics(by_event(inp.feedback(cutoff)), by_event(logged), inp.catalog)
     state = lambda policy: pol.literal_params(pol.policy_state(stats, policy), inp.catalog)

@@ -89,21 +89,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write one small file through Hadoop, so any shared file system works."""
+def write_bytes(spark: SparkSession, path: str, data: bytes, overwrite: bool = True) -> None:
+    """Write one small file through Hadoop, so any shared file system works; fails on an existing one if told to keep it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    out = p.getFileSystem(conf).create(p, True)
+    out = p.getFileSystem(conf).create(p, overwrite)
     try:
         out.write(bytearray(data))
     finally:
         out.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = True) -> None:
     """Write one small text file (a manifest or metadata)."""
-    write_bytes(spark, path, text.encode("utf-8"))
+    write_bytes(spark, path, text.encode("utf-8"), overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
