@@ -36,18 +36,22 @@ def fast_uniform(seed: int, tag: str, *keys: Column) -> Column:
     return (bits.cast("double") + F.lit(0.5)) / F.lit(TWO_52)
 
 
+def _normal(u1: Column, u2: Column) -> Column:
+    """A standard normal from two uniforms (Box and Muller)."""
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+
+
 def with_gamma_draws(df: DataFrame, shapes: dict[str, Column], seed: int, tag: str, keys: list[Column],
-                     attempts: int = 5) -> DataFrame:
+                     attempts: int = 5, further: int = 60) -> DataFrame:
     """Add one Gamma(shape, 1) column per entry of ``shapes`` by Marsaglia and Tsang (2000).
 
-    Normals come from Box-Muller on keyed uniforms and each attempt is a
-    candidate; the first accepted one wins. For shape >= 1 an attempt is
-    accepted with probability above 0.95, so ``attempts`` (five) all fail with
-    probability below 1e-6, and the draw then falls back to d, the mode of the
-    proposal. Shapes below 1 use the boost Gamma(a) = Gamma(a + 1) * U^(1/a).
-    The normals and acceptance uniforms are written to their own columns first,
-    so each is computed once per row however often the acceptance test reads it.
-    Beta(a, b) is then G1 / (G1 + G2).
+    Each attempt is a candidate from its own keyed uniforms; the first accepted one wins.
+    For shape >= 1 an attempt is accepted with probability above 0.95. The first
+    ``attempts`` are columns, so each is computed once per row however often the test
+    reads it; the ``further`` ones are only computed for the rows where all of those
+    fail. That all 65 fail has a probability below 1e-80; the draw would then be null.
+    Shapes below 1 use the boost Gamma(a) = Gamma(a + 1) * U^(1/a). Beta(a, b) is then
+    G1 / (G1 + G2).
     """
     stage1 = []
     for name, a in shapes.items():
@@ -55,9 +59,8 @@ def with_gamma_draws(df: DataFrame, shapes: dict[str, Column], seed: int, tag: s
         stage1.append(a1.cast("double").alias(f"{name}__a1"))
         stage1.append(a.cast("double").alias(f"{name}__a"))
         for i in range(attempts):
-            u1 = fast_uniform(seed, f"{tag}:{name}:n1:{i}", *keys)
-            u2 = fast_uniform(seed, f"{tag}:{name}:n2:{i}", *keys)
-            stage1.append((F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)).alias(f"{name}__z{i}"))
+            u1, u2 = (fast_uniform(seed, f"{tag}:{name}:{n}:{i}", *keys) for n in ("n1", "n2"))
+            stage1.append(_normal(u1, u2).alias(f"{name}__z{i}"))
             stage1.append(F.log(fast_uniform(seed, f"{tag}:{name}:acc:{i}", *keys)).alias(f"{name}__l{i}"))
         stage1.append(fast_uniform(seed, f"{tag}:{name}:boost", *keys).alias(f"{name}__ub"))
     out = df.select("*", *stage1)
@@ -67,14 +70,19 @@ def with_gamma_draws(df: DataFrame, shapes: dict[str, Column], seed: int, tag: s
         a, a1 = F.col(f"{name}__a"), F.col(f"{name}__a1")
         d = a1 - F.lit(1.0 / 3.0)
         c = F.lit(1.0) / F.sqrt(F.lit(9.0) * d)
-        cands = []
-        for i in range(attempts):
-            z, lu = F.col(f"{name}__z{i}"), F.col(f"{name}__l{i}")
+
+        def accepted(z: Column, lu: Column) -> Column:
             v = F.pow(F.lit(1.0) + c * z, 3)
             ok = (v > 0) & (lu < F.lit(0.5) * z * z + d - d * v + d * F.log(F.when(v > 0, v)))
-            cands.append(F.when(ok, d * v))
-            helpers += [f"{name}__z{i}", f"{name}__l{i}"]
+            return F.when(ok, d * v)
+
+        def later(i: Column) -> Column:
+            u1, u2, u3 = (fast_uniform(seed, f"{tag}:{name}:{n}", i, *keys) for n in ("n1", "n2", "acc"))
+            return accepted(_normal(u1, u2), F.log(u3))
+
+        first = [accepted(F.col(f"{name}__z{i}"), F.col(f"{name}__l{i}")) for i in range(attempts)]
+        rest = F.get(F.array_compact(F.transform(F.sequence(F.lit(attempts), F.lit(attempts + further - 1)), later)), F.lit(0))
         boost = F.when(a < 1, F.pow(F.col(f"{name}__ub"), F.lit(1.0) / a)).otherwise(F.lit(1.0))
-        stage2.append((F.coalesce(*cands, d) * boost).alias(name))
-        helpers += [f"{name}__a", f"{name}__a1", f"{name}__ub"]
+        stage2.append((F.coalesce(*first, rest) * boost).alias(name))
+        helpers += [f"{name}__{h}{i}" for i in range(attempts) for h in "zl"] + [f"{name}__a", f"{name}__a1", f"{name}__ub"]
     return out.select("*", *stage2).drop(*helpers)

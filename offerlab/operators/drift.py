@@ -11,7 +11,6 @@ from offerlab.functions.ordering import ordered_index, running_sums
 
 PSI_EPS = 1e-6
 QUANTILES = [i / 10 for i in range(11)]
-EDGE_DECIMALS = 9
 SIDE_NAMES = ("reference", "current")
 
 
@@ -38,20 +37,19 @@ def psi_edges(samples: DataFrame) -> DataFrame:
     stats = samples.groupBy("feature").agg(
         F.percentile(F.when(ref, F.col("value")), F.array(*[F.lit(q) for q in QUANTILES]), F.col("n")).alias("_q"),
         F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    q = F.array_distinct(F.transform(F.coalesce(F.col("_q"), F.array()), lambda e: F.round(e, EDGE_DECIMALS)))
-    equal = F.transform(F.sequence(F.lit(0), F.lit(10)),
-                        lambda i: F.round(F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / 10.0, EDGE_DECIMALS))
+    q = F.array_distinct(F.coalesce(F.col("_q"), F.array()))
+    step = (F.col("_hi") - F.col("_lo")) / 10.0
+    equal = F.concat(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.col("_lo") + i * step), F.array("_hi"))
     return stats.select("feature", F.when(F.size(q) >= 3, q).otherwise(equal).alias("edges"))
 
 
 def bin_index(value: Column, edges: Column) -> Column:
     """Bin of ``value`` among [e_i, e_i+1), the last closed; null outside all bins."""
-    v = F.round(value, EDGE_DECIMALS)
     last = F.element_at(edges, -1)
-    below = F.size(F.filter(edges, lambda e: e <= v)) - 1
+    below = F.size(F.filter(edges, lambda e: e <= value)) - 1
     nbins = F.size(edges) - 1
-    return (F.when((v < F.element_at(edges, 1)) | (v > last), None)
-            .when(v == last, nbins - 1).otherwise(below))
+    return (F.when((value < F.element_at(edges, 1)) | (value > last), None)
+            .when(value == last, nbins - 1).otherwise(below))
 
 
 def psi(samples: DataFrame) -> DataFrame:
@@ -135,6 +133,31 @@ def histograms(samples: DataFrame, psi_rows: DataFrame, top: int = 3, bins: int
                       F.when(F.col("size") > 0, F.col("count") / (F.col("size") * F.col("w"))).otherwise(F.lit(0.0)).alias("density"))
 
 
+#: rewards are money: they are summed as whole millionths, so running sums and their differences are exact
+MONEY_UNITS = 1_000_000
+
+
+def money_units(reward: Column) -> Column:
+    return F.coalesce(F.round(reward * MONEY_UNITS).cast("long"), F.lit(0))
+
+
+def health(windows: DataFrame, reference: DataFrame, min_ready: int = 50, z_alert: float = -3.0) -> DataFrame:
+    """Mean, z-score, status and action of each count window.
+
+    ``windows`` has (key, event_id, n, total): the window's size and its sum of
+    :func:`money_units`. ``reference`` has one row per key: (key, ref_mean, ref_std).
+    """
+    n, ready = F.col("n"), F.col("n") >= min_ready
+    mean = F.col("total") / MONEY_UNITS / n
+    div = F.when(F.col("ref_std") == 0, F.lit(1e-9)).otherwise(F.col("ref_std") / F.sqrt(n.cast("double")))
+    z = (mean - F.col("ref_mean")) / div
+    status = F.when(~ready, F.lit("not_ready")).when(z < z_alert, F.lit("alert")).otherwise(F.lit("ok"))
+    return windows.join(F.broadcast(reference), "key", "left").select(
+        "key", "event_id", n.cast("int").alias("n"), F.when(ready, F.round(mean, 3)).alias("current_mean"),
+        F.when(ready, F.round(z, 2)).alias("z"), status.alias("status"),
+        F.when(status == "alert", F.lit("rollback/review")).otherwise(F.lit("ok")).alias("action"))
+
+
 def reward_health(rewards: DataFrame, reference: DataFrame, window: int = 500, min_ready: int = 50,
                   z_alert: float = -3.0, block: int = 1 << 16) -> DataFrame:
     """Health of each key's last ``window`` rewards against its reference mean and deviation.
@@ -143,28 +166,19 @@ def reward_health(rewards: DataFrame, reference: DataFrame, window: int = 500, m
     (key, ref_mean, ref_std). Rows are numbered per key in (impression_ts,
     event_id) order and cut into blocks of ``block`` rows; each row is also
     copied, as context only, into the later blocks its window reaches, so every
-    count window is whole inside one block and no key sits in a single task.
+    count window is whole inside one block and no key sits in a single task. A
+    window's sum is the block's running sum less its value ``window`` rows earlier.
     """
-    idx = ordered_index(rewards, ["key"], [F.col("impression_ts"), F.col("event_id")],
-                        F.date_trunc("day", F.col("impression_ts")), "idx")
+    idx = ordered_index(rewards.select("key", "event_id", "impression_ts", money_units(F.col("reward")).alias("units")), ["key"],
+                        [F.col("impression_ts"), F.col("event_id")], F.date_trunc("minute", F.col("impression_ts")), "idx")
     idx = idx.withColumn("blk", F.floor(F.col("idx") / block).cast("long"))
     reach = F.floor((F.col("idx") + (window - 1)) / block).cast("long")
     carry = (idx.where(reach > F.col("blk"))
              .withColumn("blk", F.explode(F.sequence(F.col("blk") + 1, reach))).withColumn("_ctx", F.lit(True)))
     both = idx.withColumn("_ctx", F.lit(False)).unionByName(carry)
-    w = Window.partitionBy("key", "blk").orderBy("idx").rowsBetween(-(window - 1), 0)
-    rolled = (both.withColumn("_sum", F.sum("reward").over(w)).withColumn("_n", F.count(F.lit(1)).over(w))
-              .where(~F.col("_ctx")))
-    j = rolled.join(F.broadcast(reference), "key", "left")
-    n = F.col("_n")
-    ready = n >= min_ready
-    mean = F.col("_sum") / n
-    div = F.when(F.col("ref_std") == 0, F.lit(1e-9)).otherwise(F.col("ref_std") / F.sqrt(n.cast("double")))
-    z = (mean - F.col("ref_mean")) / div
-    status = F.when(~ready, F.lit("not_ready")).when(z < z_alert, F.lit("alert")).otherwise(F.lit("ok"))
-    return j.select("key", "event_id", n.cast("int").alias("n"),
-                    F.when(ready, F.round(mean, 3)).alias("current_mean"),
-                    F.when(ready, F.round(z, 2)).alias("z"), status.alias("status"),
-                    F.when(status == "alert", F.lit("rollback/review")).otherwise(F.lit("ok")).alias("action"))
-
-
+    w = Window.partitionBy("key", "blk").orderBy("idx")
+    running = both.withColumn("_sum", F.sum("units").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    total = F.col("_sum") - F.lag("_sum", window, 0).over(w)
+    rolled = running.withColumn("total", total).where(~F.col("_ctx"))
+    return health(rolled.select("key", "event_id", F.least(F.col("idx") + 1, F.lit(window)).alias("n"), "total"),
+                  reference, min_ready, z_alert)

@@ -210,7 +210,7 @@ def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame,
     u = F.coalesce(*[F.when(F.col("seed") == s, keyed_uniform(s, "replay", F.col("event_id"))) for s in seeds])
     kept = stored(seeded.where(u < F.lit(p_min) / F.col("propensity")), "kept_impressions")  # numbering reads them four times
     numbered = ordered_index(kept, ["policy", "seed"], [F.col("impression_ts"), F.col("event_id")],
-                             F.date_trunc("hour", F.col("impression_ts")), "round")
+                             F.date_trunc("minute", F.col("impression_ts")), "round")
     horizon = numbered.groupBy("policy", "seed").agg(F.count(F.lit(1)).alias("_n")).groupBy("seed").agg(F.min("_n").alias("_h"))
     trace = numbered.join(F.broadcast(horizon), "seed").where(F.col("round") < F.col("_h"))
     return trace.select("policy", F.col("seed").cast("int").alias("seed"), F.col("round").cast("long").alias("round"),

@@ -77,14 +77,15 @@ def normalise_header(name: str) -> str:
 
 
 def read_contacts_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";",
-                      multiline: bool = True) -> DataFrame:
+                      multiline: bool = False) -> DataFrame:
     """Read ';'-separated contact text under a declared schema.
 
     Header names are normalised and matched to the schema by name; every field is
     read as text (quotes removed, white space kept, empty fields null) and then
-    cast to its declared type. Types are never inferred. Quoted values may hold
-    line breaks, so by default each file is parsed whole (``multiline``); a
-    large export should therefore be split into many files.
+    cast to its declared type. Types are never inferred. A record is one line, ended
+    by a line feed, so large files are read in splits; a carriage return belongs to
+    its value. An export whose quoted values hold line feeds fails to load unless
+    ``multiline`` is set, which makes one task parse each file.
     """
     header = spark.read.text(path).limit(1).first()[0]
     names = [normalise_header(h) for h in header.split(sep)]
@@ -93,7 +94,8 @@ def read_contacts_csv(spark: SparkSession, path: str, schema: T.StructType, sep:
     if missing:
         raise ValueError(f"columns missing from the header: {missing}")
     as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = (spark.read.schema(as_text).option("header", True).option("sep", sep).option("quote", '"')
+    reader = spark.read if multiline else spark.read.option("lineSep", "\n")
+    raw = (reader.schema(as_text).option("header", True).option("sep", sep).option("quote", '"')
            .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("multiLine", multiline).option("mode", "FAILFAST").csv(path))
     return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -7,17 +7,17 @@ new files from the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import math
-from decimal import ROUND_HALF_UP, Decimal
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlab.operators import decisions as dec
+from offerlab.operators import drift
 from offerlab.operators import policies as pol
 from offerlab.operators import requests as req
 from offerlab.operators.features import DIM
@@ -122,25 +122,36 @@ def attribution_stream(spark: SparkSession, impressions_src: str, conversions_sr
 STATE_SUMS = ["n", "s", "s2", "ln"] + [f"a{i}{j}" for i, j in _PAIRS] + [f"b{i}" for i in range(DIM)]
 
 
+def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal rows of each batch as one row with their number n."""
+    for batch in batches:
+        keys = batch.schema.names
+        groups = pa.Table.from_batches([batch]).group_by(keys).aggregate([([], "count_all")])
+        yield from groups.select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
+
+
 def policy_state_stream(spark: SparkSession, source: str, schema: T.StructType, contexts: DataFrame, out: str,
                         checkpoint: str, max_files: int | None = None) -> None:
     """Keep per-offer sums current: counts and reward moments, and LinUCB's x x' and r x.
 
     The aggregation state lives in the checkpoint; every micro-batch writes the
     complete table as a snapshot folder named by its batch id, committed by a
-    marker, so a replayed batch rewrites nothing.
+    marker, so a replayed batch rewrites nothing. Equal outcomes of a customer are
+    counted before they meet its context, so a customer with much of the log is no
+    hot key.
     """
-    stream = _files(spark, schema, source, max_files)
+    stream = _files(spark, schema, source, max_files).select("client_event_id", "offer_id", "converted").mapInArrow(
+        counted, "client_event_id string, offer_id string, converted int, n long")
     ctx = contexts.select("client_event_id", F.lit(True).alias("_has"), *[f"x{i}" for i in range(DIM)])
     j = stream.join(ctx, "client_event_id", "left")
-    r = F.col("converted").cast("double")
+    n, r = F.col("n"), F.col("converted").cast("double")
     has = F.coalesce(F.col("_has"), F.lit(False))
     x = [F.when(has, F.col(f"x{i}")).otherwise(F.lit(0.0)) for i in range(DIM)]
     agg = j.groupBy("offer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.least(F.greatest(r, F.lit(0.0)), F.lit(1.0))).alias("s"),
-        F.sum(r * r).alias("s2"), F.sum(r).alias("sr"), F.sum(has.cast("long")).alias("ln"),
-        *[F.sum(x[i] * x[k]).alias(f"a{i}{k}") for i, k in _PAIRS],
-        *[F.sum(r * x[i]).alias(f"b{i}") for i in range(DIM)])
+        F.sum(n).alias("n"), F.sum(n * F.least(F.greatest(r, F.lit(0.0)), F.lit(1.0))).alias("s"),
+        F.sum(n * r * r).alias("s2"), F.sum(n * r).alias("sr"), F.sum(n * has.cast("long")).alias("ln"),
+        *[F.sum(n * x[i] * x[k]).alias(f"a{i}{k}") for i, k in _PAIRS],
+        *[F.sum(n * r * x[i]).alias(f"b{i}") for i in range(DIM)])
 
     def batch(df: DataFrame, batch_id: int) -> None:
         marker = f"{out}/_commits/{batch_id}"
@@ -171,56 +182,36 @@ def latest_state(spark: SparkSession, out: str, catalog: Catalog) -> DataFrame:
 
 # ---------------------------------------------------------------- reward health
 
-HEALTH_OUT = T.StructType([T.StructField("offer_id", T.StringType()), T.StructField("event_id", T.StringType()),
-                           T.StructField("n", T.IntegerType()), T.StructField("current_mean", T.DoubleType()),
-                           T.StructField("z", T.DoubleType()), T.StructField("status", T.StringType()),
-                           T.StructField("action", T.StringType())])
-HEALTH_STATE = T.StructType([T.StructField("rewards", T.ArrayType(T.DoubleType()))])
-
+WINDOW_SUMS = "key string, event_id string, n long, total long"
+NEWEST = "units array<long>"
 
-def round_half_up(x: float, digits: int) -> float:
-    """Round like Spark's ``round``: half away from zero on the decimal form of the double."""
-    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
 
-
-def health_updater(reference: dict[str, tuple[float, float]], window: int = 500, min_ready: int = 50,
-                   z_alert: float = -3.0) -> Callable:
-    """The per-offer state function: keeps the newest ``window`` rewards and scores each new one."""
+def window_sums(window: int = 500) -> Callable:
+    """The state function of one key: keeps its newest ``window`` rewards and sums the window of each new one."""
     def update(key, batches, state):
-        offer = key[0]
-        recent = list(state.get[0]) if state.exists else []
         frames = list(batches)
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(["impression_ts", "event_id"])
-        ref = reference.get(offer)
-        out = []
-        for ev, rw in zip(pdf["event_id"], pdf["reward"]):
-            recent.append(float(rw))
-            if len(recent) > window:
-                recent = recent[-window:]
-            n = len(recent)
-            if n < min_ready:
-                out.append((offer, ev, n, None, None, "not_ready", "ok"))
-                continue
-            mean = sum(recent) / n
-            z = None
-            if ref is not None and ref[0] is not None:
-                div = 1e-9 if ref[1] == 0 else ref[1] / math.sqrt(n)
-                z = (mean - ref[0]) / div
-            status = "alert" if z is not None and z < z_alert else "ok"
-            out.append((offer, ev, n, round_half_up(mean, 3), None if z is None else round_half_up(z, 2), status,
-                        "rollback/review" if status == "alert" else "ok"))
-        state.update((recent[-(window - 1):],))
-        yield pd.DataFrame(out, columns=[f.name for f in HEALTH_OUT.fields])
+        new = pd.concat(frames, ignore_index=True).sort_values(["impression_ts", "event_id"])
+        recent = np.array(state.get[0] if state.exists else [], dtype=np.int64)
+        units = np.concatenate((recent, new["units"].to_numpy(np.int64)))
+        running = np.concatenate(([0], np.cumsum(units)))
+        ends = np.arange(len(recent), len(units)) + 1
+        starts = np.maximum(ends - window, 0)
+        state.update((units[-window:].tolist(),))
+        yield pd.DataFrame({"key": key[0], "event_id": new["event_id"].to_numpy(), "n": ends - starts,
+                            "total": running[ends] - running[starts]})
     return update
 
 
-def reward_health_stream(spark: SparkSession, source: str, schema: T.StructType, reference: dict, out: str,
+def reward_health_stream(spark: SparkSession, source: str, schema: T.StructType, reference: DataFrame, out: str,
                          checkpoint: str, max_files: int | None = None) -> None:
-    """Count-window reward health per offer; the newest rewards per offer are the stream state."""
-    stream = _files(spark, schema, source, max_files)
-    rows = stream.select("offer_id", "event_id", "impression_ts", "reward")
-    health = rows.groupBy("offer_id").applyInPandasWithState(
-        health_updater(reference), HEALTH_OUT, HEALTH_STATE, "append", "NoTimeout")
-    _run(health.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, spark)
+    """Count-window reward health per offer; the newest rewards per offer are the stream state.
+
+    ``reference`` has one row per offer: (key, ref_mean, ref_std).
+    """
+    rows = _files(spark, schema, source, max_files).select(
+        F.col("offer_id").alias("key"), "event_id", "impression_ts", drift.money_units(F.col("reward")).alias("units"))
+    sums = rows.groupBy("key").applyInPandasWithState(window_sums(), WINDOW_SUMS, NEWEST, "append", "NoTimeout")
+    rated = drift.health(sums, reference).withColumnRenamed("key", "offer_id")
+    _run(rated.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, spark)

@@ -1,9 +1,12 @@
 """PSI, KS and reward-health cases with hand-checked values."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from offerlab.operators import drift
+from offerlab.streaming import jobs
 
 
 def samples(spark, ref, cur):
@@ -56,3 +59,25 @@ def test_drift_report_alerts_and_recommends_retraining(spark):
     assert (out["f"].alert, out["g"].alert) == (True, False) and out["f"].drift and not out["g"].drift
     assert out["f"].retrain_recommended and out["g"].retrain_recommended
     assert not drift.drift_report(drift.psi(calm), drift.ks_test(calm)).first().retrain_recommended
+
+
+class State:
+    """Stands in for a stream's state of one key."""
+
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_window_sums_survive_any_batching():
+    rng = np.random.default_rng(5)
+    units = rng.integers(0, 9, 300)
+    rows = pd.DataFrame({"event_id": [f"e{i:03}" for i in range(300)], "impression_ts": np.arange(300), "units": units})
+    for cuts in ([], [1, 2, 150], list(range(0, 300, 7))):
+        state, update, out = State(), jobs.window_sums(20), []
+        for part in np.split(np.arange(300), cuts):
+            out += list(update(("k",), iter([rows.iloc[rng.permutation(part)]]), state)) if len(part) else []
+        out = pd.concat(out)
+        assert out["total"].tolist() == [units[max(i - 19, 0):i + 1].sum() for i in range(300)]
+        assert out["n"].tolist() == [min(i + 1, 20) for i in range(300)] and out["event_id"].is_monotonic_increasing

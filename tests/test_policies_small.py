@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from offerlab.functions.keyed import keyed_uniform, keyed_uniform_py
+from offerlab.functions.keyed import keyed_uniform, keyed_uniform_py, with_gamma_draws
 from offerlab.operators import policies as pol
 from offerlab.operators.features import x_cols
 from offerlab.operators.offers import Catalog, assignment, eligibility
@@ -154,3 +154,13 @@ def test_neural_training_ignores_the_layout(spark, three, ctx):
     x = np.array([CONTEXT])
     est = {a.offer_id: neural._forward(neural._inputs(x, np.array([a.index]), 3), layers)[0] for a in three.arms}
     assert est["B"] > 0.8 and est["A"] < 0.2
+
+
+def test_gamma_draws_follow_the_distribution_when_first_attempts_fail(spark):
+    """With no attempts of the first kind, every draw comes from the further ones."""
+    rows = spark.range(20000)
+    for shape in (0.4, 1.0, 7.5):
+        for first in (0, 1, 5):
+            g = with_gamma_draws(rows, {"g": F.lit(shape)}, 3, "t", [F.col("id")], attempts=first)
+            mean, var, nulls = g.agg(F.avg("g"), F.var_pop("g"), F.count_if(F.col("g").isNull())).first()
+            assert nulls == 0 and mean == pytest.approx(shape, rel=0.05) and var == pytest.approx(shape, rel=0.1)
