@@ -29,17 +29,24 @@ def table_profile(df: DataFrame, target: str = "subscribed", ignore_cols: Sequen
         F.when(r.isNull() | (r == 0), None).otherwise(F.round((F.lit(1.0) - r) / r, 2)).alias("imbalance"))
 
 
-def column_profile(df: DataFrame, approx_distinct: bool = False, rsd: float = 0.01) -> DataFrame:
+def value_pairs(df: DataFrame) -> DataFrame:
+    """(pos, column_name, value): every value of every column as text, which keeps different values different."""
+    text = lambda f: ((_c(f.name) + 0.0) if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else _c(f.name)).cast("string")
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"), text(f).alias("value"))
+        for i, f in enumerate(df.schema.fields)])).alias("p")).select("p.*")
+
+
+def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, missing, missing_pct, distinct and numeric summaries.
 
-    All columns are profiled in one aggregation; ``approx_distinct`` swaps the
-    exact distinct counts for HyperLogLog++ sketches of relative error ``rsd``.
+    The summaries of all columns are one aggregation. Distinct values are counted from
+    (column, value) pairs, of which each task keeps one before the shuffle.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         c = _c(f.name)
         aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"m{i}"))
-        aggs.append((F.approx_count_distinct(c, rsd) if approx_distinct else F.count_distinct(c)).alias(f"d{i}"))
         if isinstance(f.dataType, NUMERIC):
             v = c.cast("double")
             aggs += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"), F.avg(v).alias(f"mu{i}"),
@@ -51,12 +58,15 @@ def column_profile(df: DataFrame, approx_distinct: bool = False, rsd: float = 0.
         num = isinstance(f.dataType, NUMERIC)
         stat = (lambda p: F.round(F.col(f"{p}{i}"), 3)) if num else (lambda p: F.lit(None).cast("double"))
         items.append(F.struct(
-            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col(f"m{i}").cast("long").alias("missing"),
             F.when(rows > 0, F.round(F.lit(100.0) * F.col(f"m{i}") / rows, 2)).otherwise(F.lit(0.0)).alias("missing_pct"),
-            F.col(f"d{i}").cast("long").alias("distinct"),
             stat("lo").alias("min"), stat("hi").alias("max"), stat("mu").alias("mean"), stat("sd").alias("std")))
-    return wide.select(F.explode(F.array(*items)).alias("p")).select("p.*")
+    distinct = (value_pairs(df).where(F.col("value").isNotNull()).select("pos", "value").distinct()
+                .groupBy("pos").agg(F.count(F.lit(1)).alias("distinct")))
+    return (wide.select(F.explode(F.array(*items)).alias("p")).select("p.*").join(distinct, "pos", "left")
+            .select("column_name", "data_type", "missing", "missing_pct", F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
+                    "min", "max", "mean", "std"))
 
 
 def distinct_profile_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -65,10 +75,7 @@ def distinct_profile_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     Rows are unpivoted to (column, value as text) so each column keeps one sketch
     as the state of its own group; text keeps values distinct exactly as stored.
     """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"), _c(f.name).cast("string").alias("value"))
-        for i, f in enumerate(df.schema.fields)])).alias("p")).select("p.*")
-    return (long.groupBy("pos", "column_name")
+    return (value_pairs(df).groupBy("pos", "column_name")
             .agg(F.count(F.when(F.col("value").isNull(), 1)).cast("long").alias("missing"),
                  F.approx_count_distinct("value", rsd).cast("long").alias("distinct_approx"))
             .orderBy("pos").drop("pos"))
