@@ -31,13 +31,39 @@ def value_counts(rows: DataFrame, side: Column, features: Sequence[str]) -> Data
             .where(F.col("value").isNotNull()).groupBy("feature", "side", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
+def ascending(counts: DataFrame, totals: dict[str, Column], sums: dict[str, Column], buckets: int = 4096) -> DataFrame:
+    """Per feature ``totals`` and running ``sums`` over its values in rising order.
+
+    ``counts`` has one row per feature and value. Sums are taken per equal-width bucket
+    of values with those of earlier buckets added back, so no feature sits in one task.
+    """
+    stats = counts.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
+                                          *[c.alias(name) for name, c in totals.items()])
+    width = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / buckets).otherwise(F.lit(1.0))
+    bucket = F.least(F.floor((F.col("value") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("long")
+    return running_sums(counts.join(F.broadcast(stats), "feature"), ["feature"], "value", bucket, sums).drop("_lo", "_hi")
+
+
+def quantiles(counts: DataFrame, at: Sequence[float]) -> DataFrame:
+    """(feature, q): exact quantiles of the values counted in (feature, value, n), interpolated linearly."""
+    rows = ascending(counts, {"size": F.sum("n")}, {"upto": F.col("n")})
+    place = lambda q: F.lit(float(q)) * (F.col("size") - 1)
+    wanted = F.array(*[F.struct(F.lit(i).alias("i"), place(q).alias("place"), end(place(q)).alias("rank"))
+                       for i, q in enumerate(at) for end in (F.floor, F.ceil)])
+    held = F.filter(wanted, lambda w: (w["rank"] < F.col("upto")) & (w["rank"] >= F.col("upto") - F.col("n")))
+    ends = (rows.select("feature", "value", F.explode(held).alias("w")).groupBy("feature", "w.i")
+            .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.first("w.place").alias("place")))
+    low, high, part = F.col("low"), F.col("high"), F.col("place") - F.floor("place")
+    value = F.when(low == high, low).otherwise((1 - part) * low + part * high)
+    return (ends.groupBy("feature").agg(F.array_sort(F.collect_list(F.struct("i", value.alias("v")))).alias("q"))
+            .select("feature", F.col("q.v").alias("q")))
+
+
 def psi_edges(samples: DataFrame) -> DataFrame:
     """Bin edges per feature: distinct reference deciles, else 11 equal-width edges over both sides."""
-    ref = F.col("side") == "reference"
-    stats = samples.groupBy("feature").agg(
-        F.percentile(F.when(ref, F.col("value")), F.array(*[F.lit(q) for q in QUANTILES]), F.col("n")).alias("_q"),
-        F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    q = F.array_distinct(F.coalesce(F.col("_q"), F.array()))
+    deciles = quantiles(samples.where("side = 'reference'").select("feature", "value", "n"), QUANTILES)
+    stats = samples.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi")).join(deciles, "feature", "left")
+    q = F.array_distinct(F.coalesce(F.col("q"), F.array()))
     step = (F.col("_hi") - F.col("_lo")) / 10.0
     equal = F.concat(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.col("_lo") + i * step), F.array("_hi"))
     return stats.select("feature", F.when(F.size(q) >= 3, q).otherwise(equal).alias("edges"))
@@ -79,22 +105,12 @@ def ks_pvalue(stat: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(s < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def ks_test(samples: DataFrame, buckets: int = 4096) -> DataFrame:
-    """Two-sample KS statistic, p-value and drift flag per feature.
-
-    Counts are taken per distinct value; the empirical CDFs are running sums over
-    those values, computed per equal-width value bucket of each feature with the
-    totals of earlier buckets added back, so no feature's values sit in one task.
-    """
+def ks_test(samples: DataFrame) -> DataFrame:
+    """Two-sample KS statistic, p-value and drift flag per feature, from the counts of each value."""
     counts = samples.groupBy("feature", "value").agg(
         F.coalesce(F.sum(F.when(F.col("side") == "reference", F.col("n"))), F.lit(0)).alias("r"),
         F.coalesce(F.sum(F.when(F.col("side") == "current", F.col("n"))), F.lit(0)).alias("c"))
-    stats = counts.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
-                                          F.sum("r").alias("n"), F.sum("c").alias("m"))
-    j = counts.join(F.broadcast(stats), "feature")
-    width = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / buckets).otherwise(F.lit(1.0))
-    bucket = F.least(F.floor((F.col("value") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("long")
-    cum = running_sums(j, ["feature"], "value", bucket, {"cr": F.col("r"), "cc": F.col("c")})
+    cum = ascending(counts, {"n": F.sum("r"), "m": F.sum("c")}, {"cr": F.col("r"), "cc": F.col("c")})
     gap = F.abs(F.try_divide(F.col("cr"), F.col("n")) - F.try_divide(F.col("cc"), F.col("m")))
     stat = (cum.where((F.col("n") > 0) & (F.col("m") > 0)).groupBy("feature")
             .agg(F.max(gap).alias("d"), F.first("n").alias("n"), F.first("m").alias("m")))

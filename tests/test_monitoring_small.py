@@ -81,3 +81,13 @@ def test_window_sums_survive_any_batching():
         out = pd.concat(out)
         assert out["total"].tolist() == [units[max(i - 19, 0):i + 1].sum() for i in range(300)]
         assert out["n"].tolist() == [min(i + 1, 20) for i in range(300)] and out["event_id"].is_monotonic_increasing
+
+
+def test_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(9)
+    data = {"few": rng.integers(0, 4, 501).astype(float), "wide": np.append(rng.normal(size=400), 1e12), "one": np.array([2.5]),
+            "tiny": rng.random(300) * 1e-12}
+    rows = [(k, float(v), 1) for k, values in data.items() for v in values]
+    counts = spark.createDataFrame(rows, "feature string, value double, n int").groupBy("feature", "value").agg(F.sum("n").alias("n"))
+    for r in drift.quantiles(counts, [0, 0.1, 0.33, 0.5, 1]).collect():
+        np.testing.assert_allclose(r.q, np.quantile(data[r.feature], [0, 0.1, 0.33, 0.5, 1]), rtol=1e-9)
