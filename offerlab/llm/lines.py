@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
+from offerlab.llm.contamination import mixed
+from offerlab.llm.simhash import BITS, HASHES_AT_ONCE, fingerprint_groups
 from offerlab.llm.store import corpus_table, stored
 
 LEADING_TOKENS, FIELDS, MIN_FIELD_TOKENS = 3, 4, 12
+COPY_BITS = 4
+
+
+def content_print(text: str | None) -> int:
+    """SimHash of a text as a signed 64-bit number, each word counting with what follows it, 16 bytes in all."""
+    data = np.frombuffer(b" " + (text or "").encode("utf-8", "surrogatepass").lower() + bytes(16), np.uint8)
+    starts = np.flatnonzero((data[1:] > 32) & (data[:-1] <= 32)) + 1
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8)
+    ones = np.zeros(BITS, np.int64)
+    for i in range(0, len(starts), HASHES_AT_ONCE):
+        at = starts[i:i + HASHES_AT_ONCE]
+        hashes = mixed(mixed(eight[at].view(np.uint64)[:, 0]) + eight[at + 8].view(np.uint64)[:, 0])
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
+    return int(np.packbits(2 * ones > len(starts)).view(">i8")[0])
 
 
 def template_keys() -> Column:
@@ -26,11 +45,10 @@ def template_keys() -> Column:
     return F.when(F.size("tokens") >= MIN_FIELD_TOKENS, F.array(whole, *general)).otherwise(F.array(whole))
 
 
-def recurring(rows: DataFrame, key: str, min_docs: int) -> DataFrame:
-    """Values of ``key`` in at least ``min_docs`` documents of different make, these being at least half of all it is in."""
-    makes = rows.groupBy(key, "make").agg(F.count(F.lit(1)).alias("docs"))
-    return (makes.groupBy(key).agg(F.count(F.lit(1)).alias("makes"), F.sum("docs").alias("docs"))
-            .where((F.col("makes") >= min_docs) & (2 * F.col("makes") >= F.col("docs"))).select(key))
+def recurring(rows: DataFrame, key: str, source: str, min_docs: int) -> DataFrame:
+    """Values of ``key`` that occur with at least ``min_docs`` values of ``source``."""
+    return (rows.select(key, source).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("sources"))
+            .where(F.col("sources") >= min_docs).select(key))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -39,8 +57,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc
     Adds n_lines and n_dropped; the remaining lines stay as they are. Tokens with a digit
     are variable. A tree of fixed depth sorts lines by token count and leading tokens;
     only lines whose leaf recurs are compared further (see ``template_keys``). Copies of
-    a document do not make its lines recur: documents count as different if their
-    longest lines fall into different leaves. Blank lines stay. Null and empty texts pass
+    a document do not make its lines recur: exact and near copies, by the SimHash of
+    the whole text, count as one document, however many there are. Blank lines stay. Null and empty texts pass
     unchanged, with no line dropped. Rows equal in id and text are treated alike.
     """
     docs = docs.drop("n_lines", "n_dropped")
@@ -50,17 +68,18 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc
     masked = lambda x: F.when(x.rlike(r"\d"), F.regexp_replace(x, r"\S*\d\S*", "<*>")).otherwise(x)  # most lines have none
     tokens = lambda x: F.split(F.btrim(masked(x)), r"\s+")
     leaf = lambda t: F.xxhash64(F.size(t), F.array_join(F.slice(t, 1, LEADING_TOKENS), " "))
+    code = pandas_udf(lambda texts: pd.Series([content_print(t) for t in texts], dtype="int64"), "long")
     parsed = docs.where("text <> ''").select(
-        F.col("doc").alias("id"), F.xxhash64("text").alias("print"), F.transform(line, tokens).alias("lines"))
-    longest = F.array_max(F.transform("lines", lambda t: F.struct(F.size(t), leaf(t).alias("leaf")))).getField("leaf")
-    leaves = parsed.withColumn("leaves", F.transform("lines", leaf)).withColumn("make", longest)
-    common = stored(recurring(leaves.select("make", F.explode(F.array_distinct("leaves")).alias("leaf")), "leaf", min_docs), "leaves")
-    lines = (leaves.select("id", "print", "make", F.posexplode(F.arrays_zip("leaves", "lines")).alias("at", "line"))
-             .select("id", "print", "make", "at", F.col("line.leaves").alias("leaf"), F.col("line.lines").alias("tokens"))
+        F.col("doc").alias("id"), "text", F.xxhash64("text").alias("print"), F.transform(line, tokens).alias("lines"))
+    leaves = parsed.withColumn("leaves", F.transform("lines", leaf))
+    common = stored(recurring(leaves.select("print", F.explode(F.array_distinct("leaves")).alias("leaf")), "leaf", "print", min_docs), "leaves")
+    lines = (leaves.select("id", "print", code("text").alias("fingerprint"), F.posexplode(F.arrays_zip("leaves", "lines")).alias("at", "line"))
+             .select("id", "print", "fingerprint", "at", F.col("line.leaves").alias("leaf"), F.col("line.lines").alias("tokens"))
              .where(F.array_join("tokens", "") != ""))
-    keyed = stored(lines.join(common, "leaf").select("id", "print", "make", "at", template_keys().alias("keys")), "lines")
-    seen = keyed.select("id", "print", "make", F.explode("keys").alias("key"))
-    templates = stored(recurring(seen.distinct(), "key", min_docs), "templates")
+    keyed = stored(lines.join(common, "leaf").select("id", "print", "fingerprint", "at", template_keys().alias("keys")), "lines")
+    copies = stored(fingerprint_groups(stored(keyed.select("fingerprint").distinct(), "fingerprints"), COPY_BITS), "copies")
+    seen = keyed.select("fingerprint", F.explode("keys").alias("key")).distinct().join(copies, "fingerprint")
+    templates = stored(recurring(seen, "key", "group", min_docs), "templates")
     drops = stored(keyed.select("id", "print", "at", F.explode("keys").alias("key")).join(templates, "key", "left_semi")
                    .groupBy("id", "print").agg(F.collect_set("at").alias("drops")), "drops")
     same = F.col("doc").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("print"))

@@ -87,6 +87,15 @@ def close_links(max_bits: int):
     return run
 
 
+def fingerprint_groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Add group to rows of different fingerprints: equal for those joined by steps of at most ``max_bits`` bits."""
+    keyed = prints.select("fingerprint", wildcard_keys(max_bits).alias("key")).select("key.bit", "key.rest", "fingerprint")
+    links = (keyed.repartition("bit", "rest").sortWithinPartitions("bit", "rest")
+             .mapInPandas(close_links(max_bits), "a long, b long"))
+    return prints.join(components(links), prints["fingerprint"] == F.col("node"), "left").select(
+        *prints.columns, F.coalesce("component", "fingerprint").alias("group"))
+
+
 def simhash_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Groups of documents joined by fingerprints that differ in at most ``max_bits`` bits.
@@ -99,11 +108,7 @@ def simhash_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits: int =
     code = pandas_udf(lambda texts: pd.Series([fingerprint(t, words_per_shingle) for t in texts], dtype="int64"), "long")
     prints = stored(docs.select(F.col(id_col), code(F.col(text_col)).alias("fingerprint")), "fingerprints")
     firsts = stored(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first")), "distinct_fingerprints")
-    keyed = firsts.select("fingerprint", wildcard_keys(max_bits).alias("key")).select("key.bit", "key.rest", "fingerprint")
-    links = (keyed.repartition("bit", "rest").sortWithinPartitions("bit", "rest")
-             .mapInPandas(close_links(max_bits), "a long, b long"))
-    grouped = firsts.join(components(links), firsts["fingerprint"] == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    grouped = fingerprint_groups(firsts, max_bits)
     least = stored(grouped.groupBy("group").agg(F.min("first").alias("component_id")), "group_ids")
     groups = stored(grouped.join(least, "group").select("fingerprint", "component_id"), "groups")
     return prints.join(groups, "fingerprint").select(id_col, "fingerprint", "component_id")

@@ -33,6 +33,22 @@ def test_recurring_lines_go_and_copied_documents_stay(documents):
     assert drop_recurring_lines(documents([])).count() == 0
 
 
+def test_copies_count_as_one_document(documents):
+    draw = random.Random(11)
+    notice = prose(draw, 40)  # longer than any other line around it
+    own = lambda: "\n".join(prose(draw, 9) for _ in range(12))
+    rows = [(i, f"{own()}\n{notice}") for i in range(30)]
+    copied = own()
+    rows += [(100 + i, f"{copied}\n{notice}") for i in range(80)]
+    near = [prose(draw, 60) for _ in range(8)]
+    for i in range(40):  # near copies: one word differs
+        words = near[i % 8].split()
+        words[draw.randrange(60)] = "other"
+        rows.append((200 + i, "\n".join(near[:i % 8] + [" ".join(words)] + near[i % 8 + 1:])))
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(documents(rows)).collect()}
+    assert got == {i: text.removesuffix(f"\n{notice}") for i, text in rows}
+
+
 def test_licenses(documents):
     wrapped = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
                "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation "
