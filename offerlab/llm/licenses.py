@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from offerlab.llm.store import corpus_table
 
+#: wording of the GNU notices, which part the version from the terms by a semicolon or a comma
+GNU_TERMS = "you can redistribute it and or modify it under the terms of {} as published by the free software foundation"
+GNU_LATER = "either version {} of the license or at your option any later version"
+GNU_LICENSES = [("gpl", "the gnu general public license"), ("lgpl", "the gnu lesser general public license"),
+                ("agpl", "the gnu affero general public license")]
+
 #: identifier and normalised wording (lower case, digits kept, one space for anything else) of known licence sentences
 SENTENCES = [
     ("mit-name", "released under the mit license"), ("mit-name", "licensed under the mit license"),
@@ -43,6 +49,12 @@ SENTENCES = [
     ("bsd-no-endorse", "neither the name of the copyright holder nor the names of its contributors may be used to "
                        "endorse or promote products derived from this software without specific prior written permission"),
     ("reserved", "all rights reserved"),
+    *[(f"{key}-terms", GNU_TERMS.format(name)) for key, name in GNU_LICENSES],
+    *[(f"later-{v[0]}", GNU_LATER.format(v)) for v in ("2", "2 1", "3")],
+    *[(name, f"{GNU_TERMS.format(GNU_LICENSES[k][1])} {GNU_LATER.format(v)}") for name, k, v in
+      [("gpl2-name", 0, "2"), ("gpl3-name", 0, "3"), ("lgpl-name", 1, "2 1"), ("lgpl-name", 1, "3"), ("agpl-name", 2, "3")]],
+    *[(f"gpl{v}-name", GNU_TERMS.format(terms)) for v in "23" for terms in
+      (f"the gnu general public license version {v}", f"version {v} of the gnu general public license")],
 ]
 
 #: licence, kind of terms and the sentence identifiers it needs, in this order; earlier rules use up their sentences
@@ -50,6 +62,8 @@ RULES = [
     ("MIT", "permissive", ["grant-mit", "keep-notice"]), ("BSD-3-Clause", "permissive", ["bsd-grant", "bsd-no-endorse"]),
     ("BSD-2-Clause", "permissive", ["bsd-grant"]), ("Apache-2.0", "permissive", ["apache-name", "apache-use", "apache-copy"]),
     ("Apache-2.0", "permissive", ["apache-name"]), ("MIT", "permissive", ["mit-name"]),
+    ("GPL-3.0", "copyleft", ["gpl-terms", "later-3"]), ("GPL-2.0", "copyleft", ["gpl-terms", "later-2"]),
+    ("LGPL", "copyleft", ["lgpl-terms"]), ("AGPL-3.0", "copyleft", ["agpl-terms", "later-3"]),
     ("GPL-3.0", "copyleft", ["gpl3-name"]), ("GPL-2.0", "copyleft", ["gpl2-name"]), ("LGPL", "copyleft", ["lgpl-name"]),
     ("AGPL-3.0", "copyleft", ["agpl-name"]), ("MPL-2.0", "copyleft", ["mpl-name"]),
     ("CC-BY-SA-4.0", "copyleft", ["ccbysa-name"]), ("CC-BY-NC-4.0", "non-commercial", ["ccbync-name"]),
@@ -63,23 +77,19 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Licences stated in each document.
 
     Returns one row per input row: id, sentence_ids (known licence sentences in text
-    order), licenses and kinds (distinct, sorted). A sentence ends at ``.``, ``;``, ``:``,
-    ``!`` or ``?`` before white space, or at a line end; a sentence wrapped over lines is
-    found too, as lines are also read joined within their paragraph. A rule fits if its
-    sentences occur in its order, with other known ones between them at most. Null and
-    empty texts have empty lists.
+    order), licenses and kinds (distinct, sorted). A sentence begins and ends at a line end
+    or at ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, and may be wrapped over the
+    lines of a paragraph. A rule fits if its sentences occur in its order, with other known
+    ones between them at most. Null and empty texts have empty lists.
     """
     known = F.create_map(*[F.lit(x) for name, words in sentences for x in (words, name)])
-    ends = r"(?<=[.;:!?])\s+"
-    plain = lambda s: F.btrim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))
-    ids = lambda parts: F.array_compact(F.transform(parts, lambda s: F.element_at(known, plain(s))))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = ids(F.split(text, rf"\n|{ends}"))
-    # wrapped sentences: the same reading over paragraphs, taken where it finds more
-    wrapped = ids(F.split(F.regexp_replace(text, r"(?<!\n)\r?\n(?![\r\n])", " "), rf"\n|{ends}"))
-    found = (docs.select(F.col(id_col), lines.alias("by_line"), wrapped.alias("by_paragraph"))
-             .withColumn("sentence_ids", F.when(F.size("by_paragraph") > F.size("by_line"), F.col("by_paragraph"))
-                         .otherwise(F.col("by_line"))))
+    # a blank line ends a sentence for certain, a single line end may lie within one
+    ends = r"(?<=[.;:!?])(?<!license-identifier:)(?<!license,? v\.)\s+"
+    plain = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), ends, "\n\n"), r"[^a-z0-9\n]+", " ")
+    wordings = sorted((words for _, words in sentences), key=len, reverse=True)
+    pattern = "(?m)^ ?(" + "|".join(words.replace(" ", r"(?: ?\n ?| )") for words in wordings) + ") ?$"
+    found = (docs.select(F.col(id_col), F.regexp_extract_all(plain, F.lit(pattern), F.lit(1)).alias("wordings"))
+             .select(id_col, F.transform("wordings", lambda s: F.element_at(known, F.regexp_replace(s, r"\s+", " "))).alias("sentence_ids")))
     deck = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(kind).alias("kind"),
                               F.lit(r"(?<!\S)" + "(.* )??".join(f"{i} " for i in needs)).alias("pattern")) for name, kind, needs in rules])
 

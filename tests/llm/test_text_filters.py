@@ -64,6 +64,18 @@ def test_licenses(documents):
     assert got == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["BSD-3-Clause"], 7: ["All-Rights-Reserved", "Apache-2.0"]}
 
 
+def test_licence_notices_with_colons_versions_and_wrapped_lines(documents):
+    gnu = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+           "published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.")
+    cases = [("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]), ("// SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+             ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+             ("Released under the MIT License\nThis work is in\nthe public domain\nand more", ["CC0-1.0", "MIT"]),
+             (gnu.format(":", ",", 3), ["GPL-3.0"]), (gnu.format(";", ";", 2), ["GPL-2.0"]),
+             ("They were never released under the MIT License", []), ("Released under\n\nthe MIT License", [])]
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(documents([(i, text) for i, (text, _) in enumerate(cases)])).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
+
+
 def test_toxicity_separates_held_out_documents(spark, documents):
     draw = random.Random(4)
     insults = ["grumpfish", "zorkhead", "blatherer"]  # made-up insults
