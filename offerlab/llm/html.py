@@ -108,8 +108,7 @@ def main_text(html: str | None) -> str:
     """The text between the surge and the dive of the line-block distribution.
 
     The distribution sums text lengths over windows of lines. Around its peak, the text
-    reaches from the line where the sum surges above nothing to the one where it dives
-    back. If the page marks articles, each is one window and the largest is the text.
+    reaches from the last window without text before it to the first one after it. If the page marks articles, each is one window and the largest is the text.
     """
     lines = text_lines(html or "")
     if not any(text for text, _, _ in lines):
@@ -127,8 +126,8 @@ def main_text(html: str | None) -> str:
     ends = np.minimum(np.arange(len(lines)) + WINDOW_LINES, len(lines))
     blocks = total[ends] - total[:-1]
     peak = int(blocks.argmax())
-    quiet = np.flatnonzero(lengths == 0)
-    surge = int(max(quiet[quiet <= peak], default=-1)) + 1 if lengths[peak] else peak + int((lengths[peak:] > 0).argmax())
+    earlier = np.flatnonzero(blocks[:peak] == 0)
+    surge = int(earlier[-1]) + WINDOW_LINES if len(earlier) else 0
     later = np.flatnonzero((blocks == 0) & (np.arange(len(lines)) > surge))
     dive = int(later[0]) if len(later) else len(lines)
     return " ".join(text for text, _, _ in lines[surge:dive] if text)

@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 
 from offerlab.llm.contamination import find_leaks
-from offerlab.llm.html import extract_main_text
+from offerlab.llm.html import extract_main_text, main_text
 from offerlab.llm.licenses import find_licenses
 from offerlab.llm.lines import drop_recurring_lines
 from offerlab.llm.mixture import mix_sources
@@ -138,6 +138,13 @@ def test_main_text(spark):
     assert got == {i: (text, len(text)) for i, text in enumerate(pages.values())}
 
 
+def test_main_text_goes_on_across_single_adverts():
+    parts = ["<h1>T</h1>", "<p>A a.</p>", "<p>B b.</p>", "<div class=advert>x</div>", "<p>C is the longest one of all.</p>", "<p>D d d.</p>",
+             "<p>E.</p>"]
+    assert main_text("".join(parts)) == "T A a. B b. C is the longest one of all. D d d. E."
+    assert main_text("<p>Far off.</p>" + parts[3] * 3 + "".join(parts)) == "T A a. B b. C is the longest one of all. D d d. E."
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(6)
     rows = [(i, prose(draw, draw.randint(0, 40)), draw.choice(["a", "b", "b", "b", "c", None])) for i in range(3000)] + [(9000, None, "z")]
