@@ -18,6 +18,11 @@ from offerlab.llm.store import corpus_table, stored
 from offerlab.llm.toxicity import toxicity_scores
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add row_key, equal only for rows of the same id, text and source: ids may be missing or repeat."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text", "source"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity grammar does not reject."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
@@ -31,20 +36,26 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that of lowest id, of each SimHash group."""
-    copies = simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "copies").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = simhash_groups(rows.select(order.alias("row"), "text"), id_col="row")
+    copies = groups.where("row.row_key <> component_id.row_key").select("row.row_key").distinct()
+    kept = rows.join(stored(copies, "copies").hint("merge"), "row_key", "left_anti")
+    return kept.dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    leaks = find_leaks(docs, corpus_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaking_documents").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    leaks = find_leaks(rows, corpus_table(spark, tables_dir, "benchmark"), id_col="row_key").select("row_key").distinct()
+    return rows.join(stored(leaks, "leaking_documents").hint("merge"), "row_key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the training mix, with copies: how often each is used."""
-    taken = mix_sources(docs, [5, 2, 1], 1.5).where("copies > 0").select("doc_id", "size", "copies")
-    return docs.drop("size", "copies").join(stored(taken, "mix").hint("merge"), "doc_id")
+    rows = keyed(docs.drop("size", "copies"))
+    taken = mix_sources(rows, [5, 2, 1], 1.5, id_col="row_key").where("copies > 0").select("row_key", "size", "copies").distinct()
+    return rows.join(stored(taken, "mix").hint("merge"), "row_key").drop("row_key")
 
 
 STAGES = [("toxicity", drop_toxic), ("line_dedup", drop_boilerplate), ("simhash_near_dedup", drop_near_copies),

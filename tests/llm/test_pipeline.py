@@ -25,3 +25,17 @@ def test_stages_keep_columns_and_clean_documents(spark, documents, tmp_path):
     assert {r["copies"] for r in mixed.collect()} <= {1, 2}
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents([]), str(tmp_path)).count() == 0
+
+
+def test_stages_tell_rows_without_or_of_equal_ids_apart(spark, documents, tmp_path):
+    draw = random.Random(9)
+    prose = lambda n: " ".join(f"w{draw.randrange(5000)}" for _ in range(n))
+    item = prose(30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(None, prose(60)), (None, prose(60)), (7, prose(60)), (7, prose(60)), (8, prose(60))]
+    rows = clean + [(None, f"{prose(9)} {item}"), (8, f"{item} {prose(9)}")]
+    texts = lambda docs: sorted(r["text"] for r in docs.collect())
+    want = sorted(text for _, text in clean)
+    assert texts(corpus_pipeline.drop_benchmark_leaks(spark, documents(rows), str(tmp_path))) == want
+    assert texts(corpus_pipeline.drop_near_copies(spark, documents(clean + clean[1:4]), str(tmp_path))) == want
+    assert texts(corpus_pipeline.mix(spark, documents(clean), str(tmp_path))) == want
