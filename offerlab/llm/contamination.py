@@ -52,11 +52,12 @@ class ItemIndex:
     the eight bytes, so looking up every byte with that tolerance finds all of them.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
-        words = {i: words_of(text) for i, text in items}
-        self.numbers = {w: n for n, w in enumerate(sorted({w for ws in words.values() for w in ws}), 1)}
+    def __init__(self, items: list[tuple[int | None, str]]):
+        self.ids = [i for i, _ in items]  # may repeat, so items go by their position
+        words = [words_of(text) for _, text in items]
+        self.numbers = {w: n for n, w in enumerate(sorted({w for ws in words for w in ws}), 1)}
         self.by_length = defaultdict(list)
-        for i, ws in words.items():
+        for i, ws in enumerate(words):
             if len(ws) >= SHINGLE_WORDS:
                 hashes = shingles(self.of(ws))
                 self.by_length[len(hashes)].append((i, Counter(hashes.tolist()), window_prints(hashes, len(hashes))[0]))
@@ -68,7 +69,7 @@ class ItemIndex:
         get = self.numbers.get
         return np.array([get(w, 0) for w in words], np.int64)
 
-    def matches(self, text: str | None, threshold: float) -> Iterator[tuple[int, float, int, int]]:
+    def matches(self, text: str | None, threshold: float) -> Iterator[tuple[int | None, float, int, int]]:
         """Best window for each item found: item, similarity, first word, words."""
         hashes = shingles(self.of(words_of(text)))
         where = np.searchsorted(self.known, hashes)
@@ -76,7 +77,14 @@ class ItemIndex:
         if not len(shared):  # without a common shingle no window is similar at all
             return
         for width, group in self.by_length.items():
-            if width > len(hashes):
+            if width > len(hashes):  # the whole text is the only window
+                if len(shared) >= threshold * width:
+                    words = Counter(hashes.tolist())
+                    for i, wanted, _ in group:
+                        both = sum((wanted & words).values())
+                        score = both / (width + len(hashes) - both)
+                        if score >= threshold:
+                            yield self.ids[i], score, 0, len(hashes) + SHINGLE_WORDS - 1
                 continue
             common = np.concatenate(([0], np.cumsum(np.bincount(shared, minlength=len(hashes)))))
             starts = np.flatnonzero(common[width:] - common[:-width] >= threshold * width)  # fewer cannot reach it
@@ -93,23 +101,23 @@ class ItemIndex:
                     if score >= threshold and score > best.get(i, (0.0, 0))[0]:
                         best[i] = score, int(run[0] + k)
             for i, (score, start) in best.items():
-                yield i, score, start, width + SHINGLE_WORDS - 1
+                yield self.ids[i], score, start, width + SHINGLE_WORDS - 1
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Passages of documents that match a benchmark item.
 
-    Every window of an item's length is compared with it: by SimHash fingerprint first,
+    Every window of an item's length, or the whole of a shorter text, is compared with it: by SimHash fingerprint first,
     then by the Jaccard similarity of their five-word shingles, repeats weighing as often
     as they occur. Returns the best window for each document row and item found: id,
     item_id, similarity, first_word (from 0) and n_words. Case and ASCII punctuation do
-    not count. Items of fewer than five words, null and empty texts match nothing. Items
+    not count. Items may share an id or have none; those equal in id and text are one. Items of fewer than five words, null and empty texts match nothing. Items
     are taken in blocks, one reading of the documents each, so a large benchmark needs
     no more memory.
     """
     spark = docs.sparkSession
-    texts = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
+    texts = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
     blocks = max(1, -(-texts.count() // ITEMS_AT_ONCE))
     dealt = stored(texts.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks))), "items")
     kind = docs.schema[id_col].dataType.simpleString()
@@ -120,7 +128,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, id_col
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 rows = [(i, *m) for i, t in zip(batch["id"], batch["text"]) for m in index.value.matches(t, threshold)]
-                yield pd.DataFrame(rows, columns=["id", "item_id", "similarity", "first_word", "n_words"])
+                found = pd.DataFrame(rows, columns=["id", "item_id", "similarity", "first_word", "n_words"], dtype=object)
+                yield found.astype({"similarity": float, "first_word": int, "n_words": int})
 
         part = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
             search, f"id {kind}, item_id long, similarity double, first_word long, n_words int")

@@ -110,6 +110,18 @@ def test_benchmark_leaks(spark, documents):
     assert got == {(1, 3): (1.0, 300), (5, 29): (round(42 / 48, 2), 1), (7, 4): (1.0, 0), (7, 5): (1.0, 24)}
 
 
+def test_benchmark_leaks_of_short_documents_and_repeated_ids(spark, documents):
+    draw = random.Random(12)
+    texts = [prose(draw, 30) for _ in range(5)]
+    items = list(zip([1, 1, None, None, 2], texts)) + [(2, texts[4])]
+    rows = [(i, f"{prose(draw, 9)} {text}") for i, text in enumerate(texts)]
+    rows += [(10, texts[0].rsplit(" ", 1)[0]), (11, texts[1].rsplit(" ", 9)[0])]
+    found = find_leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = sorted((r["doc_id"], r["item_id"], round(r["similarity"], 3), r["first_word"], r["n_words"]) for r in found)
+    assert got == [(0, 1, 1.0, 9, 30), (1, 1, 1.0, 9, 30), (2, None, 1.0, 9, 30), (3, None, 1.0, 9, 30), (4, 2, 1.0, 9, 30),
+                   (10, 1, round(25 / 26, 3), 0, 29)]
+
+
 def test_url_rules(spark):
     cases = {"https://WWW.Example.com/en/1?x=/": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
              "http://a.example.com/en/#x": ("a.example.com", "/en/", "example.com/en/", "block"),
