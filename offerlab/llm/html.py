@@ -108,29 +108,31 @@ def main_text(html: str | None) -> str:
     """The text between the surge and the dive of the line-block distribution.
 
     The distribution sums text lengths over windows of lines. Around its peak, the text
-    reaches from the last window without text before it to the first one after it. If the page marks articles, each is one window and the largest is the text.
+    reaches from the last window without text before it to the first one after it.
+    Windows do not cross the bounds of an article or main element: each has its own
+    distribution, as have the lines outside all of them, and the longest text is taken.
+    An element's text begins with it, as titles are often links, and ends at the last
+    dive, as lists of links within it do not end it.
     """
     lines = text_lines(html or "")
-    if not any(text for text, _, _ in lines):
-        return ""
     lengths = np.array([n if n >= LINK_SHARE * len(text) else 0 for text, n, _ in lines], np.int64)
     if not lengths.any():
         lengths = np.array([len(text) for text, _, _ in lines], np.int64)
-    total = np.concatenate(([0], np.cumsum(lengths)))
     regions = np.array([r for _, _, r in lines])
-    if regions.any():
-        sizes = np.bincount(regions, lengths)
-        sizes[0] = 0
-        if sizes.any():
-            return " ".join(text for text, _, r in lines if text and r == sizes.argmax())
-    ends = np.minimum(np.arange(len(lines)) + WINDOW_LINES, len(lines))
-    blocks = total[ends] - total[:-1]
-    peak = int(blocks.argmax())
-    earlier = np.flatnonzero(blocks[:peak] == 0)
-    surge = int(earlier[-1]) + WINDOW_LINES if len(earlier) else 0
-    later = np.flatnonzero((blocks == 0) & (np.arange(len(lines)) > surge))
-    dive = int(later[0]) if len(later) else len(lines)
-    return " ".join(text for text, _, _ in lines[surge:dive] if text)
+    best, most = [], 0
+    for region in np.unique(regions):
+        rows = np.flatnonzero(regions == region)
+        total = np.concatenate(([0], np.cumsum(lengths[rows])))
+        width = min(WINDOW_LINES, len(rows))
+        blocks = total[width:] - total[:-width]
+        peak, empty = int(blocks.argmax()), np.flatnonzero(blocks == 0)
+        surge = 0 if region else int(max(empty[empty < peak], default=-width)) + width
+        if region:
+            peak = int(max(np.flatnonzero(blocks), default=0))
+        dive = int(min(empty[empty > peak], default=len(rows)))
+        if total[dive] - total[surge] > most:
+            best, most = rows[surge:dive], total[dive] - total[surge]
+    return " ".join(lines[i][0] for i in best if lines[i][0])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -157,6 +157,14 @@ def test_main_text_goes_on_across_single_adverts():
     assert main_text("<p>Far off.</p>" + parts[3] * 3 + "".join(parts)) == "T A a. B b. C is the longest one of all. D d d. E."
 
 
+def test_main_text_outside_and_inside_articles():
+    text = "".join(f"<p>{'Some long text. ' * 5}</p>" for _ in range(4))
+    want = " ".join(["Some long text."] * 20)
+    assert main_text(f"<div>{text}</div><article>A teaser</article>") == want
+    links = "<p><a>see also</a></p>" * 3
+    assert main_text(f"<p>Hi.</p><article><h1><a>T</a></h1><p>Start.</p>{links}{text}{links}</article>") == f"T Start. see also see also see also {want}"
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(6)
     rows = [(i, prose(draw, draw.randint(0, 40)), draw.choice(["a", "b", "b", "b", "c", None])) for i in range(3000)] + [(9000, None, "z")]
