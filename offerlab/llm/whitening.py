@@ -36,41 +36,44 @@ def product(a: BlockMatrix, b: BlockMatrix, tasks: int) -> BlockMatrix:
     return BlockMatrix(java, a.rowsPerBlock, b.colsPerBlock)
 
 
-def block_matrix(rows: DataFrame, centre: np.ndarray, stripes: int = 1) -> BlockMatrix:
-    """Rows (row, values) less ``centre``, ``BLOCK_ROWS`` to a block; block i stands in column i mod ``stripes``."""
-    width = len(centre)
+def centred_blocks(rows: DataFrame, centre: np.ndarray) -> DataFrame:
+    """Rows (row, values) less ``centre``, ``BLOCK_ROWS`` to a block, written once for all products."""
 
     def blocks(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("row")
         values = np.stack(part["values"].to_numpy()) - centre
         return pd.DataFrame({"block": [part["row"].iloc[0] // BLOCK_ROWS], "height": [len(part)], "values": [values.ravel()]})
 
-    made = (rows.groupBy(F.expr(f"row div {BLOCK_ROWS}").alias("block"))
-            .applyInPandas(blocks, "block long, height int, values array<double>"))
-    return BlockMatrix(made.rdd.map(lambda b: ((b.block, b.block % stripes), DenseMatrix(b.height, width, b["values"], True))),
+    return stored(rows.groupBy(F.expr(f"row div {BLOCK_ROWS}").alias("block"))
+                  .applyInPandas(blocks, "block long, height int, values array<double>"), "blocks")
+
+
+def block_matrix(blocks: DataFrame, width: int, stripes: int = 1) -> BlockMatrix:
+    """The matrix of ``blocks``; block i stands in column i mod ``stripes``."""
+    return BlockMatrix(blocks.rdd.map(lambda b: ((b.block, b.block % stripes), DenseMatrix(b.height, width, b["values"], True))),
                        BLOCK_ROWS, width)
 
 
-def covariance(rows: DataFrame, centre: np.ndarray, count: int) -> np.ndarray:
-    """Covariance of the columns of (row, values), centred before multiplying, with divisor ``count``."""
-    x = block_matrix(rows, centre)
+def covariance(blocks: DataFrame, width: int, count: int) -> np.ndarray:
+    """Covariance, with divisor ``count``, of the columns of centred blocks."""
+    x = block_matrix(blocks, width)
     tasks = -(-count // (BLOCK_ROWS * BLOCKS_PER_TASK))
     return product(x.transpose(), x, tasks).toLocalMatrix().toArray() / count
 
 
-def projected(rows: DataFrame, centre: np.ndarray, count: int, onto: np.ndarray) -> DataFrame:
-    """Rows (row, values) less ``centre`` times the small matrix ``onto``, as (row, whitened)."""
+def projected(blocks: DataFrame, count: int, onto: np.ndarray) -> DataFrame:
+    """Centred blocks times the small matrix ``onto``, as (row, values)."""
     stripes = int(np.ceil(np.sqrt(count / BLOCK_ROWS)))  # copies of the small matrix, so that as many tasks share each part
     height, width = onto.shape
-    small = rows.sparkSession.sparkContext.parallelize(
+    small = blocks.sparkSession.sparkContext.parallelize(
         [((i, 0), DenseMatrix(height, width, onto.ravel(order="F"))) for i in range(stripes)], 1)
-    result = product(block_matrix(rows, centre, stripes), BlockMatrix(small, height, width), stripes)
+    result = product(block_matrix(blocks, height, stripes), BlockMatrix(small, height, width), stripes)
 
     def lines(block) -> Iterator[tuple[int, list[float]]]:
         (i, _), values = block
         return ((i * BLOCK_ROWS + k, line) for k, line in enumerate(values.toArray().tolist()))
 
-    return rows.sparkSession.createDataFrame(result.blocks.flatMap(lines), "row long, whitened array<double>")
+    return blocks.sparkSession.createDataFrame(result.blocks.flatMap(lines), "row long, values array<double>")
 
 
 def whiten(vectors: DataFrame, components: int, id_col: str = "vec_id", vector_col: str = "embedding") -> tuple[DataFrame, Whitening | None]:
@@ -97,8 +100,8 @@ def whiten(vectors: DataFrame, components: int, id_col: str = "vec_id", vector_c
     count = sizes["n"]
     sums = np.array([r["total"] for r in rows.select(F.posexplode("values").alias("at", "value")).groupBy("at")
                      .agg(F.sum("value").alias("total")).orderBy("at").collect()])
-    centre = sums / count
-    variances, directions = np.linalg.eigh(covariance(rows, centre, count))
+    blocks = centred_blocks(rows, sums / count)
+    variances, directions = np.linalg.eigh(covariance(blocks, len(sums), count))
     total = variances.sum()
     firm = variances > len(variances) * np.finfo(float).eps * variances.max()
     keep = np.flatnonzero(firm)[::-1][:components]
@@ -106,9 +109,10 @@ def whiten(vectors: DataFrame, components: int, id_col: str = "vec_id", vector_c
     if not len(keep):
         return (rows.select(F.col("id").alias(id_col), "vector", F.array().cast("array<double>").alias("whitened")),
                 Whitening(count, sums, variances, directions, variances, 0.0))
-    white = stored(projected(rows, centre, count, directions / np.sqrt(variances)), "whitened")
-    error = np.abs(covariance(white.withColumnRenamed("whitened", "values"), np.zeros(len(keep)), count) - np.eye(len(keep))).max()
-    return (rows.join(white, "row").select(F.col("id").alias(id_col), "vector", "whitened"),
+    white = stored(projected(blocks, count, directions / np.sqrt(variances)), "whitened")
+    again = covariance(centred_blocks(white, np.zeros(len(keep))), len(keep), count)
+    error = np.abs(again - np.eye(len(keep))).max()
+    return (rows.join(white.withColumnRenamed("values", "whitened"), "row").select(F.col("id").alias(id_col), "vector", "whitened"),
             Whitening(count, sums, variances, directions, variances / total, float(error)))
 
 
