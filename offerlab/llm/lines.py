@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -12,8 +12,7 @@ from offerlab.llm.contamination import mixed
 from offerlab.llm.simhash import BITS, HASHES_AT_ONCE, fingerprint_groups
 from offerlab.llm.store import corpus_table, stored
 
-LEADING_TOKENS, FIELDS, MIN_FIELD_TOKENS = 3, 4, 12
-COPY_BITS = 4
+LEADING_TOKENS, COPY_BITS = 3, 4
 
 
 def content_print(text: str | None) -> int:
@@ -29,34 +28,37 @@ def content_print(text: str | None) -> int:
     return int(np.packbits(2 * ones > len(starts)).view(">i8")[0])
 
 
-def template_keys() -> Column:
-    """Keys of the templates a line (columns leaf, tokens) could follow.
-
-    The first is the line itself. A line of at least ``MIN_FIELD_TOKENS`` tokens also
-    has, for each quarter of the tokens behind the leading ones, the template in which
-    that quarter is a variable field.
-    """
-    tail = F.expr(f"slice(tokens, {LEADING_TOKENS + 1}, size(tokens))")
-    step = F.ceil((F.size("tokens") - LEADING_TOKENS) / FIELDS).cast("int")
-    general = [F.xxhash64("leaf", F.lit(i), F.array_join(F.concat(F.slice(tail, F.lit(1), step * i),
-                                                                  F.slice(tail, step * (i + 1) + 1, F.size("tokens"))), " "))
-               for i in range(FIELDS)]
-    whole = F.xxhash64("leaf", F.array_join(tail, " "))
-    return F.when(F.size("tokens") >= MIN_FIELD_TOKENS, F.array(whole, *general)).otherwise(F.array(whole))
-
-
 def recurring(rows: DataFrame, key: str, source: str, min_docs: int) -> DataFrame:
     """Values of ``key`` that occur with at least ``min_docs`` values of ``source``."""
     return (rows.select(key, source).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("sources"))
             .where(F.col("sources") >= min_docs).select(key))
 
 
+def line_templates(seen: DataFrame, min_docs: int) -> DataFrame:
+    """Template of each kind of line, as (kind, template); kinds that follow none are left out.
+
+    ``seen`` has kind (a number for each different line), leaf, tokens and group (of
+    documents). A token behind the leading ones is fixed if ``min_docs`` groups have it in
+    this place of this leaf; the others are variable fields. A template may have one field,
+    or one for every four tokens, and must have as many fixed tokens behind the leading ones.
+    """
+    tail = F.posexplode(F.expr(f"slice(tokens, {LEADING_TOKENS + 1}, size(tokens))")).alias("place", "token")
+    word = F.xxhash64("leaf", "place", "token").alias("word")
+    fixed = stored(recurring(seen.select("leaf", "group", tail).select(word, "group"), "word", "group", min_docs), "fixed_tokens")
+    kinds = seen.select("kind", "leaf", F.size("tokens").alias("size"), "tokens").dropDuplicates(["kind"])
+    known = (kinds.select("kind", "leaf", tail).select("kind", word).join(fixed, "word", "left_semi")
+             .groupBy("kind").agg(F.bit_xor("word").alias("words"), F.count(F.lit(1)).alias("fixed")))
+    fields = F.greatest(F.col("size") - LEADING_TOKENS, F.lit(0)) - F.coalesce("fixed", F.lit(0))
+    allowed = (fields == 0) | ((fields <= F.greatest(F.lit(1), F.floor(F.col("size") / 4))) & (fields <= F.col("fixed")))
+    return kinds.join(known, "kind", "left").where(allowed).select("kind", F.xxhash64("leaf", "words").alias("template"))
+
+
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop lines whose template occurs in at least ``min_docs`` different documents.
 
-    Adds n_lines and n_dropped; the remaining lines stay as they are. Tokens with a digit
-    are variable. A tree of fixed depth sorts lines by token count and leading tokens;
-    only lines whose leaf recurs are compared further (see ``template_keys``). Copies of
+    Adds n_lines and n_dropped; the remaining lines stay as they are. A tree of fixed depth
+    sorts lines by token count and leading tokens, tokens with a digit being variable; within
+    a leaf that recurs, ``line_templates`` learns which other tokens vary. Copies of
     a document do not make its lines recur: exact and near copies, by the SimHash of
     the whole text, count as one document, however many there are. Blank lines stay. Null and empty texts pass
     unchanged, with no line dropped. Rows equal in id and text are treated alike.
@@ -69,18 +71,22 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc
     tokens = lambda x: F.split(F.btrim(masked(x)), r"\s+")
     leaf = lambda t: F.xxhash64(F.size(t), F.array_join(F.slice(t, 1, LEADING_TOKENS), " "))
     code = pandas_udf(lambda texts: pd.Series([content_print(t) for t in texts], dtype="int64"), "long")
-    parsed = docs.where("text <> ''").select(
-        F.col("doc").alias("id"), "text", F.xxhash64("text").alias("print"), F.transform(line, tokens).alias("lines"))
-    leaves = parsed.withColumn("leaves", F.transform("lines", leaf))
-    common = stored(recurring(leaves.select("print", F.explode(F.array_distinct("leaves")).alias("leaf")), "leaf", "print", min_docs), "leaves")
-    lines = (leaves.select("id", "print", code("text").alias("fingerprint"), F.posexplode(F.arrays_zip("leaves", "lines")).alias("at", "line"))
-             .select("id", "print", "fingerprint", "at", F.col("line.leaves").alias("leaf"), F.col("line.lines").alias("tokens"))
-             .where(F.array_join("tokens", "") != ""))
-    keyed = stored(lines.join(common, "leaf").select("id", "print", "fingerprint", "at", template_keys().alias("keys")), "lines")
-    copies = stored(fingerprint_groups(stored(keyed.select("fingerprint").distinct(), "fingerprints"), COPY_BITS), "copies")
-    seen = keyed.select("fingerprint", F.explode("keys").alias("key")).distinct().join(copies, "fingerprint")
-    templates = stored(recurring(seen, "key", "group", min_docs), "templates")
-    drops = stored(keyed.select("id", "print", "at", F.explode("keys").alias("key")).join(templates, "key", "left_semi")
+    texts = docs.where("text <> ''").select(F.col("doc").alias("id"), "text", F.xxhash64("text").alias("print"))
+    leaves = texts.select("print", F.explode(F.array_distinct(F.transform(line, lambda x: leaf(tokens(x))))).alias("leaf"))
+    common = stored(recurring(leaves, "leaf", "print", min_docs), "leaves")
+    # the fingerprint is a column of the whole document, so its text goes to Python once, not with every line
+    lines = (texts.withColumn("fingerprint", code("text"))
+             .select("id", "print", "fingerprint", F.posexplode(line).alias("at", "line"))
+             .select("id", "print", "fingerprint", "at", tokens(F.col("line")).alias("tokens"))
+             .where(F.col("tokens")[0] != "").withColumn("leaf", leaf(F.col("tokens"))))
+    lines = stored(lines.join(common, "leaf").withColumn("kind", F.xxhash64("leaf", "tokens")), "lines")
+    copies = stored(fingerprint_groups(stored(lines.select("fingerprint").distinct(), "fingerprints"), COPY_BITS), "copies")
+    seen = stored(lines.select("kind", "leaf", "tokens", "fingerprint").dropDuplicates(["kind", "fingerprint"])
+                  .join(copies, "fingerprint").dropDuplicates(["kind", "group"]).drop("fingerprint"), "line_kinds")
+    kinds = stored(line_templates(seen, min_docs), "templates")
+    common = recurring(seen.join(kinds, "kind").select("template", "group"), "template", "group", min_docs)
+    gone = stored(kinds.join(common, "template", "left_semi").select("kind"), "recurring_kinds")
+    drops = stored(lines.select("id", "print", "at", "kind").join(gone, "kind", "left_semi")
                    .groupBy("id", "print").agg(F.collect_set("at").alias("drops")), "drops")
     same = F.col("doc").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("print"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), "drops")

@@ -49,6 +49,42 @@ def test_copies_count_as_one_document(documents):
     assert got == {i: text.removesuffix(f"\n{notice}") for i, text in rows}
 
 
+def plain_templates(rows, min_docs):
+    """Lines to drop by a direct reading of the rule, for documents that are no copies of each other."""
+    lines = {}
+    for i, text in rows:
+        for at, line in enumerate(text.split("\n")):
+            words = ["<*>" if any(c.isdigit() for c in w) else w for w in line.split()]
+            lines[i, at] = words
+    place = lambda words, k: (len(words), *words[:3], k, words[k])
+    holders, templates = {}, {}
+    for (i, at), words in lines.items():
+        for k in range(3, len(words)):
+            holders.setdefault(place(words, k), set()).add(i)
+    for (i, at), words in lines.items():
+        form = tuple(w if k < 3 or len(holders[place(words, k)]) >= min_docs else None for k, w in enumerate(words))
+        fields, fixed = form.count(None), len(form[3:]) - form.count(None)
+        if words and (not fields or fields <= max(1, len(words) // 4) and fields <= fixed):
+            templates.setdefault(form, set()).add((i, at))
+    return {place for held in templates.values() if len({i for i, _ in held}) >= min_docs for place in held}
+
+
+def test_line_templates_equal_a_direct_reading_of_the_rule(documents):
+    draw = random.Random(8)
+    forms = ["This article was written by {}", "Share it on {} or tell {} about it", "Read more", "By {} with {} and {} too", "Sent from my {}"]
+    rows = []
+    for i in range(60):  # made-up footers between prose
+        text = [prose(draw, draw.randrange(4, 30)) for _ in range(6)]
+        for form in forms:
+            if draw.random() < 0.5:
+                text.insert(draw.randrange(6), form.format(*draw.choices(WORDS, k=3)))
+        rows.append((i, "\n".join(text)))
+    gone = plain_templates(rows, 10)
+    want = {i: "\n".join(line for at, line in enumerate(text.split("\n")) if (i, at) not in gone) for i, text in rows}
+    got = {r["doc_id"]: r["text"] for r in drop_recurring_lines(documents(rows)).collect()}
+    assert got == want and not any("written by" in text or "Read more" in text for text in got.values())
+
+
 def test_licenses(documents):
     wrapped = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
                "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation "
