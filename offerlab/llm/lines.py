@@ -67,19 +67,21 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc
     names = docs.columns
     docs = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     line = F.split("text", "\n")
+    even = lambda x: F.btrim(F.when(F.contains(x, F.lit("  ")) | F.contains(x, F.lit("\t")), F.regexp_replace(x, r"\s+", " ")).otherwise(x))
     masked = lambda x: F.when(x.rlike(r"\d"), F.regexp_replace(x, r"\S*\d\S*", "<*>")).otherwise(x)  # most lines have none
-    tokens = lambda x: F.split(F.btrim(masked(x)), r"\s+")
-    leaf = lambda t: F.xxhash64(F.size(t), F.array_join(F.slice(t, 1, LEADING_TOKENS), " "))
+    spaces = lambda x: F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit("")))
+    leaf = lambda x: F.xxhash64(spaces(x), masked(F.substring_index(x, " ", LEADING_TOKENS)))
     code = pandas_udf(lambda texts: pd.Series([content_print(t) for t in texts], dtype="int64"), "long")
     texts = docs.where("text <> ''").select(F.col("doc").alias("id"), "text", F.xxhash64("text").alias("print"))
-    leaves = texts.select("print", F.explode(F.array_distinct(F.transform(line, lambda x: leaf(tokens(x))))).alias("leaf"))
+    leaves = texts.select("print", F.explode(F.array_distinct(F.transform(F.transform(line, even), leaf))).alias("leaf"))
     common = stored(recurring(leaves, "leaf", "print", min_docs), "leaves")
     # the fingerprint is a column of the whole document, so its text goes to Python once, not with every line
     lines = (texts.withColumn("fingerprint", code("text"))
              .select("id", "print", "fingerprint", F.posexplode(line).alias("at", "line"))
-             .select("id", "print", "fingerprint", "at", tokens(F.col("line")).alias("tokens"))
-             .where(F.col("tokens")[0] != "").withColumn("leaf", leaf(F.col("tokens"))))
-    lines = stored(lines.join(common, "leaf").withColumn("kind", F.xxhash64("leaf", "tokens")), "lines")
+             .select("id", "print", "fingerprint", "at", even(F.col("line")).alias("line")).where("line <> ''")
+             .withColumn("leaf", leaf(F.col("line"))))
+    lines = stored(lines.join(common, "leaf").withColumn("tokens", F.split(masked(F.col("line")), " ")).drop("line")
+                   .withColumn("kind", F.xxhash64("leaf", "tokens")), "lines")
     copies = stored(fingerprint_groups(stored(lines.select("fingerprint").distinct(), "fingerprints"), COPY_BITS), "copies")
     seen = stored(lines.select("kind", "leaf", "tokens", "fingerprint").dropDuplicates(["kind", "fingerprint"])
                   .join(copies, "fingerprint").dropDuplicates(["kind", "group"]).drop("fingerprint"), "line_kinds")
