@@ -19,18 +19,18 @@ VIEW_COLUMNS = ["age", "contact", "poutcome", "previously_contacted", "euribor3m
 _TEXT = ["contact", "poutcome", "default", "loan", "job", "marital", "education"]
 
 
-def feature_snapshot(contacts: DataFrame) -> DataFrame:
-    """One row per customer key from its newest (highest ``seq``) contact record.
+def feature_snapshot(contacts: DataFrame, keys: tuple[str, ...] = ("client_event_id",)) -> DataFrame:
+    """One row per customer key (or other ``keys``) from its newest (highest ``seq``) contact record.
 
     ``max_by`` is a partial aggregate: each task keeps one candidate per key before
     the shuffle, so a key that holds a large share of the rows costs no more than
     any other.
     """
-    newest = contacts.groupBy("client_event_id").agg(
+    newest = contacts.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(f"`{c}`") for c in
                             ["seq", "age", "contact", "poutcome", "pdays", "euribor3m", "default", "loan",
                              "job", "marital", "education"]]), F.col("seq")).alias("r"))
-    cols = [F.col("client_event_id"), F.col("r.seq").alias("source_seq"), F.col("r.age").alias("age")]
+    cols = [*keys, F.col("r.seq").alias("source_seq"), F.col("r.age").alias("age")]
     for c in ["contact", "poutcome"]:
         cols.append(tidy(F.col(f"r.{c}")).alias(c))
     cols.append(F.when(F.col("r.pdays").isNull(), None)
@@ -41,6 +41,28 @@ def feature_snapshot(contacts: DataFrame) -> DataFrame:
     return newest.select(*cols)
 
 
+def features_as_of(contacts: DataFrame, days: DataFrame, time_to_live: int) -> DataFrame:
+    """Features of each customer as they stood before each of the wanted ``days`` (client_event_id, day).
+
+    The newest contact record of the ``time_to_live`` days before the day counts, never one
+    of the day itself or later. Adds feature_status: 'fresh' if there is such a record,
+    'expired' if all are older, 'unknown' without any; features are null unless fresh.
+
+    Time is cut into buckets of ``time_to_live`` days. A record can only serve its own
+    bucket and the next, so customers are joined bucket by bucket, after reducing their
+    records to one a day: the work for a customer grows with the days, not with its rows.
+    """
+    bucket = lambda day: F.floor(F.unix_date(day) / time_to_live)
+    daily = contacts.groupBy("client_event_id", "contact_date").agg(F.max_by(F.struct(*contacts.columns), "seq").alias("r")).select("r.*")
+    served = daily.withColumn("bucket", F.explode(F.array(bucket("contact_date"), bucket("contact_date") + 1)))
+    age = F.datediff("day", "contact_date")
+    near = days.withColumn("bucket", bucket("day")).join(served, ["client_event_id", "bucket"]).where(age.between(1, time_to_live))
+    first = contacts.groupBy("client_event_id").agg(F.min("contact_date").alias("first_date"))
+    status = (F.when(F.col("source_seq").isNotNull(), "fresh").when(F.col("first_date") < F.col("day"), "expired").otherwise("unknown"))
+    return (days.join(first, "client_event_id", "left").join(feature_snapshot(near, ("client_event_id", "day")), ["client_event_id", "day"], "left")
+            .select("client_event_id", "day", status.alias("feature_status"), "source_seq", *VIEW_COLUMNS))
+
+
 def rate_median_column(contacts: DataFrame) -> DataFrame:
     """One row: the exact interpolated median of ``euribor3m``, 2.5 if there is none.
 
