@@ -139,6 +139,11 @@ def activate(spark: SparkSession, root: str, registry: str, version: str, approv
     return version
 
 
+def put_in_force(spark: SparkSession, registry: str, version: str, approved_by: str, approved_on: str) -> None:
+    """Put ``version`` in force without the gate, after a trial in service has been its test."""
+    _record(spark, registry, len(history(spark, registry)), "activate", version, approved_by, approved_on)
+
+
 def roll_back(spark: SparkSession, registry: str, approved_by: str, approved_on: str) -> str:
     """Put the version before the active one back in force and return it."""
     events = history(spark, registry)

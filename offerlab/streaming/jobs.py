@@ -58,15 +58,17 @@ def _files(spark: SparkSession, schema: T.StructType, folder: str, max_files: in
 
 
 def decide_stream(spark: SparkSession, source: str, schema: T.StructType, snapshot: DataFrame, median: float,
-                  catalog: Catalog, params: pol.Param, version: str, log_dir: str, checkpoint: str,
-                  max_files: int | None = None) -> None:
+                  catalog: Catalog, params: pol.Param | None, version: str | None, log_dir: str, checkpoint: str,
+                  max_files: int | None = None, decide: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Decide and audit requests as their files arrive.
 
     Retries (exact copies) are dropped within a micro-batch and, however late they
     come, by comparing with the log's records of the same days; a late request that
     is new gets its decision. Each micro-batch is appended to the audit log under
-    its batch id, which makes a replayed batch a no-op.
+    its batch id, which makes a replayed batch a no-op. ``decide`` makes records of resolved
+    requests; without it, LinUCB with ``params`` decides as ``version``.
     """
+    decide = decide or (lambda rows: dec.decision_records(rows, catalog, pol.LinUCB(), params, "linucb", version))
     stream = as_utc(_files(spark, schema, source, max_files))
     # The customer features are fixed when the stream starts: written once to the
     # shared folder and read by every micro-batch instead of being recomputed.
@@ -77,7 +79,7 @@ def decide_stream(spark: SparkSession, source: str, schema: T.StructType, snapsh
     def batch(df: DataFrame, batch_id: int) -> None:
         valid = req.violations(df.dropDuplicates(["request_id", "requested_at"])).where("valid").drop("valid", "violations")
         resolved = req.resolve(valid, snapshot, median).where(F.col("feature_source") != "not_found")
-        records = dec.decision_records(resolved, catalog, pol.LinUCB(), params, "linucb", version)
+        records = decide(resolved)
         if exists(spark, f"{log_dir}/_commits"):
             days = [d for d, in df.select(F.to_date("requested_at")).distinct().collect()]
             known = audit.read(spark, log_dir, dec.RECORD_SCHEMA).where(F.col("log_date").isin(days))
