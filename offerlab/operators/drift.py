@@ -31,17 +31,17 @@ def value_counts(rows: DataFrame, side: Column, features: Sequence[str]) -> Data
             .where(F.col("value").isNotNull()).groupBy("feature", "side", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def ascending(counts: DataFrame, totals: dict[str, Column], sums: dict[str, Column], buckets: int = 4096) -> DataFrame:
+def ascending(counts: DataFrame, totals: dict[str, Column], sums: dict[str, Column], buckets: int = 128) -> DataFrame:
     """Per feature ``totals`` and running ``sums`` over its values in rising order.
 
-    ``counts`` has one row per feature and value. Sums are taken per equal-width bucket
-    of values with those of earlier buckets added back, so no feature sits in one task.
+    ``counts`` has one row per feature and value. Sums are taken per bucket of values with
+    those of earlier buckets added back, so no feature sits in one task. The buckets hold
+    about equally many values, whatever their spread: their edges come from a quantile sketch.
     """
-    stats = counts.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"),
-                                          *[c.alias(name) for name, c in totals.items()])
-    width = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / buckets).otherwise(F.lit(1.0))
-    bucket = F.least(F.floor((F.col("value") - F.col("_lo")) / width), F.lit(buckets - 1)).cast("long")
-    return running_sums(counts.join(F.broadcast(stats), "feature"), ["feature"], "value", bucket, sums).drop("_lo", "_hi")
+    edges = F.percentile_approx("value", [i / buckets for i in range(1, buckets)], 4 * buckets)
+    stats = counts.groupBy("feature").agg(edges.alias("_edges"), *[c.alias(name) for name, c in totals.items()])
+    bucket = F.size(F.filter("_edges", lambda e: e <= F.col("value")))
+    return running_sums(counts.join(F.broadcast(stats), "feature"), ["feature"], "value", bucket, sums).drop("_edges")
 
 
 def quantiles(counts: DataFrame, at: Sequence[float]) -> DataFrame:
@@ -59,14 +59,15 @@ def quantiles(counts: DataFrame, at: Sequence[float]) -> DataFrame:
             .select("feature", F.col("q.v").alias("q")))
 
 
-def psi_edges(samples: DataFrame) -> DataFrame:
-    """Bin edges per feature: distinct reference deciles, else 11 equal-width edges over both sides."""
+def psi_edges(samples: DataFrame, digits: int | None = None) -> DataFrame:
+    """Bin edges per feature: distinct reference deciles, else 11 equal-width edges over both sides; rounded if told."""
+    rounded = lambda edges: edges if digits is None else F.transform(edges, lambda e: F.round(e, digits))
     deciles = quantiles(samples.where("side = 'reference'").select("feature", "value", "n"), QUANTILES)
     stats = samples.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi")).join(deciles, "feature", "left")
-    q = F.array_distinct(F.coalesce(F.col("q"), F.array()))
+    q = F.array_distinct(F.coalesce(rounded(F.col("q")), F.array()))
     step = (F.col("_hi") - F.col("_lo")) / 10.0
     equal = F.concat(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.col("_lo") + i * step), F.array("_hi"))
-    return stats.select("feature", F.when(F.size(q) >= 3, q).otherwise(equal).alias("edges"))
+    return stats.select("feature", F.when(F.size(q) >= 3, q).otherwise(rounded(equal)).alias("edges"))
 
 
 def bin_index(value: Column, edges: Column) -> Column:
@@ -78,9 +79,9 @@ def bin_index(value: Column, edges: Column) -> Column:
             .when(value == last, nbins - 1).otherwise(below))
 
 
-def psi(samples: DataFrame) -> DataFrame:
+def psi(samples: DataFrame, digits: int | None = None) -> DataFrame:
     """PSI per feature with its band, from :func:`value_counts`; shares are count / size + 1e-6 over every bin."""
-    edges = psi_edges(samples)
+    edges = psi_edges(samples, digits)
     sizes = samples.groupBy("feature", "side").agg(F.sum("n").alias("n"))
     binned = samples.join(F.broadcast(edges), "feature").withColumn("bin", bin_index(F.col("value"), F.col("edges")))
     counts = binned.where(F.col("bin").isNotNull()).groupBy("feature", "side", "bin").agg(F.sum("n").alias("c"))
@@ -105,15 +106,20 @@ def ks_pvalue(stat: Column, n: Column, m: Column, terms: int = 100) -> Column:
     return F.when(s < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def ks_test(samples: DataFrame) -> DataFrame:
-    """Two-sample KS statistic, p-value and drift flag per feature, from the counts of each value."""
+def ks_statistic(samples: DataFrame) -> DataFrame:
+    """Largest gap d between the windows' distribution functions, and their sizes n and m, per feature that has both."""
     counts = samples.groupBy("feature", "value").agg(
         F.coalesce(F.sum(F.when(F.col("side") == "reference", F.col("n"))), F.lit(0)).alias("r"),
         F.coalesce(F.sum(F.when(F.col("side") == "current", F.col("n"))), F.lit(0)).alias("c"))
     cum = ascending(counts, {"n": F.sum("r"), "m": F.sum("c")}, {"cr": F.col("r"), "cc": F.col("c")})
     gap = F.abs(F.try_divide(F.col("cr"), F.col("n")) - F.try_divide(F.col("cc"), F.col("m")))
-    stat = (cum.where((F.col("n") > 0) & (F.col("m") > 0)).groupBy("feature")
+    return (cum.where((F.col("n") > 0) & (F.col("m") > 0)).groupBy("feature")
             .agg(F.max(gap).alias("d"), F.first("n").alias("n"), F.first("m").alias("m")))
+
+
+def ks_test(samples: DataFrame) -> DataFrame:
+    """Two-sample KS statistic, p-value and drift flag per feature, from the counts of each value."""
+    stat = ks_statistic(samples)
     p = ks_pvalue(F.col("d"), F.col("n").cast("double"), F.col("m").cast("double"))
     return stat.select("feature", F.round("d", 4).alias("ks_stat"), F.round(p, 4).alias("p_value"), (p < 0.05).alias("drift"))
 
@@ -126,6 +132,35 @@ def drift_report(psi_rows: DataFrame, ks_rows: DataFrame, alert_at: float = 0.25
                     F.max(alert.cast("int")).over(Window.partitionBy()).cast("boolean").alias("retrain_recommended"))
 
 
+def score_summary(decisions: DataFrame) -> DataFrame:
+    """How often each score was served per day, policy and version: mergeable, and enough to compare any two windows."""
+    rows = decisions.dropDuplicates(["decision_id", "service_instance", "ts"]).where(~F.isnan("score"))
+    return (rows.groupBy("policy_name", "policy_version", F.to_date("ts").alias("day"), F.col("score").alias("value"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def compared_scores(summary: DataFrame, reference_days: int = 30) -> DataFrame:
+    """Samples (feature, side, value, n) of each day against the days before it, and of each version against the one before.
+
+    feature is a struct of policy_name, comparison ('day' or 'version') and current.
+    """
+    name = lambda kind, current: F.struct("policy_name", F.lit(kind).alias("comparison"), current.alias("current")).alias("feature")
+    days = summary.select("policy_name", F.col("day").alias("served")).distinct()
+    daily = summary.groupBy("policy_name", "day", "value").agg(F.sum("n").alias("n"))
+    later = F.explode(F.transform(F.sequence(F.lit(0), F.lit(reference_days)), lambda i: F.date_add("day", i)))
+    by_day = (daily.withColumn("served", later).join(F.broadcast(days), ["policy_name", "served"])  # one row per policy and day
+              .select(name("day", F.date_format("served", "yyyy-MM-dd")), (F.col("served") == F.col("day")).alias("now"), "value", "n"))
+    versions = summary.select("policy_name", "policy_version").distinct()
+    order = Window.partitionBy("policy_name").orderBy("policy_version")
+    ends = versions.withColumn("later", F.lead("policy_version").over(order))
+    sides_ = F.explode(F.array(F.struct(F.col("policy_version").alias("version"), F.lit(True).alias("now")),
+                               F.struct(F.col("later").alias("version"), F.lit(False).alias("now"))))
+    by_version = (summary.join(F.broadcast(ends), ["policy_name", "policy_version"]).withColumn("s", sides_)
+                  .where("s.version is not null").select(name("version", F.col("s.version")), "s.now", "value", "n"))
+    side = F.when(F.col("now"), "current").otherwise("reference").alias("side")
+    return by_day.unionByName(by_version).groupBy("feature", side, "value").agg(F.sum("n").alias("n"))
+
+
 def histograms(samples: DataFrame, psi_rows: DataFrame, top: int = 3, bins: int = 20) -> DataFrame:
     """Density histograms of both windows for the ``top`` features with the highest PSI."""
     w = Window.orderBy(F.col("psi_raw").desc(), F.col("feature").asc())

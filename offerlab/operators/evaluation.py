@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +64,24 @@ def off_policy_value(weights: DataFrame, policies: list[str] | None = None) -> D
         F.round(F.when(F.col("test_rows") > 0, F.col("matches") / F.col("test_rows")).otherwise(0.0), 4).alias("match_rate"),
         F.round(F.when(has, F.col("_wr") / F.col("test_rows")).otherwise(0.0), 3).alias("ips"),
         F.round(F.when(has, F.col("_wr") / F.col("_w")).otherwise(0.0), 3).alias("snips"))
+
+
+def resampled_sums(units: DataFrame, key: str, columns: list[str], resamples: int = 1000, seed: int = 42) -> DataFrame:
+    """Sums of ``columns`` in each of ``resamples`` bootstrap samples of ``units``, as (resample, *columns).
+
+    Drawing as many units as there are, with replacement, takes each about Poisson(1) times.
+    These numbers are drawn per unit from its key, so all resamples come from one reading
+    of the units, in any partitioning, and each task returns one row per resample.
+    """
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((resamples, len(columns)))
+        for batch in batches:
+            values = batch[columns].to_numpy(float)
+            for i in range(0, len(batch), 512):
+                draws = [np.random.Generator(np.random.Philox(key=k)).poisson(1.0, resamples) for k in batch["draw"].iloc[i:i + 512].to_numpy().view(np.uint64)]
+                total += np.stack(draws, axis=1) @ values[i:i + 512]
+        yield pd.DataFrame(total, columns=columns).assign(resample=np.arange(resamples))
+
+    parts = units.select(F.xxhash64(F.lit(seed), key).alias("draw"), *columns).mapInPandas(
+        sums, ", ".join([f"{c} double" for c in columns] + ["resample int"]))
+    return parts.groupBy("resample").agg(*[F.sum(c).alias(c) for c in columns])

@@ -59,6 +59,18 @@ def reward_health(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF,
     return drift.reward_health(fb, ref).withColumnRenamed("key", "offer_id")
 
 
+def score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Shifts of the served scores from one day to the next and from one version to the next, per policy.
+
+    The log is read once, into counts of each score per day, policy and version.
+    """
+    summary = stored(drift.score_summary(Inputs(spark, root).t.decision_audit), "score_summary")
+    samples = stored(drift.compared_scores(summary), "compared_scores")
+    both = drift.psi(samples, digits=9).join(drift.ks_statistic(samples), "feature")
+    return both.select("feature.*", F.col("n").alias("reference_rows"), F.col("m").alias("current_rows"), F.col("psi_raw").alias("psi"),
+                       "band", F.col("d").alias("ks_stat"), (F.col("psi_raw") >= 0.25).alias("alert"))
+
+
 def drift_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """The monitoring run: per-feature drift with the latest reward status of every offer.
 

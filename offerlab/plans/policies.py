@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from offerlab.functions.text import tidy
 from offerlab.operators import features as feat
 from offerlab.operators import policies as pol
-from offerlab.operators.evaluation import holdout_rows, logged_weights, off_policy_value
+from offerlab.operators.evaluation import holdout_rows, logged_weights, off_policy_value, resampled_sums
 from offerlab.operators.feedback import DEFAULT_CUTOFF
 from offerlab.operators.prepare import age_band
 from offerlab.plans.base import Inputs
 from offerlab.plans.features import _CONTEXT_CTES
 from offerlab.plans.feedback import FEEDBACK_AT_DEFAULT_CUTOFF_SQL
-from offerlab.session import exists, new_run_dir, shared_root, write_text
+from offerlab.session import exists, new_run_dir, shared_root, stored, write_text
 
 # Per-offer statistics of the feedback at the default cutoff (DuckDB dialect).
 _FEEDBACK_STATS_CTES = "fb AS (" + FEEDBACK_AT_DEFAULT_CUTOFF_SQL + """),
@@ -75,6 +75,9 @@ UCBV_DECIDE_SQL = _UCB_SQL.replace("{index}", "m.mean + sqrt(2.0 * m.var * big_l
 UCB1_DECIDE_SQL = _UCB_SQL.replace("{index}", "m.mean + 1.0 * sqrt(2.0 * big_l / m.n)")
 
 
+#: the customer key of anonymous traffic, which stands for many people
+WALK_IN = "ce_000000000000"
+
 DECISION_COLUMNS = ["client_event_id", "offer_id", "score", "estimate", "explored", "reason_codes"]
 
 
@@ -300,11 +303,12 @@ def logged_contexts(inp: Inputs) -> DataFrame:
     return feat.with_context(inp.t.impression_contexts.dropDuplicates(["event_id"]), inp.median)
 
 
-def logged_context_choices(inp: Inputs, cutoff) -> DataFrame:
+def logged_context_choices(inp: Inputs, cutoff, *by: str) -> DataFrame:
     """Held-out impressions with the offer each policy chooses in the context logged with them.
 
     Impressions that agree in context, segment, logged offer, propensity and reward are
-    one row with their number n, so every policy decides once for each of those. The
+    one row with their number n, so every policy decides once for each of those; ``by``
+    names columns of the impressions that keep them apart. The
     policies are fitted at ``cutoff``, LinUCB on the logged contexts. Adds q_logged and
     q_chosen: margin times LinUCB's estimate, clipped to [0, 1]. Fails if an impression
     has no eligible offer.
@@ -318,12 +322,13 @@ def logged_context_choices(inp: Inputs, cutoff) -> DataFrame:
                "ucb1": (pol.UCB(t, "ucb1"), state("ucb")), "linucb": (pol.LinUCB(), state("linucb"))}
 
     test = holdout_rows(inp.t.offer_events, inp.t.conversion_feed, inp.catalog, cutoff)
-    rows = test.select("event_id", "offer_id", "propensity", "reward").join(logged, "event_id")
+    unit = F.when(F.col("client_event_id") == WALK_IN, F.col("event_id")).otherwise(F.col("client_event_id"))
+    rows = test.select("event_id", "offer_id", "propensity", "reward", unit.alias("unit")).join(logged, "event_id")
     gates = [f"g{a.index}" for a in inp.catalog.arms]
     segments = {"age_band": age_band(F.col("age")), "channel": tidy("contact"),
                 "prior_success": F.when(tidy("poutcome") == "success", "yes").otherwise("no")}
     keys = [c.alias(n) for n, c in segments.items()] + [g.alias(n) for n, g in zip(gates, inp.gates())]
-    groups = rows.groupBy("offer_id", "propensity", "reward", *feat.x_cols(), *keys).agg(F.count(F.lit(1)).alias("n"))
+    groups = rows.groupBy(*by, "offer_id", "propensity", "reward", *feat.x_cols(), *keys).agg(F.count(F.lit(1)).alias("n"))
     p, x = state("linucb"), feat.x_cols()
     q = F.create_map(*[c for a in inp.catalog.arms for c in (F.lit(a.offer_id), F.lit(a.margin) * F.least(F.greatest(
         sum((p(a.index, f"theta{i}") * x[i] for i in range(feat.DIM)), F.lit(0.0)), F.lit(0.0)), F.lit(1.0)))])
@@ -332,8 +337,8 @@ def logged_context_choices(inp: Inputs, cutoff) -> DataFrame:
         offer = pol.choose(scorer, inp.catalog, params, [F.col(g) for g in gates], x, F.lit(0))["offer_id"]
         chosen.append(F.struct(F.lit(name).alias("policy"), F.coalesce(
             offer, F.raise_error(F.lit("an impression has no eligible offer")).cast("string")).alias("chosen")))
-    return (groups.select("offer_id", "propensity", "reward", "n", *segments, q.alias("q"), F.explode(F.array(*chosen)).alias("c"))
-            .select("offer_id", "propensity", "reward", "n", *segments, "c.policy", "c.chosen",
+    return (groups.select(*by, "offer_id", "propensity", "reward", "n", *segments, q.alias("q"), F.explode(F.array(*chosen)).alias("c"))
+            .select(*by, "offer_id", "propensity", "reward", "n", *segments, "c.policy", "c.chosen",
                     F.element_at("q", F.col("offer_id")).alias("q_logged"), F.element_at("q", F.col("c.chosen")).alias("q_chosen")))
 
 
@@ -354,6 +359,31 @@ def ips_by_segment(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> Dat
                        F.round(snips - log_value, 3).alias("gain"))
 
 
+def policy_value_intervals(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF, resamples: int = 1000) -> DataFrame:
+    """Hold-out value of each policy and its gain over the log, with 95% bootstrap intervals over customers.
+
+    One customer's impressions are alike, so whole customers are drawn. Each walk-in
+    impression is a customer of its own.
+    """
+    rows = logged_context_choices(Inputs(spark, root), cutoff, "unit")
+    policies = ["greedy", "linucb", "ucb1", "ucbv"]
+    hit, only = F.when(F.col("chosen") == F.col("offer_id"), F.col("n")).otherwise(0), lambda p, c: F.sum(F.when(F.col("policy") == p, c).otherwise(0))
+    sums = {"rows": only("greedy", F.col("n")), "r": only("greedy", F.col("n") * F.col("reward"))}
+    for p in policies:
+        sums |= {f"{p}_hits": only(p, hit), f"{p}_wr": only(p, hit * F.col("reward") / F.col("propensity")), f"{p}_w": only(p, hit / F.col("propensity"))}
+    units = stored(rows.groupBy("unit").agg(*[c.cast("double").alias(name) for name, c in sums.items()]), "customer_sums")
+    each = lambda df: df.select("*", F.explode(F.array(*[F.struct(F.lit(p).alias("policy"), *[F.col(f"{p}_{c}").alias(c) for c in ("hits", "wr", "w")])
+                                                         for p in policies])).alias("p")).select("*", "p.*")
+    ips = F.try_divide("wr", "rows")
+    gain = F.when(F.col("hits") > 0, F.col("wr") / F.col("w") - F.col("r") / F.col("rows"))
+    ends = [F.percentile(c, F.lit(q)).alias(f"{name}_{end}") for name, c in (("ips", ips), ("gain", gain)) for end, q in (("low", 0.025), ("high", 0.975))]
+    spread = each(resampled_sums(units, "unit", list(sums), resamples)).groupBy("policy").agg(*ends)
+    whole = each(units.agg(F.count(F.lit(1)).alias("customers"), *[F.sum(c).alias(c) for c in sums])).where("customers > 0")
+    return whole.join(spread, "policy").select(
+        "policy", F.col("rows").cast("long").alias("test_rows"), "customers", F.col("hits").cast("long").alias("matches"), ips.alias("ips"),
+        "ips_low", "ips_high", gain.alias("gain"), "gain_low", "gain_high")
+
+
 def doubly_robust_value(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Doubly robust hold-out value of each policy, its standard error and whether it beats the log beyond chance.
 
