@@ -191,19 +191,28 @@ def repeated_strings(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"doc": doc[p], "print": print_[p], "low": place[a], "high": place[b] + length})
 
 
-def can_match(pieces: pd.DataFrame, length: int) -> np.ndarray:
-    """Whether another piece of the same gram goes on alike for half the missing bytes, to its left or right.
+def shared_parts(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
+    """The pieces that may share a string of ``length`` bytes with another of the same gram, cut to where it can lie.
 
-    Of a common string of ``length`` bytes, at least that much lies on one side of the gram.
+    Such a string has some bytes before the gram and the rest behind it. By the number
+    before it, in four steps, the strings all hold one fixed part around the gram; a
+    piece whose part no other piece has can't match there.
     """
-    half = -(-(length - GRAM) // 2)
-    sides = [[(b[a - half:a] if a >= half else None) for a, b in zip(pieces["anchor"], pieces["bytes"])],
-             [(b[a + GRAM:a + GRAM + half] if len(b) >= a + GRAM + half else None) for a, b in zip(pieces["anchor"], pieces["bytes"])]]
-    able = np.zeros(len(pieces), bool)
-    for side in sides:
-        keys = pd.DataFrame({"gram": pieces["gram"].to_numpy(), "side": [hash(x) for x in side]})
-        able |= keys.duplicated(keep=False).to_numpy() & np.array([x is not None for x in side])
-    return able
+    rest, gram = length - GRAM, pieces["gram"].to_numpy()
+    step = -(-rest // 4)
+    low, high = pieces["anchor"].to_numpy(), np.zeros(len(pieces), np.int64)
+    anchor, size = low.copy(), np.array([len(b) for b in pieces["bytes"]], np.int64)
+    for before in range(0, rest, step):
+        behind = GRAM + max(rest - before - step, 0)
+        whole = (anchor >= before) & (anchor + behind <= size)
+        codes = np.array([hash(b[a - before:a + behind]) for a, b in zip(anchor.tolist(), pieces["bytes"])], np.int64)
+        same = np.zeros(len(pieces), bool)
+        same[whole] = pd.DataFrame({"gram": gram[whole], "code": codes[whole]}).duplicated(keep=False).to_numpy()
+        low = np.where(same, np.minimum(low, anchor - before - step), low)
+        high = np.where(same, np.maximum(high, anchor + length - before), high)
+    some, low = high > 0, np.maximum(low, 0)
+    parts = [b[i:j] for b, i, j in zip(pieces["bytes"][some], low[some].tolist(), high[some].tolist())]
+    return pieces[some].assign(start=pieces["start"][some] + low[some], bytes=parts)
 
 
 def match_pieces(length: int):
@@ -211,7 +220,7 @@ def match_pieces(length: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_runs(batches, ["gram"], INDEX_BYTES // (2 * length)):
-            rows = rows[can_match(rows, length)]
+            rows = shared_parts(rows, length)
             if len(rows):
                 yield repeated_strings(rows, length)
 
