@@ -155,7 +155,7 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
             d = pol.choose(sc, catalog, p, gates, x, key, scored)
             cols.append(F.struct(F.lit(name).alias("policy"), d["arm_index"].alias("k"), d["explored"].alias("explored")))
         vals = F.array(*[value(a, x) for a in catalog.arms])
-        return df.select("*", F.explode(F.array(*cols)).alias("_d"),
+        return df.select("*", F.array(*cols).alias("_each"),
                          best_value(catalog, gates, x).alias("expected_oracle"), vals.alias("_vals"))
 
     parts = []
@@ -168,12 +168,15 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
         keyed = (pairs.join(ctx, "client_event_id").repartition("client_event_id", "day")
                  .join(state, "day"))
         dec = decided(keyed, deterministic, F.col("client_event_id"))
-        dec = dec.select("client_event_id", "day", "_d", "expected_oracle", "_vals")
-        parts.append(candidates.join(dec, ["client_event_id", "day"]))
+        # A written table of one row per customer and day, so that Spark can split a day of a
+        # customer with many impressions; the policies are told apart after the join.
+        dec = stored(dec.select("client_event_id", "day", "_each", "expected_oracle", "_vals"), "replay_decisions")
+        joined = candidates.join(dec, ["client_event_id", "day"])
+        parts.append(joined.select(*candidates.columns, F.explode("_each").alias("_d"), "expected_oracle", "_vals"))
     if stochastic:
         rows = candidates.join(ctx, "client_event_id").join(state, "day")
         dec = decided(rows, stochastic, F.col("event_id"))
-        parts.append(dec.select(*candidates.columns, "_d", "expected_oracle", "_vals"))
+        parts.append(dec.select(*candidates.columns, F.explode("_each").alias("_d"), "expected_oracle", "_vals"))
     if "neural" in policies:
         from offerlab.operators import neural
         rows = candidates.join(ctx, "client_event_id").select(
