@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql.functions import pandas_udf
 
 from offerlab.llm.store import corpus_table
 
-WINDOW_LINES, LINK_SHARE = 3, 0.5
+WINDOW_LINES, LINK_SHARE, ARTICLE_SHARE = 3, 0.5, 0.25
 #: text inside these elements is never shown as prose
 RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object|select)\b[^>]*>"
                  r".*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
@@ -23,116 +24,202 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = set("head nav header footer aside form menu dialog button fieldset".split())
-CONTENT = set("html body main article h1 h2 h3 h4 h5 h6".split())
+#: elements of page furniture; the first kind often wraps a whole page
+WRAPPERS = set("form fieldset".split())
+FURNITURE = WRAPPERS | set("head nav header footer aside menu dialog button".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+CONTENT = HEADINGS | {"html", "body", "main", "article"}
 #: words in a class, id or role that mark menus, sidebars, notices, adverts, forms and comments
 FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar navigation "
     "menu breadcrumb breadcrumbs header masthead footer cookie cookies consent gdpr notice alert popup modal dialog "
     "newsletter subscribe subscription signup login comment comments disqus reply replies respond responses share sharing "
     "social related recommended recommendations widget pagination pager toolbar search contentinfo complementary".split())
-
-
-def is_furniture(tag: str, attributes: str) -> bool:
-    """Whether an element holds page furniture, by its name, class, id or role."""
-    if tag in FURNITURE:
-        return True
+COMMENT_WORDS = set("comment comments disqus reply replies respond responses".split())
+ADVERT_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponsored".split())
+#: words that also name topics or states: they mark furniture only as a name's last word, or before a word for a part of a page
+TOPIC_WORDS = COMMENT_WORDS | set("social related share sharing search alert notice promotion consent subscription".split())
+PART_WORDS = set("area bar block body box button buttons container content form icons inner item items link links list media "
+                 "outer panel posts section slot thread wrap wrapper".split())
+#: a marked wrapper is text if it holds a paragraph's length and this many times the text outside all marks
+PARAGRAPH, WRAPPER_SHARE = 140, 20
+#: longest line of a menu written as plain blocks
+MENU_LINE = 25
+
+
+def furniture_words(value: str) -> set[str]:
+    """Words that mark page furniture among the names in a class, id or role."""
+    found = set()
+    for name in value.strip("\"'").split():
+        words = [w.lower() for w in WORDS.findall(name) if not w.isdigit()]
+        for i, word in enumerate(words):
+            if word in FURNITURE_WORDS and (word not in TOPIC_WORDS or all(w in PART_WORDS | FURNITURE_WORDS for w in words[i + 1:])):
+                found.add(word)
+    return found
+
+
+def furniture_kind(tag: str, attributes: str) -> str:
+    """'firm' for hidden parts, adverts and comments, 'part' or 'wrapper' for other page furniture, else ''."""
+    kind = "wrapper" if tag in WRAPPERS else "part" if tag in FURNITURE else ""
     if tag in ("html", "body", "main") or not attributes.strip(" /"):
-        return False
+        return kind
     for name, value in ATTRIBUTE.findall(attributes):
-        words = {w.lower() for w in WORDS.findall(value)}
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and "true" in words):
-            return True
-        if words & FURNITURE_WORDS and (tag not in CONTENT or words & {"comment", "comments", "reply", "replies"}):
-            return True
-    return False
+        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and "true" in value.lower()):
+            return "firm"
+        words = furniture_words(value)
+        if words & COMMENT_WORDS or (words & ADVERT_WORDS and tag not in CONTENT):
+            return "firm"
+        if words and tag not in CONTENT:
+            kind = kind or "wrapper"
+    return kind
+
+
+@dataclass
+class Mark:
+    """An element of page furniture; ``depth`` counts open elements of its name."""
+
+    tag: str
+    kind: str
+    region: int
+    depth: int = 1
+    titled: bool = False
+
 
+@dataclass
+class Line:
+    """A line of a page: its weight is the length of its text outside links, its region the article or main element."""
 
-def text_lines(html: str) -> list[tuple[str, int, int]]:
-    """Lines of a page without markup: text, its length outside links, and the article or main element it lies in.
+    text: str
+    weight: int
+    region: int
+    marks: tuple[Mark, ...]
 
-    Each block element starts a line; an element of page furniture leaves an empty one.
-    Lines outside any article or main element have region 0.
+
+def page_lines(html: str) -> list[Line]:
+    """Lines of a page without markup, each with the page furniture it lies in; every block element starts a line.
+
+    Headings weigh their whole text, as titles are often links. Outside articles, short
+    plain blocks without a full stop weigh nothing, as menus are often written so.
+    An element that never ends marks nothing.
     """
     html = RAW.sub("\n", html)
-    endless: set[str] = set()
-    while True:
-        lines, piece, linked, link = [], [], 0, False
-        skipped, depth, region, regions, count = "", 0, 0, [], 0
-
-        def end_line():
-            nonlocal piece, linked
-            text = " ".join(unescape("".join(piece)).split())
-            if text:
-                lines.append((text, max(0, len(text) - linked), region))
-            piece, linked = [], 0
-
-        at = 0
-        for m in TAG.finditer(html):
-            close, tag = bool(m[1]), m[2].lower()
-            if not skipped:
-                piece.append(html[at:m.start()])
-                linked += (m.start() - at) * link
-            at = m.end()
-            if skipped:
-                depth += (tag == skipped) * (-1 if close else 1)
-                if depth == 0:
-                    skipped = ""
-                continue
-            if tag == "a":
-                link = not close
-            if tag in INLINE and not (m[3] and not close and is_furniture(tag, m[3])):
-                continue
-            if not close and tag not in VOID and tag not in endless and is_furniture(tag, m[3]):
-                end_line()
-                lines.append(("", 0, region))
-                skipped, depth = tag, 1
-                continue
+    lines: list[Line] = []
+    marks: list[Mark] = []
+    piece: list[str] = []
+    regions: list[int] = []
+    linked, link, region, count, block, at = 0, False, 0, 0, "", 0
+
+    def end_line():
+        nonlocal piece, linked
+        text = " ".join(unescape("".join(piece)).split())
+        if text:
+            weight = len(text) if block in HEADINGS else max(0, len(text) - linked)
+            menu = block == "div" and not region and len(text) <= MENU_LINE and text[-1] not in ".!?:;\"'"
+            lines.append(Line(text, 0 if menu or weight < LINK_SHARE * len(text) else weight, region, tuple(marks)))
+        piece, linked = [], 0
+
+    for m in TAG.finditer(html):
+        close, tag = bool(m[1]), m[2].lower()
+        piece.append(html[at:m.start()])
+        linked += (m.start() - at) * link
+        at = m.end()
+        if tag == "a":
+            link = not close
+        kind = "" if close or tag in VOID else furniture_kind(tag, m[3])
+        if tag not in INLINE or kind or (close and any(k.tag == tag and k.depth == 1 for k in marks)):
             end_line()
-            if tag in ("article", "main"):
-                if not close:
-                    count += 1
-                    regions.append(region)
-                    region = region or count
-                elif regions:
-                    region = regions.pop()
-        if skipped:  # the element never ends: read the page again without leaving out any of its name
-            endless.add(skipped)
+        for i, mark in enumerate(marks):
+            if mark.tag == tag:
+                mark.depth += -1 if close else 1
+                if not mark.depth:
+                    del marks[i:]
+                    break
+        if kind:
+            marks.append(Mark(tag, kind, region))
+            lines.append(Line("", 0, region, tuple(marks)))
+        elif not close and tag in ("h1", "article", "main"):
+            for mark in marks:
+                mark.titled = True
+        if tag in INLINE or tag in VOID:
             continue
-        piece.append(html[at:])
-        end_line()
-        return lines
+        block = "" if close else tag
+        if tag in ("article", "main"):
+            if not close:
+                count += 1
+                regions.append(region)
+                region = region or count
+            elif regions:
+                region = regions.pop()
+    piece.append(html[at:])
+    end_line()
+    for mark in marks:
+        mark.kind = ""
+    return lines
+
+
+def lines_without_furniture(lines: list[Line]) -> list[Line]:
+    """Lines outside page furniture, with one empty line in place of each marked element.
+
+    A marked element that holds most of the text is a wrapper of the page, not furniture: its mark is dropped.
+    """
+    while True:
+        outside, own, place = 0, {}, False
+        for line in lines:
+            line.marks = tuple(k for k in line.marks if k.kind)
+            if not line.marks:
+                outside += line.weight
+                place = place or line.region > 0
+            elif not any(k.kind == "firm" for k in line.marks[1:]):
+                first = line.marks[0]
+                own[id(first)] = (own.get(id(first), (0,))[0] + line.weight, first)
+        weight, mark = max(own.values(), key=lambda x: x[0], default=(0, None))
+        wraps = mark is not None and (mark.region or not place) and (
+            weight > outside if mark.titled else mark.kind == "wrapper" and weight > max(PARAGRAPH, WRAPPER_SHARE * outside))
+        if not wraps:
+            break
+        mark.kind = ""
+    kept, last = [], None
+    for line in lines:
+        first = line.marks[0] if line.marks else None
+        if first is None and line.text:
+            kept.append(line)
+        elif first is not None and first is not last:
+            kept.append(Line("", 0, line.region, ()))
+        last = first
+    return kept
 
 
 def main_text(html: str | None) -> str:
-    """The text between the surge and the dive of the line-block distribution.
-
-    The distribution sums text lengths over windows of lines. Around its peak, the text
-    reaches from the last window without text before it to the first one after it.
-    Windows do not cross the bounds of an article or main element: each has its own
-    distribution, as have the lines outside all of them, and the longest text is taken.
-    An element's text begins with it, as titles are often links, and ends at the last
-    dive, as lists of links within it do not end it.
+    """The text between the surges and dives of the line-block distribution.
+
+    The distribution sums line weights over windows of lines. Windows do not cross the
+    bounds of an article or main element. Within one, the text reaches from the first
+    surge to the last dive, so lists of links at its ends go and those amid its text
+    stay. Outside all of them, it reaches from the last window without text before the
+    peak to the first one after it. The heaviest of these texts is returned, with every
+    article of at least a quarter of its weight.
     """
-    lines = text_lines(html or "")
-    lengths = np.array([n if n >= LINK_SHARE * len(text) else 0 for text, n, _ in lines], np.int64)
-    if not lengths.any():
-        lengths = np.array([len(text) for text, _, _ in lines], np.int64)
-    regions = np.array([r for _, _, r in lines])
-    best, most = [], 0
+    lines = lines_without_furniture(page_lines(html or ""))
+    weights = np.array([line.weight for line in lines], np.int64)
+    if not weights.any():
+        weights = np.array([len(line.text) for line in lines], np.int64)
+    regions = np.array([line.region for line in lines])
+    texts = []
     for region in np.unique(regions):
         rows = np.flatnonzero(regions == region)
-        total = np.concatenate(([0], np.cumsum(lengths[rows])))
+        total = np.concatenate(([0], np.cumsum(weights[rows])))
         width = min(WINDOW_LINES, len(rows))
         blocks = total[width:] - total[:-width]
-        peak, empty = int(blocks.argmax()), np.flatnonzero(blocks == 0)
-        surge = 0 if region else int(max(empty[empty < peak], default=-width)) + width
-        if region:
-            peak = int(max(np.flatnonzero(blocks), default=0))
-        dive = int(min(empty[empty > peak], default=len(rows)))
-        if total[dive] - total[surge] > most:
-            best, most = rows[surge:dive], total[dive] - total[surge]
-    return " ".join(lines[i][0] for i in best if lines[i][0])
+        full, empty = np.flatnonzero(blocks), np.flatnonzero(blocks == 0)
+        if not len(full):
+            continue
+        first, last = (full[0], full[-1]) if region else (blocks.argmax(),) * 2
+        surge = int(max(empty[empty < first], default=-width)) + width
+        dive = int(min(empty[empty > last], default=len(rows)))
+        texts.append((int(total[dive] - total[surge]), int(region), rows[surge:dive]))
+    most = max((weight for weight, _, _ in texts), default=0)
+    chosen = [rows for weight, region, rows in texts if weight == most or (region and weight >= ARTICLE_SHARE * most)]
+    return " ".join(lines[i].text for i in sorted(i for rows in chosen for i in rows) if lines[i].text)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

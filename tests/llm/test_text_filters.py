@@ -220,3 +220,58 @@ def test_mix_meets_targets(spark):
     assert len({round(target[s] / weights[s], 6) for s in open_}) == 1
     assert all(abs(taken[s] - target[s]) <= 20 for s in weights)
     assert mix_sources(df.limit(0), [5, 2, 1], 1.5).count() == 0
+
+
+def test_licence_declarations_names_and_expressions(documents):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n3. Neither the name of {} nor the names of its\n   contributors may be used to endorse or promote products "
+           "derived from\n   this software without specific prior written permission.")
+    apache = ("Licensed to the Apache Software Foundation (ASF) under one\nor more contributor license agreements.  The ASF licenses this "
+              "file\nto you under the Apache License, Version 2.0 (the\n\"License\"); you may not use this file except in compliance\n"
+              "with the License.  You may obtain a copy of the License at\n\n  http://www.apache.org/licenses/LICENSE-2.0")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided "
+           "that the above\ncopyright notice and this permission notice appear in all copies.")
+    cases = [
+        ("This project is licensed under the terms of the MIT license.", ["MIT"]), (apache, ["Apache-2.0"]), (isc, ["ISC"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.", ["CC-BY-NC-SA-3.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("MIT License\n\nCopyright (c) 2020 Someone", ["MIT"]), ("SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
+        ("SPDX-License-Identifier: ISC", ["ISC"]), ("// SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later AND MIT)", ["GPL-2.0", "MIT"]), ("License: MIT", ["MIT"]),
+        ("Dual licensed under the MIT license or the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
+        (bsd.format("Example Widgets Inc."), ["BSD-3-Clause"]), (bsd.format("the University of Somewhere"), ["BSD-3-Clause"]),
+        ("Licensed under the MIT Licence - see the LICENSE file for details.", ["MIT"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["GPL-3.0"]), ("He went to MIT.\nMIT", []),
+        ("word " * 200_000 + "end.\nReleased under the MIT License.", ["MIT"])]
+    got = {r["doc_id"]: r["licenses"] for r in find_licenses(documents([(i, text) for i, (text, _) in enumerate(cases)])).collect()}
+    assert got == {i: names for i, (_, names) in enumerate(cases)}
+    assert find_licenses(documents([(1, "x")]).limit(0)).count() == 0
+
+
+def test_main_text_of_wrapped_pages():
+    para = f"<p>{'Some long text of it. ' * 10}</p>"
+    text = " ".join(["Some long text of it."] * 10)
+    cases = {
+        f"<form id=page><nav><a>x</a></nav><h1>T</h1>{para}<footer>f</footer></form>": f"T {text}",
+        f"<header>Site</header><div class=content-sidebar-wrap>{para}<div class=sidebar>side</div></div>": text,
+        f"<form><div class=content-sidebar-wrap>{para}</div></form>": text,
+        f"<article class='post comments-open'>{para}<div class=comments>{para * 9}</div></article>": text,
+        f"<article><h1>T</h1><section class=social-policy>{para}</section>{para}</article>": f"T {text} {text}",
+        f"<article>{para}</article><article>{para}<p>End.</p></article>": f"{text} {text} End.",
+        f"<div>Home</div><div>News</div><div>Sport</div><h1>T</h1>{para}": f"T {text}",
+        "<nav>a</nav><div class=ad>Buy this.</div><article></article><footer>f</footer>": "",
+        f"<article><h1>T</h1><div class=ad>{para}</div></article>": "T",
+        f"<article>{para * 5000}</article>": " ".join([text] * 5000)}
+    assert [main_text(html) for html in cases] == list(cases.values())
+
+
+def test_distribution_cuts_link_lists_at_the_ends_of_an_article():
+    links, para = "<p><a>see also</a></p>" * 3, f"<p>{'Some long text. ' * 5}</p>"
+    text = " ".join(["Some long text."] * 5)
+    assert main_text(f"<article>{links}<h1><a>T</a></h1>{para}{links}{para}{links}</article>") == (
+        f"T {text} see also see also see also {text}")
+
+
+def test_main_text_of_an_empty_table(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
