@@ -2,28 +2,35 @@
 
 Two ReLU layers of ``hidden`` units with dropout, one logit, cross-entropy loss
 and Adam. Spark reduces the feedback to weighted distinct (context, offer,
-outcome) rows first; the context encoding has few distinct values (an age
-level, four flags), so that table is bounded by the encoding, not by the
-number of impressions. One task trains the network on it, or for the
-walk-forward replay one network day by day on the per-day increments. Scoring is
-a vectorised forward pass per Arrow batch, with dropout masks keyed by
-(customer, offer) so a re-run gives the same choices.
+outcome) rows and keeps them in blocks. In every step each task computes the
+gradient of its blocks and Spark adds them up. The walk-forward replay trains one
+network per day, the days in parallel. Scoring is a vectorised forward pass per
+Arrow batch, with dropout masks keyed by (customer, offer) so a re-run gives the
+same choices.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlab.operators.features import DIM
 from offerlab.operators.offers import Catalog
+from offerlab.session import stored
 
 HIDDEN = 32
 DROPOUT = 0.1
-LEARNING_RATE = 0.01
+LEARNING_RATE = 0.04
+EPOCHS = 80
+#: blocks of training rows: at least so many, and more once they would exceed so many rows
+MIN_BLOCKS, BLOCK_ROWS = 16, 50_000
+#: gradients are added as whole multiples of 1 / GRADIENT_UNITS, so their sum does not depend on the order
+GRADIENT_UNITS = 2.0 ** 44
+XS = [f"x{i}" for i in range(DIM)]
 
 
 def training_rows(feedback: DataFrame, contexts: DataFrame, catalog: Catalog) -> DataFrame:
@@ -42,52 +49,42 @@ def _inputs(x: np.ndarray, arm: np.ndarray, k: int) -> np.ndarray:
     return np.hstack([x, onehot])
 
 
-class Trainer:
-    """Weighted full-batch training with Adam; can be continued on new data (warm start)."""
-
-    def __init__(self, n_in: int, hidden: int = HIDDEN, dropout: float = DROPOUT, lr: float = LEARNING_RATE,
-                 seed: int = 42):
-        self.rng = np.random.default_rng(seed)
-        self.dropout, self.lr, self.t = dropout, lr, 0
-        sizes = [n_in, hidden, hidden, 1]
-        self.params = []
-        for i in range(3):
-            bound = np.sqrt(6.0 / (sizes[i] + sizes[i + 1]))
-            self.params += [self.rng.uniform(-bound, bound, (sizes[i], sizes[i + 1])), np.zeros(sizes[i + 1])]
-        self.m = [np.zeros_like(q) for q in self.params]
-        self.v = [np.zeros_like(q) for q in self.params]
-
-    def steps(self, x: np.ndarray, y: np.ndarray, w: np.ndarray, epochs: int) -> None:
-        if len(y) == 0 or w.sum() <= 0:
-            return
-        w = w / w.sum()
-        b1, b2, eps, keep = 0.9, 0.999, 1e-8, 1 - self.dropout
-        for _ in range(epochs):
-            self.t += 1
-            w1, c1, w2, c2, w3, c3 = self.params
-            h1 = np.maximum(x @ w1 + c1, 0)
-            m1 = (self.rng.random(h1.shape) >= self.dropout) / keep
-            d1 = h1 * m1
-            h2 = np.maximum(d1 @ w2 + c2, 0)
-            m2 = (self.rng.random(h2.shape) >= self.dropout) / keep
-            d2 = h2 * m2
-            p = 1 / (1 + np.exp(-(d2 @ w3 + c3)[:, 0]))
-            g = ((p - y) * w)[:, None]
-            grads = [None] * 6
-            grads[4], grads[5] = d2.T @ g, g.sum(0)
-            gd2 = (g @ w3.T) * m2 * (h2 > 0)
-            grads[2], grads[3] = d1.T @ gd2, gd2.sum(0)
-            gd1 = (gd2 @ w2.T) * m1 * (h1 > 0)
-            grads[0], grads[1] = x.T @ gd1, gd1.sum(0)
-            for i in range(6):
-                self.m[i] = b1 * self.m[i] + (1 - b1) * grads[i]
-                self.v[i] = b2 * self.v[i] + (1 - b2) * grads[i] ** 2
-                step = (self.m[i] / (1 - b1 ** self.t)) / (np.sqrt(self.v[i] / (1 - b2 ** self.t)) + eps)
-                self.params[i] = self.params[i] - self.lr * step
+class Adam:
+    """Weights of the network as one vector, and their steps along gradients."""
+
+    def __init__(self, n_in: int, hidden: int = HIDDEN, lr: float = LEARNING_RATE, seed: int = 42):
+        rng = np.random.default_rng(seed)
+        layers = []
+        for a, b in [(n_in, hidden), (hidden, hidden), (hidden, 1)]:
+            bound = np.sqrt(6.0 / (a + b))
+            layers.append((rng.uniform(-bound, bound, (a, b)), np.zeros(b)))
+        self.n_in, self.hidden, self.lr, self.t = n_in, hidden, lr, 0
+        self.params = _flatten(layers)
+        self.m, self.v = np.zeros_like(self.params), np.zeros_like(self.params)
+
+    def step(self, gradient: np.ndarray) -> None:
+        self.t += 1
+        self.m = 0.9 * self.m + 0.1 * gradient
+        self.v = 0.999 * self.v + 0.001 * gradient ** 2
+        self.params = self.params - self.lr * (self.m / (1 - 0.9 ** self.t)) / (np.sqrt(self.v / (1 - 0.999 ** self.t)) + 1e-8)
 
     def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        q = self.params
-        return [(q[0].copy(), q[1].copy()), (q[2].copy(), q[3].copy()), (q[4].copy(), q[5].copy())]
+        return _unflatten(self.params, self.n_in, self.hidden)
+
+
+def _gradient(params: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray, rng: np.random.Generator,
+              hidden: int = HIDDEN, dropout: float = DROPOUT) -> np.ndarray:
+    """Gradient of the weighted cross-entropy of some rows, with dropout."""
+    (w1, c1), (w2, c2), (w3, c3) = _unflatten(params, x.shape[1], hidden)
+    m1, m2 = ((rng.random((len(y), hidden)) >= dropout) / (1 - dropout) for _ in range(2))
+    h1 = np.maximum(x @ w1 + c1, 0)
+    d1 = h1 * m1
+    h2 = np.maximum(d1 @ w2 + c2, 0)
+    d2 = h2 * m2
+    g = ((1 / (1 + np.exp(-(d2 @ w3 + c3)[:, 0])) - y) * w)[:, None]
+    g2 = (g @ w3.T) * m2 * (h2 > 0)
+    g1 = (g2 @ w2.T) * m1 * (h1 > 0)
+    return _flatten([(x.T @ g1, g1.sum(0)), (d1.T @ g2, g2.sum(0)), (d2.T @ g, g.sum(0))])
 
 
 def _flatten(layers) -> np.ndarray:
@@ -104,24 +101,48 @@ def _unflatten(vec: np.ndarray, n_in: int, hidden: int) -> list[tuple[np.ndarray
     return out
 
 
-_WEIGHTS = T.StructType([T.StructField("day", T.DateType()), T.StructField("params", T.ArrayType(T.DoubleType()))])
-
-
-def fit(rows: DataFrame, n_arms: int, epochs: int = 400, seed: int = 42) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Train on the weighted distinct rows by full-batch gradients, in one task.
+def fit(rows: DataFrame, n_arms: int, epochs: int = EPOCHS, seed: int = 42) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Train on weighted distinct rows by full-batch gradients, computed where the rows lie.
 
-    The rows are bounded by the context encoding and sorted before training, so the
-    network depends neither on the amount of feedback nor on its layout.
+    A row's values decide its block, blocks are sorted, and gradients are added in whole
+    units, so the network depends neither on the layout of the rows nor on the number of
+    tasks. The driver holds the weights and one gradient per task. Without rows the
+    network keeps its first weights.
     """
-    def train(batches):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values([*[f"x{i}" for i in range(DIM)], "arm", "y"])
-        net = Trainer(DIM + n_arms, seed=seed)
-        x = _inputs(pdf[[f"x{i}" for i in range(DIM)]].to_numpy(float), pdf["arm"].to_numpy(int), n_arms)
-        net.steps(x, pdf["y"].to_numpy(float), pdf["w"].to_numpy(float), epochs)
-        yield pd.DataFrame({"day": [None], "params": [_flatten(net.layers()).tolist()]})
-
-    got = rows.coalesce(1).mapInPandas(train, _WEIGHTS).collect() if not rows.isEmpty() else []
-    return _unflatten(np.asarray(got[0]["params"]), DIM + n_arms, HIDDEN) if got else Trainer(DIM + n_arms, seed=seed).layers()
+    net = Adam(DIM + n_arms, seed=seed)
+    n, total = rows.agg(F.count(F.lit(1)), F.sum("w")).first()
+    if not n or total <= 0:
+        return net.layers()
+
+    def pack(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([*XS, "arm", "y"])
+        x = _inputs(pdf[XS].to_numpy(float), pdf["arm"].to_numpy(int), n_arms)
+        table = np.column_stack([x, pdf["y"].to_numpy(float), pdf["w"].to_numpy(float) / total])
+        return pd.DataFrame({"block": [key[0]], "data": [table.tobytes()]})
+
+    count = max(MIN_BLOCKS, -(-n // BLOCK_ROWS))
+    packed = stored(rows.groupBy(F.pmod(F.xxhash64(*XS, "arm", "y"), F.lit(count)).alias("block"))
+                    .applyInPandas(pack, "block long, data binary"), "training_blocks")
+    width = DIM + n_arms + 2
+    sc = rows.sparkSession.sparkContext
+    tasks = min(count, sc.defaultParallelism)
+    blocks = (packed.rdd.map(lambda r: (r["block"], np.frombuffer(r["data"]).reshape(-1, width)))
+              .repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        for epoch in range(epochs):
+            weights = sc.broadcast(net.params)
+
+            def gradient(item, weights=weights, epoch=epoch):
+                block, table = item
+                rng = np.random.default_rng([seed, epoch, block])
+                g = _gradient(weights.value, table[:, :-2], table[:, -2], table[:, -1], rng)
+                return np.rint(g * GRADIENT_UNITS).astype(np.int64)
+
+            net.step(blocks.map(gradient).reduce(np.add) / GRADIENT_UNITS)
+            weights.destroy()
+    finally:
+        blocks.unpersist()
+    return net.layers()
 
 
 def layers_frame(spark, layers, name: str = "neural") -> DataFrame:
@@ -209,56 +230,38 @@ def daily_increments(feedback_rows: DataFrame, contexts: DataFrame, catalog: Cat
             .agg(F.sum("c").cast("double").alias("n"), F.sum("r").cast("double").alias("s")))
 
 
-def fit_by_day(increments: DataFrame, days: list, n_arms: int) -> dict:
-    """Network weights at each day's start, from one task that trains day after day (see :func:`train_by_day`)."""
-    def train(batches):
-        rows = pd.concat(list(batches), ignore_index=True)
-        for day, layers in train_by_day(rows, days, n_arms).items():
-            yield pd.DataFrame({"day": [day], "params": [_flatten(layers).tolist()]})
+def feedback_by_day(increments: DataFrame, days: list) -> DataFrame:
+    """Impressions and conversions per (day, context, offer) that count by each of ``days``.
 
-    got = increments.coalesce(1).mapInPandas(train, _WEIGHTS).collect()
-    return {r["day"]: _unflatten(np.asarray(r["params"]), DIM + n_arms, HIDDEN) for r in got}
+    Running sums stay valid until the next change, so a day without feedback has those of the day before.
+    """
+    changes = Window.partitionBy(*XS, "arm").orderBy("day")
+    upto = changes.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wanted = F.array(*[F.lit(d) for d in days])
+    return (increments.select(*XS, "arm", F.col("day").alias("start"), F.lead("day").over(changes).alias("end"),
+                              F.sum("n").over(upto).alias("n"), F.sum("s").over(upto).alias("s"))
+            .withColumn("day", F.explode(F.filter(wanted, lambda d: (d >= F.col("start")) & (F.col("end").isNull() | (d < F.col("end"))))))
+            .drop("start", "end"))
 
 
-def train_by_day(increments: pd.DataFrame, days: list, n_arms: int, epochs_per_day: int = 25,
-                 seed: int = 42) -> dict:
-    """Network weights at each day's start, warm-started from the previous day.
+def fit_by_day(increments: DataFrame, days: list, n_arms: int, epochs: int = EPOCHS, seed: int = 42) -> dict:
+    """Network weights at each day's start, each trained on all feedback matured by that day.
 
-    Each day continues training on all feedback matured by that day (converted
-    and unconverted rows weighted by their counts).
+    The days train in parallel. One day's rows are bounded by the context encoding.
     """
-    xs = [f"x{i}" for i in range(DIM)]
-    tr = Trainer(DIM + n_arms, seed=seed)
-    totals: dict = {}
-    inc = increments.sort_values(["day", *xs, "arm"], kind="mergesort")
-    by_day = {d: g for d, g in inc.groupby("day")}
-    out = {}
-    first = min(days)
-    for d in sorted(k for k in by_day if k < first):
-        _accumulate(totals, by_day[d], xs)
-    for d in days:
-        if d in by_day and d >= first:
-            _accumulate(totals, by_day[d], xs)
-        if totals:
-            keys = sorted(totals)
-            x = np.array([k[:-1] for k in keys], dtype=float)
-            arm = np.array([k[-1] for k in keys], dtype=int)
-            n = np.array([totals[k][0] for k in keys])
-            s_ = np.array([totals[k][1] for k in keys])
-            inp = _inputs(x, arm, n_arms)
-            both = np.vstack([inp, inp])
-            y = np.concatenate([np.ones(len(keys)), np.zeros(len(keys))])
-            w = np.concatenate([s_, np.maximum(n - s_, 0)])
-            tr.steps(both, y, w, epochs_per_day)
-        out[d] = tr.layers()
-    return out
-
-
-def _accumulate(totals: dict, rows: pd.DataFrame, xs: list[str]) -> None:
-    for vals in rows[[*xs, "arm", "n", "s"]].itertuples(index=False):
-        key = tuple(vals[:-2])
-        n, s_ = totals.get(key, (0.0, 0.0))
-        totals[key] = (n + vals[-2], s_ + vals[-1])
+    def train(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([*XS, "arm"])
+        x = _inputs(pdf[XS].to_numpy(float), pdf["arm"].to_numpy(int), n_arms)
+        s, n = pdf["s"].to_numpy(float), pdf["n"].to_numpy(float)
+        x, y, w = np.vstack([x, x]), np.repeat([1.0, 0.0], len(pdf)), np.concatenate([s, np.maximum(n - s, 0)])
+        net, rng = Adam(DIM + n_arms, seed=seed), np.random.default_rng(seed)
+        for _ in range(epochs if w.sum() > 0 else 0):
+            net.step(_gradient(net.params, x, y, w / w.sum(), rng))
+        return pd.DataFrame({"day": [key[0]], "params": [net.params.tolist()]})
+
+    got = feedback_by_day(increments, days).groupBy("day").applyInPandas(train, "day date, params array<double>").collect()
+    first = Adam(DIM + n_arms, seed=seed).layers()
+    return dict.fromkeys(days, first) | {r["day"]: _unflatten(np.asarray(r["params"]), DIM + n_arms, HIDDEN) for r in got}
 
 
 def _forward(x: np.ndarray, layers, masks=None) -> np.ndarray:

@@ -170,8 +170,7 @@ def stochastic_policy_backtest(spark: SparkSession, root: str, seed: int = 42) -
     """Walk-forward replay trace of Thompson sampling and the neural policy.
 
     Both draw per impression (Beta samples, dropout masks) from keyed random
-    numbers; the network is warm-started day by day on the feedback matured by
-    each day.
+    numbers; each day has its own network, trained on the feedback matured by then.
     """
     return replay_trace(Inputs(spark, root), STOCHASTIC, [seed])
 

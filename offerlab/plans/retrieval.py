@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlab.functions.reasons import describe
 from offerlab.operators import retrieval as rt
+from offerlab.operators.semantic import semantic_search
 from offerlab.plans.base import Inputs
 from offerlab.session import stored
 
@@ -49,6 +50,14 @@ def retrieve_topk(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return rt.search(q, postings, idf, k).select(F.col("query_id").alias("offer_id"), "rank", "path", "chunk_no", "score")
 
 
+def semantic_retrieval(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The three policy chunks closest in meaning to each offer's explanation query, even without a shared word."""
+    inp = Inputs(spark, root)
+    postings, idf = rt.tfidf(chunk_rows(inp))
+    found = semantic_search(_offer_queries(inp).withColumnRenamed("offer_id", "query_id"), postings, idf, k)
+    return found.select(F.col("query_id").alias("offer_id"), "rank", "path", "chunk_no", "score")
+
+
 def clean_snippets(spark: SparkSession, root: str) -> DataFrame:
     """Plain-prose snippets of every chunk."""
     return rt.snippets(chunk_rows(Inputs(spark, root)))

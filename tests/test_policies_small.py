@@ -156,6 +156,38 @@ def test_neural_training_ignores_the_layout(spark, three, ctx):
     assert est["B"] > 0.8 and est["A"] < 0.2
 
 
+def test_feedback_counts_on_every_later_day(spark):
+    """Made-up increments against a plain sum over all earlier days."""
+    from datetime import date
+
+    from offerlab.operators import neural
+    days = [date(2025, 3, d) for d in range(2, 9)]
+    rows = [(date(2025, 3, d), float(a), arm, n, s) for d, a, arm, n, s in
+            [(1, 0, 0, 5.0, 0.0), (3, 0, 0, 2.0, 3.0), (3, 1, 2, 1.0, 0.0), (8, 0, 0, 4.0, 1.0), (9, 1, 2, 7.0, 7.0)]]
+    inc = spark.createDataFrame([(d, a, *[0.0] * 7, arm, n, s) for d, a, arm, n, s in rows],
+                                "day date, " + ", ".join(f"x{i} double" for i in range(8)) + ", arm int, n double, s double")
+    got = {(r.day, r.x0, r.arm): (r.n, r.s) for r in neural.feedback_by_day(inc, days).collect()}
+    want = {}
+    for day in days:
+        for d, a, arm, n, s in rows:
+            if d <= day:
+                old = want.get((day, a, arm), (0.0, 0.0))
+                want[(day, a, arm)] = (old[0] + n, old[1] + s)
+    assert got == want
+    layers = neural.fit_by_day(inc, [date(2025, 2, 1), *days], 3, epochs=3)
+    assert set(layers) == {date(2025, 2, 1), *days}
+
+
+def test_neural_jobs(spark, tables_dir):
+    from offerlab.plans import policies
+    from offerlab.sources.tables import read
+    rows = policies.neural_decide(spark, tables_dir)
+    customers = read(spark, tables_dir, "contacts").count()
+    n, keys, low, high = rows.agg(F.count(F.lit(1)), F.countDistinct("client_event_id"), F.min("estimate"), F.max("estimate")).first()
+    assert n == keys > 0 and n <= customers and 0 <= low < high <= 1
+    assert [(r["in_dim"], r["out_dim"]) for r in policies.neural_fit(spark, tables_dir).orderBy("layer").collect()][1:] == [(32, 32), (32, 1)]
+
+
 def test_gamma_draws_follow_the_distribution_when_first_attempts_fail(spark):
     """With no attempts of the first kind, every draw comes from the further ones."""
     rows = spark.range(20000)
