@@ -253,13 +253,16 @@ def fit_by_day(increments: DataFrame, days: list, n_arms: int, epochs: int = EPO
         pdf = pdf.sort_values([*XS, "arm"])
         x = _inputs(pdf[XS].to_numpy(float), pdf["arm"].to_numpy(int), n_arms)
         s, n = pdf["s"].to_numpy(float), pdf["n"].to_numpy(float)
-        x, y, w = np.vstack([x, x]), np.repeat([1.0, 0.0], len(pdf)), np.concatenate([s, np.maximum(n - s, 0)])
+        w = np.maximum(n, s)
+        y = s / np.where(w > 0, w, 1)  # a row's conversions and other impressions have one gradient together
         net, rng = Adam(DIM + n_arms, seed=seed), np.random.default_rng(seed)
         for _ in range(epochs if w.sum() > 0 else 0):
             net.step(_gradient(net.params, x, y, w / w.sum(), rng))
         return pd.DataFrame({"day": [key[0]], "params": [net.params.tolist()]})
 
-    got = feedback_by_day(increments, days).groupBy("day").applyInPandas(train, "day date, params array<double>").collect()
+    # an explicit number keeps Spark from joining these small but costly partitions
+    rows = feedback_by_day(increments, days).repartition(len(days), "day")
+    got = rows.groupBy("day").applyInPandas(train, "day date, params array<double>").collect()
     first = Adam(DIM + n_arms, seed=seed).layers()
     return dict.fromkeys(days, first) | {r["day"]: _unflatten(np.asarray(r["params"]), DIM + n_arms, HIDDEN) for r in got}
 
