@@ -147,7 +147,8 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
     gates = eligibility(catalog, F.col("age"), F.col("default"), F.col("loan"))
     p = pol.column_params("s")
 
-    def decided(df: DataFrame, names: list[str], key: Column) -> DataFrame:
+    def decided(df: DataFrame, names: list[str], key: Column) -> tuple[DataFrame, Column, list[Column]]:
+        """The scored rows, one array element per policy, and the values expected of them."""
         cols = []
         for name in names:
             sc = scorer_for(name)
@@ -155,8 +156,7 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
             d = pol.choose(sc, catalog, p, gates, x, key, scored)
             cols.append(F.struct(F.lit(name).alias("policy"), d["arm_index"].alias("k"), d["explored"].alias("explored")))
         vals = F.array(*[value(a, x) for a in catalog.arms])
-        return df.select("*", F.array(*cols).alias("_each"),
-                         best_value(catalog, gates, x).alias("expected_oracle"), vals.alias("_vals"))
+        return df, F.array(*cols), [best_value(catalog, gates, x).alias("expected_oracle"), vals.alias("_vals")]
 
     parts = []
     if deterministic:
@@ -167,16 +167,18 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
         # stage here keeps the scoring stage's generated code small.
         keyed = (pairs.join(ctx, "client_event_id").repartition("client_event_id", "day")
                  .join(state, "day"))
-        dec = decided(keyed, deterministic, F.col("client_event_id"))
+        dec, each, values = decided(keyed, deterministic, F.col("client_event_id"))
         # A written table of one row per customer and day, so that Spark can split a day of a
         # customer with many impressions; the policies are told apart after the join.
-        dec = stored(dec.select("client_event_id", "day", "_each", "expected_oracle", "_vals"), "replay_decisions")
+        dec = stored(dec.select("client_event_id", "day", each.alias("_each"), *values), "replay_decisions")
         joined = candidates.join(dec, ["client_event_id", "day"])
         parts.append(joined.select(*candidates.columns, F.explode("_each").alias("_d"), "expected_oracle", "_vals"))
     if stochastic:
         rows = candidates.join(ctx, "client_event_id").join(state, "day")
-        dec = decided(rows, stochastic, F.col("event_id"))
-        parts.append(dec.select(*candidates.columns, F.explode("_each").alias("_d"), "expected_oracle", "_vals"))
+        dec, each, values = decided(rows, stochastic, F.col("event_id"))
+        # Exploding a named column would let Spark filter on it first, with every draw written out
+        # wherever it is used; planning that takes minutes.
+        parts.append(dec.select(*candidates.columns, F.explode(each).alias("_d"), *values))
     if "neural" in policies:
         from offerlab.operators import neural
         rows = candidates.join(ctx, "client_event_id").select(
