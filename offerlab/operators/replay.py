@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from offerlab.functions.keyed import keyed_uniform
 from offerlab.functions.ordering import ordered_index
@@ -83,38 +82,37 @@ def cumulative_state(increments: DataFrame, catalog: Catalog, first_day, last_da
 def daily_params(cum: DataFrame, catalog: Catalog, prior: float = pol.GREEDY_PRIOR) -> DataFrame:
     """One row per day with every policy's per-offer parameters as columns ``s{k}_{name}``.
 
-    Each day's offers are solved together with NumPy in a task; the table is
+    NumPy solves the offers of many days at once in each task; the table is
     written once, and joins broadcast it if it is small.
     """
     import numpy as np
     import pandas as pd
     names = ["n", "estimate", "mean", "variance", "alpha", "beta"] + [f"theta{i}" for i in range(DIM)] \
         + [f"ainv{i * DIM + j}" for i, j in _PAIRS]
-    indices = [a.index for a in catalog.arms]
-
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        arms = rows.set_index("arm_index")
-        vals = [rows["day"].iloc[0], 1.0 + float(rows["n"].sum())]
-        for index in indices:
-            r = arms.loc[index]
-            n, s_ = float(r["n"]), float(r["s"])
-            mean = s_ / n if n > 0 else 0.0
-            var = max(s_ / n - mean * mean, 0.0) if n > 1 else 0.0
-            m = np.eye(DIM)
+
+    def solve(batches):
+        for rows in batches:
+            n, s_ = rows["n"].to_numpy(float), rows["s"].to_numpy(float)
+            mean = np.where(n > 0, s_ / np.where(n > 0, n, 1), 0.0)
+            var = np.where(n > 1, np.maximum(mean - mean * mean, 0.0), 0.0)
+            m = np.tile(np.eye(DIM), (len(rows), 1, 1))
             for i, j in _PAIRS:
-                m[i, j] += r[f"a{i}{j}"]
+                m[:, i, j] += rows[f"a{i}{j}"]
                 if i != j:
-                    m[j, i] += r[f"a{i}{j}"]
-            b = np.array([r[f"b{i}"] for i in range(DIM)], dtype=float)
+                    m[:, j, i] += rows[f"a{i}{j}"]
+            b = rows[[f"b{i}" for i in range(DIM)]].to_numpy(float)
             inv = np.linalg.inv(m)
-            theta = np.linalg.solve(m, b)
-            vals += [n, (prior + s_) / (1.0 + n), mean, var, 1.0 + s_, 1.0 + n - s_]
-            vals += [float(t) for t in theta] + [float(inv[i, j]) for i, j in _PAIRS]
-        return pd.DataFrame([vals], columns=[f.name for f in schema.fields])
-
-    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("t", T.DoubleType())] + [
-        T.StructField(f"s{a.index}_{nm}", T.DoubleType()) for a in catalog.arms for nm in names])
-    return stored(cum.groupBy("day").applyInPandas(solve, schema), "daily_policy_state")
+            theta = np.linalg.solve(m, b[:, :, None])[:, :, 0]
+            values = np.column_stack([n, (prior + s_) / (1.0 + n), mean, var, 1.0 + s_, 1.0 + n - s_, theta,
+                                      *[inv[:, i, j] for i, j in _PAIRS]])
+            yield pd.DataFrame({"day": rows["day"], "arm_index": rows["arm_index"], "n": n, "parameters": list(values)})
+
+    solved = cum.mapInPandas(solve, "day date, arm_index int, n double, parameters array<double>")
+    days = solved.groupBy("day").agg(
+        (F.sum("n") + 1.0).alias("t"), F.map_from_entries(F.collect_list(F.struct("arm_index", "parameters"))).alias("offers"))
+    days = days.select("day", "t", *[F.col("offers")[a.index].alias(f"o{a.index}") for a in catalog.arms])
+    return stored(days.select("day", "t", *[F.col(f"o{a.index}")[i].alias(f"s{a.index}_{name}")
+                                            for a in catalog.arms for i, name in enumerate(names)]), "daily_policy_state")
 
 
 def scorer_for(name: str, seed: int = 42) -> pol.Scorer:
