@@ -14,8 +14,8 @@ from pyspark.sql.functions import pandas_udf
 
 from offerlab.llm.store import corpus_table, stored
 
-#: labelled documents of each class that are read to learn the insults, and insults kept
-MAX_LABELLED, MAX_INSULTS = 5000, 5000
+#: labelled documents of each class that are read to learn the insults
+MAX_LABELLED = 5000
 STEM_CHARS, MIN_DOCS, MIN_LOG_ODDS, MIN_WEIGHT = 4, 3, 3.0, 1.0
 TOKEN = re.compile(r"\w+|[.!?;:\n]")
 #: address words, negations, words of reported speech and threats in English, German, French and Spanish
@@ -27,6 +27,42 @@ REPORTS = set("said says say told claimed quote quoted wrote called sagte sagt s
               "dice escribió llamó".split())
 THREATS = set("kill hurt destroy murder beat stab shoot töten umbringen schlagen tuer frapper matar golpear".split())
 NEGATION_REACH = 3
+MARKS = ({w: "target" for w in TARGETS} | {w: "not" for w in NEGATIONS} | {w: "report" for w in REPORTS}
+         | {w: "threat" for w in THREATS} | {w: "end" for w in ".!?;\n"} | {":": "colon"})
+
+#: A transducer reads one mark per word and writes one: (state, mark read) -> (next state, mark written).
+#: It starts in state 0; a mark without an arc passes unchanged.
+Arcs = dict[tuple[int, str], tuple[int, str]]
+#: the words after a negation are denied
+NEGATION: Arcs = {(n, "not"): (NEGATION_REACH, "word") for n in range(NEGATION_REACH + 1)} | {
+    (n, mark): (0 if mark in ("end", "colon") else n - 1, {"insult": "denied", "threat": "word"}.get(mark, mark))
+    for n in range(1, NEGATION_REACH + 1) for mark in ("word", "insult", "threat", "target", "report", "end", "colon")}
+#: what follows a word of reported speech is quoted to the end of the clause, also past a colon
+QUOTATION: Arcs = {(0, "report"): (1, "word"), (1, "report"): (1, "word"), (1, "insult"): (1, "quoted"),
+                   (1, "threat"): (1, "word"), (1, "end"): (0, "end")}
+#: insults and threats are aimed if their clause addresses somebody; an address after an insult turns it on them
+ADDRESS: Arcs = {(0, "target"): (1, "word"), (1, "target"): (1, "word"), (1, "insult"): (1, "aimed"),
+                 (0, "insult"): (2, "insult"), (0, "threat"): (2, "violence"), (2, "threat"): (2, "violence"),
+                 (2, "target"): (1, "turned")} | {(n, mark): (0, "end") for n in range(3) for mark in ("end", "colon")}
+
+
+def composed(*machines: Arcs) -> list[dict[str, tuple[int, str]]]:
+    """One table that does what the machines do one after the other: arcs by mark for each state they reach together."""
+    found, table = [(0,) * len(machines)], []
+    for states in found:  # grows by the states that are reached
+        table.append({})
+        for mark in ("word", "insult", *sorted(set(MARKS.values()))):
+            after, out = [], mark
+            for machine, state in zip(machines, states):
+                state, out = machine.get((state, out), (state, out))
+                after.append(state)
+            if tuple(after) not in found:
+                found.append(tuple(after))
+            table[-1][mark] = found.index(tuple(after)), out
+    return table
+
+
+CLAUSES = composed(NEGATION, QUOTATION, ADDRESS)
 
 
 def stems(text: str | None) -> set[str]:
@@ -36,42 +72,36 @@ def stems(text: str | None) -> set[str]:
 
 
 def clause_features(text: str | None, insults: dict[str, float]) -> list[float]:
-    """What the grammar finds in a text: total weight, strongest clause, and weights by kind of clause.
+    """Weight of a text's clauses by what they do, and that of its strongest clause.
 
-    One automaton reads the words. A negation holds for the next words, address and
-    reported speech for the clause; at each insult or threat the state decides which
-    kind of clause gets its weight: plain, aimed at somebody, negated or reported.
+    The grammar marks every insult as plain, aimed at somebody, denied or quoted, and words of
+    violence as threats if they are aimed. A clause ends with its sentence, line or colon and
+    counts by the weights of its marks.
     """
-    plain = aimed = negated = reported = threats = best = 0.0
-    target = report = False
-    denied, here = 0, 0.0
-    for word in TOKEN.findall((text or "").lower()):
-        if word in ".!?;:\n":
-            best, here = max(best, here), 0.0
-            target, report, denied = False, report and word == ":", 0
-            continue
-        denied -= denied > 0
-        if word in TARGETS:
-            target = True
-        elif word in NEGATIONS:
-            denied = NEGATION_REACH + 1
-        elif word in REPORTS:
-            report = True
-        elif word in THREATS:
-            threats += target and not denied and not report
-        if len(word) >= STEM_CHARS:
+    kinds = {"insult": 0.0, "aimed": 0.0, "denied": 0.0, "quoted": 0.0, "violence": 0.0, "threat": 0.0}
+    clause: dict[str, float] = {}
+    best, state = 0.0, 0
+    for word in [*TOKEN.findall((text or "").lower()), "\n"]:
+        mark, weight = MARKS.get(word, "word"), 0.0
+        if len(word) >= STEM_CHARS and mark in ("word", "threat"):
             weight = max(insults.get(word[:STEM_CHARS], 0.0), insults.get(word + ".", 0.0))
-            if weight:
-                here += weight
-                if denied:
-                    negated += weight
-                elif report:
-                    reported += weight
-                elif target:
-                    aimed += weight
-                else:
-                    plain += weight
-    return [float(np.log1p(x)) for x in (plain + aimed + negated + reported, max(best, here), aimed, negated, reported, threats)]
+            if weight and mark == "word":
+                mark = "insult"
+        state, mark = CLAUSES[state][mark]
+        if mark == "word":
+            continue
+        if mark == "turned":
+            for kind, now in (("insult", "aimed"), ("violence", "threat")):
+                if kind in clause:
+                    clause[now] = clause.get(now, 0.0) + clause.pop(kind)
+        elif mark != "end":
+            clause[mark] = clause.get(mark, 0.0) + (weight or 1.0)
+        elif clause:
+            for kind, x in clause.items():
+                kinds[kind] += x
+            best = max(best, sum(x for kind, x in clause.items() if kind in ("insult", "aimed", "threat")))
+            clause = {}
+    return [float(np.log1p(x)) for x in (*kinds.values(), best)]
 
 
 def learn_insults(sample: DataFrame) -> dict[str, float]:
@@ -87,8 +117,7 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     odds = F.log(t / (toxic + 1)) - F.log(c / (clean + 1))
     rows = (sample.select("toxic", F.explode(found("text")).alias("stem")).groupBy("stem")
             .agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n")).where((F.col("t") >= MIN_DOCS) & (odds >= MIN_LOG_ODDS))
-            .select("stem", (odds - 1.96 * F.sqrt(1 / t + 1 / c)).alias("weight")).where(F.col("weight") >= MIN_WEIGHT)
-            .orderBy(F.desc("weight"), "stem").limit(MAX_INSULTS).collect())
+            .select("stem", (odds - 1.96 * F.sqrt(1 / t + 1 / c)).alias("weight")).where(F.col("weight") >= MIN_WEIGHT).collect())
     return {r["stem"]: r["weight"] for r in rows}
 
 
