@@ -47,14 +47,33 @@ def daily_increments(feedback_rows: DataFrame, contexts: DataFrame) -> DataFrame
                     F.lit(0).alias("_c"), F.lit(1).alias("_r")))
     per = counted.unionByName(conv).groupBy("client_event_id", "offer_id", "day").agg(
         F.sum("_c").alias("c"), F.sum("_r").alias("r"))
-    plain = per.groupBy("day", "offer_id").agg(F.sum("c").alias("n"), F.sum("r").alias("s"))
-    ctx = contexts.select("client_event_id", *[f"x{i}" for i in range(DIM)])
+    ctx = contexts.select("client_event_id", F.lit(1).alias("_h"), *[f"x{i}" for i in range(DIM)])
     x, u = whole_context(), CONTEXT_UNITS
-    lin = per.join(ctx, "client_event_id").groupBy("day", "offer_id").agg(
-        F.sum("c").alias("ln"),
-        *[(F.sum(F.col("c") * x[i] * x[j]) / (u[i] * u[j])).alias(f"a{i}{j}") for i, j in _PAIRS],
-        *[(F.sum(F.col("r") * x[i]) / u[i]).alias(f"b{i}") for i in range(DIM)])
-    return plain.join(lin, ["day", "offer_id"], "full")
+    c, r = F.col("c") * F.col("_h"), F.col("r") * F.col("_h")  # null, so left out of the sums, without a context
+    return per.join(ctx, "client_event_id", "left").groupBy("day", "offer_id").agg(
+        F.sum("c").alias("n"), F.sum("r").alias("s"), F.sum(c).alias("ln"),
+        *[(F.sum(c * x[i] * x[j]) / (u[i] * u[j])).alias(f"a{i}{j}") for i, j in _PAIRS],
+        *[(F.sum(r * x[i]) / u[i]).alias(f"b{i}") for i in range(DIM)])
+
+
+def with_situation(contexts: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add ``situation``: one number for all customers with the same context and eligible offers.
+
+    No policy tells such customers apart. The encoding of the context bounds how many
+    situations there are, however many customers.
+    """
+    gates = F.array(*[F.coalesce(g, F.lit(False)) for g in eligibility(catalog, F.col("age"), F.col("default"), F.col("loan"))])
+    key = F.concat_ws(",", *[x.cast("string") for x in x_cols()], gates.cast("array<string>"))
+    keyed = contexts.withColumn("_situation", key)
+    numbers = stored(keyed.select("_situation").distinct().withColumn("situation", F.monotonically_increasing_id()), "situations")
+    return keyed.join(F.broadcast(numbers), "_situation").drop("_situation")
+
+
+def situations(contexts: DataFrame) -> DataFrame:
+    """One customer's context for each situation, under the situation's number as its key."""
+    shown = ["age", "default", "loan", *[f"x{i}" for i in range(DIM)]]
+    one = contexts.groupBy("situation").agg(F.min(F.struct(*shown)).alias("_c"))
+    return stored(one.select(F.col("situation").alias("client_event_id"), "_c.*"), "situation_contexts")
 
 
 def cumulative_state(increments: DataFrame, catalog: Catalog, first_day, last_day) -> DataFrame:
