@@ -209,18 +209,17 @@ def health(windows: DataFrame, reference: DataFrame, min_ready: int = 50, z_aler
         F.when(status == "alert", F.lit("rollback/review")).otherwise(F.lit("ok")).alias("action"))
 
 
-def reward_health(rewards: DataFrame, reference: DataFrame, window: int = 500, min_ready: int = 50,
-                  z_alert: float = -3.0, block: int = 1 << 16) -> DataFrame:
-    """Health of each key's last ``window`` rewards against its reference mean and deviation.
-
-    ``rewards`` has (key, event_id, impression_ts, reward); ``reference`` has
-    (key, ref_mean, ref_std). Rows are numbered per key in (impression_ts,
-    event_id) order and cut into blocks of ``block`` rows; each row is also
-    copied, as context only, into the later blocks its window reaches, so every
-    count window is whole inside one block and no key sits in a single task. A
-    window's sum is the block's running sum less its value ``window`` rows earlier.
+def count_windows(rewards: DataFrame, window: int = 500, block: int = 1 << 16) -> DataFrame:
+    """Add n and total to each reward: the size of its key's last ``window`` rewards and their sum.
+
+    ``rewards`` has (key, event_id, impression_ts, units) and may have further columns.
+    Rows are numbered per key in (impression_ts, event_id) order and cut into blocks of
+    ``block`` rows; each row is also copied, as context only, into the later blocks its
+    window reaches, so every count window is whole inside one block and no key sits in a
+    single task. A window's sum is the block's running sum less its value ``window`` rows
+    earlier.
     """
-    idx = ordered_index(rewards.select("key", "event_id", "impression_ts", money_units(F.col("reward")).alias("units")), ["key"],
+    idx = ordered_index(rewards, ["key"],
                         [F.col("impression_ts"), F.col("event_id")], F.date_trunc("minute", F.col("impression_ts")), "idx")
     idx = idx.withColumn("blk", F.floor(F.col("idx") / block).cast("long"))
     reach = F.floor((F.col("idx") + (window - 1)) / block).cast("long")
@@ -231,5 +230,15 @@ def reward_health(rewards: DataFrame, reference: DataFrame, window: int = 500, m
     running = both.withColumn("_sum", F.sum("units").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     total = F.col("_sum") - F.lag("_sum", window, 0).over(w)
     rolled = running.withColumn("total", total).where(~F.col("_ctx"))
-    return health(rolled.select("key", "event_id", F.least(F.col("idx") + 1, F.lit(window)).alias("n"), "total"),
-                  reference, min_ready, z_alert)
+    return rolled.select(*rewards.columns, F.least(F.col("idx") + 1, F.lit(window)).alias("n"), "total")
+
+
+def reward_health(rewards: DataFrame, reference: DataFrame, window: int = 500, min_ready: int = 50,
+                  z_alert: float = -3.0, block: int = 1 << 16) -> DataFrame:
+    """Health of each key's last ``window`` rewards against its reference mean and deviation.
+
+    ``rewards`` has (key, event_id, impression_ts, reward); ``reference`` has
+    (key, ref_mean, ref_std).
+    """
+    units = rewards.select("key", "event_id", "impression_ts", money_units(F.col("reward")).alias("units"))
+    return health(count_windows(units, window, block), reference, min_ready, z_alert)
