@@ -30,13 +30,16 @@ def comparable(df: DataFrame) -> DataFrame:
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Equal column names and types, and equal rows counted with multiplicity."""
+    """Equal column names and types, and equal rows counted with multiplicity.
+
+    Rows are told apart by the MD5 of their JSON text, so 16 bytes of each are shuffled, however wide it is.
+    """
     if [(f.name, f.dataType) for f in a.schema.fields] != [(f.name, f.dataType) for f in b.schema.fields]:
         return False
     def counted(df: DataFrame) -> DataFrame:
         c = comparable(df)
         key = F.to_json(F.struct(*[F.col(f"`{n}`") for n in c.columns]))
-        return c.groupBy(key.alias("row")).agg(F.count(F.lit(1)).alias("n"))
+        return c.groupBy(F.unhex(F.md5(key)).alias("row")).agg(F.count(F.lit(1)).alias("n"))
     ca, cb = counted(a), counted(b)
     diff = (ca.withColumnRenamed("n", "na").join(cb.withColumnRenamed("n", "nb"), "row", "full_outer")
             .where(~F.col("na").eqNullSafe(F.col("nb"))))
