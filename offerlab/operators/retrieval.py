@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlab.session import stored
+
 MAX_CHARS = 500
 TOKEN = r"(?U)\b\w\w+\b"
 EMPTY = "—"
@@ -76,10 +78,13 @@ def normalised(tf: DataFrame, idf: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def tfidf(chunk_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(postings, idf) of a chunk table."""
+    """(postings, idf) of a chunk table.
+
+    Term counts and idf are read several times, so they are written once.
+    """
     n = chunk_rows.count()
-    tf = term_counts(chunk_rows, ["path", "chunk_no"], "chunk")
-    idf = document_frequency(tf, n)
+    tf = stored(term_counts(chunk_rows, ["path", "chunk_no"], "chunk"), "term_counts")
+    idf = stored(document_frequency(tf, n), "idf")
     return normalised(tf, idf, ["path", "chunk_no"]), idf
 
 
