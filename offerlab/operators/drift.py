@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlab.functions.ordering import ordered_index, running_sums
+from offerlab.session import stored
 
 PSI_EPS = 1e-6
 QUANTILES = [i / 10 for i in range(11)]
@@ -44,6 +47,12 @@ def ascending(counts: DataFrame, totals: dict[str, Column], sums: dict[str, Colu
     return running_sums(counts.join(F.broadcast(stats), "feature"), ["feature"], "value", bucket, sums).drop("_edges")
 
 
+def between(low: str, high: str, place: Column) -> Column:
+    """The value at ``place``, interpolated linearly between those of the ranks around it."""
+    part = place - F.floor(place)
+    return F.when(F.col(low) == F.col(high), F.col(low)).otherwise((1 - part) * F.col(low) + part * F.col(high))
+
+
 def quantiles(counts: DataFrame, at: Sequence[float]) -> DataFrame:
     """(feature, q): exact quantiles of the values counted in (feature, value, n), interpolated linearly."""
     rows = ascending(counts, {"size": F.sum("n")}, {"upto": F.col("n")})
@@ -53,21 +62,29 @@ def quantiles(counts: DataFrame, at: Sequence[float]) -> DataFrame:
     held = F.filter(wanted, lambda w: (w["rank"] < F.col("upto")) & (w["rank"] >= F.col("upto") - F.col("n")))
     ends = (rows.select("feature", "value", F.explode(held).alias("w")).groupBy("feature", "w.i")
             .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.first("w.place").alias("place")))
-    low, high, part = F.col("low"), F.col("high"), F.col("place") - F.floor("place")
-    value = F.when(low == high, low).otherwise((1 - part) * low + part * high)
+    value = between("low", "high", F.col("place"))
     return (ends.groupBy("feature").agg(F.array_sort(F.collect_list(F.struct("i", value.alias("v")))).alias("q"))
             .select("feature", F.col("q.v").alias("q")))
 
 
+def bin_edges(deciles: Column, digits: int | None) -> Column:
+    """The distinct deciles, or if there are under three, 11 equal-width edges from ``_lo`` to ``_hi``; rounded if told."""
+    rounded = lambda edges: edges if digits is None else F.transform(edges, lambda e: F.round(e, digits))
+    q = F.array_distinct(F.coalesce(rounded(deciles), F.array()))
+    step = (F.col("_hi") - F.col("_lo")) / 10.0
+    equal = F.concat(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.col("_lo") + i * step), F.array("_hi"))
+    return F.when(F.size(q) >= 3, q).otherwise(rounded(equal))
+
+
+def psi_sum(ref: Column, cur: Column) -> Column:
+    return F.sum((cur - ref) * F.log(cur / ref))
+
+
 def psi_edges(samples: DataFrame, digits: int | None = None) -> DataFrame:
     """Bin edges per feature: distinct reference deciles, else 11 equal-width edges over both sides; rounded if told."""
-    rounded = lambda edges: edges if digits is None else F.transform(edges, lambda e: F.round(e, digits))
     deciles = quantiles(samples.where("side = 'reference'").select("feature", "value", "n"), QUANTILES)
     stats = samples.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi")).join(deciles, "feature", "left")
-    q = F.array_distinct(F.coalesce(rounded(F.col("q")), F.array()))
-    step = (F.col("_hi") - F.col("_lo")) / 10.0
-    equal = F.concat(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.col("_lo") + i * step), F.array("_hi"))
-    return stats.select("feature", F.when(F.size(q) >= 3, q).otherwise(rounded(equal)).alias("edges"))
+    return stats.select("feature", bin_edges(F.col("q"), digits).alias("edges"))
 
 
 def bin_index(value: Column, edges: Column) -> Column:
@@ -92,7 +109,7 @@ def psi(samples: DataFrame, digits: int | None = None) -> DataFrame:
     wide = shares.groupBy("feature", "bin").agg(
         F.max(F.when(F.col("side") == "reference", F.col("share"))).alias("ref"),
         F.max(F.when(F.col("side") == "current", F.col("share"))).alias("cur"))
-    out = wide.groupBy("feature").agg(F.sum((F.col("cur") - F.col("ref")) * F.log(F.col("cur") / F.col("ref"))).alias("psi_raw"))
+    out = wide.groupBy("feature").agg(psi_sum(F.col("ref"), F.col("cur")).alias("psi_raw"))
     return out.select("feature", F.round("psi_raw", 4).alias("psi"), psi_band(F.col("psi_raw")).alias("band"), "psi_raw")
 
 
@@ -139,26 +156,125 @@ def score_summary(decisions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def compared_scores(summary: DataFrame, reference_days: int = 30) -> DataFrame:
-    """Samples (feature, side, value, n) of each day against the days before it, and of each version against the one before.
+def compared_scores(summary: DataFrame, reference_days: int = 30, blocks: int = 128) -> DataFrame:
+    """Scores (policy_name, comparison, place, current, reach, block, value, n), once per kind of comparison.
 
-    feature is a struct of policy_name, comparison ('day' or 'version') and current.
+    place is the day's number or the version's rank, and a sample's reference is the ``reach``
+    places before it: days for 'day', the version before for 'version'. Blocks cut a policy's
+    scores in rising order, so that no policy lies in one task.
+    """
+    ranks = summary.select("policy_name", "policy_version").distinct().withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("policy_name").orderBy("policy_version")))
+    edges = summary.groupBy("policy_name").agg(
+        F.percentile_approx("value", [i / blocks for i in range(1, blocks)], 4 * blocks).alias("_edges"))
+    rows = summary.join(F.broadcast(ranks), ["policy_name", "policy_version"]).join(F.broadcast(edges), "policy_name")
+    kinds = F.array(*[F.struct(F.lit(kind).alias("comparison"), place.alias("place"), current.alias("current"), F.lit(reach).alias("reach"))
+                      for kind, place, current, reach in (
+                          ("day", F.unix_date("day"), F.date_format("day", "yyyy-MM-dd"), reference_days),
+                          ("version", F.col("_rank"), F.col("policy_version"), 1))])
+    return (rows.select("policy_name", F.size(F.filter("_edges", lambda e: e <= F.col("value"))).alias("block"), "value", "n",
+                        F.explode(kinds).alias("k")).select("policy_name", "k.*", "block", "value", "n")
+            .groupBy("policy_name", "comparison", "place", "current", "reach", "block", "value").agg(F.sum("n").alias("n")))
+
+
+def _running_counts(rows: pd.DataFrame, places: pd.DataFrame, cells: int = 1 << 20) -> Iterator[tuple]:
+    """For some of a block's values at a time, in rising order: the values, and per place how many scores of
+    its sample and of its reference are no higher. ``places`` has each place's count ``before`` the block."""
+    at, reach = places["place"].to_numpy(), int(places["reach"].iloc[0])
+    first, end = np.searchsorted(at, at - reach), np.arange(len(at))
+    values, row = np.unique(rows["value"].to_numpy(float), return_inverse=True)
+    column, n = np.searchsorted(at, rows["place"].to_numpy()), rows["n"].to_numpy()
+    order = np.argsort(row, kind="stable")
+    row, column, n = row[order], column[order], n[order]
+    current, step = places["before"].to_numpy(), max(cells // len(at), 1)
+    for start in range(0, len(values), step):
+        part = slice(*np.searchsorted(row, [start, start + step]))
+        counts = np.zeros((len(values[start:start + step]) + 1, len(at)), dtype=np.int64)
+        counts[0] = current
+        np.add.at(counts, (row[part] - start + 1, column[part]), n[part])
+        counts = counts.cumsum(0)
+        current = counts[-1]
+        earlier = np.pad(counts.cumsum(1), ((0, 0), (1, 0)))
+        yield values[start:start + step], counts, earlier[:, end] - earlier[:, first]
+
+
+def _gaps_and_ranks(key: tuple, rows: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+    """Per place: the block's largest gap of the distribution functions, its range, and the reference deciles' neighbours in it."""
+    out = []
+    if len(rows):
+        places = places.sort_values("place")
+        m, n = places["m"].to_numpy(), places["n"].to_numpy()
+        both = np.flatnonzero((n > 0) & (m > 0))
+        for values, current, reference in _running_counts(rows, places):
+            for j in both:
+                c, r = current[:, j], reference[:, j]
+                seen = np.flatnonzero((np.diff(c) > 0) | (np.diff(r) > 0))
+                if not len(seen):
+                    continue
+                gap = np.abs(c[1:] / m[j] - r[1:] / n[j]).max()
+                spots = np.array(QUANTILES) * (n[j] - 1)
+                found = [(i, values[np.searchsorted(r, rank, "right") - 1]) for i, spot in enumerate(spots)
+                         for rank in (np.floor(spot), np.ceil(spot)) if r[0] <= rank < r[-1]]
+                out.append((*key[:2], places["place"].iloc[j], gap, values[seen[0]], values[seen[-1]],
+                            [{"i": i, "value": v} for i, v in found]))
+    return pd.DataFrame(out, columns=["policy_name", "comparison", "place", "gap", "low", "high", "ranks"])
+
+
+def _bin_counts(key: tuple, rows: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+    """Per place and bin: the block's scores of its sample and of its reference."""
+    out = []
+    if len(rows):
+        places = places.sort_values("place")
+        for values, current, reference in _running_counts(rows, places):
+            for j, edges in enumerate(places["edges"]):
+                if edges is None:
+                    continue
+                ends = np.searchsorted(values, edges)
+                ends[-1] = np.searchsorted(values, edges[-1], "right")
+                c, r = np.diff(current[ends, j]), np.diff(reference[ends, j])
+                out += [(*key[:2], places["place"].iloc[j], b, c[b], r[b]) for b in np.flatnonzero((c > 0) | (r > 0))]
+    return pd.DataFrame(out, columns=["policy_name", "comparison", "place", "bin", "c", "r"])
+
+
+def score_shifts(scores: DataFrame, digits: int = 9) -> DataFrame:
+    """PSI and KS statistic of every place of :func:`compared_scores` against the places before it.
+
+    Each score is read where it lies, for all samples that it belongs to, instead of being
+    copied into each. Only places with a reference have a row.
     """
-    name = lambda kind, current: F.struct("policy_name", F.lit(kind).alias("comparison"), current.alias("current")).alias("feature")
-    days = summary.select("policy_name", F.col("day").alias("served")).distinct()
-    daily = summary.groupBy("policy_name", "day", "value").agg(F.sum("n").alias("n"))
-    later = F.explode(F.transform(F.sequence(F.lit(0), F.lit(reference_days)), lambda i: F.date_add("day", i)))
-    by_day = (daily.withColumn("served", later).join(F.broadcast(days), ["policy_name", "served"])  # one row per policy and day
-              .select(name("day", F.date_format("served", "yyyy-MM-dd")), (F.col("served") == F.col("day")).alias("now"), "value", "n"))
-    versions = summary.select("policy_name", "policy_version").distinct()
-    order = Window.partitionBy("policy_name").orderBy("policy_version")
-    ends = versions.withColumn("later", F.lead("policy_version").over(order))
-    sides_ = F.explode(F.array(F.struct(F.col("policy_version").alias("version"), F.lit(True).alias("now")),
-                               F.struct(F.col("later").alias("version"), F.lit(False).alias("now"))))
-    by_version = (summary.join(F.broadcast(ends), ["policy_name", "policy_version"]).withColumn("s", sides_)
-                  .where("s.version is not null").select(name("version", F.col("s.version")), "s.now", "value", "n"))
-    side = F.when(F.col("now"), "current").otherwise("reference").alias("side")
-    return by_day.unionByName(by_version).groupBy("feature", side, "value").agg(F.sum("n").alias("n"))
+    run = ["policy_name", "comparison"]
+    cell = [*run, "place"]
+    counts = stored(scores.groupBy(*cell, "current", "reach", "block").agg(F.sum("n").alias("n")), "block_sizes")
+    sizes = counts.groupBy(*cell, "current", "reach").agg(F.sum("n").alias("m"))
+    # places may lie apart, so the reference is found by number and not by row
+    other = sizes.select(*run, F.col("place").alias("_p"), F.col("m").alias("_m"))
+    near = F.col("_p").between(F.col("place") - F.col("reach"), F.col("place") - 1)
+    reference = sizes.join(other, run).where(near).groupBy(*cell).agg(F.sum("_m").alias("n"))
+    sizes = sizes.join(reference, cell, "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    grid = counts.select(*run, "block").distinct().join(sizes, run)
+    upto = Window.partitionBy(*cell).orderBy("block")
+    here = F.coalesce(F.col("_n"), F.lit(0))
+    places = stored(grid.join(counts.select(*cell, "block", F.col("n").alias("_n")), [*cell, "block"], "left")
+                    .withColumn("before", F.sum(here).over(upto) - here).drop("_n"), "block_offsets")
+
+    blocks = scores.groupBy(*run, "block")
+    found = stored(blocks.cogroup(places.groupBy(*run, "block")).applyInPandas(
+        _gaps_and_ranks, "policy_name string, comparison string, place int, gap double, low double, high double, "
+                         "ranks array<struct<i:int,value:double>>"), "score_gaps")
+    ks = found.groupBy(*cell).agg(F.max("gap").alias("d"), F.min("low").alias("_lo"), F.max("high").alias("_hi"))
+    ends = (found.select(*cell, F.explode("ranks").alias("r")).groupBy(*cell, "r.i").agg(F.min("r.value").alias("low"), F.max("r.value").alias("high"))
+            .join(sizes.select(*cell, "n"), cell))
+    spot = F.element_at(F.array(*[F.lit(float(q)) for q in QUANTILES]), F.col("i") + 1) * (F.col("n") - 1)
+    deciles = ends.groupBy(*cell).agg(F.array_sort(F.collect_list(F.struct("i", between("low", "high", spot).alias("v")))).alias("q"))
+    edges = stored(ks.join(deciles, cell).select(*cell, "d", bin_edges(F.col("q.v"), digits).alias("edges")), "score_bins")
+
+    binned = blocks.cogroup(places.join(F.broadcast(edges), cell, "left").groupBy(*run, "block")).applyInPandas(
+        _bin_counts, "policy_name string, comparison string, place int, bin int, c long, r long")
+    filled = binned.groupBy(*cell, "bin").agg(F.sum("c").alias("c"), F.sum("r").alias("r"))
+    bins = edges.select(*cell, F.explode(F.sequence(F.lit(0), F.size("edges") - 2)).alias("bin")).join(filled, [*cell, "bin"], "left").join(sizes, cell)
+    share = lambda part, whole: F.coalesce(F.col(part), F.lit(0)) / F.col(whole) + F.lit(PSI_EPS)
+    psi_ = bins.groupBy(*cell).agg(psi_sum(share("r", "n"), share("c", "m")).alias("psi"))
+    return sizes.join(edges, cell).join(psi_, cell).select(*run, "current", "n", "m", "psi", psi_band(F.col("psi")).alias("band"), "d")
 
 
 def histograms(samples: DataFrame, psi_rows: DataFrame, top: int = 3, bins: int = 20) -> DataFrame:

@@ -65,10 +65,9 @@ def score_drift(spark: SparkSession, root: str) -> DataFrame:
     The log is read once, into counts of each score per day, policy and version.
     """
     summary = stored(drift.score_summary(Inputs(spark, root).t.decision_audit), "score_summary")
-    samples = stored(drift.compared_scores(summary), "compared_scores")
-    both = drift.psi(samples, digits=9).join(drift.ks_statistic(samples), "feature")
-    return both.select("feature.*", F.col("n").alias("reference_rows"), F.col("m").alias("current_rows"), F.col("psi_raw").alias("psi"),
-                       "band", F.col("d").alias("ks_stat"), (F.col("psi_raw") >= 0.25).alias("alert"))
+    shifts = drift.score_shifts(stored(drift.compared_scores(summary), "compared_scores"))
+    return shifts.select("policy_name", "comparison", "current", F.col("n").alias("reference_rows"), F.col("m").alias("current_rows"),
+                         "psi", "band", F.col("d").alias("ks_stat"), (F.col("psi") >= 0.25).alias("alert"))
 
 
 def drift_monitoring(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from offerlab.operators import drift
 from offerlab.operators.evaluation import resampled_sums
 from offerlab.plans import monitoring, policies
 from offerlab.plans.base import Inputs
@@ -68,3 +69,9 @@ def test_intervals_cover_the_true_value_at_their_rate(spark):
         low, high = np.quantile(sums[f"v{i}"] / sums[f"n{i}"], [0.025, 0.975])
         covered += low <= 1 <= high
     assert covered >= 51
+
+
+def test_scores_are_not_copied_into_the_windows_they_belong_to(spark, tables_dir):
+    """One row per kind of comparison, however many days a score is a reference for."""
+    summary = drift.score_summary(Inputs(spark, tables_dir).t.decision_audit)
+    assert drift.compared_scores(summary).count() <= 2 * summary.count()
