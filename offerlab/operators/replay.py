@@ -13,11 +13,13 @@ rows an unbiased sample of the policy's own traffic.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlab.functions.keyed import keyed_uniform
-from offerlab.functions.ordering import ordered_index
 from offerlab.operators import policies as pol
 from offerlab.operators.features import CONTEXT_UNITS, DIM, whole_context, x_cols
 from offerlab.operators.offers import Catalog, best_value, eligibility, value
@@ -157,23 +159,19 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
     expected_oracle and explored.
     """
     deterministic = [p for p in policies if p not in ("thompson", "neural")]
-    stochastic = [p for p in policies if p == "thompson"]
     state = params_by_day
     ctx = contexts.select("client_event_id", "age", "default", "loan", *[f"x{i}" for i in range(DIM)])
     x = x_cols()
     gates = eligibility(catalog, F.col("age"), F.col("default"), F.col("loan"))
     p = pol.column_params("s")
 
-    def decided(df: DataFrame, names: list[str], key: Column) -> tuple[DataFrame, Column, list[Column]]:
-        """The scored rows, one array element per policy, and the values expected of them."""
-        cols = []
-        for name in names:
-            sc = scorer_for(name)
-            df, scored = pol.score_columns(df, sc, catalog, p, x, key, f"_{name}_")
-            d = pol.choose(sc, catalog, p, gates, x, key, scored)
-            cols.append(F.struct(F.lit(name).alias("policy"), d["arm_index"].alias("k"), d["explored"].alias("explored")))
-        vals = F.array(*[value(a, x) for a in catalog.arms])
-        return df, F.array(*cols), [best_value(catalog, gates, x).alias("expected_oracle"), vals.alias("_vals")]
+    def decided(df: DataFrame, name: str, key: Column) -> tuple[DataFrame, dict[str, Column]]:
+        sc = scorer_for(name)
+        df, scored = pol.score_columns(df, sc, catalog, p, x, key, f"_{name}_")
+        return df, pol.choose(sc, catalog, p, gates, x, key, scored)
+
+    def decision(name: str, k: Column, explored: Column) -> Column:
+        return F.struct(F.lit(name).alias("policy"), k.alias("k"), explored.alias("explored"))
 
     parts = []
     if deterministic:
@@ -182,39 +180,62 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
         # before the per-day state is attached (a broadcast join, which needs no
         # co-partitioning) keeps the wide state out of the shuffle, and ending the
         # stage here keeps the scoring stage's generated code small.
-        keyed = (pairs.join(ctx, "client_event_id").repartition("client_event_id", "day")
-                 .join(state, "day"))
-        dec, each, values = decided(keyed, deterministic, F.col("client_event_id"))
-        # A written table of one row per customer and day, so that Spark can split a day of a
-        # customer with many impressions; the policies are told apart after the join.
-        dec = stored(dec.select("client_event_id", "day", each.alias("_each"), *values), "replay_decisions")
-        joined = candidates.join(dec, ["client_event_id", "day"])
-        parts.append(joined.select(*candidates.columns, F.explode("_each").alias("_d"), "expected_oracle", "_vals"))
-    if stochastic:
-        rows = candidates.join(ctx, "client_event_id").join(state, "day")
-        dec, each, values = decided(rows, stochastic, F.col("event_id"))
+        dec = (pairs.join(ctx, "client_event_id").repartition("client_event_id", "day")
+               .join(state, "day"))
+        choices = []
+        for name in deterministic:
+            dec, d = decided(dec, name, F.col("client_event_id"))
+            choices += [d["arm_index"].cast("byte").alias(f"{name}_k"), d["explored"].alias(f"{name}_explored")]
+        # A written table of a few bytes per customer and day, so that Spark can broadcast it or
+        # split a day of a customer with many impressions; the policies are told apart after the join.
+        dec = stored(dec.select("client_event_id", "day", *choices), "replay_decisions")
+        each = F.array(*[decision(name, F.col(f"{name}_k").cast("int"), F.col(f"{name}_explored")) for name in deterministic])
+        parts.append(candidates.join(dec, ["client_event_id", "day"]).select(*candidates.columns, F.explode(each).alias("_d")))
+    if "thompson" in policies:
+        dec, d = decided(candidates.join(ctx, "client_event_id").join(state, "day"), "thompson", F.col("event_id"))
         # Exploding a named column would let Spark filter on it first, with every draw written out
         # wherever it is used; planning that takes minutes.
-        parts.append(dec.select(*candidates.columns, F.explode(each).alias("_d"), *values))
+        each = F.array(decision("thompson", d["arm_index"], d["explored"]))
+        parts.append(dec.select(*candidates.columns, F.explode(each).alias("_d")))
     if "neural" in policies:
         from offerlab.operators import neural
         rows = candidates.join(ctx, "client_event_id").select(
             *candidates.columns, *[f"x{i}" for i in range(DIM)], *[g.alias(f"_g{i}") for i, g in enumerate(gates)])
-        ch = neural.choose_by_day(rows.select("event_id", "day", *[f"x{i}" for i in range(DIM)],
-                                              *[f"_g{i}" for i in range(len(catalog))]), catalog, neural_layers)
-        vals = F.array(*[value(a, x) for a in catalog.arms])
-        dec = rows.join(ch, "event_id").select(
-            *candidates.columns, F.struct(F.lit("neural").alias("policy"), F.col("k"), F.col("explored")).alias("_d"),
-            best_value(catalog, [F.col(f"_g{i}") for i in range(len(catalog))], x).alias("expected_oracle"),
-            vals.alias("_vals"))
-        parts.append(dec)
+        chosen = neural.choose_by_day(rows, catalog, neural_layers, keep=candidates.columns)
+        parts.append(chosen.select(*candidates.columns, decision("neural", F.col("k"), F.col("explored")).alias("_d")))
     scored = parts[0]
     for extra in parts[1:]:
         scored = scored.unionByName(extra)
-    return scored.select(*candidates.columns, F.col("_d.policy").alias("policy"),
-                         catalog.at(F.col("_d.k"), "offer_id").alias("chosen"),
-                         F.element_at("_vals", F.col("_d.k") + 1).alias("expected_chosen"), "expected_oracle",
-                         F.col("_d.explored").alias("explored"))
+    # The expected values depend on the customer alone, not on the day or the policy.
+    worth = stored(ctx.select("client_event_id", best_value(catalog, gates, x).alias("expected_oracle"),
+                              F.array(*[value(a, x) for a in catalog.arms]).alias("_vals")), "expected_values")
+    return scored.join(worth, "client_event_id").select(
+        *candidates.columns, F.col("_d.policy").alias("policy"), catalog.at(F.col("_d.k"), "offer_id").alias("chosen"),
+        F.element_at("_vals", F.col("_d.k") + 1).alias("expected_chosen"), "expected_oracle",
+        F.col("_d.explored").alias("explored"))
+
+
+def numbered_rounds(kept: DataFrame) -> DataFrame:
+    """Add ``round``, the place in (impression_ts, event_id) order per policy and seed, up to the shortest policy's count.
+
+    The runs are cut into hours. A table of one row per run and hour has the rounds before
+    the hour and, where the run ends within it, its last row. So only a reader of the rounds
+    pays for sorting; totals need no more than this table.
+    """
+    hour = ["policy", "seed", "_hour"]
+    rows = kept.withColumn("_hour", F.date_trunc("hour", "impression_ts"))
+    order = [F.col("impression_ts"), F.col("event_id")]
+    place = F.row_number().over(Window.partitionBy(*hour).orderBy(*order))
+    counts = stored(rows.groupBy(*hour).agg(F.count(F.lit(1)).alias("_n")), "rounds_by_hour")
+    length = (counts.groupBy("policy", "seed").agg(F.sum("_n").alias("_length"))
+              .groupBy("seed").agg(F.min("_length").alias("_length")))
+    before = F.sum("_n").over(Window.partitionBy("policy", "seed").orderBy("_hour")) - F.col("_n")
+    hours = counts.withColumn("_before", before).join(F.broadcast(length), "seed").where("_before < _length")
+    ending = rows.join(F.broadcast(hours.where("_before + _n > _length")), hour).withColumn("_place", place)
+    last = ending.where("_before + _place = _length").select(*hour, F.struct(*order).alias("_last"))
+    hours = stored(hours.join(F.broadcast(last), hour, "left").select(*hour, "_before", "_last"), "run_hours")
+    within = rows.join(F.broadcast(hours), hour).where(F.col("_last").isNull() | (F.struct(*order) <= F.col("_last")))
+    return within.withColumn("round", F.col("_before") + place - 1).drop("_hour", "_before", "_last")
 
 
 def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame, catalog: Catalog,
@@ -224,18 +245,22 @@ def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame,
     A decision is kept when it equals the logged offer and the keyed uniform of
     the impression is below p_min / propensity; kept rows are numbered per
     policy and seed in (impression_ts, event_id) order and cut to the smallest
-    count across policies.
+    count across policies. The uniform does not depend on the decision, so
+    impressions that no seed keeps are left out before any policy decides.
     """
-    scored = replay_decisions(candidates, contexts, params_by_day, catalog, policies, neural_layers)
+    drawn = lambda s: keyed_uniform(s, "replay", F.col("event_id")) < F.lit(p_min) / F.col("propensity")
+    scored = replay_decisions(candidates.where(reduce(or_, [drawn(s) for s in seeds])), contexts, params_by_day, catalog,
+                              policies, neural_layers)
     scored = scored.where(F.col("chosen") == F.col("offer_id"))
-    seeded = scored.select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
-    u = F.coalesce(*[F.when(F.col("seed") == s, keyed_uniform(s, "replay", F.col("event_id"))) for s in seeds])
-    kept = stored(seeded.where(u < F.lit(p_min) / F.col("propensity")), "kept_impressions")  # numbering reads them four times
-    numbered = ordered_index(kept, ["policy", "seed"], [F.col("impression_ts"), F.col("event_id")],
-                             F.date_trunc("minute", F.col("impression_ts")), "round")
-    horizon = numbered.groupBy("policy", "seed").agg(F.count(F.lit(1)).alias("_n")).groupBy("seed").agg(F.min("_n").alias("_h"))
-    trace = numbered.join(F.broadcast(horizon), "seed").where(F.col("round") < F.col("_h"))
-    return trace.select("policy", F.col("seed").cast("int").alias("seed"), F.col("round").cast("long").alias("round"),
-                        "event_id", F.col("offer_id").alias("arm_id"),
-                        (catalog.margin_of(F.col("offer_id")) * F.col("converted")).alias("realized_reward"),
-                        "expected_chosen", "expected_oracle", "explored", F.col("converted").cast("int").alias("converted"))
+    if len(seeds) > 1:
+        seeded = scored.select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
+        seeded = seeded.where(F.coalesce(*[F.when(F.col("seed") == s, drawn(s)) for s in seeds]))
+    else:
+        seeded = scored.withColumn("seed", F.lit(seeds[0]))
+    kept = stored(seeded.select("policy", "seed", "event_id", "offer_id", "impression_ts", "expected_chosen", "expected_oracle",
+                                "explored", "converted"), "kept_impressions")
+    return numbered_rounds(kept).select(
+        "policy", F.col("seed").cast("int").alias("seed"), F.col("round").cast("long").alias("round"),
+        "event_id", F.col("offer_id").alias("arm_id"),
+        (catalog.margin_of(F.col("offer_id")) * F.col("converted")).alias("realized_reward"),
+        "expected_chosen", "expected_oracle", "explored", F.col("converted").cast("int").alias("converted"))

@@ -46,3 +46,15 @@ def test_decisions_equal_refit_at_midnight(setup, day):
             assert got[(r.event_id, name)][:2] == (r.c, r.e), (name, r.event_id)
             checked += 1
     assert checked > 0
+
+
+def test_rounds_end_with_the_shortest_run_and_totals_need_no_sort(spark):
+    start = dt.datetime(2025, 3, 1)
+    rows = [(policy, 42, f"e{i:03}", start + dt.timedelta(minutes=7 * (i // 2))) for policy, n in (("a", 90), ("b", 61)) for i in range(n)]
+    kept = spark.createDataFrame(rows[::-1], "policy string, seed int, event_id string, impression_ts timestamp")
+    numbered = rp.numbered_rounds(kept)
+    got = {(r.policy, r.round): r.event_id for r in numbered.collect()}
+    assert got == {(policy, i): f"e{i:03}" for policy in "ab" for i in range(61)}
+    totals = numbered.groupBy("policy").count()
+    assert "Window" not in totals._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["count"] for r in totals.collect()} == {61}
