@@ -11,8 +11,12 @@ same choices.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -153,17 +157,22 @@ def layers_frame(spark, layers, name: str = "neural") -> DataFrame:
                                        "weights array<double>, bias array<double>")
 
 
-def _mask_uniforms(keys: pd.Series, arm: int, n: int, layer: int, seed: int) -> np.ndarray:
-    """Keyed uniforms for dropout masks: splitmix64 of (row key hash, offer, layer, unit)."""
-    base = pd.util.hash_pandas_object(keys, index=False).to_numpy(np.uint64)
+def _key_hashes(keys: pd.Series) -> np.ndarray:
+    return pd.util.hash_pandas_object(keys.astype(object), index=False, categorize=False).to_numpy(np.uint64)
+
+
+def _masks(keys: np.ndarray, arm: int, n: int, layer: int, seed: int, dropout: float) -> np.ndarray:
+    """Dropout masks from keyed uniforms: splitmix64 of (row key hash, offer, layer, unit), one per unit."""
     units = np.arange(n, dtype=np.uint64)
     with np.errstate(over="ignore"):
-        z = base[:, None] ^ (np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15)
+        z = keys[:, None] ^ (np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15)
                              + np.uint64(arm * 1000003 + layer * 7919) + units[None, :])
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            z ^= z >> np.uint64(shift)
+            z *= np.uint64(factor)
+        z ^= z >> np.uint64(31)
+    z >>= np.uint64(11)
+    return (z >= np.uint64(math.ceil(dropout * (1 << 53)))) / (1 - dropout)
 
 
 DECISION = T.StructType([T.StructField("client_event_id", T.StringType()), T.StructField("offer_id", T.StringType()),
@@ -185,6 +194,7 @@ def decide(contexts: DataFrame, gates: list, catalog: Catalog, layers, dropout:
         for pdf in batches:
             x = pdf[[f"x{i}" for i in range(DIM)]].to_numpy(float)
             elig = pdf[[f"_g{i}" for i in range(k)]].to_numpy(bool)
+            keys = _key_hashes(pdf["client_event_id"])
             scores = np.full((len(pdf), k), -np.inf)
             ests = np.zeros((len(pdf), k))
             for a in range(k):
@@ -192,10 +202,10 @@ def decide(contexts: DataFrame, gates: list, catalog: Catalog, layers, dropout:
                 h1 = np.maximum(inp @ w1 + c1, 0)
                 h2 = np.maximum(h1 @ w2 + c2, 0)
                 ests[:, a] = 1 / (1 + np.exp(-(h2 @ w3 + c3)[:, 0]))
-                m1 = (_mask_uniforms(pdf["client_event_id"], a, h1.shape[1], 1, seed) >= dropout) / (1 - dropout)
+                m1 = _masks(keys, a, h1.shape[1], 1, seed, dropout)
                 g1 = h1 * m1
                 g2 = np.maximum(g1 @ w2 + c2, 0)
-                m2 = (_mask_uniforms(pdf["client_event_id"], a, g2.shape[1], 2, seed) >= dropout) / (1 - dropout)
+                m2 = _masks(keys, a, g2.shape[1], 2, seed, dropout)
                 p = 1 / (1 + np.exp(-((g2 * m2) @ w3 + c3)[:, 0]))
                 scores[:, a] = np.where(elig[:, a], p * margins[a], -np.inf)
             best = scores.argmax(1)
@@ -267,51 +277,70 @@ def fit_by_day(increments: DataFrame, days: list, n_arms: int, epochs: int = EPO
     return dict.fromkeys(days, first) | {r["day"]: _unflatten(np.asarray(r["params"]), DIM + n_arms, HIDDEN) for r in got}
 
 
-def _forward(x: np.ndarray, layers, masks=None) -> np.ndarray:
-    (w1, c1), (w2, c2), (w3, c3) = layers
-    h1 = np.maximum(x @ w1 + c1, 0)
-    if masks is not None:
-        h1 = h1 * masks[0]
-    h2 = np.maximum(h1 @ w2 + c2, 0)
-    if masks is not None:
-        h2 = h2 * masks[1]
-    return 1 / (1 + np.exp(-(h2 @ w3 + c3)[:, 0]))
+#: impressions decided at once in a task: enough that each day has many, few enough for its memory
+DECIDED_ROWS = 100_000
+
+
+def _in_tables(batches: Iterator[pa.RecordBatch], rows: int = DECIDED_ROWS) -> Iterator[pa.Table]:
+    """The batches joined to tables of about ``rows`` rows."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
-CHOICE = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("k", T.IntegerType()),
-                       T.StructField("explored", T.BooleanType())])
+def _places(values: np.ndarray) -> Iterator[tuple]:
+    """Each distinct value with the places where it stands."""
+    order = np.argsort(values, kind="stable")
+    found, starts = np.unique(values[order], return_index=True)
+    return zip(found, np.split(order, starts[1:]))
 
 
-def choose_by_day(rows: DataFrame, catalog: Catalog, layers_by_day: dict, key_col: str = "event_id",
-                  dropout: float = DROPOUT, seed: int = 42) -> DataFrame:
-    """(key, chosen arm index, explored) for rows with ``day``, x0..x7 and gates ``_g{k}``.
+def _forward(x: np.ndarray, layers) -> np.ndarray:
+    return _upper(np.maximum(x @ layers[0][0] + layers[0][1], 0), layers)
+
+
+def _upper(hidden: np.ndarray, layers, mask: np.ndarray | float = 1.0) -> np.ndarray:
+    """The network's answer from its first hidden layer on; ``mask`` drops units of the second."""
+    _, (w2, c2), (w3, c3) = layers
+    return 1 / (1 + np.exp(-((np.maximum(hidden @ w2 + c2, 0) * mask) @ w3 + c3)[:, 0]))
+
+
+def choose_by_day(rows: DataFrame, catalog: Catalog, layers_by_day: dict, keep: Sequence[str] = ("event_id",),
+                  key_col: str = "event_id", dropout: float = DROPOUT, seed: int = 42) -> DataFrame:
+    """The columns ``keep`` with the chosen arm index k and explored, for rows with ``day``, x0..x7 and gates ``_g{k}``.
 
     Each row uses the weights of its own day; dropout masks are keyed by (row key, offer).
     """
     k = len(catalog)
     margins = np.array([a.margin for a in catalog.arms])
-    keep = 1 - dropout
-
-    def run(batches):
-        for pdf in batches:
-            out_k = np.zeros(len(pdf), dtype=np.int32)
-            out_e = np.zeros(len(pdf), dtype=bool)
-            for day, idx in pdf.groupby("day").indices.items():
-                part = pdf.iloc[idx]
-                layers = layers_by_day[day]
-                x = part[[f"x{i}" for i in range(DIM)]].to_numpy(float)
-                elig = part[[f"_g{i}" for i in range(k)]].to_numpy(bool)
-                scores = np.full((len(part), k), -np.inf)
-                exploit = np.full((len(part), k), -np.inf)
-                for a in range(k):
-                    inp = _inputs(x, np.full(len(part), a), k)
-                    hidden = layers[0][0].shape[1]
-                    m1 = (_mask_uniforms(part[key_col], a, hidden, 1, seed) >= dropout) / keep
-                    m2 = (_mask_uniforms(part[key_col], a, hidden, 2, seed) >= dropout) / keep
-                    scores[:, a] = np.where(elig[:, a], _forward(inp, layers, (m1, m2)) * margins[a], -np.inf)
-                    exploit[:, a] = np.where(elig[:, a], _forward(inp, layers) * margins[a], -np.inf)
-                best = scores.argmax(1)
-                out_k[idx] = best
-                out_e[idx] = best != exploit.argmax(1)
-            yield pd.DataFrame({key_col: pdf[key_col].values, "k": out_k, "explored": out_e})
-    return rows.mapInPandas(run, CHOICE)
+    layers_of = {np.datetime64(day, "D"): layers for day, layers in layers_by_day.items()}
+
+    def decide_day(x: np.ndarray, elig: np.ndarray, keys: np.ndarray, layers) -> tuple[np.ndarray, np.ndarray]:
+        w1, c1 = layers[0]
+        scores, exploit = np.full((len(x), k), -np.inf), np.full((len(x), k), -np.inf)
+        for a in range(k):
+            on = np.flatnonzero(elig[:, a])
+            h1 = np.maximum(_inputs(x[on], np.full(len(on), a), k) @ w1 + c1, 0)
+            m1, m2 = (_masks(keys[on], a, h1.shape[1], layer, seed, dropout) for layer in (1, 2))
+            exploit[on, a] = _upper(h1, layers) * margins[a]
+            scores[on, a] = _upper(h1 * m1, layers, m2) * margins[a]
+        best = scores.argmax(1)
+        return best, best != exploit.argmax(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _in_tables(batches):
+            x = np.column_stack([table[c].to_numpy() for c in XS])
+            elig = np.column_stack([table[f"_g{i}"].to_numpy() for i in range(k)]).astype(bool)
+            keys = _key_hashes(table[key_col].to_pandas())
+            chosen, explored = np.zeros(len(x), dtype=np.int32), np.zeros(len(x), dtype=bool)
+            for day, idx in _places(table["day"].to_numpy().astype("datetime64[D]")):
+                chosen[idx], explored[idx] = decide_day(x[idx], elig[idx], keys[idx], layers_of[day])
+            yield from (table.select(list(keep)).append_column("k", pa.array(chosen)).append_column("explored", pa.array(explored))
+                        .combine_chunks().to_batches())
+    schema = T.StructType([*[rows.schema[c] for c in keep], T.StructField("k", T.IntegerType()), T.StructField("explored", T.BooleanType())])
+    return rows.mapInArrow(run, schema)

@@ -188,6 +188,12 @@ def test_neural_jobs(spark, tables_dir):
     assert [(r["in_dim"], r["out_dim"]) for r in policies.neural_fit(spark, tables_dir).orderBy("layer").collect()][1:] == [(32, 32), (32, 1)]
 
 
+def test_first_gamma_attempts_are_judged_in_blocks(spark):
+    """Drawing for 14 shapes writes out one formula for the retries, not one for each attempt."""
+    drawn = with_gamma_draws(spark.range(10), {f"g{i}": F.lit(5.0 + i) for i in range(14)}, 3, "t", [F.col("id")])
+    assert "ArrowEvalPython" in drawn._jdf.queryExecution().optimizedPlan().toString() and drawn.where("g0 is null").isEmpty()
+
+
 def test_gamma_draws_follow_the_distribution_when_first_attempts_fail(spark):
     """With no attempts of the first kind, every draw comes from the further ones."""
     rows = spark.range(20000)
