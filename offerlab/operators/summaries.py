@@ -91,8 +91,9 @@ def cumulative_curves(trace: DataFrame, bucket_rounds: int = 1 << 14) -> DataFra
 
 def lift_curve(curves: DataFrame, baseline: str = "greedy") -> DataFrame:
     """Each policy's running reward minus the baseline's at the same seed and round."""
-    base = curves.where(F.col("policy") == baseline).select("seed", "round", F.col("cum_reward").alias("_b"))
-    return (curves.where(F.col("policy") != baseline).join(base, ["seed", "round"])
+    # One shuffle brings the policies of a round together; a join would compute the curves twice.
+    base = F.max(F.when(F.col("policy") == baseline, F.col("cum_reward"))).over(Window.partitionBy("seed", "round"))
+    return (curves.withColumn("_b", base).where((F.col("policy") != baseline) & F.col("_b").isNotNull())
             .select("policy", "seed", "round", (F.col("cum_reward") - F.col("_b")).alias("lift")))
 
 
