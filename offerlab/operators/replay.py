@@ -13,6 +13,7 @@ rows an unbiased sample of the policy's own traffic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -149,7 +150,8 @@ def scorer_for(name: str, seed: int = 42) -> pol.Scorer:
 
 
 def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame, catalog: Catalog,
-                     policies: list[str], neural_layers: dict | None = None) -> DataFrame:
+                     policies: list[str], neural_layers: dict | None = None,
+                     sample: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every policy's decision for every candidate under its day's state.
 
     ``candidates`` has event_id, client_event_id, offer_id, impression_ts,
@@ -157,6 +159,10 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
     day), which collapses customers with many impressions on a day; stochastic
     policies draw per impression instead. Adds policy, chosen, expected_chosen,
     expected_oracle and explored.
+
+    ``sample`` picks candidates and adds their ``seed``. With it, candidates whose logged
+    offer no policy chose may be missing: they are left out before the sample is drawn
+    where that spares draws.
     """
     deterministic = [p for p in policies if p not in ("thompson", "neural")]
     state = params_by_day
@@ -174,6 +180,7 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
         return F.struct(F.lit(name).alias("policy"), k.alias("k"), explored.alias("explored"))
 
     parts = []
+    columns = [*candidates.columns, "seed"] if sample else candidates.columns
     if deterministic:
         pairs = candidates.select("client_event_id", "day").distinct()
         # The join back to candidates needs this partitioning anyway; shuffling
@@ -190,19 +197,25 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
         # split a day of a customer with many impressions; the policies are told apart after the join.
         dec = stored(dec.select("client_event_id", "day", *choices), "replay_decisions")
         each = F.array(*[decision(name, F.col(f"{name}_k").cast("int"), F.col(f"{name}_explored")) for name in deterministic])
-        parts.append(candidates.join(dec, ["client_event_id", "day"]).select(*candidates.columns, F.explode(each).alias("_d")))
+        rows = candidates.join(dec, ["client_event_id", "day"])
+        if sample:
+            rows = sample(rows.where(reduce(or_, [catalog.at(F.col(f"{name}_k").cast("int"), "offer_id") == F.col("offer_id")
+                                                  for name in deterministic])))
+        parts.append(rows.select(*columns, F.explode(each).alias("_d")))
+    if sample and len(deterministic) < len(policies):
+        candidates = sample(candidates)
     if "thompson" in policies:
         dec, d = decided(candidates.join(ctx, "client_event_id").join(state, "day"), "thompson", F.col("event_id"))
         # Exploding a named column would let Spark filter on it first, with every draw written out
         # wherever it is used; planning that takes minutes.
         each = F.array(decision("thompson", d["arm_index"], d["explored"]))
-        parts.append(dec.select(*candidates.columns, F.explode(each).alias("_d")))
+        parts.append(dec.select(*columns, F.explode(each).alias("_d")))
     if "neural" in policies:
         from offerlab.operators import neural
         rows = candidates.join(ctx, "client_event_id").select(
-            *candidates.columns, *[f"x{i}" for i in range(DIM)], *[g.alias(f"_g{i}") for i, g in enumerate(gates)])
-        chosen = neural.choose_by_day(rows, catalog, neural_layers, keep=candidates.columns)
-        parts.append(chosen.select(*candidates.columns, decision("neural", F.col("k"), F.col("explored")).alias("_d")))
+            *columns, *[f"x{i}" for i in range(DIM)], *[g.alias(f"_g{i}") for i, g in enumerate(gates)])
+        chosen = neural.choose_by_day(rows, catalog, neural_layers, keep=columns)
+        parts.append(chosen.select(*columns, decision("neural", F.col("k"), F.col("explored")).alias("_d")))
     scored = parts[0]
     for extra in parts[1:]:
         scored = scored.unionByName(extra)
@@ -210,7 +223,7 @@ def replay_decisions(candidates: DataFrame, contexts: DataFrame, params_by_day:
     worth = stored(ctx.select("client_event_id", best_value(catalog, gates, x).alias("expected_oracle"),
                               F.array(*[value(a, x) for a in catalog.arms]).alias("_vals")), "expected_values")
     return scored.join(worth, "client_event_id").select(
-        *candidates.columns, F.col("_d.policy").alias("policy"), catalog.at(F.col("_d.k"), "offer_id").alias("chosen"),
+        *columns, F.col("_d.policy").alias("policy"), catalog.at(F.col("_d.k"), "offer_id").alias("chosen"),
         F.element_at("_vals", F.col("_d.k") + 1).alias("expected_chosen"), "expected_oracle",
         F.col("_d.explored").alias("explored"))
 
@@ -245,18 +258,17 @@ def replay(candidates: DataFrame, contexts: DataFrame, params_by_day: DataFrame,
     A decision is kept when it equals the logged offer and the keyed uniform of
     the impression is below p_min / propensity; kept rows are numbered per
     policy and seed in (impression_ts, event_id) order and cut to the smallest
-    count across policies. The uniform does not depend on the decision, so
-    impressions that no seed keeps are left out before any policy decides.
+    count across policies. The uniform does not depend on the decision, so it is drawn
+    once per impression and seed, and only where it can matter.
     """
-    drawn = lambda s: keyed_uniform(s, "replay", F.col("event_id")) < F.lit(p_min) / F.col("propensity")
-    scored = replay_decisions(candidates.where(reduce(or_, [drawn(s) for s in seeds])), contexts, params_by_day, catalog,
-                              policies, neural_layers)
-    scored = scored.where(F.col("chosen") == F.col("offer_id"))
-    if len(seeds) > 1:
-        seeded = scored.select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
-        seeded = seeded.where(F.coalesce(*[F.when(F.col("seed") == s, drawn(s)) for s in seeds]))
-    else:
-        seeded = scored.withColumn("seed", F.lit(seeds[0]))
+    def sample(rows: DataFrame) -> DataFrame:
+        seeded = rows.select("*", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
+        drawn = [F.when(F.col("seed") == s, keyed_uniform(s, "replay", F.col("event_id")) < F.lit(p_min) / F.col("propensity"))
+                 for s in seeds]
+        return seeded.where(F.coalesce(*drawn))
+
+    scored = replay_decisions(candidates, contexts, params_by_day, catalog, policies, neural_layers, sample)
+    seeded = scored.where(F.col("chosen") == F.col("offer_id"))
     kept = stored(seeded.select("policy", "seed", "event_id", "offer_id", "impression_ts", "expected_chosen", "expected_oracle",
                                 "explored", "converted"), "kept_impressions")
     return numbered_rounds(kept).select(

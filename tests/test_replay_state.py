@@ -17,9 +17,14 @@ DAYS = [dt.date(2025, 1, 6), dt.date(2025, 2, 10), dt.date(2025, 3, 21)]
 
 
 @pytest.fixture(scope="module")
-def setup(spark, tables_dir):
+def replayed(spark, tables_dir):
     inp = Inputs(spark, tables_dir)
-    candidates, contexts, params, _, _ = replay_inputs(inp, DETERMINISTIC)
+    return inp, replay_inputs(inp, DETERMINISTIC)
+
+
+@pytest.fixture(scope="module")
+def setup(replayed):
+    inp, (candidates, contexts, params, _, _) = replayed
     dec = rp.replay_decisions(candidates.where(F.col("day").isin(DAYS)), contexts, params, inp.catalog, DETERMINISTIC)
     got = {(r.event_id, r.policy): (r.chosen, r.explored, r.expected_chosen, r.expected_oracle) for r in dec.collect()}
     return inp, candidates, contexts, got
@@ -58,3 +63,18 @@ def test_rounds_end_with_the_shortest_run_and_totals_need_no_sort(spark):
     totals = numbered.groupBy("policy").count()
     assert "Window" not in totals._jdf.queryExecution().optimizedPlan().toString()
     assert {r["count"] for r in totals.collect()} == {61}
+
+
+def test_seeds_are_drawn_only_where_a_policy_chose_the_logged_offer(replayed, setup):
+    inp, (candidates, contexts, params, _, _) = replayed
+    got, given = setup[3], []
+
+    def sample(rows):
+        given.append(rows)
+        return rows.withColumn("seed", F.lit(1))
+    day = candidates.where(F.col("day") == F.lit(DAYS[1]))
+    logged = {r.event_id: r.offer_id for r in day.collect()}
+    sampled = rp.replay_decisions(day, contexts, params, inp.catalog, DETERMINISTIC, sample=sample)
+    agreed = {(e, p) for (e, p), decision in got.items() if e in logged and decision[0] == logged[e]}
+    assert {r.event_id for r in given[0].select("event_id").collect()} == {e for e, _ in agreed} < set(logged)
+    assert {(r.event_id, r.policy) for r in sampled.where("chosen = offer_id").collect()} == agreed
