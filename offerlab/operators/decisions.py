@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,10 @@ RECORD_COLUMNS = ["decision_id", "ts", "client_event_id", "arm_id", "arm_name",
                   "policy_name", "policy_version", "eligible_arms", "reason_codes", "reasons", "estimates"]
 
 
+def decision_id(request_id: Column) -> Column:
+    return F.format_string("dec_%08d", request_id)
+
+
 def decision_records(resolved: DataFrame, catalog: Catalog, scorer: Scorer, params: Param, policy_name: str,
                      policy_version: str, id_col: str = "request_id", ts_col: str = "requested_at") -> DataFrame:
     """One record per resolved request: choice, rounded scores, reasons and estimates.
@@ -52,7 +56,7 @@ def decision_records(resolved: DataFrame, catalog: Catalog, scorer: Scorer, para
         F.lit("SUITABILITY_OK"),
         F.when(F.element_at(control, k + 1), F.lit("CONTROL_FALLBACK")))))
     out = df.select(
-        F.format_string("dec_%08d", F.col(id_col)).alias("decision_id"),
+        decision_id(F.col(id_col)).alias("decision_id"),
         F.col(ts_col).alias("ts"),
         F.col("client_event_id"),
         d["offer_id"].alias("arm_id"),

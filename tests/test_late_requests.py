@@ -28,3 +28,23 @@ def test_late_requests_are_decided_and_retries_dropped(spark, tables_dir):
     arrive((1, "2025-03-20 10:00:00", 30), (4, "2025-01-02 00:00:00", 60))
     log = audit.read(spark, f"{run}/audit", RECORD_SCHEMA)
     assert sorted(r.decision_id for r in log.collect()) == [f"dec_{i:08d}" for i in (1, 2, 3, 4)]
+
+
+def test_the_log_gets_few_files_however_many_days_arrive(spark, tables_dir):
+    inp, run = Inputs(spark, tables_dir), new_run_dir(spark, "many_days")
+    schema = stored_schema("decision_requests")
+    rows = spark.range(400).select(F.col("id").alias("request_id"), F.lit(30).alias("age"), F.timestamp_seconds(
+        F.lit(1741000000) + F.col("id") * 1800).alias("requested_at"))  # every half hour of eight days
+    rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in schema.fields]).write.parquet(f"{run}/in")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")  # as with so many requests that every task has some
+    try:
+        jobs.decide_stream(spark, f"{run}/in", schema, inp.snapshot, inp.median, inp.catalog, linucb_params(inp), "v1",
+                           f"{run}/audit", f"{run}/checkpoint")
+    finally:
+        spark.conf.unset(key)
+    tasks = jobs.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    log = audit.read(spark, f"{run}/audit", RECORD_SCHEMA)
+    assert log.count() == 400
+    assert len(spark.read.text(f"{run}/audit/data").inputFiles()) <= tasks + 9
